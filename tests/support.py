@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -38,12 +41,30 @@ def frame(spark: SparkSession, schema: str, records) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, records))
 
 
+def write_tables(folder: Path, **records: list[tuple]) -> str:
+    """Write all the alarm tables into a folder; those not given are empty."""
+    for name in SCHEMAS:
+        pq.write_table(arrow_table(name, records.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def alarms_at(spark: SparkSession, seconds_by_camera: dict[int, list[float]]) -> DataFrame:
     """An alarms table with ids counting from 1 in the order given."""
     moments = [(camera, second) for camera, seconds in seconds_by_camera.items() for second in seconds]
     return frame(spark, "alarms", [(n, camera, at(s), "motion") for n, (camera, s) in enumerate(moments, 1)])
 
 
+def payload(alarm_id: str, seconds: float = 0, camera_id: str = "CAM-1", **fields) -> dict:
+    """A valid JSON payload, unless ``fields`` spoil it."""
+    stated = {"alarm_id": alarm_id, "camera_id": camera_id, "timestamp": at(seconds).isoformat()}
+    return {**stated, "alarm_type": "motion", **fields}
+
+
+def write_request(request_id: int, body: dict | list) -> tuple:
+    """A single or bulk request that arrives as many seconds after noon as its id says."""
+    return request_id, at(request_id), "/alarms/bulk" if isinstance(body, list) else "/alarms", json.dumps(body)
+
+
 def in_order(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """A result's rows as tuples, in its own order. Timestamps carry their zone."""
     if isinstance(result, DataFrame):

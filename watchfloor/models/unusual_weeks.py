@@ -33,7 +33,7 @@ _VARIANCE_FLOOR = 0.05
 
 
 def rank_unusual_cameras(alarms: DataFrame, dispositions: DataFrame, history_weeks: int = 12) -> DataFrame:
-    """Per camera: its ``anomaly_score``, ``anomaly_rank`` from 1, and the departure that is the ``main_driver``."""
+    """Per camera: its ``anomaly_score``, ``anomaly_rank`` from 1, and the departure that is the ``main_factor``."""
     weeks = materialize(_departures(alarms, dispositions, history_weeks))
     past = weeks.where(F.col("week") > 0)
     mean, covariance = _fit(past.where(_distance(*_fit(past)) <= _OUTLIER_DISTANCE))
@@ -45,7 +45,7 @@ def rank_unusual_cameras(alarms: DataFrame, dispositions: DataFrame, history_wee
     scored = weeks.where(F.col("week") == 0).select(
         "camera_id",
         _distance(mean, covariance).alias("anomaly_score"),
-        F.greatest(*surprises)["name"].alias("main_driver"),
+        F.greatest(*surprises)["name"].alias("main_factor"),
         F.col("events").alias("last_week_events"),
         "usual_weekly_events",
     )

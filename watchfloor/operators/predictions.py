@@ -70,16 +70,17 @@ def compare_versions(predictions: DataFrame, dispositions: DataFrame) -> DataFra
     within those patterns, never per alarm.
     """
     answers = F.sort_array(F.collect_list(F.struct("model_version", "predicted_class"))).alias("answers")
+    outcomes = F.sort_array(F.collect_set("outcome")).alias("outcomes")
     patterns = (
         latest_predictions(predictions)
         .groupBy("alarm_id")
         .agg(answers)
         .where(F.size("answers") > 1)
-        .join(dispositions, "alarm_id", "left")
-        .groupBy("answers", "outcome")
+        .join(dispositions.groupBy("alarm_id").agg(outcomes), "alarm_id", "left")
+        .groupBy("answers", F.coalesce("outcomes", F.array()).alias("outcomes"))
         .count()
     )
-    a_right, b_right = (F.col(f"{side}.predicted_class").eqNullSafe(F.col("outcome")) for side in "ab")
+    a_right, b_right = (F.array_contains("outcomes", F.col(f"{side}.predicted_class")) for side in "ab")
     return (
         patterns.select("*", F.posexplode("answers").alias("place", "b"))
         .withColumn("a", F.explode(F.slice("answers", 1, F.col("place"))))

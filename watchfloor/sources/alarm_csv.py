@@ -13,11 +13,9 @@ from watchfloor.sources.tables import SchemaMismatch
 CSV_COLUMNS = ("alarm_id", "timestamp", "camera_id", "alarm_type")
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-_LARGE_FILE_BYTES = 128 * 2**20
-
 
 def read_alarm_csv(
-    spark: SparkSession, path: str, columns: Sequence[str] = CSV_COLUMNS, multi_line: bool | None = None
+    spark: SparkSession, path: str, columns: Sequence[str] = CSV_COLUMNS, large_file_bytes: int = 128 * 2**20
 ) -> DataFrame:
     """Read a CSV file, or a folder of them, as text, picking ``columns`` by name.
 
@@ -25,11 +23,10 @@ def read_alarm_csv(
     order, files by name. A file whose header orders the columns differently fails the read; folders of
     such files belong to :mod:`watchfloor.sources.drop_folder`.
 
-    Line breaks inside quotes force Spark to read each file in one task. Unless ``multi_line`` says whether
-    there are any, large files are searched for them first, and are split across tasks if they have none.
+    Line breaks inside quotes force Spark to read each file in one task. If a file is larger than
+    ``large_file_bytes``, the input is searched for them first, and is split across tasks if it has none.
     """
-    if multi_line is None:
-        multi_line = not _has_large_file(spark, path) or _has_quoted_line_break(spark, path)
+    multi_line = not _has_file_over(spark, path, large_file_bytes) or _has_quoted_line_break(spark, path)
     rows = spark.read.csv(path, multiLine=multi_line, enforceSchema=False, **CSV_DIALECT)
     missing = [name for name in columns if name not in rows.columns]
     if missing:
@@ -38,9 +35,9 @@ def read_alarm_csv(
     return rows.select(place.alias("line_no"), *columns).withColumnRenamed("timestamp", "timestamp_text")
 
 
-def _has_large_file(spark: SparkSession, path: str) -> bool:
+def _has_file_over(spark: SparkSession, path: str, size: int) -> bool:
     listing = spark.read.format("binaryFile").load(path)
-    return not listing.where(F.col("length") > _LARGE_FILE_BYTES).isEmpty()
+    return not listing.where(F.col("length") > size).isEmpty()
 
 
 def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
