@@ -34,7 +34,7 @@ def write_alarm_file(path: Path, alarms: list[tuple]) -> str:
 def exported(folder: Path) -> list[list[str]]:
     """An export's header and then its records, as another program would read them."""
     parts = []
-    for part in sorted(folder.glob("part-*.csv")):
+    for part in sorted(max(folder.glob("run-*")).glob("part-*.csv")):
         with part.open(newline="") as file:
             parts.append(list(csv.reader(file)))
     return [parts[0][0], *(record for part in parts for record in part[1:])]
@@ -71,7 +71,7 @@ def test_rerun_replaces_the_exports(spark, tmp_path):
 def test_event_export_is_in_rank_order_across_its_files(spark, tmp_path):
     with sql_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         run_grouping(spark, tmp_path, [(n, f"CAM-{n % 7}", n * 100, "motion") for n in range(200)])
-    assert len(list((tmp_path / "events").glob("part-*"))) > 1
+    assert len(list((tmp_path / "events").glob("run-*/part-*"))) > 1
     assert [record[0] for record in exported(tmp_path / "events")[1:]] == [f"EVT-{n:06d}" for n in range(1, 201)]
 
 
@@ -81,12 +81,15 @@ def test_strict_run_names_the_bad_time_and_writes_nothing(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["alarms.csv"]
 
 
-def test_folder_with_other_contents_is_never_replaced(spark, tmp_path):
-    (tmp_path / "anomalies").mkdir()
-    (tmp_path / "anomalies" / "notes.txt").write_text("keep me")
-    with pytest.raises(FileExistsError, match="notes.txt"):
-        run_grouping(spark, tmp_path, [("A", "CAM-1", 0, "motion")])
-    assert not (tmp_path / "events").exists()
+def test_a_failed_run_leaves_the_last_export_in_force_and_removes_nothing(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    write_csv(spark.range(1), str(tmp_path))
+    with pytest.raises(PySparkException):
+        write_csv(spark.range(5).selectExpr("1 div (id - 3) AS id"), str(tmp_path))
+    assert rows(read_export(spark, str(tmp_path), "id bigint")) == [(0,)]
+    write_csv(spark.range(7, 8), str(tmp_path))
+    assert rows(read_export(spark, str(tmp_path), "id bigint")) == [(7,)]
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
 def test_missing_column_is_named(spark, tmp_path):

@@ -17,7 +17,8 @@ from watchfloor.models.forecast import forecast_week
 from watchfloor.models.unusual_weeks import rank_unusual_cameras
 from watchfloor.plans import archive, events, models, reports
 from watchfloor.plans.inputs_sql import STORED_EVENTS
-from watchfloor.sources.tables import read_table, read_tables
+from watchfloor.sources.exports import read_snapshot
+from watchfloor.sources.tables import read_tables
 
 CUT = "2026-06-07"
 
@@ -84,8 +85,9 @@ def test_adjusted_rates_solve_the_normal_equations(spark, data_dir):
     np.testing.assert_allclose(rows(models.adjusted_operator_rates(spark, data_dir)), expected, rtol=0, atol=1e-7)
 
 
-def test_classifier_beats_the_base_rate_on_later_alarms(spark, tmp_path):
-    data_dir = data_folder("sf0.1")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_classifier_beats_the_base_rate_on_later_alarms(spark, tmp_path, scale):
+    data_dir = data_folder(scale)
     scored = models.false_alarm_classifier(spark, data_dir, CUT, str(tmp_path))
     later = f"SELECT alarm_id, outcome FROM alarms LEFT JOIN dispositions USING (alarm_id) WHERE alarm_ts >= '{CUT}'"
     scores, outcomes = dict(rows(scored, "alarm_id", "p_false")), dict(rows(run_sql(data_dir, later)))
@@ -94,8 +96,7 @@ def test_classifier_beats_the_base_rate_on_later_alarms(spark, tmp_path):
     by_outcome = grouped((outcome, scores[alarm_id]) for alarm_id, outcome in outcomes.items())
     false, true = np.array(by_outcome["false_alarm"]), np.sort(by_outcome["true_alarm"])
     area, error = np.searchsorted(true, false).mean() / len(true), np.mean(np.concatenate([1 - false, true]) ** 2)
-    model = false_alarms.FalseAlarmModel(spark, str(tmp_path))
-    quality = model.evaluate(scored, read_table(spark, data_dir, "dispositions"))
+    quality = read_snapshot(spark, f"{tmp_path}/quality").first()
     assert (quality.area_under_roc, quality.squared_error) == pytest.approx((area, error), abs=1e-3)
     assert area >= 0.75 and error <= 0.9 * quality.baseline_squared_error
 
@@ -159,7 +160,7 @@ def test_clusters_are_tight_and_their_centres_are_saved(spark, tmp_path, scale):
     distances = ((profiles[:, None] - centres) ** 2).sum(axis=2)
     assert np.mean(distances.argmin(axis=1) == clusters) >= 0.98
     assert ((profiles - centres[clusters]) ** 2).sum() <= 0.7 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
-    np.testing.assert_allclose([centre for *_, centre in rows(spark.read.parquet(str(tmp_path)))], centres)
+    np.testing.assert_allclose([centre for *_, centre in rows(read_snapshot(spark, str(tmp_path)))], centres)
 
 
 def test_planted_changes_rank_first_for_the_right_reason(spark):

@@ -82,9 +82,10 @@ def test_window_includes_its_start_and_not_its_end(spark):
     assert [count for _, count in rows(counted, "alarm_id", "recent_count")] == [0, 0, 2, 3, 2, 0, 0]
 
 
-def test_trailing_counts_equal_a_search_of_sorted_times(spark, dense_seconds):
+@pytest.mark.parametrize("flooded", [False, True])
+def test_trailing_counts_equal_a_search_of_sorted_times(spark, dense_seconds, flooded):
     windows = {f"count_{n}": width for n, width in enumerate([0, 0.5, 60, 599.5, 600, 600.5, 1000, 1800, 10**6])}
-    counted = trailing.trailing_counts(alarms_at(spark, dense_seconds), windows)
+    counted = trailing.trailing_counts(alarms_at(spark, dense_seconds), windows, flooded=flooded)
     in_time_order = {camera: sorted(seconds) for camera, seconds in dense_seconds.items()}
     assert rows(counted, "camera_id", "alarm_ts", *windows) == [
         (camera, at(t), *(bisect_left(seconds, t) - bisect_left(seconds, t - width) for width in windows.values()))
@@ -93,6 +94,11 @@ def test_trailing_counts_equal_a_search_of_sorted_times(spark, dense_seconds):
     ]
 
 
+def test_a_flood_is_told_from_a_camera_that_is_merely_busy(spark):
+    assert trailing.has_flood(alarms_at(spark, {1: [0] * 3000}), flood_rows=1000)
+    assert not trailing.has_flood(alarms_at(spark, {1: list(range(0, 30_000, 10))}), flood_rows=1000)
+
+
 def test_tied_gap_thresholds_go_to_the_lowest(spark):
     even, symmetric = [0, 5, 10, 15], [0, 1, 11, 111]
     learned = gaps.learn_gap_thresholds(alarms_at(spark, {1: even, 2: symmetric}), min_gaps=3)

@@ -15,6 +15,7 @@ from watchfloor.jobs.event_table import EventTable
 from watchfloor.jobs.snapshots import snapshot_reports
 from watchfloor.operators.events import sessionize
 from watchfloor.sources.archive import MonthlyArchive, WorkingArchive
+from watchfloor.sources.exports import read_snapshot
 from watchfloor.sources.tables import SchemaMismatch, register_tables
 from watchfloor.sources.versioned import BatchLog, KeyedTable
 
@@ -116,7 +117,7 @@ def test_archiving_completes_a_stopped_run_and_leaves_other_months_alone(spark,
         archiving.archive_dispositions(archive, frame(spark, "dispositions", part), alarms, at(9), quarantine)
     assert rows(archive.read([date(2026, 6, 1)]), "alarm_id", "created_at") == [(1, at(9)), (2, at(9))]
     assert archive.read([date(2025, 1, 1)]).inputFiles() == old_files
-    assert rows(spark.read.parquet(quarantine), "alarm_id", "reason") == [(3, "bad_outcome"), (4, "unknown_alarm")]
+    assert rows(read_snapshot(spark, quarantine), "alarm_id", "reason") == [(3, "bad_outcome"), (4, "unknown_alarm")]
 
 
 def test_searches_open_only_the_months_they_touch(spark):

@@ -18,7 +18,7 @@ from watchfloor.operators.recent import recent_events
 from watchfloor.operators.requests import DEFAULT_READ_LIMIT
 from watchfloor.plans import anomalies, archive, events, ingestion, models, quality, reports, streams
 from watchfloor.session import build_session
-from watchfloor.sources.exports import write_snapshot
+from watchfloor.sources.exports import read_snapshot, write_snapshot
 
 SHOWN_ROWS = 1000
 
@@ -39,7 +39,7 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None
     if output is None:
         return result
     write_snapshot(result, output)
-    return spark.read.parquet(output).agg(F.count("*").alias("rows_written"))
+    return read_snapshot(spark, output).agg(F.count("*").alias("rows_written"))
 
 
 def ingest(spark: SparkSession, requests_path: str, store_path: str) -> DataFrame:

@@ -24,7 +24,7 @@ def archive_dispositions(
     """Append the dispositions that the archive lacks, each with its alarm's camera and time.
 
     What is new is decided against the stored rows, so a run that stopped half-way is completed by the
-    next. Dispositions with an unknown outcome or alarm replace the contents of ``quarantine_path``.
+    next. Dispositions with an unknown outcome or alarm are published under ``quarantine_path``.
     """
     checked = materialize(check_dispositions(dispositions, alarms))
     usable = checked.where(F.col("reason").isNull())

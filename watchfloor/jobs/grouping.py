@@ -12,7 +12,7 @@ from watchfloor.operators.frames import overall
 from watchfloor.operators.raw_alarms import normalize_timestamps, rejected_rows, usable_alarms
 from watchfloor.session import run_together
 from watchfloor.sources.alarm_csv import read_alarm_csv
-from watchfloor.sources.exports import check_replaceable, export_anomalies, export_events, write_csv
+from watchfloor.sources.exports import export_anomalies, export_events, write_csv
 from watchfloor.sources.workspace import materialize
 
 
@@ -31,9 +31,6 @@ def group_alarms(
     ``strict``, such a row stops the job instead, before anything is written.
     """
     quarantine_path = quarantine_path or f"{events_path.rstrip('/')}-quarantine"
-    for path in (events_path, anomalies_path, quarantine_path):
-        check_replaceable(spark, path)
-
     checked = materialize(normalize_timestamps(read_alarm_csv(spark, input_path).drop("line_no"), strict=strict))
     events = number_events(sessionize(usable_alarms(checked), gap_seconds))
     anomalies = materialize(flag_anomalies(event_rates(events)))

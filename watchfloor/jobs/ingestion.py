@@ -57,9 +57,11 @@ class AlarmStore:
 
     def ingest(self, requests: DataFrame) -> None:
         """Validate write requests and upsert the accepted ones. Requests seen before change nothing."""
+        self.apply(materialize(check_write_requests(requests)))
+
+    def apply(self, checked: DataFrame) -> None:
+        """:meth:`ingest` for requests that are checked already. They are read several times."""
         version = self.create_if_missing().table.version + 1
-        kept_body = F.when(F.col("status") != "accepted", F.col("body"))
-        checked = materialize(check_write_requests(requests).withColumn("body", kept_body))
         *_, fresh = run_together(
             self.spark,
             lambda: self._receipts.upsert(version, receipts(checked)),

@@ -13,7 +13,7 @@ from watchfloor.operators.frames import stack
 from watchfloor.operators.response_times import dispatch_percentiles
 from watchfloor.schemas import RELATIONAL_TABLES
 from watchfloor.session import run_together
-from watchfloor.sources.exports import write_snapshot
+from watchfloor.sources.exports import read_snapshot, write_snapshot
 from watchfloor.sources.tables import check_schema, read_tables
 
 # The half-open periods that the standard reports cover unless they are given others.
@@ -64,7 +64,7 @@ def snapshot_reports(
         report, path = builders[name](), f"{output_dir}/{name}"
         check_schema(name, report.schema, REPORT_SCHEMAS[name])
         write_snapshot(report, path)
-        saved = spark.read.parquet(path)
+        saved = read_snapshot(spark, path)
         return saved.agg(
             F.lit(name).alias("report_name"),
             F.count("*").alias("row_count"),

@@ -8,7 +8,7 @@ dozen coefficients however many cameras there are. A new camera or type gets the
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -21,6 +21,7 @@ from watchfloor.functions.times import DAY, Instant, instant, utc_day
 from watchfloor.operators.trailing import trailing_counts
 from watchfloor.schemas import FALSE_ALARM, TRUE_ALARM
 from watchfloor.session import run_together
+from watchfloor.sources.exports import write_snapshot
 from watchfloor.sources.tables import parquet_writer
 from watchfloor.sources.workspace import materialize
 
@@ -88,7 +89,7 @@ class FalseAlarmModel:
         return scored.select("alarm_id", "camera_id", vector_to_array("probability")[1].alias("p_false"))
 
     def evaluate(self, scored: DataFrame, dispositions: DataFrame) -> Quality:
-        """Judge scores on the alarms that operators called true or false."""
+        """Judge scores on the alarms that operators called true or false, and keep the figures with the model."""
         (false_share,) = self.spark.read.schema("false_share double").parquet(f"{self.path}/training").first()
         judged = scored.join(_labels(dispositions), "alarm_id")
         label = F.col("label")
@@ -96,7 +97,10 @@ class FalseAlarmModel:
             F.count("*"), F.avg((F.col("p_false") - label) ** 2), F.avg((false_share - label) ** 2)
         ).first()
         area = BinaryClassificationEvaluator(rawPredictionCol="p_false").evaluate(judged) if count else None
-        return Quality(count, area, error, baseline)
+        quality = Quality(count, area, error, baseline)
+        figures = [F.lit(value).cast("double").alias(name) for name, value in asdict(quality).items()]
+        write_snapshot(self.spark.range(0, 1, 1, numPartitions=1).select(*figures), f"{self.path}/quality")
+        return quality
 
 
 def _labels(dispositions: DataFrame) -> DataFrame:

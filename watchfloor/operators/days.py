@@ -28,16 +28,14 @@ def day_span(alarms: DataFrame) -> tuple[Column, Column]:
 
 def fill_following_days(daily: DataFrame, counts: Sequence[str], days: int) -> DataFrame:
     """Add rows of zeros, so that the ``days`` days after each of a camera's rows all have a row."""
-    day = F.col("day")
+    day, filled = F.col("day"), F.col("_filled")
     next_day = F.lead(day).over(Window.partitionBy("camera_id").orderBy(day))
+    own_counts = {count: F.when(filled == day, F.col(count)).otherwise(0) for count in counts}
     return (
         daily.withColumn("_until", F.least(day + days, next_day - 1))
         .withColumn("_filled", F.explode(F.sequence(day, F.col("_until"))))
-        .select(
-            "camera_id",
-            F.col("_filled").alias("day"),
-            *(F.when(F.col("_filled") == day, F.col(count)).otherwise(0).alias(count) for count in counts),
-        )
+        .withColumns({**own_counts, "day": filled})
+        .drop("_until", "_filled")
     )
 
 

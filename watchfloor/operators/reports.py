@@ -118,23 +118,26 @@ def rolling_false_alarm_rate(
 
     A date has a row if its window holds a judged alarm. Columns are named after the default settings.
     """
-    daily = judged_per_day(alarms, dispositions)
-    earlier = (1 - days - lag_days, -lag_days)
-    sums = fill_following_days(daily, ["disposition_count", "false_alarm_count"], days - 1).select(
-        "camera_id",
-        F.date_from_unix_date("day").alias("alarm_date"),
-        sum_over_days("false_alarm_count", 1 - days, 0).alias("false_now"),
-        sum_over_days("disposition_count", 1 - days, 0).alias("judged_now"),
-        sum_over_days("false_alarm_count", *earlier).alias("false_before"),
-        sum_over_days("disposition_count", *earlier).alias("judged_before"),
+    daily = judged_per_day(alarms, dispositions).join(cameras.select("camera_id", "camera_name"), "camera_id")
+    # Ranges of cameras serve both the windows and the report's order, which saves sorting the larger result.
+    filled = fill_following_days(
+        daily.repartitionByRange("camera_id"), ["disposition_count", "false_alarm_count"], days - 1
     )
+    earlier = (1 - days - lag_days, -lag_days)
+    sums = {
+        "false_now": sum_over_days("false_alarm_count", 1 - days, 0),
+        "judged_now": sum_over_days("disposition_count", 1 - days, 0),
+        "false_before": sum_over_days("false_alarm_count", *earlier),
+        "judged_before": sum_over_days("disposition_count", *earlier),
+    }
     return (
-        sums.where(F.col("alarm_date") <= utc_date(overall(alarms, F.max("alarm_ts"))))
-        .join(cameras, "camera_id")
+        filled.withColumns(sums)
+        .where(F.col("day") <= overall(alarms, utc_day(F.max("alarm_ts"))))
+        .sortWithinPartitions("camera_id", "day")
         .select(
             "camera_id",
             "camera_name",
-            "alarm_date",
+            F.date_from_unix_date("day").alias("alarm_date"),
             F.col("false_now").alias("rolling_false_alarms_7d"),
             F.col("judged_now").alias("rolling_dispositions_7d"),
             _rate("now").alias("false_alarm_rate_7d"),
@@ -142,7 +145,6 @@ def rolling_false_alarm_rate(
             rounded_fraction(*_relative_change(), RATE_DECIMALS).alias("week_over_week_change"),
             _changed_by_more_than(threshold).alias("is_week_over_week_change_gt_50pct"),
         )
-        .orderBy("camera_id", "alarm_date")
     )
 
 

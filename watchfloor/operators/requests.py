@@ -34,7 +34,7 @@ def check_write_requests(requests: DataFrame) -> DataFrame:
     """Keep the write requests and judge each one. Works on streams too.
 
     Adds the checked ``payloads`` and the receipt: ``status`` (accepted, empty or invalid),
-    ``ingested_count``, ``first_bad_index`` and, unless the request is accepted, a ``reason``.
+    ``ingested_count``, ``first_bad_index`` and a ``reason``. Only rejected requests keep their ``body``.
     """
     body = F.col("body")
     objects = F.when(F.col("path") == BULK_PATH, parse_strict(body, f"array<{JSON_OBJECT}>")).otherwise(
@@ -52,7 +52,10 @@ def check_write_requests(requests: DataFrame) -> DataFrame:
     checked = with_computed(checked, "first_bad", F.nullif(first_bad.cast("int") - 1, F.lit(-1)))
     invalid, empty = F.col("first_bad").isNotNull(), F.size("payloads") == 0
     return checked.select(
-        *requests.columns,
+        "request_id",
+        "received_at",
+        "path",
+        F.when(invalid | empty, body).alias("body"),
         "payloads",
         F.when(invalid, "invalid").when(empty, "empty").otherwise("accepted").alias("status"),
         F.when(invalid, 0).otherwise(F.size("payloads")).cast("long").alias("ingested_count"),

@@ -7,6 +7,10 @@ A camera's timeline is cut into blocks that are counted independently. Each alar
 and, as a bare timestamp, to the block in which it drops out of the window. Blocks in between, which only
 exist for long windows, learn of it through one total per block. The work per alarm therefore depends
 neither on the window's length nor on how busy the camera is.
+
+A flood, such as one alarm sent over and over, can still overfill a block. Large inputs are sampled for
+floods. If there is one, equal times are folded into one weighted row and blocks shrink to a second, which
+bounds a block for any data, and the counts are joined back to the alarms, a join that Spark splits if skewed.
 """
 
 from __future__ import annotations
@@ -16,13 +20,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from watchfloor.functions.numbers import floor_div, floor_log2, power_of_two, total
-from watchfloor.functions.times import to_micros
-from watchfloor.operators.ordered import BLOCK, last_per_key
+from watchfloor.functions.numbers import floor_div, floor_log2, power_of_two, total, total_where
+from watchfloor.functions.times import SECOND, to_micros
+from watchfloor.operators.ordered import BLOCK, last_per_key, time_block
 from watchfloor.operators.verdicts import with_verdicts
+from watchfloor.sources.tables import scans_less_than
 
 DEFAULT_WINDOW_SECONDS = 60.0
 
+# A block with more rows than this is a flood. Inputs below the size limit aren't worth searching for one.
+FLOOD_ROWS = 2_000_000
+_UNSEARCHED_BYTES = 256 * 2**20
+_SAMPLED_PER_FLOOD = 100
+
 
 def recent_counts(alarms: DataFrame, window_seconds: float = DEFAULT_WINDOW_SECONDS) -> DataFrame:
     """Add ``recent_count`` for one window, which may be a fraction of a second."""
@@ -30,36 +40,63 @@ def recent_counts(alarms: DataFrame, window_seconds: float = DEFAULT_WINDOW_SECO
 
 
 def trailing_counts(
-    alarms: DataFrame, windows_seconds: Mapping[str, float], keys: Sequence[str] = ("camera_id",)
+    alarms: DataFrame,
+    windows_seconds: Mapping[str, float],
+    keys: Sequence[str] = ("camera_id",),
+    flooded: bool | None = None,
 ) -> DataFrame:
-    """Add one count column per named window. All windows share one shuffle and one sort."""
+    """Add one count column per named window. All windows share one shuffle and one sort.
+
+    ``flooded`` chooses the method instead of leaving that to a sample. The counts are the same either way.
+    """
     windows = {name: to_micros(seconds) for name, seconds in windows_seconds.items()}
-    timed = alarms.withColumn("_at", F.unix_micros("alarm_ts"))
-    blocks = F.array_distinct(F.array(_block_after(0), *map(_block_after, windows.values())))
-    at_home = F.col("_block") == _block_after(0)
-    spread = timed.withColumn("_block", F.explode(blocks)).select(
+    if flooded is None:
+        flooded = not scans_less_than(alarms, _UNSEARCHED_BYTES) and has_flood(alarms, keys)
+    if not flooded:
+        return _count_in_blocks(alarms, windows, keys, BLOCK, weight=F.lit(1))
+    instants = alarms.groupBy(*keys, "alarm_ts").agg(F.count("*").alias("_copies"))
+    counted = _count_in_blocks(instants, windows, keys, SECOND, weight=F.col("_copies"))
+    return alarms.join(counted, [*keys, "alarm_ts"]).select(*alarms.columns, *windows)
+
+
+def has_flood(alarms: DataFrame, keys: Sequence[str] = ("camera_id",), flood_rows: int = FLOOD_ROWS) -> bool:
+    """Whether, going by a sample, some key has more than about ``flood_rows`` alarms in one block of time."""
+    sample = alarms.sample(min(1.0, _SAMPLED_PER_FLOOD / flood_rows), seed=0)
+    blocks = sample.groupBy(*keys, time_block("alarm_ts")).count()
+    return not blocks.where(F.col("count") > _SAMPLED_PER_FLOOD).isEmpty()
+
+
+def _count_in_blocks(
+    alarms: DataFrame, windows: Mapping[str, int], keys: Sequence[str], block: int, weight: Column
+) -> DataFrame:
+    timed = alarms.withColumns({"_at": F.unix_micros("alarm_ts"), "_weight": weight})
+    home = _block_after(0, block)
+    exits = {name: _block_after(width, block) for name, width in windows.items()}
+    at_home = F.col("_block") == home
+    spread = timed.withColumn("_block", F.explode(F.array_distinct(F.array(home, *exits.values())))).select(
         *keys,
         "_block",
         "_at",
+        "_weight",
         *(F.when(at_home, F.col(name)).alias(name) for name in alarms.columns if name not in keys),
     )
 
-    long_windows = {name: width for name, width in windows.items() if width > BLOCK}
+    long_windows = {name: width for name, width in windows.items() if width > block}
     if long_windows:
-        spread = spread.join(_passing_through(timed, keys, long_windows), [*keys, "_block"])
+        spread = spread.join(_passing_through(timed, long_windows, keys, block), [*keys, "_block"])
 
     in_block = Window.partitionBy(*keys, "_block").orderBy("_at")
     counts = {}
     for name, width in windows.items():
-        concerns_window = (at_home | (F.col("_block") == _block_after(width))).cast("long")
-        counts[name] = _sum_in_range(concerns_window, in_block, -width, -1)
+        counted = F.when(at_home | (F.col("_block") == exits[name]), F.col("_weight"))
+        counts[name] = _sum_in_range(counted, in_block, -width, -1)
         if name in long_windows:
             counts[name] += F.col(name)
     return spread.withColumns(counts).where(at_home).select(*alarms.columns, *windows)
 
 
-def _block_after(micros: int) -> Column:
-    return floor_div(F.col("_at") + micros, BLOCK)
+def _block_after(micros: int, block: int) -> Column:
+    return floor_div(F.col("_at") + micros, block)
 
 
 def _sum_in_range(value: Column, window: WindowSpec, first: int, last: int) -> Column:
@@ -71,20 +108,21 @@ def _sum_in_range(value: Column, window: WindowSpec, first: int, last: int) -> C
     return up_to(last) - up_to(first - 1)
 
 
-def _passing_through(timed: DataFrame, keys: Sequence[str], windows: Mapping[str, int]) -> DataFrame:
+def _passing_through(timed: DataFrame, windows: Mapping[str, int], keys: Sequence[str], block: int) -> DataFrame:
     """Per occupied block and window, the alarms of earlier blocks that drop out only in a later one."""
-    per_block = timed.groupBy(*keys, _block_after(0).alias("_block")).agg(
-        F.count("*").alias("_alarms"),
+    home = _block_after(0, block)
+    per_block = timed.groupBy(*keys, home.alias("_block")).agg(
+        F.sum("_weight").alias("_alarms"),
         # Alarms late in their block stay in the window for one block more than the others.
         *(
-            F.count_if(_block_after(width) > _block_after(0) + width // BLOCK).alias(name)
+            total_where(_block_after(width, block) > home + width // block, "_weight").alias(name)
             for name, width in windows.items()
         ),
     )
     by_block = Window.partitionBy(*keys).orderBy("_block")
     totals = []
     for name, width in windows.items():
-        reach = width // BLOCK
+        reach = width // block
         whole_blocks = _sum_in_range(F.col("_alarms"), by_block, 1 - reach, -1)
         totals.append((whole_blocks + _sum_in_range(F.col(name), by_block, -reach, -reach)).alias(name))
     return per_block.select(*keys, "_block", *totals)

@@ -1,13 +1,20 @@
-"""Outputs that each run replaces. A CSV export is a folder of headered files whose names sort in row order."""
+"""Outputs that each run replaces: CSV exports and Parquet snapshots.
+
+A run writes a new numbered folder under the output's path, and that folder takes over once its write has
+committed. Readers never see half an output, a failed run leaves the last one in force, and nothing under
+the caller's path is removed. A CSV export consists of headered files whose names sort in row order.
+"""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchfloor.functions.times import format_utc
 from watchfloor.sources.alarm_csv import CSV_DIALECT
-from watchfloor.sources.files import list_names
+from watchfloor.sources.files import finished_subfolders, list_names
 from watchfloor.sources.tables import parquet_writer
 
 # The columns of the two exports, as their consumers expect them.
@@ -17,29 +24,40 @@ ANOMALY_EXPORT = (
     "recent_daily_rate string, rate_ratio string, reason string"
 )
 
+_RUN = re.compile(r"run-(\d+)")
+
+
+def current_output(spark: SparkSession, path: str) -> str:
+    """The folder that holds the output's last complete run."""
+    runs = [name for name in finished_subfolders(spark, path) if _RUN.fullmatch(name)]
+    if not runs:
+        raise FileNotFoundError(f"{path} holds no complete output")
+    return f"{path}/{runs[-1]}"
 
-def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Raise unless a path is free or holds only an earlier Spark output, so that a typo destroys nothing."""
-    foreign = [name for name in list_names(spark, path) if not name.startswith(("part-", "_SUCCESS", "_temporary"))]
-    if foreign:
-        raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of an earlier output")
+
+def _next_output(spark: SparkSession, path: str) -> str:
+    numbers = [int(run[1]) for run in map(_RUN.fullmatch, list_names(spark, path)) if run]
+    return f"{path}/run-{max(numbers, default=0) + 1:08d}"
 
 
 def write_snapshot(rows: DataFrame, path: str) -> None:
-    """Write rows as Parquet, replacing an earlier snapshot."""
-    check_replaceable(rows.sparkSession, path)
-    parquet_writer(rows).mode("overwrite").save(path)
+    """Publish rows as Parquet."""
+    parquet_writer(rows).save(_next_output(rows.sparkSession, path))
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(current_output(spark, path))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write rows in their order, replacing an earlier export. Text is neither trimmed nor altered."""
-    check_replaceable(rows.sparkSession, path)
-    rows.write.csv(path, mode="overwrite", emptyValue="", lineSep="\n", **CSV_DIALECT)
+    """Publish rows as CSV, in their order. Text is neither trimmed nor altered."""
+    rows.write.csv(_next_output(rows.sparkSession, path), emptyValue="", lineSep="\n", **CSV_DIALECT)
 
 
 def read_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read an export back, with empty fields as empty text."""
-    return spark.read.csv(path, schema, multiLine=True, lineSep="\n", enforceSchema=False, **CSV_DIALECT).fillna("")
+    """Read a CSV export back, with empty fields as empty text."""
+    folder = current_output(spark, path)
+    return spark.read.csv(folder, schema, multiLine=True, lineSep="\n", enforceSchema=False, **CSV_DIALECT).fillna("")
 
 
 def export_events(events: DataFrame, path: str) -> None:

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -15,11 +13,10 @@ def file_system(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def file_sizes(spark: SparkSession, uris: Iterable[str]) -> Iterator[int]:
-    """The sizes in bytes of files named as ``DataFrame.inputFiles`` names them."""
-    for uri in uris:
-        fs, location = file_system(spark, unquote(uri))
-        yield fs.getFileStatus(location).getLen()
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    fs, location = file_system(spark, path)
+    return fs.getContentSummary(location).getLength()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

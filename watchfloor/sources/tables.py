@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import IntegralType, LongType, StructType
 
 from watchfloor.schemas import RELATIONAL_TABLES, SCHEMAS
-from watchfloor.sources.files import file_sizes
+from watchfloor.sources.files import total_size
 
 # Parquet is split at row groups, which are rarely smaller than this many bytes.
 _MIN_SPLIT = 8 * 2**20
 
+_FEW_FILES = 64
+
 
 class SchemaMismatch(ValueError):
     """Data lacks a declared column or holds it in another type."""
@@ -31,12 +34,16 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def scans_less_than(rows: DataFrame, size: int) -> bool:
+    """Whether a frame is known to come from a few files that hold less than ``size`` bytes together."""
+    files = rows.inputFiles()
+    return 0 < len(files) <= _FEW_FILES and sum(total_size(rows.sparkSession, unquote(uri)) for uri in files) < size
+
+
 def spread_if_small(scan: DataFrame) -> DataFrame:
     """Deal out a scan too small to give every core a split, which pays off before costly parsing."""
-    spark, files = scan.sparkSession, scan.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    is_small = len(files) < cores and sum(file_sizes(spark, files)) < cores * _MIN_SPLIT
-    return scan.repartition(cores) if is_small else scan
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scans_less_than(scan, cores * _MIN_SPLIT) else scan
 
 
 def check_schema(label: str, actual: StructType, declared: str) -> None:

@@ -125,7 +125,8 @@ class RecentCountStream(RawFeedJob, WatermarkedJob):
         return self._each_batch("counts", released, self._count_released, trigger)
 
     def _count_released(self, released: DataFrame, batch: int) -> None:
-        alarms = released.where(F.col("line_no").isNotNull()).withColumn("opening", F.col("window.start"))
+        opening = F.col("window.start").alias("opening")
+        alarms = materialize(released.select("line_no", "camera_id", "alarm_ts", opening).dropna())
         counted = trailing_counts(alarms, {"recent_count": self.window_seconds}, keys=["camera_id", "opening"])
         self._counts.write(batch, counted.where(F.col("alarm_ts") >= shifted("opening", self.lead_in)))
 

@@ -29,10 +29,10 @@ class IngestStream(StreamJob):
         self.store, self.newest = store, NewestAlarms(store, list_size)
 
     def start(self, requests: DataFrame, *, trigger: Trigger = EVERY_MINUTE) -> list[StreamingQuery]:
-        return [self._each_batch("ingest", requests, self._load, trigger)]
+        return [self._each_batch("ingest", check_write_requests(requests), self._load, trigger)]
 
-    def _load(self, requests: DataFrame, _batch: int) -> None:
-        self.store.ingest(requests)
+    def _load(self, checked: DataFrame, _batch: int) -> None:
+        self.store.apply(materialize(checked))
         self.newest.refresh()
 
 

@@ -1,4 +1,4 @@
-"""Replaying stored tables through a streaming job, to backfill it or to rehearse it on past data."""
+"""Replaying stored tables through a streaming job, to rehearse it, restarts included, on past data."""
 
 from __future__ import annotations
 
@@ -8,13 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.session import run_together, sql_settings
-from watchfloor.sources.files import file_system
+from watchfloor.sources.files import file_system, total_size
 from watchfloor.sources.tables import parquet_writer
 from watchfloor.sources.workspace import scratch_folder
 from watchfloor.streaming.base import AVAILABLE_NOW, StreamJob, await_all, parquet_stream
 
 DEFAULT_BATCHES = 3
 
+_BYTES_PER_PARTITION = 2**20
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 
 def batch_cuts(rows: DataFrame, time: str, batches: int = DEFAULT_BATCHES) -> list[int]:
     """The microsecond times that cut rows into about equally large batches."""
@@ -36,6 +40,9 @@ def replay(job: StreamJob, *feeds: tuple[DataFrame, str], batches: int = DEFAULT
     spark = job.spark
     cuts = batch_cuts(*feeds[0], batches)
     inboxes = run_together(spark, *(partial(_Inbox, rows, batch_number(time, cuts)) for rows, time in feeds))
+    # Every state partition costs several files per batch, so a small replay uses few of them.
+    needed = sum(inbox.size for inbox in inboxes) // _BYTES_PER_PARTITION + 1
+    partitions = min(needed, int(spark.conf.get(_PARTITIONS)))
     for batch in range(batches):
         is_last = batch == batches - 1
         for inbox in inboxes:
@@ -43,7 +50,7 @@ def replay(job: StreamJob, *feeds: tuple[DataFrame, str], batches: int = DEFAULT
         if is_last:
             job.end_input()
         # What a batch's watermark releases can wait for the next batch, which follows at once.
-        with sql_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": str(is_last)}):
+        with sql_settings(spark, {_PARTITIONS: str(partitions), _EMPTY_BATCHES: str(is_last)}):
             await_all(job.start(*(inbox.stream for inbox in inboxes), trigger=AVAILABLE_NOW))
 
 
@@ -53,6 +60,7 @@ class _Inbox:
     def __init__(self, rows: DataFrame, batch: Column) -> None:
         self.spark, self.folder = rows.sparkSession, scratch_folder(rows.sparkSession, "replay")
         parquet_writer(rows.withColumn("batch", batch)).partitionBy("batch").save(f"{self.folder}/waiting")
+        self.size = total_size(self.spark, self.folder)
         self.stream = parquet_stream(self.spark, f"{self.folder}/delivered", rows.schema)
 
     def deliver(self, batch: int) -> None:
