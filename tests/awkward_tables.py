@@ -38,7 +38,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     alarms = _alarms(random, [*camera_ids[:-2], 2**40, 999])
     dispositions = _dispositions(random, alarms)
     return {
-        "sites": [(site, site % 3, random.choice(["Acme", "ACME"]), f"site {site}", "north", "UTC") for site in range(5)],
+        "sites": [(n, n % 3, random.choice(["Acme", "ACME"]), f"site {n}", "north", "UTC") for n in range(5)],
         "cameras": [
             (camera, [0, 1, 1, 2, 3, 77][camera % 6], random.choice(ODD_TEXT), random.choice(["active", "gone"]),
              FIRST_MIDNIGHT.date())
@@ -142,8 +142,8 @@ def _history(random: Random, alarms: list[tuple], dispositions: list[tuple]) ->
         ids = random.choice([(disposition_id, alarm_id), (disposition_id, 10**6 + alarm_id), (10**6, alarm_id)])
         rows[ids[1], time] = (*ids, camera_id, time)
     return [
-        (*row, random.choice(OUTCOMES), 1, row[3], _sometimes_null(random, _after(row[3], random.choice(WAITS))), row[3])
-        for row in rows.values()
+        (*row, random.choice(OUTCOMES), 1, time, _sometimes_null(random, _after(time, random.choice(WAITS))), time)
+        for (_, time), row in rows.items()
     ]
 
 
@@ -197,16 +197,16 @@ def _files(random: Random) -> list[tuple]:
             writer.writerow(random.choice([record] * 9 + [[], record[:-1], [*record, "surplus"]]))
         contents.append(random.choice([text.getvalue(), text.getvalue().removesuffix(ending)]))
     return [
-        (f"{random.choice(['_', 'a b+%', 'é/'])}{number}.csv", _after(FIRST_MIDNIGHT, random.randrange(6) * 1e-6), content)
-        for number, content in enumerate(contents)
+        (f"{random.choice(['_', 'a b+%', 'é/'])}{n}.csv", _after(FIRST_MIDNIGHT, random.randrange(6) * 1e-6), content)
+        for n, content in enumerate(contents)
     ]
 
 
 def _stored_alarms(random: Random) -> list[tuple]:
     unusable = [None, "[1]", "null", "not json", '{"confidence": 1} trailing']
     return [
-        (f"ALM-{n}", f"CAM-{n % 4}", _after(FIRST_MIDNIGHT, n % 7 * 86400), "motion", random.choice(METADATA + unusable),
-         _near_a_border(random))
+        (f"ALM-{n}", f"CAM-{n % 4}", _after(FIRST_MIDNIGHT, n % 7 * 86400), "motion",
+         random.choice(METADATA + unusable), _near_a_border(random))
         for n in range(240)
     ]
 
@@ -230,13 +230,15 @@ def _payload(random: Random) -> str:
 
 
 def _requests(random: Random) -> list[tuple]:
-    broken = [None, "", "[]", "null", "[1]", "{", "{'a': 1}", "[{},]", _payload(random) + " x", f"[{_payload(random)}]]"]
+    broken = [None, "", "[]", "null", "[1]", "{", "{'a': 1}", "[{},]"]
+    broken += [f"{_payload(random)} x", f"[{_payload(random)}]]"]
     limits = ["", "", "?limit=1", "?limit=003", "?limit=1000", "?limit=0", "?limit=1001", "?limit=", "?limit=٣", "?x"]
     requests = []
     for request_id in random.sample(range(10_000), 1800):
         kind = random.random()
         if kind < 0.7:
-            path, body = f"/cameras/CAM-{random.choice([0, 0, 0, 0, 0, 1, 2, 9, 'ü?'])}/recent{random.choice(limits)}", None
+            camera = random.choice([0, 0, 0, 0, 0, 1, 2, 9, "ü?"])
+            path, body = f"/cameras/CAM-{camera}/recent{random.choice(limits)}", None
         elif kind < 0.87:
             path, body = "/alarms", _payload(random)
         elif kind < 0.95:

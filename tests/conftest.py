@@ -1,16 +1,24 @@
 """One Spark session for the whole suite, and folders of generated tables."""
 
+import re
+
 import pytest
 
 from tests.awkward_tables import awkward_tables
-from tests.support import write_tables
+from tests.support import physical_plan, write_tables
 from watchfloor.session import build_session
 
+# Joins of all rows with all rows, row-at-a-time Python, and a window that takes a whole table to one task.
+UNSCALABLE = re.compile(
+    r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Window .*\n.*Sort .*\n.*Exchange SinglePartition"
+)
+
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.maxMetadataStringLength": "1000",
         # A zone with summer time and an odd offset exposes any code that takes the session's zone for UTC.
         "spark.sql.session.timeZone": "America/St_Johns",
         # Thousands of tiny queries gain nothing from large buffers or from the optimising compiler.
@@ -32,3 +40,19 @@ def awkward_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def only_scalable_plans(spark, monkeypatch):
+    """Fail a test if any result that it materializes or fetches is computed by a plan that wouldn't scale."""
+    frame_class = type(spark.range(0))
+
+    def checked(action):
+        def run(rows):
+            assert not UNSCALABLE.search(physical_plan(rows))
+            return action(rows)
+
+        return run
+
+    for name in ("checkpoint", "toArrow"):
+        monkeypatch.setattr(frame_class, name, checked(getattr(frame_class, name)))

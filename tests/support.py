@@ -77,6 +77,10 @@ def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(in_order(result, *columns), key=lambda row: [(value is not None, value) for value in row])
 
 
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         database.sql("SET TimeZone = 'UTC'")

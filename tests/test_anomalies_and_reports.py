@@ -72,7 +72,8 @@ def test_a_spike_hidden_by_larger_ones_goes_in_a_later_pass(spark):
 
 def test_top_sites_period_is_half_open_and_ties_go_to_the_lower_id(spark, cameras, sites):
     alarms = alarms_at(spark, {3: [0, 100, 100], 2: [50], 1: [-MICROSECOND]})
-    assert rows(reports.top_sites(alarms, cameras, sites, at(0), at(100), limit=1), "site_id", "alarm_count") == [(2, 1)]
+    busiest = reports.top_sites(alarms, cameras, sites, at(0), at(100), limit=1)
+    assert rows(busiest, "site_id", "alarm_count") == [(2, 1)]
 
 
 def test_activity_counts_an_alarm_at_the_end_only_without_one(spark, cameras):

@@ -22,6 +22,8 @@ from watchfloor.sources.tables import read_tables
 
 CUT = "2026-06-07"
 
+pytestmark = pytest.mark.usefixtures("only_scalable_plans")
+
 
 @pytest.fixture(params=["usual", "awkward"])
 def data_dir(request):
@@ -70,7 +72,8 @@ def test_estimated_active_cameras(spark, data_dir):
 
 
 def test_adjusted_rates_solve_the_normal_equations(spark, data_dir):
-    verdicts = "SELECT camera_id, operator_id, (outcome = 'false_alarm')::INT FROM alarms JOIN dispositions USING (alarm_id)"
+    verdicts = """
+        SELECT camera_id, operator_id, (outcome = 'false_alarm')::INT FROM alarms JOIN dispositions USING (alarm_id)"""
     camera_ids, operator_ids, is_false = np.array(rows(run_sql(data_dir, verdicts))).T
     operators, operator = np.unique(operator_ids, return_inverse=True)
     camera = np.unique(camera_ids, return_inverse=True)[1] + len(operators)
@@ -149,8 +152,8 @@ def test_forecast_follows_a_working_week_and_ignores_later_alarms(spark):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_clusters_are_tight_and_their_centres_are_saved(spark, tmp_path, scale):
-    starts = f"WITH {STORED_EVENTS} SELECT camera_id, hour(start_ts) FROM camera_events"
-    hours = {key: found for key, found in grouped(rows(run_sql(data_folder(scale), starts))).items() if len(found) >= 20}
+    starts = run_sql(data_folder(scale), f"WITH {STORED_EVENTS} SELECT camera_id, hour(start_ts) FROM camera_events")
+    hours = {camera: found for camera, found in grouped(rows(starts)).items() if len(found) >= 20}
     result = rows(models.camera_rhythm_clusters(spark, data_folder(scale), str(tmp_path)))
     assert [row[:2] for row in result] == [(camera, len(found)) for camera, found in hours.items()]
 

@@ -65,7 +65,7 @@ def test_negative_gap_is_refused(spark):
 
 def test_text_camera_ids_are_numbered_in_text_order(spark):
     alarms = frame(spark, TEXT_ALARMS, [("CAM-2", at(0), "b"), ("CAM-10", at(500), "b"), ("CAM-10", at(500), "B")])
-    numbered = events.number_events(events.sessionize(alarms))
+    numbered = events.numbered_events(alarms)
     assert in_order(numbered, "event_id", "camera_id", "alarm_types") == [
         ("EVT-000001", "CAM-10", ["B", "b"]),
         ("EVT-000002", "CAM-2", ["b"]),

@@ -110,7 +110,10 @@ def test_backfill_takes_last_lines_and_can_be_repeated(spark, store):
     ]
     for _ in range(2):
         store.backfill(frame(spark, "raw_alarms", raw))
-    assert rows(store.alarms()) == [("A", "CAM-1", at(0), "motion", None, at(1)), ("B", "CAM-9", at(9), "x", "{ }", at(9))]
+    assert rows(store.alarms()) == [
+        ("A", "CAM-1", at(0), "motion", None, at(1)),
+        ("B", "CAM-9", at(9), "x", "{ }", at(9)),
+    ]
     assert rows(store.rejected_rows(), "line_no", "reason") == [(3, "naive_timestamp"), (4, "bad_field")]
 
 

@@ -70,10 +70,12 @@ QUERIES = [
     (ingestion.recent_events, ingestion_sql.NEWEST_STORED),
     (ingestion.answer_recent_reads, ingestion_sql.READ_ANSWERS),
     (ingestion.replay_recent_reads, ingestion_sql.REPLAYED_READS),
+    (ingestion.recent_cache_hit_rates, ingestion_sql.CACHE_HIT_RATES),
     (archive.load_disposition_feed, archive_sql.MESSAGE_VERDICTS),
     (archive.write_disposition_history, archive_sql.LOADED_ARCHIVE),
     (archive.lookup_dispositions, archive_sql.LOOKUP_MATCHES),
     (archive.expire_dispositions, archive_sql.RETENTION_REPORT),
+    (archive.archive_partition_comparison, archive_sql.PARTITION_COSTS),
     (archive.monthly_outcome_trend, archive_sql.MONTHLY_OUTCOMES),
     (quality.load_tables, quality_sql.TABLE_PROFILES),
     (quality.audit_constraints, quality_sql.CONSTRAINT_VIOLATIONS),
@@ -94,6 +96,8 @@ QUERIES = [
     (models.confidence_calibration, models_sql.CALIBRATION_CURVES),
 ]
 
+pytestmark = pytest.mark.usefixtures("only_scalable_plans")
+
 
 @pytest.fixture(params=["usual", "awkward", "empty"])
 def data_dir(request):

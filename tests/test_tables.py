@@ -41,7 +41,8 @@ def test_registered_tables_answer_sql_and_accept_narrower_ids(spark, tmp_path):
 
 def test_missing_and_mistyped_columns_stop_the_load(spark, tmp_path):
     data_dir = write_tables(tmp_path)
-    pq.write_table(arrow_table("alarm_id string, camera_id bigint, alarm_ts timestamp", []), tmp_path / "alarms.parquet")
+    faulty = arrow_table("alarm_id string, camera_id bigint, alarm_ts timestamp", [])
+    pq.write_table(faulty, tmp_path / "alarms.parquet")
     with pytest.raises(SchemaMismatch, match="alarm_id is string, not bigint; column alarm_type is missing"):
         register_tables(spark, data_dir)
 
@@ -103,7 +104,8 @@ def test_feed_can_be_loaded_again_and_in_parts(spark, tmp_path):
     table.load(feed(*first), alarms)
     table.load(feed(*first, (4, 12, 3)), alarms)
     assert rows(table.dispositions(), "disposition_id", "alarm_id") == [(10, 1), (11, 2)]
-    assert rows(table.quarantine(), "message_id", "verdict") == [(2, "duplicate"), (3, "unknown_alarm"), (4, "duplicate")]
+    refused = rows(table.quarantine(), "message_id", "verdict")
+    assert refused == [(2, "duplicate"), (3, "unknown_alarm"), (4, "duplicate")]
 
 
 def test_archiving_completes_a_stopped_run_and_leaves_other_months_alone(spark, tmp_path):

@@ -30,10 +30,15 @@ def exact(count: Column | str) -> Column:
     return (F.col(count) if isinstance(count, str) else count).cast("decimal(38,0)")
 
 
+def exact_div(dividend: Column, divisor: Column) -> Column:
+    """:func:`int_div` for widened counts. Decimal division is slow, so 64 bits serve where they suffice."""
+    return F.coalesce(int_div(dividend.try_cast("long"), divisor.try_cast("long")), int_div(dividend, divisor))
+
+
 def rounded_fraction(numerator: Column, denominator: Column, decimals: int) -> Column:
     """Round an integer fraction to a double, halves away from zero; null unless the denominator is positive."""
     scale = 10**decimals
-    units = int_div(F.abs(exact(numerator)) * (2 * scale) + denominator, exact(denominator) * 2)
+    units = exact_div(F.abs(exact(numerator)) * (2 * scale) + denominator, exact(denominator) * 2)
     return F.when(denominator > 0, F.when(numerator < 0, -units).otherwise(units) / scale)
 
 

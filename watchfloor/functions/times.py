@@ -47,7 +47,11 @@ def to_utc(value: Instant) -> datetime:
 
 def instant(value: Instant) -> Column:
     """A timestamp literal for a job parameter."""
-    return F.timestamp_micros(F.lit((to_utc(value) - _EPOCH) // timedelta(microseconds=1)))
+    return F.timestamp_micros(F.lit(_epoch_micros(value)))
+
+
+def _epoch_micros(value: Instant) -> int:
+    return (to_utc(value) - _EPOCH) // timedelta(microseconds=1)
 
 
 def shifted(time: Column | str, micros: int) -> Column:
@@ -93,23 +97,32 @@ def parse_zoned_time(text: Column) -> Column:
     Spark's own cast checks the calendar and cuts the fraction to microseconds, but it also accepts bare
     dates, named zones and padding, and refuses two short spellings. The patterns close both gaps.
     """
-    with_seconds = (
-        F.when(text.rlike(rf"\A{_WITH_SECONDS}"), text)
-        .when(text.rlike(rf"\A{_WITHOUT_SECONDS}"), F.overlay(text, F.lit(":00"), 17, 0))
-        .when(text.rlike(rf"\A{_COMPACT}"), F.regexp_replace(text, _COMPACT, "$1-$2-$3T$4:$5:$6"))
-    )
-    parsed = with_seconds.try_cast("timestamp")
-    in_calendar = ~text.startswith("0000") & parsed.between(instant(datetime.min), instant(datetime.max))
     # Nearly all values take the first branch, which costs one match and one cast. Only in the first and
     # last year can an offset push an instant out of the calendar.
     usual = text.rlike(rf"\A(?!000[01]|9999){_WITH_SECONDS}")
-    return F.when(usual, text.try_cast("timestamp")).when(in_calendar, parsed)
+    return F.when(usual, text.try_cast("timestamp")).when(_is_zoned_time(text), _cast_any_spelling(text))
 
 
 def time_fault(text: Column) -> Column:
     """Why text that failed to parse did so: it only lacks a zone, or it is broken."""
-    lacks_zone = parse_zoned_time(F.concat(text, F.lit("Z"))).isNotNull()
-    return F.when(lacks_zone, "naive_timestamp").otherwise("bad_timestamp")
+    return F.when(_is_zoned_time(F.concat(text, F.lit("Z"))), "naive_timestamp").otherwise("bad_timestamp")
+
+
+def _cast_any_spelling(text: Column) -> Column:
+    return (
+        F.when(text.rlike(rf"\A{_WITH_SECONDS}"), text)
+        .when(text.rlike(rf"\A{_WITHOUT_SECONDS}"), F.overlay(text, F.lit(":00"), 17, 0))
+        .when(text.rlike(rf"\A{_COMPACT}"), F.regexp_replace(text, _COMPACT, "$1-$2-$3T$4:$5:$6"))
+        .try_cast("timestamp")
+    )
+
+
+def _is_zoned_time(text: Column) -> Column:
+    """Whether text parses and its year is 1 to 9999, both as written and in UTC."""
+    first, last = _epoch_micros(datetime.min), _epoch_micros(datetime.max)
+    # Measured from the calendar's middle, as ``between`` would repeat the whole parsing code.
+    in_calendar = F.abs(F.unix_micros(_cast_any_spelling(text)) * 2 - (first + last)) <= last - first
+    return ~text.startswith("0000") & in_calendar
 
 
 def format_utc(time: Column | str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.times import shifted, to_micros
 from watchfloor.operators.chaining import merge_chains
-from watchfloor.operators.events import DEFAULT_GAP_SECONDS, typed_slots, union_of_types
+from watchfloor.operators.events import DEFAULT_GAP_SECONDS, distinct_types, typed_slots
 from watchfloor.operators.frames import stack
 from watchfloor.sources.versioned import NO_VERSION, KeyedTable
 from watchfloor.sources.workspace import materialize
@@ -56,7 +56,7 @@ class EventTable:
         )
 
     def _stored_near(self, new: DataFrame) -> DataFrame:
-        """The stored events within a gap of the stretch of time that their camera's new alarms cover."""
+        """Stored events within a gap of the time that their camera's new alarms cover, as one span per type."""
         gap = to_micros(self.gap_seconds)
         reach = new.groupBy("camera_id").agg(
             shifted(F.min("start_ts"), -gap).alias("earliest"), shifted(F.max("end_ts"), gap).alias("latest")
@@ -65,7 +65,8 @@ class EventTable:
             self.table.read()
             .join(reach, "camera_id")
             .where((F.col("end_ts") >= F.col("earliest")) & (F.col("start_ts") <= F.col("latest")))
-            .select(*_EVENT_COLUMNS, F.lit(True).alias("is_stored"))
+            .select(*_EVENT_COLUMNS, F.posexplode("alarm_types").alias("place", "alarm_type"))
+            .withColumns({"alarm_count": F.when(F.col("place") == 0, F.col("alarm_count")), "is_stored": F.lit(True)})
         )
 
     def _chain(self, spans: DataFrame) -> DataFrame:
@@ -74,8 +75,7 @@ class EventTable:
             spans,
             "camera_id",
             self.gap_seconds,
-            union_of_types(),
+            distinct_types(),
             F.sum(F.when(~is_stored, F.col("alarm_count"))).alias("added_alarms"),
-            F.count_if(is_stored).alias("stored_events"),
-            F.collect_list(F.when(is_stored, F.col("start_ts"))).alias("stored_starts"),
-        )
+            F.collect_set(F.when(is_stored, F.col("start_ts"))).alias("stored_starts"),
+        ).withColumn("stored_events", F.size("stored_starts"))

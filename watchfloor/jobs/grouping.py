@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.numbers import total
 from watchfloor.operators.anomalies import event_rates, flag_anomalies
-from watchfloor.operators.events import DEFAULT_GAP_SECONDS, number_events, sessionize
+from watchfloor.operators.events import DEFAULT_GAP_SECONDS, numbered_events
 from watchfloor.operators.frames import overall
 from watchfloor.operators.raw_alarms import normalize_timestamps, rejected_rows, usable_alarms
 from watchfloor.session import run_together
@@ -32,7 +32,7 @@ def group_alarms(
     """
     quarantine_path = quarantine_path or f"{events_path.rstrip('/')}-quarantine"
     checked = materialize(normalize_timestamps(read_alarm_csv(spark, input_path).drop("line_no"), strict=strict))
-    events = number_events(sessionize(usable_alarms(checked), gap_seconds))
+    events = numbered_events(usable_alarms(checked), gap_seconds)
     anomalies = materialize(flag_anomalies(event_rates(events)))
     run_together(
         spark,

@@ -60,7 +60,8 @@ def train(alarms: DataFrame, dispositions: DataFrame, cut: Instant, path: str) -
     spark, before_cut = alarms.sparkSession, instant(cut)
     known = _labels(dispositions.where(F.col("acknowledged_at") < before_cut))
     fold = F.pmod(F.xxhash64(utc_day("alarm_ts")), F.lit(_FOLDS)).cast("int")
-    examples = materialize(alarms.where(F.col("alarm_ts") < before_cut).join(known, "alarm_id").withColumn("fold", fold))
+    earlier = alarms.where(F.col("alarm_ts") < before_cut)
+    examples = materialize(earlier.join(known, "alarm_id").withColumn("fold", fold))
     judged, called_false = examples.agg(F.count("*"), F.sum("label")).first()
     if not judged:
         raise ValueError(f"no alarm was judged true or false before {cut}, so there is nothing to learn from")

@@ -8,10 +8,12 @@ DataFrames, and three numbers are collected per step, so neither cameras nor ope
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.operators.frames import overall
+from watchfloor.operators.frames import BROADCAST_ROWS, overall, stack
 from watchfloor.schemas import FALSE_ALARM
 from watchfloor.sources.workspace import materialize
 
@@ -37,24 +39,28 @@ def adjusted_operator_rates(
     cameras = centred.groupBy("camera_id").agg(
         (F.sum("judged") + penalty).alias("camera_weight"), F.sum("excess").alias("camera_excess")
     )
-    cells = materialize(centred.join(cameras, "camera_id").withColumn("share", F.col("judged") / F.col("camera_weight")))
+    share = F.col("judged") / F.col("camera_weight")
+    cells = materialize(centred.join(cameras, "camera_id").withColumn("share", share))
     operators = cells.groupBy("operator_id").agg(
         F.sum("judged").alias("disposition_count"),
         (F.sum("called_false") / F.sum("judged")).alias("raw_rate"),
         F.sum(F.col("excess") - F.col("share") * F.col("camera_excess")).alias("residual"),
     )
-    solved = _solve(cells, operators, penalty, tolerance)
-    return solved.select("operator_id", "disposition_count", "raw_rate", (mean + F.col("effect")).alias("adjusted_rate"))
+    solved = _solve(cells, operators, penalty, tolerance).withColumn("adjusted_rate", mean + F.col("effect"))
+    return solved.select("operator_id", "disposition_count", "raw_rate", "adjusted_rate")
 
 
 def _solve(cells: DataFrame, operators: DataFrame, penalty: float, tolerance: float) -> DataFrame:
     """Add each operator's ``effect``, starting from the ``residual`` that all-zero effects leave."""
     residual, trial, trial_image = F.col("residual"), F.col("trial"), F.col("trial_image")
     state = operators.withColumns({name: F.lit(0.0) for name in ("effect", "direction", "direction_image")})
+    # While cameras and operators are few, their vectors are sent to the cells, which then never move.
+    few = max(cells.agg(F.count_distinct("camera_id"), F.count_distinct("operator_id")).first()) <= BROADCAST_ROWS
+    send = F.broadcast if few else lambda vector: vector
     last_size = step = None
     for _ in range(_MAX_STEPS):
         state = state.withColumn("trial", residual / (F.col("disposition_count") + penalty))
-        state = materialize(_with_trial_image(state, cells))
+        state = materialize(_with_trial_image(state, cells, send))
         size, curvature, worst = state.agg(
             F.sum(residual * trial), F.sum(trial_image * trial), F.max(F.abs(residual))
         ).first()
@@ -77,17 +83,16 @@ def _solve(cells: DataFrame, operators: DataFrame, penalty: float, tolerance: fl
     raise ArithmeticError(f"the operator effects did not converge in {_MAX_STEPS} steps")
 
 
-def _with_trial_image(state: DataFrame, cells: DataFrame) -> DataFrame:
+def _with_trial_image(state: DataFrame, cells: DataFrame, send: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Multiply the ``trial`` effects by the system: their own weight, less what the cameras would absorb."""
     absorbed = (
-        cells.join(state.select("operator_id", "trial"), "operator_id")
+        cells.join(send(state.select("operator_id", "trial")), "operator_id")
         .groupBy("camera_id")
         .agg(F.sum(F.col("share") * F.col("trial")).alias("absorbed"))
     )
-    returned = (
-        cells.join(absorbed, "camera_id")
-        .groupBy("operator_id")
-        .agg(F.sum(F.col("judged") * F.col("absorbed")).alias("returned"))
+    returned = cells.join(send(absorbed), "camera_id").select(
+        "operator_id", (-F.col("judged") * F.col("absorbed")).alias("trial_image")
     )
-    image = F.col("residual") - F.col("returned")
-    return state.join(returned, "operator_id").withColumn("trial_image", image).drop("returned")
+    # One aggregation both sums an operator's terms and carries their other columns along.
+    terms = stack([state.withColumn("trial_image", F.col("residual")), returned])
+    return terms.groupBy("operator_id").agg(*(F.sum(name).alias(name) for name in terms.drop("operator_id").columns))

@@ -49,7 +49,7 @@ def rank_unusual_cameras(alarms: DataFrame, dispositions: DataFrame, history_wee
         F.col("events").alias("last_week_events"),
         "usual_weekly_events",
     )
-    return number_rows(scored, "anomaly_rank", [F.desc("anomaly_score"), "camera_id"])
+    return number_rows(scored.orderBy(F.desc("anomaly_score"), "camera_id"), "anomaly_rank")
 
 
 def _departures(alarms: DataFrame, dispositions: DataFrame, history_weeks: int) -> DataFrame:

@@ -94,19 +94,20 @@ def _rates_at(events: DataFrame, anchor: Column, periods: Periods) -> DataFrame:
     return periods.with_rates(counts)
 
 
-def flag_anomalies(rates: DataFrame, min_events: int = 5, high: float = 2.0, low: float = 0.5) -> DataFrame:
-    """Keep the rows whose rate changed, with ``rate_ratio`` and ``reason``.
+def judge_rates(rates: DataFrame, min_events: int = 5, high: float = 2.0, low: float = 0.5) -> DataFrame:
+    """Add ``rate_ratio``, and a ``reason`` where the rate changed.
 
     One of the two periods must hold ``min_events`` events, which keeps quiet cameras from being flagged
     for going from one event to two. A camera without prior events has no ratio and is a new spike.
     """
     ratio = F.try_divide("recent_daily_rate", "prior_daily_rate")
-    reason = F.when(F.col(PRIOR) == 0, NEW_SPIKE).when(ratio >= high, RATE_ROSE).when(ratio <= low, RATE_FELL)
-    return (
-        rates.where(F.greatest(PRIOR, RECENT) >= min_events)
-        .withColumns({"rate_ratio": ratio, "reason": reason})
-        .where(F.col("reason").isNotNull())
-    )
+    change = F.when(F.col(PRIOR) == 0, NEW_SPIKE).when(ratio >= high, RATE_ROSE).when(ratio <= low, RATE_FELL)
+    return rates.withColumns({"rate_ratio": ratio, "reason": F.when(F.greatest(PRIOR, RECENT) >= min_events, change)})
+
+
+def flag_anomalies(rates: DataFrame, min_events: int = 5, high: float = 2.0, low: float = 0.5) -> DataFrame:
+    """The rows to which :func:`judge_rates` gives a reason."""
+    return judge_rates(rates, min_events, high, low).where(F.col("reason").isNotNull())
 
 
 def rates_at_midnights(

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchfloor.functions.numbers import exact, int_div, total_where
+from watchfloor.functions.numbers import exact, exact_div, total_where
 from watchfloor.operators.days import day_span
 from watchfloor.operators.events import daily_event_counts
 
@@ -79,7 +79,8 @@ def change_points(alarms: DataFrame, min_events: int = 5, min_run_days: int = 3)
     )
     # A split removes imbalance**2 / (size * days) of the error. Whole part and remainder compare exactly.
     imbalance, size = exact(days * before - split * events), split * (days - split)
-    gain = F.struct(int_div(imbalance * imbalance, size), (imbalance * imbalance % size).cast("long") / size, -split)
+    whole = exact_div(imbalance * imbalance, size)
+    gain = F.struct(whole, (imbalance * imbalance - exact(whole) * size).cast("long") / size, -split)
     best = F.struct(
         F.date_from_unix_date((F.col("first_day") + split).cast("int")).alias("change_date"),
         (before / split).alias("rate_before"),

@@ -8,6 +8,8 @@ raised. Only these rows are sorted. Limits so small that slots stop being a boun
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +24,14 @@ def slot_of(time: Column | str, gap_seconds: float) -> Column:
     return time_cell(time, max(to_micros(gap_seconds), 1))
 
 
-def fold_into_slots(alarms: DataFrame, key: str, gap_seconds: float, *measures: Column) -> DataFrame:
-    """One span per key and slot: ``start_ts``, ``end_ts``, ``alarm_count`` and further aggregates."""
-    return alarms.groupBy(key, slot_of("alarm_ts", gap_seconds).alias("slot")).agg(
+def fold_into_slots(
+    alarms: DataFrame, key: str, gap_seconds: float, *measures: Column, apart: Sequence[str] = ()
+) -> DataFrame:
+    """One span per key and slot: ``start_ts``, ``end_ts``, ``alarm_count`` and further aggregates.
+
+    Alarms that differ in an ``apart`` column, which should have few values, get spans of their own.
+    """
+    return alarms.groupBy(key, slot_of("alarm_ts", gap_seconds).alias("slot"), *apart).agg(
         F.min("alarm_ts").alias("start_ts"),
         F.max("alarm_ts").alias("end_ts"),
         F.count("*").alias("alarm_count"),

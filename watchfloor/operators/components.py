@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchfloor.operators.frames import broadcast_if_small
 from watchfloor.sources.workspace import materialize
 
 
@@ -39,6 +40,7 @@ def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(links: DataFrame, targets: DataFrame) -> DataFrame:
+    targets = broadcast_if_small(targets)
     moved = links.join(targets.toDF("a", "new_a"), "a").join(targets.toDF("b", "new_b"), "b")
     return (
         moved.where(F.col("new_a") != F.col("new_b"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchfloor.functions.times import DAY, HOUR, micros_between, shifted, time_cell, utc_month
+from watchfloor.functions.numbers import total
+from watchfloor.functions.times import DAY, HOUR, micros_between, shifted, time_cell, utc_date, utc_month
 from watchfloor.operators.frames import overall, stack
 from watchfloor.operators.ordered import first_per_key
 from watchfloor.schemas import FALSE_ALARM, OUTCOMES, TRUE_ALARM
@@ -75,6 +76,43 @@ def match_lookups(lookups: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def compare_partitionings(history: DataFrame, lookups: DataFrame) -> DataFrame:
+    """What dividing the archive by month, week or day would mean for its size and for the logged searches.
+
+    Finer partitions let a search skip more rows, but make it open more folders. The searches that touch a
+    partition are a running sum of windows opening and closing along the calendar, so none is expanded.
+    """
+    searches = lookups.where(F.col("camera_id").isNotNull() & (F.col("start_ts") < F.col("end_ts")))
+    days = stack(
+        [
+            history.select(utc_date("alarm_ts").alias("date"), F.lit(1).alias("rows")),
+            searches.select(utc_date("start_ts").alias("date"), F.lit(1).alias("opening")),
+            searches.select(utc_date(shifted("end_ts", -1)).alias("date"), F.lit(1).alias("closing")),
+        ]
+    )
+    sums = [total(name).alias(name) for name in ("rows", "opening", "closing")]
+    starts = {"month": F.trunc("date", "month"), "week": F.trunc("date", "week"), "day": F.col("date")}
+    along_calendar = Window.partitionBy("partitioned_by").orderBy("first_date")
+    touching = F.sum(F.col("opening") - F.col("closing")).over(along_calendar) + F.col("closing")
+    return (
+        days.groupBy("date")
+        .agg(*sums)
+        .withColumns(starts)
+        .unpivot(["rows", "opening", "closing"], list(starts), "partitioned_by", "first_date")
+        .groupBy("partitioned_by", "first_date")
+        .agg(*sums)
+        .withColumn("searches", touching)
+        .where(F.col("rows") > 0)
+        .groupBy("partitioned_by")
+        .agg(
+            F.count("*").alias("partition_count"),
+            F.max("rows").alias("largest_partition_rows"),
+            F.sum("searches").alias("partitions_opened"),
+            F.sum(F.col("searches").cast("double") * F.col("rows")).alias("rows_in_opened_partitions"),
+        )
+    )
+
+
 def monthly_outcome_trend(history: DataFrame, owners: DataFrame) -> DataFrame:
     """Each customer's false-alarm rate per month of the alarm, beside the same month a year earlier."""
     counts = {

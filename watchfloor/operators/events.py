@@ -22,7 +22,7 @@ from watchfloor.operators.chaining import (
     slot_of,
 )
 from watchfloor.operators.frames import overall, stack
-from watchfloor.operators.ordered import number_rows, with_offsets
+from watchfloor.operators.ordered import number_rows, sum_so_far
 from watchfloor.operators.verdicts import with_verdicts
 from watchfloor.schemas import FALSE_ALARM, TRUE_ALARM
 from watchfloor.sources.workspace import materialize
@@ -30,19 +30,19 @@ from watchfloor.sources.workspace import materialize
 DEFAULT_GAP_SECONDS = 60
 
 
-def union_of_types() -> Column:
-    """Aggregate the ``alarm_types`` of a chain's spans into one sorted set."""
-    return F.sort_array(F.array_distinct(F.flatten(F.collect_list("alarm_types")))).alias("alarm_types")
+def typed_slots(alarms: DataFrame, gap_seconds: float) -> DataFrame:
+    """One span per camera, slot and alarm type. Grouping by type is much cheaper than a set per slot."""
+    return fold_into_slots(alarms, "camera_id", gap_seconds, apart=["alarm_type"])
 
 
-def typed_slots(alarms: DataFrame, gap_seconds: float) -> DataFrame:
-    """Alarms folded into slots that keep their set of ``alarm_types``."""
-    return fold_into_slots(alarms, "camera_id", gap_seconds, F.collect_set("alarm_type").alias("alarm_types"))
+def distinct_types() -> Column:
+    """Aggregate the types of a chain's spans into the sorted array ``alarm_types``."""
+    return F.sort_array(F.collect_set("alarm_type")).alias("alarm_types")
 
 
 def sessionize(alarms: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS) -> DataFrame:
     """One row per event: camera, first and last alarm time, alarm count and sorted distinct alarm types."""
-    return merge_chains(typed_slots(alarms, gap_seconds), "camera_id", gap_seconds, union_of_types())
+    return merge_chains(typed_slots(alarms, gap_seconds), "camera_id", gap_seconds, distinct_types())
 
 
 def event_spans(alarms: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS) -> DataFrame:
@@ -73,10 +73,13 @@ def event_id(rank: Column) -> Column:
     return F.concat(F.lit("EVT-"), F.lpad(digits, F.greatest(F.length(digits), F.lit(6)), "0"))
 
 
-def number_events(events: DataFrame) -> DataFrame:
-    """Sort events by camera and start, and put a gap-free ``event_id`` in front of each."""
-    ranked = number_rows(events, "_rank", ["camera_id", "start_ts"])
-    return ranked.select(event_id(F.col("_rank")).alias("event_id"), *events.columns)
+def numbered_events(alarms: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """:func:`sessionize`, sorted by camera and start, with a gap-free ``event_id`` in front. Materialized."""
+    # Ranges of cameras serve both the chaining and the final order, which saves a shuffle.
+    slots = typed_slots(alarms, gap_seconds).repartitionByRange("camera_id")
+    events = merge_chains(slots, "camera_id", gap_seconds, distinct_types())
+    ranked = number_rows(events.sortWithinPartitions("camera_id", "start_ts"), "rank")
+    return ranked.select(event_id(F.col("rank")).alias("event_id"), *events.columns)
 
 
 def label_alarms(alarms: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS) -> DataFrame:
@@ -96,8 +99,9 @@ def label_alarms(alarms: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS) ->
         )
     )
     per_camera = slots.groupBy("camera_id").agg(F.max("camera_event").alias("events"))
-    offsets = with_offsets(per_camera, "earlier_events", "events", ["camera_id"])
-    ranked = slots.join(offsets, "camera_id").withColumn("rank", F.col("earlier_events") + F.col("camera_event"))
+    offsets = sum_so_far(per_camera.orderBy("camera_id"), "events_so_far", F.col("events"))
+    rank = F.col("events_so_far") - F.col("events") + F.col("camera_event")
+    ranked = slots.join(offsets, "camera_id").withColumn("rank", rank)
     place = F.row_number().over(Window.partitionBy("camera_id", "slot").orderBy("alarm_ts", "alarm_id"))
     return (
         alarms.withColumn("slot", slot_of("alarm_ts", gap_seconds))

@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Rows of a few keys and numbers; this many make a hash table of some tens of megabytes.
+BROADCAST_ROWS = 500_000
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames, matched by column name. A column that a frame lacks is null there."""
@@ -23,6 +26,15 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Count materialized, narrow rows, and mark them for broadcast only if they are few.
+
+    Spark can't tell the size of an intermediate result in advance. It would shuffle the large side of a
+    join before it found out that it needn't have.
+    """
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """One aggregate over all rows, as a scalar subquery that any other expression can use."""
     return rows.agg(aggregate).scalar()

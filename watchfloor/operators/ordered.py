@@ -3,17 +3,18 @@
 A window function sorts all rows of a key in one task. Here a key's rows are cut into *blocks* along the
 order, usually ten minutes of time. Each block is sorted alone, and only one or two summary rows per block
 meet per key, so the largest group depends on the length of the timeline and not on the number of rows.
+
+Orders over a whole table use the ranges of Spark's distributed sort as blocks, and one number per range.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from watchfloor.functions.numbers import total
 from watchfloor.functions.times import MINUTE, time_cell
 from watchfloor.sources.workspace import materialize
 
@@ -21,6 +22,7 @@ BLOCK = 10 * MINUTE
 
 _TOP_SALTS = 256
 _SMALL_LIMIT = 10_000
+_LEAST = -(2**63)
 
 
 def time_block(time: Column | str) -> Column:
@@ -127,38 +129,58 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return top_rows(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
-    """Sort rows by a unique ``order`` and number them from 1 without gaps, with no single-task step."""
-    placed = _sorted_ranges(rows, order)
-    ranges = placed.groupBy("_range").agg(F.count("*").alias("size"), F.min("_place").alias("origin"))
-    return placed.withColumn(name, _range_offset(ranges) + F.col("_place") + 1).drop("_range", "_place")
+def number_rows(sorted_rows: DataFrame, name: str) -> DataFrame:
+    """Number rows from 1 without gaps. They must be sorted by a unique key, and stay in that order."""
+    placed = _pin_places(sorted_rows)
+    sizes, origins = _per_range(placed, F.count("*"), F.min("_place"), default=0)
+    offsets = [before - origin for before, origin in zip(accumulate(sizes, initial=0), origins)]
+    return placed.withColumn(name, _of_range(offsets) + F.col("_place") + 1).drop("_range", "_place")
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows in a unique ``order``. ``limit`` ends in one task, so it only serves small counts."""
     if count <= _SMALL_LIMIT:
         return rows.orderBy(*order).limit(count)
-    return number_rows(rows, "_number", order).where(F.col("_number") <= count).drop("_number")
+    return number_rows(rows.orderBy(*order), "_number").where(F.col("_number") <= count).drop("_number")
+
+
+def sum_so_far(sorted_rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add the sum of an integer over all sorted rows up to and including this one."""
+    placed = _pin_places(sorted_rows)
+    (sums,) = _per_range(placed, F.sum(value), default=0)
+    earlier = _of_range(accumulate(sums, initial=0))
+    return _add_within_ranges(placed, len(sums), name, earlier + F.sum(value).over(_range_so_far()))
 
 
-def with_offsets(rows: DataFrame, name: str, size: str, order: Sequence[Column | str]) -> DataFrame:
-    """Add the sum of ``size`` over all earlier rows in a unique ``order``, with no single-task step."""
-    placed = _sorted_ranges(rows, order)
-    ranges = placed.groupBy("_range").agg(total(size).alias("size"), F.lit(0).alias("origin"))
-    in_range = F.sum(size).over(Window.partitionBy("_range").orderBy("_place")) - F.col(size)
-    return placed.withColumn(name, _range_offset(ranges) + in_range).drop("_range", "_place")
+def max_so_far(sorted_rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add the maximum of an integer over all sorted rows up to and including this one."""
+    placed = _pin_places(sorted_rows)
+    (maxima,) = _per_range(placed, F.max(value), default=_LEAST)
+    earlier = _of_range(accumulate(maxima, max, initial=_LEAST))
+    return _add_within_ranges(placed, len(maxima), name, F.greatest(earlier, F.max(value).over(_range_so_far())))
 
 
-def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Range-sort rows and pin down each one's partition and place, so that a lost task cannot move them."""
+def _pin_places(sorted_rows: DataFrame) -> DataFrame:
+    """Record each row's partition and place, and materialize them so that a lost task cannot move them."""
     places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    return materialize(rows.orderBy(*order).withColumns(places))
+    return materialize(sorted_rows.withColumns(places))
+
+
+def _per_range(placed: DataFrame, *aggregates: Column, default: int) -> list[tuple[int, ...]]:
+    """Collect each aggregate's value for every partition, with ``default`` for the empty ones."""
+    found = {number: values for number, *values in placed.groupBy("_range").agg(*aggregates).collect()}
+    empty = [default] * len(aggregates)
+    return list(zip(*(found.get(number, empty) for number in range(max(found, default=0) + 1))))
+
+
+def _of_range(values: Iterable[int]) -> Column:
+    """The value for the row's partition. Passed as text, any number of values makes a single literal."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")[F.col("_range")]
+
+
+def _range_so_far() -> WindowSpec:
+    return Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
 
 
-def _range_offset(ranges: DataFrame) -> Column:
-    """Look up the size of all earlier ranges, less the range's origin. One row per partition is collected."""
-    found = sorted(ranges.collect())
-    offsets = [0] * (found[-1]["_range"] + 1 if found else 1)
-    for row, before in zip(found, accumulate((row["size"] for row in found), initial=0)):
-        offsets[row["_range"]] = before - row["origin"]
-    return F.split(F.lit(",".join(map(str, offsets))), ",").cast("array<bigint>")[F.col("_range")]
+def _add_within_ranges(placed: DataFrame, ranges: int, name: str, value: Column) -> DataFrame:
+    return placed.repartitionById(ranges, "_range").withColumn(name, value).drop("_range", "_place")

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.numbers import exact, int_div
 from watchfloor.functions.times import SECOND
+from watchfloor.operators.frames import broadcast_if_small
+from watchfloor.sources.workspace import materialize
 
 # Buckets are about 1.6% wide, so 64-bit values fall into fewer than 2,800 of them.
 _BUCKETS_PER_E = 64
@@ -40,11 +42,11 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
     """
     cell = [*keys, "bucket"]
     values = rows.select(*keys, value, F.floor(F.log1p(value) * _BUCKETS_PER_E).alias("bucket"))
-    wanted = _wanted_buckets(values.groupBy(*cell).count(), keys, percents)
+    wanted = materialize(_wanted_buckets(values.groupBy(*cell).count(), keys, percents))
 
     in_bucket = Window.partitionBy(*cell).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     ranked = (
-        values.join(wanted, cell)
+        values.join(broadcast_if_small(wanted), cell)
         .groupBy(*cell, "group_size", "below", value)
         .count()
         .withColumn("below", F.col("below") + F.sum("count").over(in_bucket) - F.col("count"))

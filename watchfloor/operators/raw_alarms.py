@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions.numbers import total
-from watchfloor.functions.times import MINUTE, micros_between, parse_zoned_time, time_cell, time_fault, to_micros
+from watchfloor.functions.times import micros_between, parse_zoned_time, time_fault, to_micros
 from watchfloor.operators.frames import with_computed
-from watchfloor.operators.ordered import max_before
+from watchfloor.operators.ordered import max_so_far
 
 TEXT_FIELDS = ["alarm_id", "camera_id", "alarm_type"]
 
@@ -62,10 +62,12 @@ def lateness_profile(
 
     An alarm's lag is how far it lies behind the newest alarm that arrived before it, on any camera.
     """
-    arrival, minute = F.unix_micros("received_at"), time_cell("received_at", MINUTE)
-    lag = micros_between("alarm_ts", "newest_seen")
+    # Alarms that arrive together are sorted oldest first, so that none of them makes another look late.
+    # The line number lets the sort split even a flood of identical rows.
+    arrivals = alarms.orderBy("received_at", "alarm_ts", "line_no").select("camera_id", "alarm_ts")
+    lag = F.col("newest_seen") - F.unix_micros("alarm_ts")
     per_camera = (
-        max_before(alarms, "newest_seen", F.col("alarm_ts"), [], arrival, minute)
+        max_so_far(arrivals, "newest_seen", F.unix_micros("alarm_ts"))
         .groupBy("camera_id")
         .agg(
             F.count("*").alias("rows"),

@@ -8,10 +8,14 @@ alarms. A read lies in one segment per length, so it merges a logarithmic number
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions.numbers import floor_log2, int_div, power_of_two
+from watchfloor.functions.times import instant
 from watchfloor.operators.frames import stack
 from watchfloor.operators.ordered import running_sums, time_block
 from watchfloor.operators.recent import list_entries, list_tail, newest_lists
@@ -31,21 +35,49 @@ def replay_reads(reads: DataFrame, payloads: DataFrame, stored: DataFrame) -> Da
     reads = reads.where(F.col("limit").isNotNull())
     is_read = F.col("limit").isNotNull()
     timeline = materialize(stack([reads, _visibility_changes(payloads, stored)]))
-    numbered = materialize(
-        running_sums(
-            timeline,
-            ["camera_id"],
-            ["received_at", "request_id"],
-            time_block("received_at"),
-            reads=is_read.cast("long"),
-        )
-        # Counting from the end makes the usual range, that of an alarm never replaced, start at 0.
-        .withColumn("later_reads", F.col("reads_total") - F.col("reads"))
-    )
+    counted = _sums_in_arrival_order(timeline, reads=is_read.cast("long"))
+    # Counting from the end makes the usual range, that of an alarm never replaced, start at 0.
+    numbered = materialize(counted.withColumn("later_reads", F.col("reads_total") - F.col("reads")))
     ranges = _visible_ranges(numbered.where(~is_read), stored, numbered.where(is_read))
     return _answers(numbered.where(is_read), _segment_lists(ranges))
 
 
+def cache_hit_rates(
+    reads: DataFrame, payloads: DataFrame, stored: DataFrame, sizes: Sequence[int] = (5, 10, 20, 50, 100, 1000)
+) -> DataFrame:
+    """For each size of a per-camera cache, the share of the logged reads that it would have served.
+
+    A cache can vouch for an answer only if it holds as many alarms as were asked for. A read therefore
+    misses if its limit exceeds the size, or exceeds what its camera had when the read arrived.
+    """
+    # The starting store enters the timeline as one row per camera, ahead of every request.
+    opening = stored.groupBy("camera_id").count().withColumn("received_at", instant(datetime.min))
+    valid_reads = reads.where(F.col("limit").isNotNull())
+    timeline = materialize(stack([opening, valid_reads, _visibility_changes(payloads, stored)]))
+    gain = F.when(F.col("appears"), 1).when(~F.col("appears"), -1).otherwise(F.coalesce("count", F.lit(0)))
+    had_enough = F.col("alarms") >= F.col("limit")
+    hits = {size: F.count_if(had_enough & (F.col("limit") <= size)) for size in sizes}
+    rates = [
+        F.struct(
+            F.lit(size).alias("cache_size"),
+            F.count("*").alias("read_count"),
+            hits[size].alias("hit_count"),
+            F.try_divide(hits[size], F.count("*")).alias("hit_rate"),
+        )
+        for size in sizes
+    ]
+    return (
+        _sums_in_arrival_order(timeline, alarms=gain)
+        .where(F.col("limit").isNotNull())
+        .agg(F.array(*rates).alias("rates"))
+        .select(F.inline("rates"))
+    )
+
+
+def _sums_in_arrival_order(timeline: DataFrame, **values: Column) -> DataFrame:
+    return running_sums(timeline, ["camera_id"], ["received_at", "request_id"], time_block("received_at"), **values)
+
+
 def _visibility_changes(payloads: DataFrame, stored: DataFrame) -> DataFrame:
     """Two rows per payload: its own version ``appears`` on its camera, and the replaced one vanishes."""
 
@@ -103,13 +135,14 @@ def _segment_lists(ranges: DataFrame) -> DataFrame:
 def _answers(reads: DataFrame, lists: DataFrame) -> DataFrame:
     limit = F.col("limit")
     levels = F.sequence(F.lit(0), F.least(floor_log2(F.col("reads_total")), F.lit(_TOP_LEVEL)))
-    candidates = F.flatten(F.collect_list(list_tail(F.col("alarms"), limit)))
     answers = (
         reads.select("request_id", "camera_id", "limit", "later_reads", F.explode(levels).alias("level"))
         .withColumn("segment", int_div(F.col("later_reads"), power_of_two(F.col("level"))))
         .join(lists, ["camera_id", "level", "segment"])
+        # Cut before grouping, as the aggregation may sort its input rows whole.
+        .withColumn("alarms", list_tail(F.col("alarms"), limit))
         .groupBy("request_id", "camera_id", "limit")
-        .agg(F.sort_array(candidates).alias("alarms"))
+        .agg(F.sort_array(F.flatten(F.collect_list("alarms"))).alias("alarms"))
         .select("request_id", "camera_id", list_tail(F.col("alarms"), limit).alias("alarms"))
     )
     return list_entries(answers).select("request_id", "seq_no", "camera_id", "alarm_id", "event_ts", "alarm_type")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.operators.frames import stack
+from watchfloor.operators.frames import broadcast_if_small, stack
 from watchfloor.operators.ordered import top_rows
 from watchfloor.operators.requests import DEFAULT_READ_LIMIT, MAX_READ_LIMIT
 from watchfloor.sources.workspace import materialize
@@ -108,7 +108,7 @@ def refreshed_lists(lists: DataFrame, changed: DataFrame, stored: DataFrame, siz
         .select("camera_id", new.alias("alarms"), incomplete.alias("incomplete"))
     )
     to_refill = touched.where("incomplete").select("camera_id")
-    refills = newest_lists(stored.join(to_refill, "camera_id", "left_semi"), size)
+    refills = newest_lists(stored.join(broadcast_if_small(to_refill), "camera_id", "left_semi"), size)
     refilled = to_refill.join(refills, "camera_id", "left").withColumn("alarms", _or_empty("alarms"))
     return stack([touched.where(~F.col("incomplete")).drop("incomplete"), refilled])
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.functions.json_values import JSON_OBJECT, number_value, parse_strict, string_value
+from watchfloor.functions.json_values import JSON_OBJECT, is_object, number_value, parse_strict, string_value
 from watchfloor.functions.times import parse_zoned_time, time_fault
 from watchfloor.operators.frames import with_computed
 
@@ -95,7 +95,7 @@ def _with_reason(fields: Column) -> Column:
         .when(fields["has_unknown_key"], "unknown_field")
         .when(lacks_text, "bad_field")
         .when(fields["event_ts"].isNull(), time_fault(fields["time_text"]))
-        .when(metadata.isNotNull() & metadata.try_cast(JSON_OBJECT).isNull(), "bad_metadata")
+        .when(metadata.isNotNull() & ~is_object(metadata), "bad_metadata")
     )
     return F.struct(reason.alias("reason"), *(fields[name].alias(name) for name in (*_TYPED_FIELDS, "metadata")))
 

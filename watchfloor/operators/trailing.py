@@ -16,6 +16,7 @@ bounds a block for any data, and the counts are joined back to the alarms, a joi
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -73,12 +74,13 @@ def _count_in_blocks(
     home = _block_after(0, block)
     exits = {name: _block_after(width, block) for name, width in windows.items()}
     at_home = F.col("_block") == home
-    spread = timed.withColumn("_block", F.explode(F.array_distinct(F.array(home, *exits.values())))).select(
-        *keys,
-        "_block",
-        "_at",
-        "_weight",
-        *(F.when(at_home, F.col(name)).alias(name) for name in alarms.columns if name not in keys),
+    stops = [home, *(exits[name] for name in sorted(windows, key=windows.get))]
+    distinct_stops = F.array(home, *(F.when(stop > before, stop) for before, stop in pairwise(stops)))
+    details = [F.when(at_home, F.col(name)).alias(name) for name in alarms.columns if name not in keys]
+    spread = (
+        timed.withColumn("_block", F.explode(distinct_stops))
+        .where(F.col("_block").isNotNull())
+        .select(*keys, "_block", "_at", "_weight", *details)
     )
 
     long_windows = {name: width for name, width in windows.items() if width > block}

@@ -54,6 +54,12 @@ def expire_dispositions(
     return archiving.expire(WorkingArchive(read_table(spark, data_dir, "disposition_history")), as_of, months)
 
 
+def archive_partition_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly, weekly and daily archive partitions compared by what the logged searches would have to open."""
+    history, lookups = read_tables(spark, data_dir, "disposition_history", "history_lookups")
+    return disposition_operators.compare_partitionings(history, lookups)
+
+
 def monthly_outcome_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's monthly false-alarm rate, beside the same month a year earlier."""
     history, cameras, sites = read_tables(spark, data_dir, "disposition_history", "cameras", "sites")

@@ -42,6 +42,23 @@ SELECT date_trunc('month', timezone('UTC', alarm_ts))::DATE AS alarm_month,
        if(action = 'kept', count(*), 0) AS rows_after
 FROM disposition_history GROUP BY alarm_month"""
 
+PARTITION_COSTS = """
+WITH parts AS (
+    SELECT unit, date_trunc(unit, timezone('UTC', alarm_ts)) AS first_time, count(*) AS size,
+           first_time + ('1 ' || unit)::INTERVAL AS end_time
+    FROM disposition_history, (VALUES ('month'), ('week'), ('day')) AS units(unit) GROUP BY 1, 2
+),
+opened AS (
+    SELECT unit, size, (
+        SELECT count(camera_id) FROM history_lookups
+        WHERE start_ts < end_ts AND timezone('UTC', start_ts) < end_time AND timezone('UTC', end_ts) > first_time
+    ) AS searches
+    FROM parts
+)
+SELECT unit AS partitioned_by, count(*) AS partition_count, max(size) AS largest_partition_rows,
+       sum(searches)::BIGINT AS partitions_opened, sum(searches * size)::DOUBLE AS rows_in_opened_partitions
+FROM opened GROUP BY unit"""
+
 MONTHLY_OUTCOMES = """
 WITH months AS (
     SELECT customer_id, date_trunc('month', timezone('UTC', alarm_ts))::DATE AS alarm_month,

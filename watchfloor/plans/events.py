@@ -29,7 +29,7 @@ def number_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_events(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The stored alarms as a CSV export of numbered events, read back from the files."""
     path = path or scratch_folder(spark, "events")
-    exports.export_events(events.number_events(events.sessionize(read_table(spark, data_dir, "alarms"))), path)
+    exports.export_events(events.numbered_events(read_table(spark, data_dir, "alarms")), path)
     exported = exports.read_export(spark, path, exports.EVENT_EXPORT)
     return exported.withColumnsRenamed({"start": "start_utc", "end": "end_utc"})
 

@@ -38,7 +38,9 @@ numbered AS (
     SELECT *, count(*) FILTER (gap > gap_seconds * 1e6) OVER (PARTITION BY gap_seconds, camera_id ORDER BY t) AS n
     FROM gaps, limits
 ),
-sizes AS (SELECT gap_seconds, count(*) AS size, max(t) - min(t) AS span FROM numbered GROUP BY gap_seconds, camera_id, n)
+sizes AS (
+    SELECT gap_seconds, count(*) AS size, max(t) - min(t) AS span FROM numbered GROUP BY gap_seconds, camera_id, n
+)
 SELECT gap_seconds, count(size) AS event_count, count(*) FILTER (size = 1) AS single_alarm_events,
        max(size) AS max_alarm_count, max(span) / 1e6 AS max_duration_seconds
 FROM limits LEFT JOIN sizes USING (gap_seconds) GROUP BY gap_seconds"""

@@ -62,25 +62,35 @@ ranked AS (
 SELECT request_id, reads.camera_id, if(k IS NULL, 'invalid_limit', 'ok') AS status,
        if(k IS NULL, NULL, count(alarm_id)) AS returned_count,
        if(k IS NULL, NULL, coalesce(string_agg(alarm_id, ',' ORDER BY place DESC), '')) AS alarm_ids
-FROM reads LEFT JOIN ranked ON ranked.camera_id = reads.camera_id AND place <= k GROUP BY request_id, reads.camera_id, k"""
+FROM reads LEFT JOIN ranked ON ranked.camera_id = reads.camera_id AND place <= k
+GROUP BY request_id, reads.camera_id, k"""
 
-REPLAYED_READS = f"""
-WITH {ALARM_VERSIONS}, {READ_REQUESTS},
+# Every pair of a read and an alarm that was on its camera when it arrived.
+_VISIBLE_ALARMS = f"""{ALARM_VERSIONS}, {READ_REQUESTS},
 lives AS (
     SELECT *, if(request_id IS NULL, NULL, (received_at, request_id)) AS born,
            lead(born) OVER (PARTITION BY alarm_id ORDER BY version_no) AS died
     FROM versions
 ),
-seen AS (
-    SELECT reads.request_id, camera_id, alarm_id, event_ts, alarm_type
+visible AS (
+    SELECT reads.request_id, k, camera_id, alarm_id, event_ts, alarm_type
     FROM reads JOIN lives USING (camera_id)
     WHERE (born IS NULL OR born < (reads.received_at, reads.request_id))
       AND (died IS NULL OR died > (reads.received_at, reads.request_id))
-    QUALIFY row_number() OVER (PARTITION BY reads.request_id ORDER BY (event_ts, alarm_id) DESC) <= k
-)
+)"""
+
+REPLAYED_READS = f"""
+WITH {_VISIBLE_ALARMS}
 SELECT request_id, (row_number() OVER (PARTITION BY request_id ORDER BY event_ts, alarm_id))::INT AS seq_no,
        camera_id, alarm_id, event_ts, alarm_type
-FROM seen"""
+FROM (FROM visible QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY (event_ts, alarm_id) DESC) <= k)"""
+
+CACHE_HIT_RATES = f"""
+WITH {_VISIBLE_ALARMS}, stocks AS (SELECT request_id, count(*) AS stock FROM visible GROUP BY request_id)
+SELECT cache_size, count(k) AS read_count, count(*) FILTER (k <= cache_size AND k <= stock) AS hit_count,
+       hit_count / nullif(read_count, 0) AS hit_rate
+FROM (SELECT unnest([5, 10, 20, 50, 100, 1000]) AS cache_size)
+LEFT JOIN (FROM reads LEFT JOIN stocks USING (request_id)) ON true GROUP BY cache_size"""
 
 BACKFILLED_STORE = f"""
 WITH {ZONED_RAW_ALARMS},

@@ -53,7 +53,8 @@ WHERE camera_id IN (
     SELECT camera_id FROM alarms SEMI JOIN model_predictions USING (alarm_id)
     EXCEPT
     SELECT camera_id FROM alarms JOIN dispositions USING (alarm_id)
-    WHERE outcome = 'true_alarm' AND epoch_us(alarm_ts) >= (SELECT epoch_us(max(alarm_ts)) - 14 * 86400000000 FROM alarms)
+    WHERE outcome = 'true_alarm'
+      AND epoch_us(alarm_ts) >= (SELECT epoch_us(max(alarm_ts)) - 14 * 86400000000 FROM alarms)
 )"""
 
 CAMERA_SCORECARD = f"""
@@ -100,7 +101,8 @@ SELECT operator_id, count(*) AS disposition_count, count(dispatched_at) AS dispa
        quantile_cont(wait, 0.5) FILTER (wait >= 0) AS p50_wait_seconds,
        quantile_cont(wait, 0.95) FILTER (wait >= 0) AS p95_wait_seconds
 FROM (
-    SELECT *, (epoch_us(acknowledged_at) - epoch_us(alarm_ts)) / 1e6 AS wait FROM dispositions JOIN alarms USING (alarm_id)
+    SELECT *, (epoch_us(acknowledged_at) - epoch_us(alarm_ts)) / 1e6 AS wait
+    FROM dispositions JOIN alarms USING (alarm_id)
 )
 GROUP BY operator_id"""
 

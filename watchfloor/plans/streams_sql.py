@@ -13,8 +13,8 @@ from watchfloor.plans.inputs_sql import (
 HOURLY_INGEST_METRICS = f"""
 WITH {CHECKED_PAYLOADS}, sizes AS (SELECT request_id, count(*) AS size FROM accepted GROUP BY request_id)
 SELECT timezone('UTC', date_trunc('hour', timezone('UTC', received_at))) AS hour_start, path,
-       count(*) AS request_count, count(*) - count(size) AS rejected_count, rejected_count / request_count AS error_rate,
-       coalesce(sum(size), 0)::BIGINT AS ingested_count
+       count(*) AS request_count, count(*) - count(size) AS rejected_count,
+       rejected_count / request_count AS error_rate, coalesce(sum(size), 0)::BIGINT AS ingested_count
 FROM bodies LEFT JOIN sizes USING (request_id) GROUP BY 1, 2"""
 
 NEWEST_FIFTY = NEWEST_PER_CAMERA.format(values="alarm_type", table="alarm_events", size=50)
@@ -23,13 +23,15 @@ _PUNCTUAL_ALARMS = f"""{ZONED_RAW_ALARMS},
 used AS (FROM zoned WHERE abs(epoch_us(received_at) - epoch_us(alarm_ts)) <= 3600000000)"""
 
 PUNCTUAL_EVENTS = f"""
-WITH {_PUNCTUAL_ALARMS}, {CHAINED_ALARMS} SELECT camera_id, start_ts, end_ts, alarm_count, alarm_types FROM camera_events"""
+WITH {_PUNCTUAL_ALARMS}, {CHAINED_ALARMS}
+SELECT camera_id, start_ts, end_ts, alarm_count, alarm_types FROM camera_events"""
 
 PUNCTUAL_RECENT_COUNTS = f"""
 WITH {_PUNCTUAL_ALARMS} SELECT line_no, camera_id, alarm_ts, {MINUTE_COUNT} AS recent_count FROM used"""
 
 PUNCTUAL_ANOMALIES = f"""
-WITH {_PUNCTUAL_ALARMS}, {CHAINED_ALARMS}, {PERIOD_COUNTS}, {FLAGGED_COUNTS} SELECT * EXCLUDE (rate_ratio) FROM flagged"""
+WITH {_PUNCTUAL_ALARMS}, {CHAINED_ALARMS}, {PERIOD_COUNTS}, {FLAGGED_COUNTS}
+SELECT * EXCLUDE (rate_ratio) FROM flagged"""
 
 ARCHIVED_MESSAGES = """
 SELECT alarm_id, disposition_id, camera_id, alarm_ts, outcome, operator_id, acknowledged_at, dispatched_at,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from watchfloor.operators.frames import stack
+from watchfloor.operators.frames import broadcast_if_small, stack
 from watchfloor.operators.ordered import last_per_key
 from watchfloor.sources.files import finished_subfolders, list_names
 from watchfloor.sources.tables import empty_table, parquet_writer
@@ -103,7 +103,7 @@ class KeyedTable:
     def add(self, version: int, increments: DataFrame) -> None:
         """Add ``increments`` to the rows of the previous version. All columns but the keys must be counts."""
         increments = materialize(increments)
-        before = self.read(version - 1).join(increments, self.keys, "left_semi")
+        before = self.read(version - 1).join(broadcast_if_small(increments), self.keys, "left_semi")
         sums = [F.sum(name).alias(name) for name in increments.columns if name not in self.keys]
         self.upsert(version, stack([before, increments]).groupBy(*self.keys).agg(*sums))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from watchfloor.functions.times import shifted, to_micros
-from watchfloor.operators.anomalies import PRIOR, RECENT, Periods, flag_anomalies
+from watchfloor.operators.anomalies import PRIOR, RECENT, Periods, judge_rates
 from watchfloor.operators.chaining import fold_into_slots, merge_chains
 from watchfloor.operators.events import DEFAULT_GAP_SECONDS
 from watchfloor.operators.frames import fetch_times, stack
@@ -151,14 +151,16 @@ class AnomalyStream(RawFeedJob):
         self.gap_seconds, self.periods = gap_seconds, periods
         events = "camera_id string, start_ts timestamp, end_ts timestamp, received_at timestamp, is_open boolean"
         self._events = BatchLog(spark, f"{path}/events", events, sort_by=["start_ts"])
-        self._counts = BatchLog(spark, f"{path}/counts", f"camera_id string, {PRIOR} bigint, {RECENT} bigint")
+        standings = f"camera_id string, {PRIOR} bigint, {RECENT} bigint, reason string"
+        self._standings = BatchLog(spark, f"{path}/standings", standings)
 
     def anomalies(self, batch: int | None = None) -> DataFrame:
         """The list as published after a batch, by default the last."""
-        return flag_anomalies(self.periods.with_rates(self._counts.read_last(batch).drop("batch")))
+        return self._standings.read_last(batch).where(F.col("reason").isNotNull()).drop("batch")
 
     def _process(self, alarms: DataFrame, trigger: Trigger) -> StreamingQuery:
-        return self._each_batch("counts", alarms.select("camera_id", "alarm_ts", "received_at"), self._update, trigger)
+        timed = alarms.select("camera_id", "alarm_ts", "received_at")
+        return self._each_batch("standings", timed, self._update, trigger)
 
     def _update(self, alarms: DataFrame, batch: int) -> None:
         was_open = self._events.read_last(batch - 1).where("is_open")
@@ -177,7 +179,7 @@ class AnomalyStream(RawFeedJob):
             self._tally(stack([events, passed]), anchor, 1),
         ]
         counts = (
-            stack([self._counts.read_last(batch - 1), *corrections])
+            stack([self._standings.read_last(batch - 1), *corrections])
             .groupBy("camera_id")
             .agg(F.sum(PRIOR).alias(PRIOR), F.sum(RECENT).alias(RECENT))
             .where(F.greatest(PRIOR, RECENT) > 0)
@@ -185,7 +187,7 @@ class AnomalyStream(RawFeedJob):
         run_together(
             self.spark,
             lambda: self._events.write(batch, events.withColumn("is_open", is_open)),
-            lambda: self._counts.write(batch, counts),
+            lambda: self._standings.write(batch, judge_rates(self.periods.with_rates(counts))),
         )
 
     def _settled_and_passed(self, batch: int, old_anchor: Column, anchor: Column) -> DataFrame:

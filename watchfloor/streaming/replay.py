@@ -15,6 +15,7 @@ from watchfloor.streaming.base import AVAILABLE_NOW, StreamJob, await_all, parqu
 
 DEFAULT_BATCHES = 3
 
+_BATCH_ROWS_PER_PARTITION = 500_000
 _BYTES_PER_PARTITION = 2**20
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
@@ -23,7 +24,7 @@ _EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 def batch_cuts(rows: DataFrame, time: str, batches: int = DEFAULT_BATCHES) -> list[int]:
     """The microsecond times that cut rows into about equally large batches."""
     fractions = [number / batches for number in range(1, batches + 1)]
-    (cuts,) = rows.agg(F.percentile_approx(F.unix_micros(time), fractions, 100)).first()
+    (cuts,) = rows.agg(F.percentile_approx(F.unix_micros(time), fractions, 30 * batches)).first()
     return (cuts or [])[:-1]
 
 
@@ -32,17 +33,19 @@ def batch_number(time: str, cuts: list[int]) -> Column:
     return sum(((F.unix_micros(time) > cut).cast("int") for cut in cuts), F.lit(0))
 
 
-def replay(job: StreamJob, *feeds: tuple[DataFrame, str], batches: int = DEFAULT_BATCHES) -> None:
+def replay(job: StreamJob, *feeds: tuple[DataFrame, str]) -> None:
     """Run a job over tables, each given with the column that says when its rows arrived.
 
     The job is started, drained and stopped once per batch, and told with the last that its input has ended.
+    Large tables take more batches, so that a batch's state stays within the executors' memory.
     """
     spark = job.spark
+    available = int(spark.conf.get(_PARTITIONS))
+    batches = max(DEFAULT_BATCHES, feeds[0][0].count() // (available * _BATCH_ROWS_PER_PARTITION) + 1)
     cuts = batch_cuts(*feeds[0], batches)
     inboxes = run_together(spark, *(partial(_Inbox, rows, batch_number(time, cuts)) for rows, time in feeds))
     # Every state partition costs several files per batch, so a small replay uses few of them.
-    needed = sum(inbox.size for inbox in inboxes) // _BYTES_PER_PARTITION + 1
-    partitions = min(needed, int(spark.conf.get(_PARTITIONS)))
+    partitions = min(available, sum(inbox.size for inbox in inboxes) // _BYTES_PER_PARTITION + 1)
     for batch in range(batches):
         is_last = batch == batches - 1
         for inbox in inboxes:
