@@ -55,15 +55,18 @@ def test_only_the_last_committed_attempt_at_a_batch_is_read(spark, tmp_path):
     assert rows(log.read()) == [(1, 2, 0)]
 
 
-def test_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path):
-    random, states = Random(5), [{}]
+@pytest.mark.parametrize(("untouched_keys", "compacted_into"), [(0, "snapshots"), (30_000, "digests")])
+def test_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path, untouched_keys, compacted_into):
+    random, states = Random(5), [{key: -key for key in range(12 + untouched_keys)}]
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_every=2)
-    for version in range(6):
+    table.replace(0, frame(spark, PAIRS, states[0].items()))
+    for version in range(1, 8):
         changes = [(key, version, random.random() < 0.3) for key in random.sample(range(12), 6)]
         table.upsert(version, frame(spark, f"{PAIRS}, deleted boolean", changes))
         merged = {**states[-1], **{key: None if deleted else value for key, value, deleted in changes}}
         states.append({key: value for key, value in merged.items() if value is not None})
-    assert [dict(rows(table.read(version), "key", "value")) for version in range(-1, 6)] == states
+    assert [dict(rows(table.read(version), "key", "value")) for version in range(8)] == states
+    assert getattr(table, compacted_into).last_batch() > 3
     superseded = table.superseded_folders()
     assert superseded and not any(folder in file for folder in superseded for file in table.read().inputFiles())
 

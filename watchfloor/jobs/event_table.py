@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchfloor.functions.times import shifted, to_micros
+from watchfloor.functions.times import shifted, to_micros, utc_day
 from watchfloor.operators.chaining import merge_chains
 from watchfloor.operators.events import DEFAULT_GAP_SECONDS, distinct_types, typed_slots
-from watchfloor.operators.frames import stack
+from watchfloor.operators.frames import broadcast_if_small, stack
 from watchfloor.sources.versioned import NO_VERSION, KeyedTable
 from watchfloor.sources.workspace import materialize
 
@@ -56,15 +56,14 @@ class EventTable:
         )
 
     def _stored_near(self, new: DataFrame) -> DataFrame:
-        """Stored events within a gap of the time that their camera's new alarms cover, as one span per type."""
+        """The stored events of the cameras and days that new alarms can reach, as one span per alarm type."""
         gap = to_micros(self.gap_seconds)
-        reach = new.groupBy("camera_id").agg(
-            shifted(F.min("start_ts"), -gap).alias("earliest"), shifted(F.max("end_ts"), gap).alias("latest")
-        )
+        days = F.sequence(utc_day(shifted("start_ts", -gap)), utc_day(shifted("end_ts", gap)))
+        reached = materialize(new.select(F.col("camera_id").alias("camera"), F.explode(days).alias("day")).distinct())
+        on_that_day = F.col("day").between(utc_day("start_ts"), utc_day("end_ts"))
         return (
             self.table.read()
-            .join(reach, "camera_id")
-            .where((F.col("end_ts") >= F.col("earliest")) & (F.col("start_ts") <= F.col("latest")))
+            .join(broadcast_if_small(reached), (F.col("camera_id") == F.col("camera")) & on_that_day, "left_semi")
             .select(*_EVENT_COLUMNS, F.posexplode("alarm_types").alias("place", "alarm_type"))
             .withColumns({"alarm_count": F.when(F.col("place") == 0, F.col("alarm_count")), "is_stored": F.lit(True)})
         )

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 def file_system(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` objects for a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -26,13 +26,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it doesn't exist."""
-    fs, location = file_system(spark, folder)
-    if not fs.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in fs.listStatus(location))
+    return sorted(path.split("/")[-1] for path in _glob(spark, folder, "*"))
 
 
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the subfolders in which a Spark write has committed."""
-    fs, pattern = file_system(spark, re.sub(r"([\\*?\[\]{}])", r"\\\1", folder) + "/*/_SUCCESS")
-    return sorted(status.getPath().getParent().getName() for status in fs.globStatus(pattern) or [])
+    return sorted(path.split("/")[-2] for path in _glob(spark, folder, "*/_SUCCESS"))
+
+
+def _glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    fs, location = file_system(spark, re.sub(r"([\\*?\[\]{}])", r"\\\1", folder) + "/" + pattern)
+    return [status.getPath().toString() for status in fs.globStatus(location) or []]

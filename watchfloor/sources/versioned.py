@@ -7,7 +7,7 @@ the earlier attempt, which makes restarted jobs idempotent. A table has one writ
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from watchfloor.operators.frames import broadcast_if_small, stack
 from watchfloor.operators.ordered import last_per_key
-from watchfloor.sources.files import finished_subfolders, list_names
+from watchfloor.sources.files import finished_subfolders, list_names, total_size
 from watchfloor.sources.tables import empty_table, parquet_writer
 from watchfloor.sources.workspace import materialize
 
@@ -47,13 +47,15 @@ class BatchLog:
     def write(self, batch: int, rows: DataFrame) -> None:
         prefix = f"{batch:012d}."
         attempts = [int(name[len(prefix) :]) for name in list_names(self.spark, self.path) if name.startswith(prefix)]
-        numbered = rows.withColumn("batch", F.lit(batch))
-        typed = numbered.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        casts = (f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema)
+        typed = rows.withColumn("batch", F.lit(batch)).selectExpr(*casts)
         arranged = typed.sortWithinPartitions(*self.sort_by) if self.sort_by else typed
         parquet_writer(arranged).save(f"{self.path}/{prefix}{max(attempts, default=0) + 1:06d}")
 
     def read(self, after: int = NO_VERSION, through: int | None = None) -> DataFrame:
-        folders = self.folders(after, through).values()
+        return self.read_folders(self.folders(after, through).values())
+
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
         if not folders:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
@@ -67,8 +69,9 @@ class BatchLog:
 class KeyedTable:
     """A table with one row per key, kept as a snapshot and the batches of changes made since.
 
-    An upsert writes only the changed rows, however large the table is. Reads merge the changes into the
-    snapshot, and a new snapshot is written once ``compact_every`` batches have piled up.
+    An upsert writes only the changed rows, however large the table is, and reads merge them into the
+    snapshot. Every ``compact_every`` batches the changes are folded into one *digest*, which keeps reads to a
+    few folders. The snapshot itself is rewritten only once the changes reach a quarter of its size.
     """
 
     def __init__(
@@ -83,6 +86,7 @@ class KeyedTable:
         self.keys, self.compact_every = list(keys), compact_every
         self.snapshots = BatchLog(spark, f"{path}/snapshots", schema, sort_by)
         self.changes = BatchLog(spark, f"{path}/changes", f"{schema}, deleted boolean", sort_by)
+        self.digests = BatchLog(spark, f"{path}/digests", f"{schema}, deleted boolean", sort_by)
 
     @property
     def version(self) -> int:
@@ -95,8 +99,8 @@ class KeyedTable:
 
     def upsert(self, version: int, rows: DataFrame) -> None:
         """Insert or replace ``rows``, one per key. A row with a true ``deleted`` column removes its key."""
-        if len(self.changes.folders(self.snapshots.last_batch(), version - 1)) >= self.compact_every:
-            self.replace(version - 1, self.read(version - 1))
+        # Only the newest batch is ever written again, so all before it are safe to compact.
+        self._compact_if_due(version - 1)
         deleted = F.coalesce("deleted", F.lit(False)) if "deleted" in rows.columns else F.lit(False)
         self.changes.write(version, rows.withColumn("deleted", deleted))
 
@@ -110,24 +114,47 @@ class KeyedTable:
     def changed(self, after: int, through: int | None = None) -> DataFrame:
         """The last change to each key in the batches ``(after, through]``."""
         batches = self.changes.folders(after, through)
-        rows = self.changes.read(after, max(batches, default=after))
+        rows = self.changes.read_folders(batches.values())
         return last_per_key(rows, self.keys, ["batch"]) if len(batches) > 1 else rows
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of a version, by default the last, with the ``batch`` that wrote each row."""
         version = self.version if version is None else version
         base = self.snapshots.last_batch(version)
-        touched = self.changes.read(base, version).select(*self.keys)
-        untouched = self.snapshots.read(base - 1, base).join(touched, self.keys, "left_anti")
-        current = self.changed(base, version).where(~F.col("deleted"))
-        return stack([untouched, current]).select(*self.snapshots.schema.names)
+        snapshot, parts = self.snapshots.read(base - 1, base), self._parts_since(base, version)
+        if not parts:
+            return snapshot
+        changes = self.changes.read_folders(parts)
+        current = (last_per_key(changes, self.keys, ["batch"]) if len(parts) > 1 else changes).where("NOT deleted")
+        return stack([snapshot.join(changes, self.keys, "left_anti"), current]).select(*snapshot.columns)
 
     def all_versions(self) -> DataFrame:
         """The current rows and some replaced ones. Unlike :meth:`read`, it passes any filter to the scan."""
-        base = self.snapshots.last_batch()
-        return stack([self.snapshots.read(base - 1, base), self.changes.read(base)])
+        return self.changes.read_folders(self._live_folders())
 
     def superseded_folders(self) -> list[str]:
         """Folders that reads of the last version no longer open, for the storage's own clean-up."""
+        written = {folder for log in (self.snapshots, self.digests, self.changes) for folder in log.folders().values()}
+        return sorted(written.difference(self._live_folders()))
+
+    def _live_folders(self) -> list[str]:
         base = self.snapshots.last_batch()
-        return [*self.snapshots.folders(through=base - 1).values(), *self.changes.folders(through=base).values()]
+        return [*self.snapshots.folders(base - 1).values(), *self._parts_since(base, None)]
+
+    def _parts_since(self, base: int, version: int | None) -> list[str]:
+        """The folders that hold the changes after a snapshot: the last digest, and the batches after that."""
+        last_digest = dict(sorted(self.digests.folders(base, version).items())[-1:])
+        return [*last_digest.values(), *self.changes.folders(max(last_digest, default=base), version).values()]
+
+    def _compact_if_due(self, version: int) -> None:
+        base = self.snapshots.last_batch(version)
+        parts = self._parts_since(base, version)
+        if len(parts) <= self.compact_every:
+            return
+        if 4 * self._size(parts) >= self._size(self.snapshots.folders(base - 1, base).values()):
+            self.replace(version, self.read(version))
+        else:
+            self.digests.write(version, last_per_key(self.changes.read_folders(parts), self.keys, ["batch"]))
+
+    def _size(self, folders: Iterable[str]) -> int:
+        return sum(total_size(self.changes.spark, folder) for folder in folders)
