@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 import math
 import os
+from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -16,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from watchfloor.schemas import SCHEMAS
+from watchfloor.session import run_together
 
 NOON = datetime(2026, 6, 20, 12, tzinfo=timezone.utc)
 MICROSECOND = 1e-6
@@ -99,6 +102,19 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
         assert found == wanted or all(map(_close, found, wanted)), f"{found} instead of {wanted}"
 
 
+def assert_query_matches_sql(spark: SparkSession, query: Callable, sql: str, folders: list[str]) -> None:
+    """Compare a query on several table folders at once, each in a session of its own."""
+
+    def compare(folder: str) -> None:
+        try:
+            assert_matches_sql(query(spark.newSession(), folder), folder, sql)
+        except Exception as error:
+            error.add_note(f"tables: {folder}")
+            raise
+
+    run_together(spark, *(partial(compare, folder) for folder in folders))
+
+
 def _close(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-11, abs_tol=1e-12)

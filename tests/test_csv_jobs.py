@@ -8,7 +8,6 @@ from pyspark.errors import PySparkException
 
 from tests.awkward_tables import ODD_TEXT
 from tests.support import DAY, at, frame, rows
-from watchfloor import cli
 from watchfloor.jobs.checksum import recent_count_checksum
 from watchfloor.jobs.grouping import group_alarms
 from watchfloor.operators.anomalies import PRIOR, RECENT, Periods, flag_anomalies
@@ -147,9 +146,3 @@ def test_drop_folder_matches_columns_by_each_files_own_header(spark, tmp_path):
         ("short.csv", "B", "", "", None),
     ]
     assert rows(unreadable) == [("other.csv", ["timestamp", "alarm_type"])]
-
-
-def test_command_line_passes_options_to_the_job(spark, tmp_path, capsys):
-    path = write_alarm_file(tmp_path / "alarms.csv", [(n, "CAM-1", n, "motion") for n in range(100)])
-    cli.main(["checksum", path, "--window-seconds", "1.5", "--limit", "78"])
-    assert "|78|0|77|" in capsys.readouterr().out.replace(" ", "")

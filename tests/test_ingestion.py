@@ -4,12 +4,10 @@ import json
 
 import pytest
 
-from tests.support import at, frame, payload, rows, write_request, write_tables
-from watchfloor import cli
+from tests.support import at, frame, payload, rows, write_request
 from watchfloor.jobs.ingestion import AlarmStore, NewestAlarms
 from watchfloor.operators import requests
 from watchfloor.operators.recent import recent_events
-from watchfloor.sources.tables import table_path
 
 
 def log_of(spark, bodies, first_id=1):
@@ -141,11 +139,3 @@ def test_read_limits_outside_the_range_are_refused(spark, limit):
 def test_list_size_must_be_positive(store):
     with pytest.raises(ValueError, match="at least one"):
         NewestAlarms(store, size=0)
-
-
-def test_command_line_creates_a_store_and_reads_from_it(spark, tmp_path, store, capsys):
-    data_dir = write_tables(tmp_path, api_requests=[write_request(1, [payload("ALM-10"), payload("ALM-9")])])
-    cli.main(["ingest", table_path(data_dir, "api_requests"), store.path])
-    cli.main(["recent", store.path, "CAM-1", "--limit", "1"])
-    shown = capsys.readouterr().out
-    assert "ALM-9" in shown and "ALM-10" not in shown

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_matches_sql, data_folder
+from tests.support import assert_query_matches_sql, data_folder
 from watchfloor.plans import (
     anomalies,
     anomalies_sql,
@@ -99,16 +99,16 @@ QUERIES = [
 pytestmark = pytest.mark.usefixtures("only_scalable_plans")
 
 
-@pytest.fixture(params=["usual", "awkward", "empty"])
-def data_dir(request):
-    return data_folder("sf0.01") if request.param == "usual" else request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture
+def folders(awkward_dir, empty_dir):
+    return [data_folder("sf0.01"), awkward_dir, empty_dir]
 
 
 @pytest.mark.parametrize(("query", "sql"), QUERIES, ids=[query.__name__ for query, _ in QUERIES])
-def test_query_matches_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+def test_query_matches_sql(spark, folders, query, sql):
+    assert_query_matches_sql(spark, query, sql, folders)
 
 
 @pytest.mark.parametrize("query", [ingestion.ingest_alarm_requests, streams.stream_ingest])
-def test_written_store_matches_sql_but_for_the_spelling_of_metadata(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir).drop("metadata"), data_dir, ingestion_sql.FINAL_STORE)
+def test_written_store_matches_sql_but_for_the_spelling_of_metadata(spark, folders, query):
+    assert_query_matches_sql(spark, lambda *where: query(*where).drop("metadata"), ingestion_sql.FINAL_STORE, folders)

@@ -1,4 +1,4 @@
-"""The command line: one subcommand per batch job, and ``query`` for the ready-made queries."""
+"""The command line: one subcommand per batch job, ``stream`` for the live jobs and ``query`` for the queries."""
 
 from __future__ import annotations
 
@@ -10,15 +10,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchfloor.jobs.archiving import archive_dispositions, first_kept_month
 from watchfloor.jobs.checksum import recent_count_checksum
 from watchfloor.jobs.grouping import group_alarms
-from watchfloor.jobs.ingestion import AlarmStore, ingest_requests
+from watchfloor.jobs.ingestion import AlarmStore, backfill_from_csv, ingest_requests
 from watchfloor.jobs.snapshots import snapshot_reports
 from watchfloor.operators.recent import recent_events
 from watchfloor.operators.requests import DEFAULT_READ_LIMIT
 from watchfloor.plans import anomalies, archive, events, ingestion, models, quality, reports, streams
 from watchfloor.session import build_session
+from watchfloor.sources.archive import MonthlyArchive
 from watchfloor.sources.exports import read_snapshot, write_snapshot
+from watchfloor.sources.tables import read_tables
+from watchfloor.streaming.launch import LIVE_JOBS, run_live
 
 SHOWN_ROWS = 1000
 
@@ -48,6 +52,20 @@ def ingest(spark: SparkSession, requests_path: str, store_path: str) -> DataFram
     return receipts.groupBy("status").agg(F.count("*").alias("requests"), F.sum("ingested_count").alias("alarms"))
 
 
+def backfill(spark: SparkSession, csv_path: str, store_path: str, received_at: str) -> DataFrame:
+    """Load an alarm CSV, and total the store's rejected rows by reason."""
+    return backfill_from_csv(spark, csv_path, store_path, received_at).rejected_rows().groupBy("reason").count()
+
+
+def update_archive(spark: SparkSession, data_dir: str, archive_path: str, as_of: str) -> DataFrame:
+    """Archive the current dispositions, and list the archive's months with those past retention marked."""
+    months = MonthlyArchive(spark, archive_path)
+    dispositions, alarms = read_tables(spark, data_dir, "dispositions", "alarms")
+    archive_dispositions(months, dispositions, alarms, as_of, f"{archive_path.rstrip('/')}-quarantine")
+    sizes = months.read().groupBy("alarm_month").count().orderBy("alarm_month")
+    return sizes.withColumn("expired", F.col("alarm_month") < first_kept_month(as_of))
+
+
 def recent(spark: SparkSession, store_path: str, camera_id: str, limit: int = DEFAULT_READ_LIMIT) -> DataFrame:
     """One camera's newest alarms in a store, oldest first."""
     return recent_events(AlarmStore(spark, store_path).alarms(), limit, camera_id).orderBy("seq_no")
@@ -81,10 +99,19 @@ def build_parser() -> argparse.ArgumentParser:
     checksum.add_argument("--limit", type=int, help="use only this many rows from the start")
 
     command("ingest", ingest, "load a Parquet request log into a store", "requests_path", "store_path")
+    command("backfill", backfill, "load an alarm CSV into a store", "csv_path", "store_path", "received_at")
+    command("archive", update_archive, "add dispositions to the monthly archive", "data_dir", "archive_path", "as_of")
     command("snapshots", snapshot_reports, "save the five standard reports", "data_dir", "output_dir")
 
     newest = command("recent", recent, "show a camera's newest stored alarms", "store_path", "camera_id")
     newest.add_argument("--limit", type=int)
+
+    stream = command("stream", run_live, "run a streaming job on the files that arrive in an inbox")
+    stream.add_argument("name", choices=sorted(LIVE_JOBS))
+    stream.add_argument("inbox", help="holds one folder per feed, named like the feed's table")
+    stream.add_argument("home", help="the folder for the job's checkpoints and tables")
+    stream.add_argument("--data-dir", help="the folder of the static tables, for jobs that look rows up in them")
+    stream.add_argument("--once", action="store_true", help="process what has arrived, then stop")
     return parser
 
 
@@ -93,4 +120,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("watchfloor").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    arguments.pop("job")(spark, **arguments).show(SHOWN_ROWS, truncate=False)
+    result = arguments.pop("job")(spark, **arguments)
+    if result is not None:
+        result.show(SHOWN_ROWS, truncate=False)

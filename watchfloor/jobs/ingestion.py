@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchfloor.functions.times import Instant, instant
 from watchfloor.operators.frames import fetch_times
+from watchfloor.operators.ordered import number_rows
 from watchfloor.operators.raw_alarms import rejected_rows
 from watchfloor.operators.recent import LIST_SCHEMA, check_list_size, list_entries, newest_lists, refreshed_lists
 from watchfloor.operators.requests import accepted_payloads, check_write_requests, receipts, rejected_requests
 from watchfloor.operators.upserts import STORE_COLUMNS, check_csv_rows, last_arrivals
 from watchfloor.schemas import SCHEMAS
 from watchfloor.session import run_together
+from watchfloor.sources.alarm_csv import read_alarm_csv
 from watchfloor.sources.tables import empty_table, spread_if_small
 from watchfloor.sources.versioned import NO_VERSION, KeyedTable
 from watchfloor.sources.workspace import materialize
@@ -135,3 +138,11 @@ def ingest_requests(spark: SparkSession, requests_path: str, store_path: str) ->
     store = AlarmStore(spark, store_path)
     store.ingest(spread_if_small(spark.read.schema(SCHEMAS["api_requests"]).parquet(requests_path)))
     return store
+
+
+def backfill_from_csv(spark: SparkSession, csv_path: str, store_path: str, received_at: Instant) -> AlarmStore:
+    """Load an alarm CSV that was received at the given time into the store at ``store_path``."""
+    rows = read_alarm_csv(spark, csv_path).orderBy("line_no").drop("line_no")
+    store = AlarmStore(spark, store_path)
+    store.backfill(number_rows(rows, "line_no").withColumn("received_at", instant(received_at)))
+    return store

@@ -14,6 +14,7 @@ from watchfloor.functions.csv_text import first_record, split_fields, split_reco
 from watchfloor.functions.times import parse_zoned_time
 from watchfloor.operators.frames import with_computed
 from watchfloor.sources.alarm_csv import CSV_COLUMNS
+from watchfloor.sources.workspace import materialize
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,5 +88,5 @@ def file_alarms(parsed: DataFrame) -> DataFrame:
 
 def read_alarm_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Read a folder leniently: all records of the files with a full header, and the files without one."""
-    parsed = parse_files(read_files(spark, folder))
+    parsed = materialize(parse_files(read_files(spark, folder)))
     return file_alarms(parsed), parsed.where(F.size("missing_columns") > 0).select("file_name", "missing_columns")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.times import format_utc
 from watchfloor.sources.alarm_csv import CSV_DIALECT
-from watchfloor.sources.files import finished_subfolders, list_names
+from watchfloor.sources.files import MARK_SUCCESS, finished_subfolders, list_names
 from watchfloor.sources.tables import parquet_writer
 
 # The columns of the two exports, as their consumers expect them.
@@ -51,7 +51,8 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Publish rows as CSV, in their order. Text is neither trimmed nor altered."""
-    rows.write.csv(_next_output(rows.sparkSession, path), emptyValue="", lineSep="\n", **CSV_DIALECT)
+    folder = _next_output(rows.sparkSession, path)
+    rows.write.options(**MARK_SUCCESS).csv(folder, emptyValue="", lineSep="\n", **CSV_DIALECT)
 
 
 def read_export(spark: SparkSession, path: str, schema: str) -> DataFrame:

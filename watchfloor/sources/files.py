@@ -6,6 +6,9 @@ import re
 
 from pyspark.sql import SparkSession
 
+# Writer options that make a committed write leave its _SUCCESS file, also where a cluster has turned that off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def file_system(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` objects for a path."""

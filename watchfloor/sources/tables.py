@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import IntegralType, LongType, StructType
 
 from watchfloor.schemas import RELATIONAL_TABLES, SCHEMAS
-from watchfloor.sources.files import total_size
+from watchfloor.sources.files import MARK_SUCCESS, total_size
 
 # Parquet is split at row groups, which are rarely smaller than this many bytes.
 _MIN_SPLIT = 8 * 2**20
@@ -91,4 +91,4 @@ def write_timestamps_with_statistics(spark: SparkSession) -> None:
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     write_timestamps_with_statistics(rows.sparkSession)
-    return rows.write.format("parquet")
+    return rows.write.format("parquet").options(**MARK_SUCCESS)

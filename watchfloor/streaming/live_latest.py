@@ -15,6 +15,8 @@ from watchfloor.operators.recent import LIST_SCHEMA, check_list_size, list_entri
 from watchfloor.sources.versioned import KeyedTable
 from watchfloor.streaming.base import EVERY_MINUTE, StreamJob, Trigger
 
+DEFAULT_LIST_SIZE = 50
+
 # A list is held as parallel arrays. Times are microseconds, since pandas timestamps span too few years.
 _FIELDS = ["event_micros", "alarm_id", "alarm_type", "metadata"]
 _STATE = "event_micros array<bigint>, alarm_id array<string>, alarm_type array<string>, metadata array<string>"
@@ -29,7 +31,7 @@ class LatestStream(StreamJob):
     corrections move alarms back in time or to other cameras needs the store-backed ``NewestAlarms``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, size: int) -> None:
+    def __init__(self, spark: SparkSession, path: str, size: int = DEFAULT_LIST_SIZE) -> None:
         super().__init__(spark, path)
         self.size = check_list_size(size)
         self.table = KeyedTable(spark, f"{path}/lists", LIST_SCHEMA, ["camera_id"], sort_by=["camera_id"])
