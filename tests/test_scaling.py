@@ -13,7 +13,7 @@ from watchfloor.operators import frames
 from watchfloor.operators.chaining import fold_into_slots
 from watchfloor.plans import anomalies, events, events_sql, ingestion, ingestion_sql, reports, reports_sql
 from watchfloor.session import sql_settings
-from watchfloor.sources.workspace import scratch_folder, shared_folder
+from watchfloor.sources.workspace import materialize_as_table, scratch_folder, shared_folder
 
 
 def plan_of(spark, query, **options):
@@ -81,6 +81,13 @@ def test_results_hold_when_nothing_is_small_enough_to_broadcast(
         assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)
 
 
+def test_size_estimates_do_not_compound_over_the_steps_of_a_loop(spark):
+    step = spark.range(100)
+    for _ in range(4):
+        step = materialize_as_table(step.join(step, "id"))
+    assert step._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**20
+
+
 def session_on(master, configured):
     """A stand-in for a session that has no checkpoint folder yet."""
     folders = [None]

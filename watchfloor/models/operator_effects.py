@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from watchfloor.operators.frames import BROADCAST_ROWS, overall, stack
 from watchfloor.schemas import FALSE_ALARM
-from watchfloor.sources.workspace import materialize
+from watchfloor.sources.workspace import materialize, materialize_as_table
 
 _MAX_STEPS = 1000
 
@@ -60,7 +60,7 @@ def _solve(cells: DataFrame, operators: DataFrame, penalty: float, tolerance: fl
     last_size = step = None
     for _ in range(_MAX_STEPS):
         state = state.withColumn("trial", residual / (F.col("disposition_count") + penalty))
-        state = materialize(_with_trial_image(state, cells, send))
+        state = materialize_as_table(_with_trial_image(state, cells, send))
         size, curvature, worst = state.agg(
             F.sum(residual * trial), F.sum(trial_image * trial), F.max(F.abs(residual))
         ).first()

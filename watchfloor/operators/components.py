@@ -10,17 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.operators.frames import broadcast_if_small
-from watchfloor.sources.workspace import materialize
+from watchfloor.sources.workspace import materialize_as_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For undirected links in two columns, each linked ``node`` with an arbitrary ``component`` label."""
-    links = materialize(links.toDF("a", "b"))
+    links = materialize_as_table(links.toDF("a", "b"))
     steps = []
     while not steps or not links.isEmpty():
-        steps.append(materialize(_merge_targets(links, seed=len(steps))))
-        links = materialize(_contract(links, steps[-1]))
+        steps.append(materialize_as_table(_merge_targets(links, seed=len(steps))))
+        links = materialize_as_table(_contract(links, steps[-1]))
 
     labels = steps.pop()
     for earlier in reversed(steps):
@@ -40,7 +39,6 @@ def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(links: DataFrame, targets: DataFrame) -> DataFrame:
-    targets = broadcast_if_small(targets)
     moved = links.join(targets.toDF("a", "new_a"), "a").join(targets.toDF("b", "new_b"), "b")
     return (
         moved.where(F.col("new_a") != F.col("new_b"))

@@ -183,4 +183,6 @@ def _range_so_far() -> WindowSpec:
 
 
 def _add_within_ranges(placed: DataFrame, ranges: int, name: str, value: Column) -> DataFrame:
-    return placed.repartitionById(ranges, "_range").withColumn(name, value).drop("_range", "_place")
+    """Hashing would put several ranges into one task and none into others, so each gets its own."""
+    spread = placed.repartitionById(ranges, "_range") if ranges > 1 else placed
+    return spread.withColumn(name, value).drop("_range", "_place")

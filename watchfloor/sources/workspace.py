@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from watchfloor.sources.files import file_system
+from watchfloor.sources.tables import parquet_writer
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,6 +35,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage, for results that are read again or iterated on."""
+    """Compute rows once and cut their lineage, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Write rows to scratch and read them back, for the steps of a loop.
+
+    A checkpoint inherits its plan's size estimate. Joins multiply estimates, so in a loop their digits grow
+    exponentially until planning stalls. A table starts again from its true size.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "step")
+    parquet_writer(rows).mode("append").save(path)
+    return spark.read.schema(rows.schema).parquet(path)
