@@ -119,13 +119,13 @@ def test_classifier_sees_nothing_of_the_future(spark, tmp_path, awkward_dir):
     assert scores(alarms.where(before_next_week), known, "past") == pytest.approx(with_future, abs=1e-6)
 
 
-def test_classifier_copes_with_one_kind_of_verdict_but_not_with_none(spark, tmp_path):
+@pytest.mark.parametrize(("cut_seconds", "lowest", "highest"), [(10, 0.5, 0.5), (11, 0.51, 1)])
+def test_classifier_copes_with_no_verdicts_and_with_one_kind(spark, tmp_path, cut_seconds, lowest, highest):
     alarms = false_alarms.with_bursts(alarms_at(spark, {1: [0, 5], 2: [900]}))
     dispositions = frame(spark, "dispositions", [(n, n, "false_alarm", 1, at(10), None) for n in (1, 2)])
-    with pytest.raises(ValueError, match="nothing to learn from"):
-        false_alarms.train(alarms, dispositions, at(10), str(tmp_path))
-    false_alarms.train(alarms, dispositions, at(11), str(tmp_path))
-    assert min(rows(false_alarms.FalseAlarmModel(spark, str(tmp_path)).score(alarms), "p_false")) > (0.5,)
+    false_alarms.train(alarms, dispositions, at(cut_seconds), str(tmp_path))
+    scores = rows(false_alarms.FalseAlarmModel(spark, str(tmp_path)).score(alarms), "p_false")
+    assert len(scores) == 3 and all(lowest <= score <= highest for (score,) in scores)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])

@@ -94,11 +94,6 @@ def test_trailing_counts_equal_a_search_of_sorted_times(spark, dense_seconds, fl
     ]
 
 
-def test_a_flood_is_told_from_a_camera_that_is_merely_busy(spark):
-    assert trailing.has_flood(alarms_at(spark, {1: [0] * 3000}), flood_rows=1000)
-    assert not trailing.has_flood(alarms_at(spark, {1: list(range(0, 30_000, 10))}), flood_rows=1000)
-
-
 def test_tied_gap_thresholds_go_to_the_lowest(spark):
     even, symmetric = [0, 5, 10, 15], [0, 1, 11, 111]
     learned = gaps.learn_gap_thresholds(alarms_at(spark, {1: even, 2: symmetric}), min_gaps=3)

@@ -1,8 +1,10 @@
 """Every query whose result SQL can state is compared with DuckDB: on usual, awkward and empty tables."""
 
+import json
+
 import pytest
 
-from tests.support import assert_query_matches_sql, data_folder
+from tests.support import assert_query_matches_sql, data_folder, rows, run_sql
 from watchfloor.plans import (
     anomalies,
     anomalies_sql,
@@ -21,6 +23,7 @@ from watchfloor.plans import (
     streams,
     streams_sql,
 )
+from watchfloor.plans.inputs_sql import ALARM_VERSIONS
 
 QUERIES = [
     (events.sessionize, events_sql.EVENTS),
@@ -63,7 +66,6 @@ QUERIES = [
     (reports.model_version_comparison, reports_sql.VERSION_COMPARISON),
     (ingestion.validate_events, ingestion_sql.PAYLOAD_VERDICTS),
     (ingestion.unpack_bulk, ingestion_sql.BULK_RECEIPTS),
-    (ingestion.upsert_events, ingestion_sql.FINAL_STORE),
     (ingestion.upsert_change_log, ingestion_sql.CHANGE_LOG),
     (ingestion.backfill_store_from_csv, ingestion_sql.BACKFILLED_STORE),
     (ingestion.refresh_latest, ingestion_sql.NEWEST_AFTER_INGESTION),
@@ -109,6 +111,13 @@ def test_query_matches_sql(spark, folders, query, sql):
     assert_query_matches_sql(spark, query, sql, folders)
 
 
-@pytest.mark.parametrize("query", [ingestion.ingest_alarm_requests, streams.stream_ingest])
-def test_written_store_matches_sql_but_for_the_spelling_of_metadata(spark, folders, query):
+@pytest.mark.parametrize("query", [ingestion.upsert_events, ingestion.ingest_alarm_requests, streams.stream_ingest])
+def test_store_matches_sql_but_for_the_spelling_of_metadata(spark, folders, query):
     assert_query_matches_sql(spark, lambda *where: query(*where).drop("metadata"), ingestion_sql.FINAL_STORE, folders)
+
+
+def test_stored_metadata_has_the_value_that_was_sent(spark, awkward_dir):
+    sent = f"WITH {ALARM_VERSIONS} SELECT alarm_id, metadata FROM store WHERE request_id IS NOT NULL"
+    stored = dict(rows(ingestion.ingest_alarm_requests(spark, awkward_dir), "alarm_id", "metadata"))
+    for alarm_id, text in rows(run_sql(awkward_dir, sent)):
+        assert stored[alarm_id] is None if text is None else json.loads(stored[alarm_id]) == json.loads(text)

@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, data_folder, physical_plan
+from tests.support import alarms_at, assert_matches_sql, data_folder, physical_plan, rows
 from watchfloor.functions.times import DAY
-from watchfloor.operators import frames
+from watchfloor.operators import floods, frames
 from watchfloor.operators.chaining import fold_into_slots
+from watchfloor.operators.gaps import alarm_gaps
 from watchfloor.plans import anomalies, events, events_sql, ingestion, ingestion_sql, reports, reports_sql
 from watchfloor.session import sql_settings
+from watchfloor.sources.tables import read_table
 from watchfloor.sources.workspace import materialize_as_table, scratch_folder, shared_folder
 
 
@@ -81,6 +83,25 @@ def test_results_hold_when_nothing_is_small_enough_to_broadcast(
         assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)
 
 
+def test_results_hold_under_the_methods_for_floods(spark, awkward_dir, only_scalable_plans, monkeypatch):
+    alarms = read_table(spark, awkward_dir, "alarms")
+    usual_gaps = rows(alarm_gaps(alarms))
+    monkeypatch.setattr(floods, "UNSEARCHED_BYTES", 0)
+    assert not floods.has_flood(alarms)
+    monkeypatch.setattr(floods, "FLOOD_ROWS", 3)
+    assert floods.has_flood(alarms)
+    with sql_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert rows(alarm_gaps(alarms)) == usual_gaps
+        assert_matches_sql(events.number_events(spark, awkward_dir), awkward_dir, events_sql.LABELLED_ALARMS)
+        assert_matches_sql(events.recent_counts(spark, awkward_dir), awkward_dir, events_sql.RECENT_COUNTS)
+
+
+def test_a_flood_is_told_from_a_camera_that_is_merely_busy(spark, monkeypatch):
+    monkeypatch.setattr(floods, "FLOOD_ROWS", 1000)
+    assert floods.has_flood(alarms_at(spark, {1: [0] * 3000}))
+    assert not floods.has_flood(alarms_at(spark, {1: list(range(0, 30_000, 10))}))
+
+
 def test_size_estimates_do_not_compound_over_the_steps_of_a_loop(spark):
     step = spark.range(100)
     for _ in range(4):

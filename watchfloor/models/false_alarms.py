@@ -62,9 +62,7 @@ def train(alarms: DataFrame, dispositions: DataFrame, cut: Instant, path: str) -
     fold = F.pmod(F.xxhash64(utc_day("alarm_ts")), F.lit(_FOLDS)).cast("int")
     earlier = alarms.where(F.col("alarm_ts") < before_cut)
     examples = materialize(earlier.join(known, "alarm_id").withColumn("fold", fold))
-    judged, called_false = examples.agg(F.count("*"), F.sum("label")).first()
-    if not judged:
-        raise ValueError(f"no alarm was judged true or false before {cut}, so there is nothing to learn from")
+    judged, called_false = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
 
     def save_records(key: str) -> None:
         parquet_writer(_track_records(examples, key, (called_false + 1) / (judged + 2))).save(f"{path}/{key}")
@@ -73,8 +71,11 @@ def train(alarms: DataFrame, dispositions: DataFrame, cut: Instant, path: str) -
         parquet_writer(examples.agg(F.avg("label").alias("false_share"))).save(f"{path}/training")
 
     run_together(spark, save_share, *(partial(save_records, key) for key in _RECORD_KEYS))
-    regression = LogisticRegression(regParam=1e-3, tol=1e-4)
-    regression.fit(materialize(_with_features(examples, path).select("features", "label"))).save(f"{path}/regression")
+    # Laplace's prior, one featureless example of each kind, keeps the fit finite however few verdicts there are.
+    featureless = array_to_vector(F.array_repeat(F.lit(0.0), len(_features()))).alias("features")
+    prior = spark.range(0, 2, 1, numPartitions=1).select(featureless, F.col("id").cast("double").alias("label"))
+    training = materialize(_with_features(examples, path).select("features", "label").union(prior))
+    LogisticRegression(regParam=1e-3, tol=1e-4).fit(training).save(f"{path}/regression")
 
 
 class FalseAlarmModel:
@@ -127,11 +128,14 @@ def _track_records(examples: DataFrame, key: str, prior_rate: float) -> DataFram
 def _with_features(alarms: DataFrame, path: str) -> DataFrame:
     for key in _RECORD_KEYS:
         alarms = alarms.join(alarms.sparkSession.read.parquet(f"{path}/{key}"), key, "left")
+    return alarms.withColumn("features", array_to_vector(F.array(*_features())))
+
+
+def _features() -> list[Column]:
     angle = F.pmod(F.unix_micros("alarm_ts"), F.lit(DAY)) * (2 * math.pi / DAY)
-    features = [
+    return [
         *(F.coalesce(F.col(f"{key}_record")[F.col("fold")], F.lit(0.0)) for key in _RECORD_KEYS),
         *(wave(angle * harmonic) for harmonic in _DAILY_HARMONICS for wave in (F.sin, F.cos)),
         *((F.col("last_minute") >= step).cast("double") for step in _BURST_STEPS),
         *map(F.log1p, _BURST_WINDOWS),
     ]
-    return alarms.withColumn("features", array_to_vector(F.array(*features)))

@@ -21,8 +21,9 @@ from watchfloor.operators.chaining import (
     merge_chains,
     slot_of,
 )
+from watchfloor.operators.floods import has_flood, with_even_blocks
 from watchfloor.operators.frames import overall, stack
-from watchfloor.operators.ordered import number_rows, sum_so_far
+from watchfloor.operators.ordered import number_rows, running_sums, sum_so_far
 from watchfloor.operators.verdicts import with_verdicts
 from watchfloor.schemas import FALSE_ALARM, TRUE_ALARM
 from watchfloor.sources.workspace import materialize
@@ -102,19 +103,23 @@ def label_alarms(alarms: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS) ->
     offsets = sum_so_far(per_camera.orderBy("camera_id"), "events_so_far", F.col("events"))
     rank = F.col("events_so_far") - F.col("events") + F.col("camera_event")
     ranked = slots.join(offsets, "camera_id").withColumn("rank", rank)
-    place = F.row_number().over(Window.partitionBy("camera_id", "slot").orderBy("alarm_ts", "alarm_id"))
-    return (
-        alarms.withColumn("slot", slot_of("alarm_ts", gap_seconds))
-        .join(ranked, ["camera_id", "slot"])
-        .select(
-            "alarm_id",
-            "camera_id",
-            event_id(F.col("rank")).alias("event_id"),
-            (F.col("earlier_alarms") + place).alias("seq_no"),
-        )
+    return _with_place_in_slot(alarms, gap_seconds).join(ranked, ["camera_id", "slot"]).select(
+        "alarm_id",
+        "camera_id",
+        event_id(F.col("rank")).alias("event_id"),
+        (F.col("earlier_alarms") + F.col("place")).alias("seq_no"),
     )
 
 
+def _with_place_in_slot(alarms: DataFrame, gap_seconds: float) -> DataFrame:
+    slot, order = ["camera_id", "slot"], ["alarm_ts", "alarm_id"]
+    slotted = alarms.select("camera_id", *order, slot_of("alarm_ts", gap_seconds).alias("slot"))
+    if has_flood(alarms):
+        blocked = with_even_blocks(slotted, ["camera_id", *order])
+        return running_sums(blocked, slot, order, F.col("block"), place=F.lit(1))
+    return slotted.withColumn("place", F.row_number().over(Window.partitionBy(*slot).orderBy(*order)))
+
+
 def event_outcomes(
     alarms: DataFrame, dispositions: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS
 ) -> DataFrame:

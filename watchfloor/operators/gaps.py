@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions.times import SECOND, micros_between
+from watchfloor.operators.floods import has_flood, with_even_blocks
 from watchfloor.operators.ordered import running_sums, time_block, with_previous
 from watchfloor.operators.percentiles import approximate_percentiles
 from watchfloor.sources.workspace import materialize
@@ -22,7 +23,11 @@ _TIE_DECIMALS = 9
 def alarm_gaps(alarms: DataFrame) -> DataFrame:
     """Every alarm but its camera's first, with the ``gap`` in microseconds since the previous one."""
     order = ["alarm_ts", "alarm_id"]
-    paired = with_previous(alarms, "previous_ts", F.col("alarm_ts"), ["camera_id"], order, time_block("alarm_ts"))
+    if has_flood(alarms):
+        blocked = with_even_blocks(alarms, ["camera_id", *order])
+    else:
+        blocked = alarms.withColumn("block", time_block("alarm_ts"))
+    paired = with_previous(blocked, "previous_ts", F.col("alarm_ts"), ["camera_id"], order, F.col("block"))
     later = paired.where(F.col("previous_ts").isNotNull())
     return later.select(*alarms.columns, micros_between("previous_ts", "alarm_ts").alias("gap"))
 

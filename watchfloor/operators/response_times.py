@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchfloor.functions.numbers import floor_div, rounded_fraction
 from watchfloor.functions.times import DAY, SECOND, micros_between
-from watchfloor.operators.ordered import BLOCK
 from watchfloor.operators.percentiles import approximate_percentiles, exact_percentiles
 from watchfloor.operators.verdicts import alarm_verdicts, camera_owners
 from watchfloor.sources.workspace import materialize
 
+# All cameras share one queue. Steps are summed per microsecond first, so this bounds a block in any storm.
+_QUEUE_BLOCK = 5 * SECOND
+
 
 def dispatch_percentiles(
     dispositions: DataFrame,
@@ -92,11 +94,11 @@ def peak_waiting(alarms: DataFrame, dispositions: DataFrame) -> DataFrame:
     in_block = Window.partitionBy("block").orderBy("at")
     blocks = (
         _queue_steps(alarms.join(alarm_verdicts(dispositions), "alarm_id"))
-        .withColumn("block", floor_div(F.col("at"), BLOCK))
-        .withColumn("length", F.sum("step").over(in_block))
+        .withColumn("block", floor_div(F.col("at"), _QUEUE_BLOCK))
+        .withColumns({"length": F.sum("step").over(in_block), "earliness": -F.col("at")})
         .groupBy("block")
-        .agg(F.sum("step").alias("net"), F.max(F.struct("length", (-F.col("at")).alias("earliness"))).alias("peak"))
-        .withColumn("day", floor_div(F.col("block"), DAY // BLOCK).cast("int"))
+        .agg(F.sum("step").alias("net"), F.max(F.struct("length", "earliness")).alias("peak"))
+        .withColumn("day", floor_div(F.col("block"), DAY // _QUEUE_BLOCK).cast("int"))
     )
     carried = F.sum("net").over(Window.partitionBy("day").orderBy("block")) - F.col("net")
     return (
@@ -120,7 +122,7 @@ def _queue_steps(judged: DataFrame) -> DataFrame:
     start, end = F.unix_micros("alarm_ts"), F.unix_micros("acknowledged_at")
     first_midnight, last_midnight = (floor_div(start, DAY) + 1) * DAY, floor_div(end - 1, DAY) * DAY
 
-    def steps(first, last, step):
+    def steps(first: Column, last: Column, step: int) -> Column:
         return F.struct(first.alias("first"), last.alias("last"), F.lit(step).alias("step"))
 
     marks = F.array(

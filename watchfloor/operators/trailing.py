@@ -8,9 +8,8 @@ and, as a bare timestamp, to the block in which it drops out of the window. Bloc
 exist for long windows, learn of it through one total per block. The work per alarm therefore depends
 neither on the window's length nor on how busy the camera is.
 
-A flood, such as one alarm sent over and over, can still overfill a block. Large inputs are sampled for
-floods. If there is one, equal times are folded into one weighted row and blocks shrink to a second, which
-bounds a block for any data, and the counts are joined back to the alarms, a join that Spark splits if skewed.
+In a flood, equal times are folded into one weighted row and blocks shrink to a second, which bounds a block
+for any data. The counts are then joined back to the alarms, a join that Spark splits where it is skewed.
 """
 
 from __future__ import annotations
@@ -23,21 +22,18 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.numbers import floor_div, floor_log2, power_of_two, total, total_where
 from watchfloor.functions.times import SECOND, to_micros
-from watchfloor.operators.ordered import BLOCK, last_per_key, time_block
+from watchfloor.operators.floods import has_flood
+from watchfloor.operators.ordered import BLOCK, last_per_key
 from watchfloor.operators.verdicts import with_verdicts
-from watchfloor.sources.tables import scans_less_than
 
 DEFAULT_WINDOW_SECONDS = 60.0
 
-# A block with more rows than this is a flood. Inputs below the size limit aren't worth searching for one.
-FLOOD_ROWS = 2_000_000
-_UNSEARCHED_BYTES = 256 * 2**20
-_SAMPLED_PER_FLOOD = 100
 
-
-def recent_counts(alarms: DataFrame, window_seconds: float = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+def recent_counts(
+    alarms: DataFrame, window_seconds: float = DEFAULT_WINDOW_SECONDS, flooded: bool | None = None
+) -> DataFrame:
     """Add ``recent_count`` for one window, which may be a fraction of a second."""
-    return trailing_counts(alarms, {"recent_count": window_seconds})
+    return trailing_counts(alarms, {"recent_count": window_seconds}, flooded=flooded)
 
 
 def trailing_counts(
@@ -52,7 +48,7 @@ def trailing_counts(
     """
     windows = {name: to_micros(seconds) for name, seconds in windows_seconds.items()}
     if flooded is None:
-        flooded = not scans_less_than(alarms, _UNSEARCHED_BYTES) and has_flood(alarms, keys)
+        flooded = has_flood(alarms, keys)
     if not flooded:
         return _count_in_blocks(alarms, windows, keys, BLOCK, weight=F.lit(1))
     instants = alarms.groupBy(*keys, "alarm_ts").agg(F.count("*").alias("_copies"))
@@ -60,13 +56,6 @@ def trailing_counts(
     return alarms.join(counted, [*keys, "alarm_ts"]).select(*alarms.columns, *windows)
 
 
-def has_flood(alarms: DataFrame, keys: Sequence[str] = ("camera_id",), flood_rows: int = FLOOD_ROWS) -> bool:
-    """Whether, going by a sample, some key has more than about ``flood_rows`` alarms in one block of time."""
-    sample = alarms.sample(min(1.0, _SAMPLED_PER_FLOOD / flood_rows), seed=0)
-    blocks = sample.groupBy(*keys, time_block("alarm_ts")).count()
-    return not blocks.where(F.col("count") > _SAMPLED_PER_FLOOD).isEmpty()
-
-
 def _count_in_blocks(
     alarms: DataFrame, windows: Mapping[str, int], keys: Sequence[str], block: int, weight: Column
 ) -> DataFrame:

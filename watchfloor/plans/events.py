@@ -91,8 +91,9 @@ def co_firing_camera_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw alarm with the number of alarms on its camera in the minute before it."""
-    alarms = parse_alarms(read_table(spark, data_dir, "raw_alarms"))
-    return trailing.recent_counts(alarms.select("line_no", "alarm_id", "camera_id", "alarm_ts"))
+    raw = read_table(spark, data_dir, "raw_alarms")
+    alarms = parse_alarms(raw).select("line_no", "alarm_id", "camera_id", "alarm_ts")
+    return trailing.recent_counts(alarms, flooded=trailing.has_flood(raw, parse=parse_alarms))
 
 
 def recent_count_windows(spark: SparkSession, data_dir: str) -> DataFrame:

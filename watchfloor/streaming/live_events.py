@@ -151,6 +151,7 @@ class AnomalyStream(RawFeedJob):
         self.gap_seconds, self.periods = gap_seconds, periods
         events = "camera_id string, start_ts timestamp, end_ts timestamp, received_at timestamp, is_open boolean"
         self._events = BatchLog(spark, f"{path}/events", events, sort_by=["start_ts"])
+        self._first_useful_batch = 0
         standings = f"camera_id string, {PRIOR} bigint, {RECENT} bigint, reason string"
         self._standings = BatchLog(spark, f"{path}/standings", standings)
 
@@ -173,7 +174,11 @@ class AnomalyStream(RawFeedJob):
         anchor, arrived = fetch_times(events, F.max("end_ts"), F.max("received_at"))
         is_open = F.col("end_ts") >= shifted(arrived, -to_micros(self.allowance_seconds + self.gap_seconds))
 
-        passed = self._settled_and_passed(batch, old_anchor, anchor)
+        # The filters let the scan skip all times but those that a period's start has just moved over.
+        start, earlier = F.col("start_ts"), self._events.read(self._first_useful_batch - 1, batch - 1)
+        left_recent = start.between(self.periods.recent_start(old_anchor), self.periods.recent_start(anchor))
+        left_prior = start.between(self.periods.prior_start(old_anchor), self.periods.prior_start(anchor))
+        passed = earlier.where(~F.col("is_open") & (left_recent | left_prior))
         corrections = [
             self._tally(stack([was_open, passed]), old_anchor, -1),
             self._tally(stack([events, passed]), anchor, 1),
@@ -188,14 +193,12 @@ class AnomalyStream(RawFeedJob):
             self.spark,
             lambda: self._events.write(batch, events.withColumn("is_open", is_open)),
             lambda: self._standings.write(batch, judge_rates(self.periods.with_rates(counts))),
+            lambda: self._skip_batches_before(earlier.where(left_prior)),
         )
 
-    def _settled_and_passed(self, batch: int, old_anchor: Column, anchor: Column) -> DataFrame:
-        """Closed events that the start of either period has moved over. The scan skips all other times."""
-        start = F.col("start_ts")
-        left_recent = start.between(self.periods.recent_start(old_anchor), self.periods.recent_start(anchor))
-        left_prior = start.between(self.periods.prior_start(old_anchor), self.periods.prior_start(anchor))
-        return self._events.read(through=batch - 1).where(~F.col("is_open") & (left_recent | left_prior))
+    def _skip_batches_before(self, expired: DataFrame) -> None:
+        """Events that closed before an expired one was first seen are older still, and needn't be read again."""
+        self._first_useful_batch = expired.agg(F.min("batch")).first()[0] or self._first_useful_batch
 
     def _tally(self, events: DataFrame, anchor: Column, weight: int) -> DataFrame:
         return events.select(

@@ -12,7 +12,7 @@ from watchfloor.operators.ordered import first_per_key
 from watchfloor.operators.requests import DEFAULT_READ_LIMIT, check_write_requests
 from watchfloor.session import run_together
 from watchfloor.sources.drop_folder import file_alarms, parse_files
-from watchfloor.sources.versioned import BatchLog
+from watchfloor.sources.versioned import BatchLog, KeyedTable
 from watchfloor.sources.workspace import materialize
 from watchfloor.streaming.base import EVERY_MINUTE, StreamJob, Trigger, WatermarkedJob
 
@@ -81,7 +81,7 @@ class AlarmFileStream(StreamJob):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         alarms = "alarm_id string, camera_id string, alarm_ts timestamp, alarm_type string, first_file string"
-        self._alarms = BatchLog(spark, f"{path}/alarms", alarms, sort_by=["alarm_ts"])
+        self._alarms = KeyedTable(spark, f"{path}/alarms", alarms, self._ALARM, sort_by=["alarm_ts"])
         self._refused = BatchLog(spark, f"{path}/refused", "file_name string, delivered_at timestamp, verdict string")
 
     def start(self, files: DataFrame, *, trigger: Trigger = EVERY_MINUTE) -> list[StreamingQuery]:
@@ -100,7 +100,7 @@ class AlarmFileStream(StreamJob):
         accepted = F.col("verdict") == "accepted"
         alarms = file_alarms(files.where(accepted))
         span = fetch_times(alarms, F.min("alarm_ts"), F.max("alarm_ts"))
-        loaded = self._alarms.read(through=batch - 1).where(F.col("alarm_ts").between(*span))
+        loaded = self._alarms.read(batch - 1).where(F.col("alarm_ts").between(*span))
         new = first_per_key(alarms, self._ALARM, ["delivered_at", "file_name"]).join(loaded, self._ALARM, "left_anti")
         run_together(
             self.spark,
