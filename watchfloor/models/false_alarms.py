@@ -75,7 +75,8 @@ def train(alarms: DataFrame, dispositions: DataFrame, cut: Instant, path: str) -
     featureless = array_to_vector(F.array_repeat(F.lit(0.0), len(_features()))).alias("features")
     prior = spark.range(0, 2, 1, numPartitions=1).select(featureless, F.col("id").cast("double").alias("label"))
     training = materialize(_with_features(examples, path).select("features", "label").union(prior))
-    LogisticRegression(regParam=1e-3, tol=1e-4).fit(training).save(f"{path}/regression")
+    # The features share one scale. Standardising would lift the penalty from any that barely varied in training.
+    LogisticRegression(regParam=1e-4, tol=1e-4, standardization=False).fit(training).save(f"{path}/regression")
 
 
 class FalseAlarmModel:

@@ -104,6 +104,6 @@ class AlarmFileStream(StreamJob):
         new = first_per_key(alarms, self._ALARM, ["delivered_at", "file_name"]).join(loaded, self._ALARM, "left_anti")
         run_together(
             self.spark,
-            lambda: self._alarms.write(batch, new.withColumnRenamed("file_name", "first_file")),
+            lambda: self._alarms.upsert(batch, new.withColumnRenamed("file_name", "first_file")),
             lambda: self._refused.write(batch, files.where(~accepted)),
         )
