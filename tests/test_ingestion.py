@@ -1,6 +1,7 @@
 """Validation, the store and the newest-alarms table. The broken requests are made up for the test."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -94,6 +95,8 @@ def test_a_load_that_stops_before_its_commit_is_invisible(spark, store, monkeypa
         patched.setattr(store.table, "upsert", stop)
         store.ingest(log)
     assert (store.alarms().count(), store.receipts().count(), store.rejected_requests().count()) == (0, 0, 0)
+    store.backfill(frame(spark, "raw_alarms", []))
+    assert store.receipts().isEmpty()
     store.ingest(log)
     assert (store.alarms().count(), store.receipts().count(), store.rejected_requests().count()) == (1, 2, 1)
 
@@ -130,6 +133,20 @@ def test_lists_are_refilled_and_only_touched_cameras_are_rewritten(spark, store)
     assert load(3, payload("B", -9), payload("C", -9)) == ["CAM-1 D", "CAM-1 A", "CAM-3 Z"]
 
 
+@pytest.mark.parametrize("cleaned_up", [False, True])
+def test_lists_catch_up_on_several_loads(spark, store, cleaned_up):
+    store.create_if_missing().table.compact_every = 1
+    newest = NewestAlarms(store, size=2)
+    newest.refresh()
+    for request_id, body in enumerate([payload("A", 3), payload("B", 2), payload("B", 4)], 1):
+        store.ingest(log_of(spark, [body], request_id))
+    if cleaned_up:
+        for folder in store.table.superseded_folders():
+            (Path(folder) / "_SUCCESS").unlink()
+    newest.refresh()
+    assert rows(newest.entries(), "seq_no", "alarm_id") == [(1, "A"), (2, "B")]
+
+
 @pytest.mark.parametrize("limit", [0, 1001])
 def test_read_limits_outside_the_range_are_refused(spark, limit):
     with pytest.raises(ValueError, match="from 1 to 1000"):

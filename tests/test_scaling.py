@@ -12,9 +12,10 @@ from watchfloor.functions.times import DAY
 from watchfloor.operators import floods, frames
 from watchfloor.operators.chaining import fold_into_slots
 from watchfloor.operators.gaps import alarm_gaps
+from watchfloor.operators.reports import judged_per_day
 from watchfloor.plans import anomalies, events, events_sql, ingestion, ingestion_sql, reports, reports_sql
 from watchfloor.session import sql_settings
-from watchfloor.sources.tables import read_table
+from watchfloor.sources.tables import bucket_by_alarm, read_table
 from watchfloor.sources.workspace import materialize_as_table, scratch_folder, shared_folder
 
 
@@ -52,6 +53,14 @@ def test_shuffle_budget(spark, query, shuffles):
     assert plan_of(spark, query).count("Exchange ") == shuffles
 
 
+def test_bucketed_facts_join_without_a_shuffle(spark, tmp_path):
+    plain = {name: read_table(spark, data_folder("sf0.001"), name) for name in ("alarms", "dispositions")}
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        bucketed = [bucket_by_alarm(plain[name], f"bucketed_{name}", str(tmp_path / name), 8) for name in plain]
+        assert "hashpartitioning(alarm_id" not in physical_plan(judged_per_day(*bucketed))
+        assert rows(judged_per_day(*bucketed)) == rows(judged_per_day(*plain.values()))
+
+
 def test_times_are_parsed_once_per_row(spark):
     assert plan_of(spark, events.recent_counts).count("(?!000[01]|9999)") == 1
 

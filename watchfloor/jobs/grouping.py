@@ -33,12 +33,18 @@ def group_alarms(
     quarantine_path = quarantine_path or f"{events_path.rstrip('/')}-quarantine"
     checked = materialize(normalize_timestamps(read_alarm_csv(spark, input_path).drop("line_no"), strict=strict))
     events = numbered_events(usable_alarms(checked), gap_seconds)
-    anomalies = materialize(flag_anomalies(event_rates(events)))
-    run_together(
+    quarantined = rejected_rows(checked).withColumnRenamed("timestamp_text", "timestamp")
+
+    def find_and_export_anomalies() -> DataFrame:
+        flagged = materialize(flag_anomalies(event_rates(events)))
+        export_anomalies(flagged, anomalies_path)
+        return flagged
+
+    anomalies, *_ = run_together(
         spark,
+        find_and_export_anomalies,
         lambda: export_events(events, events_path),
-        lambda: export_anomalies(anomalies, anomalies_path),
-        lambda: write_csv(rejected_rows(checked).withColumnRenamed("timestamp_text", "timestamp"), quarantine_path),
+        lambda: write_csv(quarantined, quarantine_path),
     )
     return summarize_run(checked, events, anomalies)
 

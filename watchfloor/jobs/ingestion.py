@@ -64,7 +64,7 @@ class AlarmStore:
 
     def apply(self, checked: DataFrame) -> None:
         """:meth:`ingest` for requests that are checked already. They are read several times."""
-        version = self.create_if_missing().table.version + 1
+        version = self._begin_load()
         *_, fresh = run_together(
             self.spark,
             lambda: self._receipts.upsert(version, receipts(checked)),
@@ -75,13 +75,21 @@ class AlarmStore:
 
     def backfill(self, raw: DataFrame) -> None:
         """Upsert raw CSV rows under the rules for payloads. An id's last line replaces its stored alarm."""
-        version = self.create_if_missing().table.version + 1
+        version = self._begin_load()
         checked = materialize(check_csv_rows(raw))
         self._rejected_rows.upsert(version, rejected_rows(checked))
         winners = last_arrivals(checked.where(F.col("reason").isNull()), ["line_no"])
         alarms = winners.withColumns({"event_ts": F.col("alarm_ts"), "metadata": F.lit(None)})
         self.table.upsert(version, _without_request(alarms))
 
+    def _begin_load(self) -> int:
+        """The next version number, with whatever a stopped load wrote under it made void."""
+        version = self.create_if_missing().table.version + 1
+        for table in (self._receipts, self._rejected_requests, self._rejected_rows):
+            if table.changes.last_batch() == version:
+                table.upsert(version, table.read().limit(0))
+        return version
+
     def _committed(self, table: KeyedTable) -> DataFrame:
         return table.read(self.table.version).drop("batch")
 
@@ -119,7 +127,8 @@ class NewestAlarms:
         if done == version:
             return
         stored = self.store.alarms(version)
-        if done == NO_VERSION:
+        # Lists start afresh if a load that they missed has been compacted and cleaned away since.
+        if done == NO_VERSION or len(self.store.table.changes.folders(done, version)) < version - done:
             self.table.replace(version, newest_lists(stored, self.size))
         else:
             changed = self.store.table.changed(done, version)

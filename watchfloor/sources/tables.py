@@ -75,6 +75,17 @@ def register_tables(
     return tables
 
 
+def bucket_by_alarm(table: DataFrame, name: str, path: str, buckets: int) -> DataFrame:
+    """Append a fact table's rows to a catalog table that is bucketed by ``alarm_id``, and return that table.
+
+    Most reports join alarms, dispositions and predictions on that key. Tables stored with the same number
+    of buckets join without a shuffle, which repays this one when they are queried more than once.
+    """
+    writer = parquet_writer(table.repartition(buckets, "alarm_id")).bucketBy(buckets, "alarm_id").sortBy("alarm_id")
+    writer.mode("append").saveAsTable(name, path=path)
+    return table.sparkSession.table(name)
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty, so that joins with it cost nothing."""
     columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
