@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.times import Instant, instant, shifted, to_utc, utc_month
 from watchfloor.operators.dispositions import answerable_lookups, check_dispositions, match_lookups
+from watchfloor.operators.ordered import first_per_key
 from watchfloor.operators.reports import in_period
 from watchfloor.session import run_together
-from watchfloor.sources.archive import MonthlyArchive, WorkingArchive
+from watchfloor.sources.archive import ARCHIVE_KEY, MonthlyArchive, WorkingArchive
 from watchfloor.sources.exports import write_snapshot
 from watchfloor.sources.workspace import materialize
 
@@ -24,15 +25,16 @@ def archive_dispositions(
     """Append the dispositions that the archive lacks, each with its alarm's camera and time.
 
     What is new is decided against the stored rows, so a run that stopped half-way is completed by the
-    next. Dispositions with an unknown outcome or alarm are published under ``quarantine_path``.
+    next. An alarm is archived once, with its lowest disposition id. Dispositions with an unknown outcome or
+    alarm are published under ``quarantine_path``.
     """
     checked = materialize(check_dispositions(dispositions, alarms))
     usable = checked.where(F.col("reason").isNull())
 
     def append_new() -> None:
         stored = archive.read_months_of(usable)
-        new = usable.join(stored, ["alarm_id", "alarm_ts"], "left_anti")
-        new = new.join(stored, ["disposition_id", "alarm_ts"], "left_anti")
+        unseen = usable.join(stored, ["disposition_id", "alarm_ts"], "left_anti").join(stored, ARCHIVE_KEY, "left_anti")
+        new = first_per_key(unseen, ARCHIVE_KEY, ["disposition_id"])
         archive.append(new.withColumn("created_at", instant(created_at)))
 
     refused = checked.where(F.col("reason").isNotNull())

@@ -28,6 +28,7 @@ FROM (
     ANTI JOIN disposition_history AS by_alarm USING (alarm_id, alarm_ts)
     ANTI JOIN disposition_history AS by_id USING (disposition_id, alarm_ts)
     WHERE outcome IN ('false_alarm', 'true_alarm', 'ignored')
+    QUALIFY disposition_id = min(disposition_id) OVER (PARTITION BY alarm_id)
 )"""
 
 LOOKUP_MATCHES = """

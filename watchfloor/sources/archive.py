@@ -20,6 +20,7 @@ from watchfloor.sources.tables import empty_table, parquet_writer
 from watchfloor.sources.workspace import scratch_folder
 
 ARCHIVE_SCHEMA = f"{SCHEMAS['disposition_history']}, alarm_month date"
+ARCHIVE_KEY = ["alarm_id", "alarm_ts"]
 
 _MONTH_PREFIX = "alarm_month="
 

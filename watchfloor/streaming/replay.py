@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.session import run_together, sql_settings
+from watchfloor.session import SHUFFLE_PARTITIONS, run_together, sql_settings
 from watchfloor.sources.files import file_system, total_size
 from watchfloor.sources.tables import parquet_writer
 from watchfloor.sources.workspace import scratch_folder
@@ -17,7 +17,6 @@ DEFAULT_BATCHES = 3
 
 _BATCH_ROWS_PER_PARTITION = 500_000
 _BYTES_PER_PARTITION = 2**20
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
@@ -40,7 +39,7 @@ def replay(job: StreamJob, *feeds: tuple[DataFrame, str]) -> None:
     Large tables take more batches, so that a batch's state stays within the executors' memory.
     """
     spark = job.spark
-    available = int(spark.conf.get(_PARTITIONS))
+    available = int(spark.conf.get(SHUFFLE_PARTITIONS))
     batches = max(DEFAULT_BATCHES, feeds[0][0].count() // (available * _BATCH_ROWS_PER_PARTITION) + 1)
     cuts = batch_cuts(*feeds[0], batches)
     inboxes = run_together(spark, *(partial(_Inbox, rows, batch_number(time, cuts)) for rows, time in feeds))
@@ -53,7 +52,7 @@ def replay(job: StreamJob, *feeds: tuple[DataFrame, str]) -> None:
         if is_last:
             job.end_input()
         # What a batch's watermark releases can wait for the next batch, which follows at once.
-        with sql_settings(spark, {_PARTITIONS: str(partitions), _EMPTY_BATCHES: str(is_last)}):
+        with sql_settings(spark, {SHUFFLE_PARTITIONS: str(partitions), _EMPTY_BATCHES: str(is_last)}):
             await_all(job.start(*(inbox.stream for inbox in inboxes), trigger=AVAILABLE_NOW))
 
 
