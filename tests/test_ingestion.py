@@ -40,11 +40,11 @@ def test_first_fault_of_a_payload_is_its_reason(spark):
     assert verdicts == [(index, reason) for index, (_, reason) in enumerate(cases)]
 
 
-def test_epoch_seconds_are_cut_to_microseconds(spark):
-    numbers = ["1781956800", "1781956800.9999999", "1.7819568005e9"]
+def test_epoch_seconds_are_read_exactly_and_cut_to_microseconds(spark):
+    numbers = ["1781956800", "1781956800.9999999", "1.7819568005e9", "10000000000.0000001"]
     body = json.dumps([payload("A", timestamp="%s")] * len(numbers)).replace('"%s"', "%s") % tuple(numbers)
     checked = requests.check_write_requests(frame(spark, "api_requests", [(1, at(0), "/alarms/bulk", body)]))
-    assert rows(requests.accepted_payloads(checked), "event_ts") == [(at(0),), (at(0.5),), (at(0.999999),)]
+    assert rows(requests.payload_verdicts(checked), "event_ts") == [(None,), (at(0),), (at(0.5),), (at(0.999999),)]
 
 
 def test_out_of_order_bulk_reads_back_in_time_order(spark, store):

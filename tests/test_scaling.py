@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import alarms_at, assert_matches_sql, data_folder, physical_plan, rows
 from watchfloor.functions.times import DAY
-from watchfloor.operators import floods, frames
+from watchfloor.operators import co_firing, floods, frames
 from watchfloor.operators.chaining import fold_into_slots
 from watchfloor.operators.gaps import alarm_gaps
 from watchfloor.operators.reports import judged_per_day
@@ -105,6 +105,11 @@ def test_results_hold_under_the_methods_for_floods(spark, awkward_dir, only_scal
         assert_matches_sql(events.recent_counts(spark, awkward_dir), awkward_dir, events_sql.RECENT_COUNTS)
 
 
+def test_pairs_are_the_same_when_sites_are_divided_into_tiles(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(co_firing, "CAMERAS_PER_TILE", 1)
+    assert_matches_sql(events.co_firing_camera_pairs(spark, awkward_dir), awkward_dir, events_sql.CO_FIRING_PAIRS)
+
+
 def test_a_flood_is_told_from_a_camera_that_is_merely_busy(spark, monkeypatch):
     monkeypatch.setattr(floods, "FLOOD_ROWS", 1000)
     assert floods.has_flood(alarms_at(spark, {1: [0] * 3000}))

@@ -11,6 +11,8 @@ from watchfloor.operators.components import connected_components
 from watchfloor.operators.events import DEFAULT_GAP_SECONDS, event_starts
 from watchfloor.sources.workspace import materialize
 
+CAMERAS_PER_TILE = 2000
+
 
 def site_incidents(alarms: DataFrame, cameras: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS) -> DataFrame:
     """Chains of one site's alarms, across its cameras, that at least two cameras took part in.
@@ -77,22 +79,30 @@ def co_firing_groups(
 
 
 def _site_event_starts(alarms: DataFrame, cameras: DataFrame, gap_seconds: float) -> DataFrame:
-    return materialize(event_starts(alarms, gap_seconds).join(cameras.select("camera_id", "site_id"), "camera_id"))
+    """Event starts with their site, and the number of ``tiles`` that the site's cameras are divided into."""
+    tiles = cameras.groupBy("site_id").agg(F.ceil(F.count("*") / CAMERAS_PER_TILE).alias("tiles"))
+    placed = cameras.select("camera_id", "site_id").join(tiles, "site_id")
+    return materialize(event_starts(alarms, gap_seconds).join(placed, "camera_id"))
 
 
 def _linked_cameras(starts: DataFrame, within_seconds: float, min_matches: int) -> DataFrame:
-    """Count matching events per camera pair with a band join on site and time slot.
+    """Count matching events per camera pair with a band join on site, time slot and tile.
 
     The earlier event of a match looks into its own slot and the next, so only events less than two slots
     apart ever meet, and the work follows the number of real matches rather than the size of the site.
+    Tiles spread those matches over many tasks even if all cameras of a huge site fire at once.
     """
-    slot = slot_of("start_ts", within_seconds)
-    event = F.struct("start_ts", "camera_id")
-    leaders = starts.select("site_id", F.explode(F.array(slot, slot + 1)).alias("slot"), event.alias("leader"))
-    followers = starts.select("site_id", slot.alias("slot"), event.alias("follower"))
+    slot, event = slot_of("start_ts", within_seconds), F.struct("start_ts", "camera_id")
+    own_tile, every_tile = F.pmod(F.xxhash64("camera_id"), "tiles"), F.sequence(F.lit(0), F.col("tiles") - 1)
+    leaders = starts.select(
+        "site_id", F.explode(F.array(slot, slot + 1)).alias("slot"), own_tile.alias("tile"), event.alias("leader")
+    )
+    followers = starts.select(
+        "site_id", slot.alias("slot"), F.explode(every_tile).alias("tile"), event.alias("follower")
+    )
     pair = F.col("leader.camera_id"), F.col("follower.camera_id")
     return (
-        leaders.join(followers, ["site_id", "slot"])
+        leaders.join(followers, ["site_id", "slot", "tile"])
         .where((F.col("leader") < F.col("follower")) & (pair[0] != pair[1]))
         .where(micros_between("leader.start_ts", "follower.start_ts") <= to_micros(within_seconds))
         .groupBy(F.least(*pair).alias("camera_a"), F.greatest(*pair).alias("camera_b"), "site_id")

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from watchfloor.functions.numbers import floor_log2, int_div, power_of_two
 from watchfloor.functions.times import instant
 from watchfloor.operators.frames import stack
-from watchfloor.operators.ordered import running_sums, time_block
+from watchfloor.operators.ordered import running_sums
 from watchfloor.operators.recent import list_entries, list_tail, newest_lists
-from watchfloor.operators.requests import MAX_READ_LIMIT
+from watchfloor.operators.requests import MAX_READ_LIMIT, arrival_block
 from watchfloor.operators.upserts import with_replaced_version
 from watchfloor.sources.workspace import materialize
 
@@ -75,7 +75,7 @@ def cache_hit_rates(
 
 
 def _sums_in_arrival_order(timeline: DataFrame, **values: Column) -> DataFrame:
-    return running_sums(timeline, ["camera_id"], ["received_at", "request_id"], time_block("received_at"), **values)
+    return running_sums(timeline, ["camera_id"], ["received_at", "request_id"], arrival_block(), **values)
 
 
 def _visibility_changes(payloads: DataFrame, stored: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions.json_values import JSON_OBJECT, is_object, number_value, parse_strict, string_value
-from watchfloor.functions.times import parse_zoned_time, time_fault
+from watchfloor.functions.times import SECOND, parse_zoned_time, time_cell, time_fault
 from watchfloor.operators.frames import with_computed
 
 # The service's endpoints, the keys of a payload, and the bounds of a read's limit.
@@ -30,6 +30,11 @@ _REQUIRED_TEXT = ("alarm_id", "camera_id", "alarm_type")
 _TYPED_FIELDS = ("alarm_id", "camera_id", "event_ts", "alarm_type")
 
 
+def arrival_block() -> Column:
+    """Blocks of arrival time for ordered operations, short enough to split even a storm of retries."""
+    return time_cell("received_at", 10 * SECOND)
+
+
 def check_write_requests(requests: DataFrame) -> DataFrame:
     """Keep the write requests and judge each one. Works on streams too.
 
@@ -80,9 +85,8 @@ def _read_fields(payload: Column) -> Column:
 
 def _with_event_time(fields: Column) -> Column:
     """Add ``event_ts`` from zoned text or from a number of epoch seconds."""
-    text, number = fields["time_text"], fields["timestamp"]
-    seconds = F.floor(number.try_cast("decimal(38,27)"), F.lit(6))
-    from_epoch = F.when(number_value(number).between(0, MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds))
+    text, seconds = fields["time_text"], number_value(fields["timestamp"], "decimal(38,27)")
+    from_epoch = F.when(seconds.between(0, MAX_EPOCH_SECONDS), F.timestamp_seconds(F.floor(seconds, F.lit(6))))
     return fields.withField("event_ts", F.when(text.isNull(), from_epoch).otherwise(parse_zoned_time(text)))
 
 

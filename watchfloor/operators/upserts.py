@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.json_values import JSON_OBJECT, canonical_object, number_value, parse_strict, same_json
 from watchfloor.operators.frames import stack, with_computed
-from watchfloor.operators.ordered import last_per_key, time_block, with_previous
+from watchfloor.operators.ordered import last_per_key, with_previous
 from watchfloor.operators.raw_alarms import TEXT_FIELDS, normalize_timestamps
-from watchfloor.operators.requests import ARRIVAL
+from watchfloor.operators.requests import ARRIVAL, arrival_block
 
 ALARM_VALUES = ["camera_id", "event_ts", "alarm_type", "metadata"]
 STORE_COLUMNS = ["alarm_id", *ALARM_VALUES, "ingested_at"]
@@ -48,7 +48,7 @@ def with_replaced_version(payloads: DataFrame, stored: DataFrame) -> DataFrame:
     That is the alarm's previous payload, else its stored row, which has a null arrival, else null.
     """
     version = F.struct(*ALARM_VALUES, *ARRIVAL)
-    chained = with_previous(payloads.distinct(), "replaced", version, ["alarm_id"], ARRIVAL, time_block("received_at"))
+    chained = with_previous(payloads.distinct(), "replaced", version, ["alarm_id"], ARRIVAL, arrival_block())
     no_arrival = {name: F.lit(None).cast(payloads.schema[name].dataType) for name in ARRIVAL}
     originals = stored.withColumns(no_arrival).select(F.col("alarm_id").alias("lookup"), version.alias("original"))
     # Only an alarm's first payload needs the store. The others take a scattered key, whose match is
