@@ -1,5 +1,7 @@
 """Each subcommand reaches its job with its options."""
 
+import json
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -46,9 +48,21 @@ def test_a_store_is_created_loaded_and_read(run, alarm_csv, tmp_path):
     assert shown.count("ALM-") == 2 and shown.index("ALM-98") < shown.index("ALM-500")
 
 
-def test_archive_marks_months_past_retention(run, tmp_path):
+def test_an_archive_is_loaded_checked_for_retention_and_searched(run, tmp_path):
     tables = write_tables(tmp_path, alarms=[(1, 1, at(0), "motion")], dispositions=[(1, 1, "ignored", 1, at(0), None)])
     assert "|2026-06-01|1|true|" in run("archive", tables, tmp_path / "archive", "2028-06-01")
+    assert "|ignored|" in run("search", tmp_path / "archive", 1, "2026-06-20", "2026-06-21", "--outcome", "ignored")
+
+
+def test_request_log_can_be_json_lines(run, tmp_path):
+    request = {"request_id": 1, "received_at": at(0).isoformat(), "path": "/alarms", "body": json.dumps(payload("A"))}
+    (tmp_path / "log.jsonl").write_text(json.dumps(request))
+    assert "|accepted|1|1|" in run("ingest", tmp_path / "log.jsonl", tmp_path / "store", "--log-format", "json")
+
+
+def test_sql_file_sees_the_tables(run, tmp_path):
+    (tmp_path / "report.sql").write_text("SELECT count(*) FROM cameras;")
+    assert "|12|" in run("sql", data_folder("sf0.001"), tmp_path / "report.sql")
 
 
 def test_query_saves_its_result(spark, run, tmp_path):

@@ -6,11 +6,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchfloor.jobs.archiving import archive_dispositions, first_kept_month
+from watchfloor.jobs.archiving import archive_dispositions, first_kept_month, search_camera
 from watchfloor.jobs.checksum import recent_count_checksum
 from watchfloor.jobs.grouping import group_alarms
 from watchfloor.jobs.ingestion import AlarmStore, backfill_from_csv, ingest_requests
@@ -21,7 +22,7 @@ from watchfloor.plans import anomalies, archive, events, ingestion, models, qual
 from watchfloor.session import build_session
 from watchfloor.sources.archive import MonthlyArchive
 from watchfloor.sources.exports import read_snapshot, write_snapshot
-from watchfloor.sources.tables import read_tables
+from watchfloor.sources.tables import read_tables, register_tables
 from watchfloor.streaming.launch import LIVE_JOBS, run_live
 
 SHOWN_ROWS = 1000
@@ -46,9 +47,15 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None
     return read_snapshot(spark, output).agg(F.count("*").alias("rows_written"))
 
 
-def ingest(spark: SparkSession, requests_path: str, store_path: str) -> DataFrame:
+def run_sql_file(spark: SparkSession, data_dir: str, sql_file: str) -> DataFrame:
+    """Run a Spark SQL report over the five relational tables."""
+    register_tables(spark, data_dir)
+    return spark.sql(Path(sql_file).read_text())
+
+
+def ingest(spark: SparkSession, requests_path: str, store_path: str, log_format: str = "parquet") -> DataFrame:
     """Load a request log, and total the store's receipts by status."""
-    receipts = ingest_requests(spark, requests_path, store_path).receipts()
+    receipts = ingest_requests(spark, requests_path, store_path, log_format).receipts()
     return receipts.groupBy("status").agg(F.count("*").alias("requests"), F.sum("ingested_count").alias("alarms"))
 
 
@@ -66,6 +73,14 @@ def update_archive(spark: SparkSession, data_dir: str, archive_path: str, as_of:
     return sizes.withColumn("expired", F.col("alarm_month") < first_kept_month(as_of))
 
 
+def search(
+    spark: SparkSession, archive_path: str, camera_id: str, start: str, end: str, outcome: str | None = None
+) -> DataFrame:
+    """One camera's archived dispositions in a time window, newest first."""
+    found = search_camera(MonthlyArchive(spark, archive_path), int(camera_id), start, end, outcome)
+    return found.orderBy(F.desc("alarm_ts"))
+
+
 def recent(spark: SparkSession, store_path: str, camera_id: str, limit: int = DEFAULT_READ_LIMIT) -> DataFrame:
     """One camera's newest alarms in a store, oldest first."""
     return recent_events(AlarmStore(spark, store_path).alarms(), limit, camera_id).orderBy("seq_no")
@@ -98,11 +113,17 @@ def build_parser() -> argparse.ArgumentParser:
     checksum.add_argument("--window-seconds", type=float)
     checksum.add_argument("--limit", type=int, help="use only this many rows from the start")
 
-    command("ingest", ingest, "load a Parquet request log into a store", "requests_path", "store_path")
+    loading = command("ingest", ingest, "load a request log into a store", "requests_path", "store_path")
+    loading.add_argument("--log-format", choices=["parquet", "json"])
+
+    command("sql", run_sql_file, "run a Spark SQL file over the relational tables", "data_dir", "sql_file")
     command("backfill", backfill, "load an alarm CSV into a store", "csv_path", "store_path", "received_at")
     command("archive", update_archive, "add dispositions to the monthly archive", "data_dir", "archive_path", "as_of")
     command("snapshots", snapshot_reports, "save the five standard reports", "data_dir", "output_dir")
 
+    summary = "show a camera's archived dispositions"
+    command("search", search, summary, "archive_path", "camera_id", "start", "end").add_argument("--outcome")
+
     newest = command("recent", recent, "show a camera's newest stored alarms", "store_path", "camera_id")
     newest.add_argument("--limit", type=int)
 

@@ -142,10 +142,13 @@ class NewestAlarms:
         return self.table.read().drop("batch")
 
 
-def ingest_requests(spark: SparkSession, requests_path: str, store_path: str) -> AlarmStore:
-    """Load a Parquet request log into the store at ``store_path``, which is created if it is missing."""
+def ingest_requests(
+    spark: SparkSession, requests_path: str, store_path: str, log_format: str = "parquet"
+) -> AlarmStore:
+    """Load a request log, as ``parquet`` or ``json`` lines, into a store, which is created if it is missing."""
+    log = spark.read.load(requests_path, log_format, SCHEMAS["api_requests"], mode="FAILFAST")
     store = AlarmStore(spark, store_path)
-    store.ingest(spread_if_small(spark.read.schema(SCHEMAS["api_requests"]).parquet(requests_path)))
+    store.ingest(spread_if_small(log))
     return store
 
 
