@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import DAY, alarms_at, at, data_folder, frame, rows, run_sql
 from watchfloor.functions.times import instant
-from watchfloor.models import false_alarms
+from watchfloor.models import false_alarms, operator_effects
 from watchfloor.models.forecast import forecast_week
 from watchfloor.models.unusual_weeks import rank_unusual_cameras
 from watchfloor.plans import archive, events, models, reports
@@ -71,7 +71,9 @@ def test_estimated_active_cameras(spark, data_dir):
             assert abs(estimate - truth) <= max(0.05 * truth, 2)
 
 
-def test_adjusted_rates_solve_the_normal_equations(spark, data_dir):
+@pytest.mark.parametrize(("data_dir", "broadcast_rows"), [("usual", 10**6), ("awkward", 0)], indirect=["data_dir"])
+def test_adjusted_rates_solve_the_normal_equations(spark, monkeypatch, data_dir, broadcast_rows):
+    monkeypatch.setattr(operator_effects, "BROADCAST_ROWS", broadcast_rows)
     verdicts = """
         SELECT camera_id, operator_id, (outcome = 'false_alarm')::INT FROM alarms JOIN dispositions USING (alarm_id)"""
     camera_ids, operator_ids, is_false = np.array(rows(run_sql(data_dir, verdicts))).T

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchfloor.functions.times import DAY, Instant, instant, utc_day
+from watchfloor.operators.frames import large
 from watchfloor.operators.trailing import trailing_counts
 from watchfloor.schemas import FALSE_ALARM, TRUE_ALARM
 from watchfloor.session import run_together
@@ -61,7 +62,7 @@ def train(alarms: DataFrame, dispositions: DataFrame, cut: Instant, path: str) -
     known = _labels(dispositions.where(F.col("acknowledged_at") < before_cut))
     fold = F.pmod(F.xxhash64(utc_day("alarm_ts")), F.lit(_FOLDS)).cast("int")
     earlier = alarms.where(F.col("alarm_ts") < before_cut)
-    examples = materialize(earlier.join(known, "alarm_id").withColumn("fold", fold))
+    examples = materialize(earlier.join(large(known), "alarm_id").withColumn("fold", fold))
     judged, called_false = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
 
     def save_records(key: str) -> None:
@@ -94,7 +95,7 @@ class FalseAlarmModel:
     def evaluate(self, scored: DataFrame, dispositions: DataFrame) -> Quality:
         """Judge scores on the alarms that operators called true or false, and keep the figures with the model."""
         (false_share,) = self.spark.read.schema("false_share double").parquet(f"{self.path}/training").first()
-        judged = scored.join(_labels(dispositions), "alarm_id")
+        judged = scored.join(large(_labels(dispositions)), "alarm_id")
         label = F.col("label")
         count, error, baseline = judged.agg(
             F.count("*"), F.avg((F.col("p_false") - label) ** 2), F.avg((false_share - label) ** 2)

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.operators.frames import BROADCAST_ROWS, overall, stack
+from watchfloor.operators.frames import BROADCAST_ROWS, large, overall, stack
 from watchfloor.schemas import FALSE_ALARM
 from watchfloor.sources.workspace import materialize, materialize_as_table
 
@@ -30,7 +30,7 @@ def adjusted_operator_rates(
     if penalty <= 0:
         raise ValueError(f"the penalty must be positive for the fit to be unique, got {penalty}")
     counts = materialize(
-        dispositions.join(alarms, "alarm_id")
+        dispositions.join(large(alarms), "alarm_id")
         .groupBy("camera_id", "operator_id")
         .agg(F.count("*").alias("judged"), F.count_if(F.col("outcome") == FALSE_ALARM).alias("called_false"))
     )

@@ -9,6 +9,7 @@ from watchfloor.functions.times import micros_between, to_micros
 from watchfloor.operators.chaining import fold_into_slots, label_chains, slot_of
 from watchfloor.operators.components import connected_components
 from watchfloor.operators.events import DEFAULT_GAP_SECONDS, event_starts
+from watchfloor.operators.frames import large
 from watchfloor.sources.workspace import materialize
 
 CAMERAS_PER_TILE = 2000
@@ -28,7 +29,7 @@ def site_incidents(alarms: DataFrame, cameras: DataFrame, gap_seconds: float = D
     )
     incidents = label_chains(site_slots, "site_id", gap_seconds).select("site_id", "slot", "chain_start")
     return (
-        camera_slots.join(incidents, ["site_id", "slot"])
+        camera_slots.join(large(incidents), ["site_id", "slot"])
         .groupBy("site_id", "chain_start")
         .agg(
             F.max("end_ts").alias("end_ts"),
@@ -102,7 +103,7 @@ def _linked_cameras(starts: DataFrame, within_seconds: float, min_matches: int)
     )
     pair = F.col("leader.camera_id"), F.col("follower.camera_id")
     return (
-        leaders.join(followers, ["site_id", "slot", "tile"])
+        leaders.join(large(followers), ["site_id", "slot", "tile"])
         .where((F.col("leader") < F.col("follower")) & (pair[0] != pair[1]))
         .where(micros_between("leader.start_ts", "follower.start_ts") <= to_micros(within_seconds))
         .groupBy(F.least(*pair).alias("camera_a"), F.greatest(*pair).alias("camera_b"), "site_id")

@@ -7,7 +7,7 @@ aggregation and two joins; no node's neighbours are ever gathered in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.sources.workspace import materialize_as_table
@@ -30,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    def draw(node: str):
+    def draw(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     lower_end = F.when(draw("a") <= draw("b"), F.col("a")).otherwise(F.col("b"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.numbers import total
 from watchfloor.functions.times import DAY, HOUR, micros_between, shifted, time_cell, utc_date, utc_month
-from watchfloor.operators.frames import overall, stack
+from watchfloor.operators.frames import large, overall, stack
 from watchfloor.operators.ordered import first_per_key
 from watchfloor.schemas import FALSE_ALARM, OUTCOMES, TRUE_ALARM
 
@@ -23,7 +23,7 @@ def check_dispositions(rows: DataFrame, alarms: DataFrame) -> DataFrame:
         .when(~F.col("outcome").isin(*OUTCOMES), "bad_outcome")
         .when(F.col("alarm_ts").isNull(), "unknown_alarm")
     )
-    located = rows.join(alarms.select("alarm_id", "camera_id", "alarm_ts"), "alarm_id", "left")
+    located = rows.join(large(alarms.select("alarm_id", "camera_id", "alarm_ts")), "alarm_id", "left")
     return located.select(*rows.columns, "camera_id", "alarm_ts", reason.alias("reason"))
 
 
@@ -37,7 +37,7 @@ def judge_messages(checked: DataFrame, taken: DataFrame) -> DataFrame:
 
     def first_claims(key: str) -> DataFrame:
         first = first_per_key(sound.select(key, *MESSAGE_ORDER), [key], MESSAGE_ORDER)
-        return first.join(taken, key, "left_anti").select("message_id")
+        return first.join(large(taken), key, "left_anti").select("message_id")
 
     wins = stack([first_claims("disposition_id"), first_claims("alarm_id")]).groupBy("message_id").count()
     verdict = F.coalesce("reason", F.when(F.col("count") == 2, "accepted").otherwise("duplicate"))

@@ -22,7 +22,7 @@ from watchfloor.operators.chaining import (
     slot_of,
 )
 from watchfloor.operators.floods import has_flood, with_even_blocks
-from watchfloor.operators.frames import overall, stack
+from watchfloor.operators.frames import large, overall, stack
 from watchfloor.operators.ordered import number_rows, running_sums, sum_so_far
 from watchfloor.operators.verdicts import with_verdicts
 from watchfloor.schemas import FALSE_ALARM, TRUE_ALARM
@@ -103,7 +103,7 @@ def label_alarms(alarms: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS) ->
     offsets = sum_so_far(per_camera.orderBy("camera_id"), "events_so_far", F.col("events"))
     rank = F.col("events_so_far") - F.col("events") + F.col("camera_event")
     ranked = slots.join(offsets, "camera_id").withColumn("rank", rank)
-    return _with_place_in_slot(alarms, gap_seconds).join(ranked, ["camera_id", "slot"]).select(
+    return _with_place_in_slot(alarms, gap_seconds).join(large(ranked), ["camera_id", "slot"]).select(
         "alarm_id",
         "camera_id",
         event_id(F.col("rank")).alias("event_id"),

@@ -35,6 +35,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
+def large(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join between two tables that both grow with the alarms, so that neither is broadcast.
+
+    Ids compress so well that Spark would broadcast millions of them, which is slower than a shuffle.
+    """
+    return rows.hint("merge")
+
+
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """One aggregate over all rows, as a scalar subquery that any other expression can use."""
     return rows.agg(aggregate).scalar()

@@ -16,11 +16,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from watchfloor.functions.times import MINUTE, time_cell
+from watchfloor.operators.frames import large
+from watchfloor.session import SHUFFLE_PARTITIONS
 from watchfloor.sources.workspace import materialize
 
 BLOCK = 10 * MINUTE
 
+# The rows of one key that a task may be sent, and the groups that a key is split into beyond that.
+_ROWS_PER_KEY = 1_000_000
 _TOP_SALTS = 256
+
 _SMALL_LIMIT = 10_000
 _LEAST = -(2**63)
 
@@ -37,7 +42,7 @@ def max_before(
     ``block`` must never fall as ``order`` rises. It may be None where a key's rows are known to be few.
     """
 
-    def earlier(partition: Sequence[str], position: Column | str):
+    def earlier(partition: Sequence[str], position: Column | str) -> WindowSpec:
         return Window.partitionBy(*partition).orderBy(position).rangeBetween(Window.unboundedPreceding, -1)
 
     if block is None:
@@ -50,7 +55,8 @@ def max_before(
         .withColumn("_carried", F.max("_carried").over(earlier(keys, "_block")))
     )
     in_block = F.max(value).over(earlier(cell, order))
-    return rows.join(carried, cell).withColumn(name, F.greatest(in_block, "_carried")).drop("_block", "_carried")
+    joined = rows.join(large(carried), cell)
+    return joined.withColumn(name, F.greatest(in_block, "_carried")).drop("_block", "_carried")
 
 
 def running_sums(
@@ -76,7 +82,7 @@ def running_sums(
     )
     in_block = Window.partitionBy(*cell).orderBy(*order)
     sums = {name: F.col(name) + F.sum(value).over(in_block) for name, value in values.items()}
-    return rows.join(carried, cell).withColumns(sums).drop("_block")
+    return rows.join(large(carried), cell).withColumns(sums).drop("_block")
 
 
 def with_previous(
@@ -106,16 +112,18 @@ def top_rows(
 ) -> DataFrame:
     """Keep each key's first ``limit`` rows in ``order``, numbered from 1.
 
-    Up to a threshold Spark trims every input partition before the shuffle. Beyond it, salted slices of a
-    key are trimmed first, so a busy key still never reaches one task whole.
+    Spark trims every input partition before the shuffle, but only up to a threshold, and a busy key still
+    brings ``limit`` rows from each of them. Where that is too many, groups of partitions are trimmed first.
     """
 
-    def trim(frame: DataFrame, partition: Sequence[Column | str]) -> DataFrame:
+    def trim(frame: DataFrame, partition: Sequence[str]) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
         return frame.withColumn(rank, place).where(F.col(rank) <= limit)
 
-    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = trim(rows, [*keys, F.pmod(F.xxhash64(*rows.columns), F.lit(_TOP_SALTS))])
+    settings = rows.sparkSession.conf
+    trimmed_early = limit <= int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    if not trimmed_early or limit * int(settings.get(SHUFFLE_PARTITIONS)) > _ROWS_PER_KEY:
+        rows = trim(rows.withColumn("_salt", F.spark_partition_id() % _TOP_SALTS), [*keys, "_salt"]).drop("_salt")
     return trim(rows, keys)
 
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchfloor.functions.numbers import total_where
+from watchfloor.operators.frames import large
 from watchfloor.operators.ordered import last_per_key
 from watchfloor.schemas import FALSE_ALARM, TRUE_ALARM
 
@@ -19,13 +20,13 @@ def latest_predictions(predictions: DataFrame) -> DataFrame:
 
 def judged_predictions(predictions: DataFrame, dispositions: DataFrame) -> DataFrame:
     """The latest predictions of judged alarms, with the ``outcome``."""
-    return latest_predictions(predictions).join(dispositions.select("alarm_id", "outcome"), "alarm_id")
+    return latest_predictions(predictions).join(large(dispositions.select("alarm_id", "outcome")), "alarm_id")
 
 
 def outcome_matrix(predictions: DataFrame, dispositions: DataFrame) -> DataFrame:
     """Each version's confusion matrix. On its diagonal, the two shares are precision and recall."""
 
-    def share_of(column: str):
+    def share_of(column: str) -> Column:
         return F.col("alarm_count") / F.sum("alarm_count").over(Window.partitionBy("model_version", column))
 
     return (
@@ -76,7 +77,7 @@ def compare_versions(predictions: DataFrame, dispositions: DataFrame) -> DataFra
         .groupBy("alarm_id")
         .agg(answers)
         .where(F.size("answers") > 1)
-        .join(dispositions.groupBy("alarm_id").agg(outcomes), "alarm_id", "left")
+        .join(large(dispositions.groupBy("alarm_id").agg(outcomes)), "alarm_id", "left")
         .groupBy("answers", F.coalesce("outcomes", F.array()).alias("outcomes"))
         .count()
     )

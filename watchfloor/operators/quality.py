@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.json_values import JSON_OBJECT, json_type, parse_strict
 from watchfloor.functions.numbers import total, total_where
-from watchfloor.operators.frames import stack
+from watchfloor.operators.frames import large, stack
 from watchfloor.operators.ordered import last_per_key
 from watchfloor.schemas import CAMERA_STATUSES, OUTCOMES
 
@@ -94,7 +94,7 @@ def _audit_references(table: DataFrame, rules: Constraints, parent: DataFrame) -
         counts.append(total(F.col("count") - 1).alias("unique_alarm"))
     parents = parent.select(reference).distinct().withColumn("has_parent", F.lit(True))
     referring = table.where(F.col(reference).isNotNull()).groupBy(reference).count()
-    return referring.join(parents, reference, "left").agg(*counts)
+    return referring.join(large(parents), reference, "left").agg(*counts)
 
 
 def reconcile(csv_alarms: DataFrame, stored: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.numbers import floor_log2, int_div, power_of_two
 from watchfloor.functions.times import instant
-from watchfloor.operators.frames import stack
+from watchfloor.operators.frames import large, stack
 from watchfloor.operators.ordered import running_sums
 from watchfloor.operators.recent import list_entries, list_tail, newest_lists
 from watchfloor.operators.requests import MAX_READ_LIMIT, arrival_block
@@ -138,7 +138,7 @@ def _answers(reads: DataFrame, lists: DataFrame) -> DataFrame:
     answers = (
         reads.select("request_id", "camera_id", "limit", "later_reads", F.explode(levels).alias("level"))
         .withColumn("segment", int_div(F.col("later_reads"), power_of_two(F.col("level"))))
-        .join(lists, ["camera_id", "level", "segment"])
+        .join(large(lists), ["camera_id", "level", "segment"])
         # Cut before grouping, as the aggregation may sort its input rows whole.
         .withColumn("alarms", list_tail(F.col("alarms"), limit))
         .groupBy("request_id", "camera_id", "limit")

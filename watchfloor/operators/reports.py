@@ -16,7 +16,7 @@ from watchfloor.functions.numbers import exact, rounded_fraction
 from watchfloor.functions.times import DAY, Instant, instant, shifted, utc_date, utc_day
 from watchfloor.operators.anomalies import event_rates_of_alarms, flag_anomalies
 from watchfloor.operators.days import day_span, fill_following_days, sum_over_days
-from watchfloor.operators.frames import overall, stack
+from watchfloor.operators.frames import large, overall, stack
 from watchfloor.operators.verdicts import alarm_verdicts, camera_owners, with_verdicts
 from watchfloor.schemas import FALSE_ALARM, TRUE_ALARM
 
@@ -50,7 +50,7 @@ def camera_activity(
     alarms: DataFrame, dispositions: DataFrame, cameras: DataFrame, start: Instant, end: Instant | None = None
 ) -> DataFrame:
     """Every camera's alarms and false alarms in ``[start, end)``, most false alarms first."""
-    false_ids = dispositions.where(F.col("outcome") == FALSE_ALARM).select("alarm_id")
+    false_ids = large(dispositions).where(F.col("outcome") == FALSE_ALARM).select("alarm_id")
     per_camera = (
         alarms.where(in_period(start, end))
         .select("camera_id", F.col("alarm_id").isin(false_ids).alias("is_false"))
@@ -88,7 +88,7 @@ def active_cameras(alarms: DataFrame, periods_days: Sequence[int] = (1, 7, 30))
 def judged_per_day(alarms: DataFrame, dispositions: DataFrame) -> DataFrame:
     """Judged and false alarms per camera and UTC ``day`` number of the alarm. Empty days have no row."""
     return (
-        alarms.join(alarm_verdicts(dispositions), "alarm_id")
+        alarms.join(large(alarm_verdicts(dispositions)), "alarm_id")
         .groupBy("camera_id", utc_day("alarm_ts").alias("day"))
         .agg(F.count("*").alias("disposition_count"), F.count_if("is_false").alias("false_alarm_count"))
     )
@@ -184,7 +184,7 @@ def unconfirmed_cameras(
         F.bool_or("predicted").alias("predicted"), F.bool_or("is_true").alias("is_true")
     )
     listed = (
-        alarms.join(per_alarm, "alarm_id")
+        alarms.join(large(per_alarm), "alarm_id")
         .withColumn("latest", overall(alarms, F.max("alarm_ts")))
         .groupBy("camera_id")
         .agg(_is_unconfirmed(days).alias("unconfirmed"))
@@ -225,7 +225,7 @@ def camera_scorecard(
     }
     per_camera = (
         with_verdicts(alarms, dispositions)
-        .join(predicted, "alarm_id", "left")
+        .join(large(predicted), "alarm_id", "left")
         .withColumn("latest", overall(alarms, F.max("alarm_ts")))
         .groupBy("camera_id")
         .agg(

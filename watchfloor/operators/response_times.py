@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.numbers import floor_div, rounded_fraction
 from watchfloor.functions.times import DAY, SECOND, micros_between
+from watchfloor.operators.frames import large
 from watchfloor.operators.percentiles import approximate_percentiles, exact_percentiles
 from watchfloor.operators.verdicts import alarm_verdicts, camera_owners
 from watchfloor.sources.workspace import materialize
@@ -32,7 +33,7 @@ def dispatch_percentiles(
     duration = F.col("duration")
     durations = materialize(
         dispositions.where(F.col("dispatched_at").isNotNull())
-        .join(alarms, "alarm_id")
+        .join(large(alarms), "alarm_id")
         .join(camera_owners(cameras, sites), "camera_id")
         .select(*customer, micros_between("acknowledged_at", "dispatched_at").alias("duration"))
     )
@@ -66,7 +67,7 @@ def operator_response_times(
 ) -> DataFrame:
     """Each operator's workload and exact percentiles of the seconds from alarm to acknowledgement."""
     waits = materialize(
-        dispositions.join(alarms, "alarm_id").select(
+        dispositions.join(large(alarms), "alarm_id").select(
             "operator_id",
             F.col("dispatched_at").isNotNull().alias("dispatched"),
             micros_between("alarm_ts", "acknowledged_at").alias("wait"),
@@ -93,7 +94,7 @@ def peak_waiting(alarms: DataFrame, dispositions: DataFrame) -> DataFrame:
     """
     in_block = Window.partitionBy("block").orderBy("at")
     blocks = (
-        _queue_steps(alarms.join(alarm_verdicts(dispositions), "alarm_id"))
+        _queue_steps(alarms.join(large(alarm_verdicts(dispositions)), "alarm_id"))
         .withColumn("block", floor_div(F.col("at"), _QUEUE_BLOCK))
         .withColumns({"length": F.sum("step").over(in_block), "earliness": -F.col("at")})
         .groupBy("block")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from watchfloor.functions.numbers import floor_div, floor_log2, power_of_two, total, total_where
 from watchfloor.functions.times import SECOND, to_micros
 from watchfloor.operators.floods import has_flood
+from watchfloor.operators.frames import large
 from watchfloor.operators.ordered import BLOCK, last_per_key
 from watchfloor.operators.verdicts import with_verdicts
 
@@ -53,7 +54,7 @@ def trailing_counts(
         return _count_in_blocks(alarms, windows, keys, BLOCK, weight=F.lit(1))
     instants = alarms.groupBy(*keys, "alarm_ts").agg(F.count("*").alias("_copies"))
     counted = _count_in_blocks(instants, windows, keys, SECOND, weight=F.col("_copies"))
-    return alarms.join(counted, [*keys, "alarm_ts"]).select(*alarms.columns, *windows)
+    return alarms.join(large(counted), [*keys, "alarm_ts"]).select(*alarms.columns, *windows)
 
 
 def _count_in_blocks(
@@ -74,7 +75,7 @@ def _count_in_blocks(
 
     long_windows = {name: width for name, width in windows.items() if width > block}
     if long_windows:
-        spread = spread.join(_passing_through(timed, long_windows, keys, block), [*keys, "_block"])
+        spread = spread.join(large(_passing_through(timed, long_windows, keys, block)), [*keys, "_block"])
 
     in_block = Window.partitionBy(*keys, "_block").orderBy("_at")
     counts = {}

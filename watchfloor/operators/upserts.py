@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions.json_values import JSON_OBJECT, canonical_object, number_value, parse_strict, same_json
-from watchfloor.operators.frames import stack, with_computed
+from watchfloor.operators.frames import large, stack, with_computed
 from watchfloor.operators.ordered import last_per_key, with_previous
 from watchfloor.operators.raw_alarms import TEXT_FIELDS, normalize_timestamps
 from watchfloor.operators.requests import ARRIVAL, arrival_block
@@ -56,7 +56,7 @@ def with_replaced_version(payloads: DataFrame, stored: DataFrame) -> DataFrame:
     lookup = F.when(F.col("replaced").isNull(), F.col("alarm_id")).otherwise(F.col("request_id").cast("string"))
     return (
         chained.withColumn("lookup", lookup)
-        .join(originals, "lookup", "left")
+        .join(large(originals), "lookup", "left")
         .select(*payloads.columns, F.coalesce("replaced", "original").alias("replaced"))
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchfloor.operators.frames import large
 from watchfloor.schemas import FALSE_ALARM, TRUE_ALARM
 
 
@@ -24,7 +25,7 @@ def alarm_verdicts(dispositions: DataFrame) -> DataFrame:
 
 def with_verdicts(alarms: DataFrame, dispositions: DataFrame) -> DataFrame:
     """All alarms with ``judged`` and the columns of :func:`alarm_verdicts`. Flags are never null."""
-    verdicts = alarm_verdicts(dispositions).withColumn("judged", F.lit(True))
+    verdicts = large(alarm_verdicts(dispositions).withColumn("judged", F.lit(True)))
     return alarms.join(verdicts, "alarm_id", "left").fillna(False, ["judged", "is_false", "is_true", "dispatched"])
 
 
