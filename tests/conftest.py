@@ -18,6 +18,7 @@ UNSCALABLE = re.compile(
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.stage.maxConsecutiveAttempts": "20",
         "spark.sql.maxMetadataStringLength": "1000",
         # A zone with summer time and an odd offset exposes any code that takes the session's zone for UTC.
         "spark.sql.session.timeZone": "America/St_Johns",
