@@ -9,7 +9,7 @@ Orders over a whole table use the ranges of Spark's distributed sort as blocks,
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -29,6 +29,9 @@ _TOP_SALTS = 256
 _SMALL_LIMIT = 10_000
 _LEAST = -(2**63)
 
+# Computes rows once and keeps them where no executor's loss can change them.
+Keeper = Callable[[DataFrame], DataFrame]
+
 
 def time_block(time: Column | str) -> Column:
     return time_cell(time, BLOCK)
@@ -137,9 +140,9 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return top_rows(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def number_rows(sorted_rows: DataFrame, name: str) -> DataFrame:
-    """Number rows from 1 without gaps. They must be sorted by a unique key, and stay in that order."""
-    placed = _pin_places(sorted_rows)
+def number_rows(sorted_rows: DataFrame, name: str, keep: Keeper = materialize) -> DataFrame:
+    """Number sorted rows from 1 without gaps. They stay in their order if ``keep`` preserves it, as the default does."""
+    placed = _pin_places(sorted_rows, keep)
     sizes, origins = _per_range(placed, F.count("*"), F.min("_place"), default=0)
     offsets = [before - origin for before, origin in zip(accumulate(sizes, initial=0), origins)]
     return placed.withColumn(name, _of_range(offsets) + F.col("_place") + 1).drop("_range", "_place")
@@ -152,9 +155,9 @@ def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> Da
     return number_rows(rows.orderBy(*order), "_number").where(F.col("_number") <= count).drop("_number")
 
 
-def sum_so_far(sorted_rows: DataFrame, name: str, value: Column) -> DataFrame:
+def sum_so_far(sorted_rows: DataFrame, name: str, value: Column, keep: Keeper = materialize) -> DataFrame:
     """Add the sum of an integer over all sorted rows up to and including this one."""
-    placed = _pin_places(sorted_rows)
+    placed = _pin_places(sorted_rows, keep)
     (sums,) = _per_range(placed, F.sum(value), default=0)
     earlier = _of_range(accumulate(sums, initial=0))
     return _add_within_ranges(placed, len(sums), name, earlier + F.sum(value).over(_range_so_far()))
@@ -168,10 +171,10 @@ def max_so_far(sorted_rows: DataFrame, name: str, value: Column) -> DataFrame:
     return _add_within_ranges(placed, len(maxima), name, F.greatest(earlier, F.max(value).over(_range_so_far())))
 
 
-def _pin_places(sorted_rows: DataFrame) -> DataFrame:
+def _pin_places(sorted_rows: DataFrame, keep: Keeper = materialize) -> DataFrame:
     """Record each row's partition and place, and materialize them so that a lost task cannot move them."""
     places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    return materialize(sorted_rows.withColumns(places))
+    return keep(sorted_rows.withColumns(places))
 
 
 def _per_range(placed: DataFrame, *aggregates: Column, default: int) -> list[tuple[int, ...]]:
