@@ -2,14 +2,15 @@
 
 Nobody has to vouch that a document is harmless. The risk on harmless text is estimated as the risk on unlabelled
 text, less the toxic share of it, and is never allowed to go negative (Kiryo et al., "Positive-Unlabeled Learning with
-Non-Negative Risk Estimator", 2017). The classifier is linear in the presence of words and word stems. Presence
-doesn't fade with length, so one toxic paragraph counts as much in a book as it does alone.
+Non-Negative Risk Estimator", 2017). The classifier is linear in the counts of words and word stems, which level off
+at three. They aren't divided by length, so one toxic paragraph counts as much in a book as it does alone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,16 @@ from watchfloor.llm.words import NOT_SPACE_OR_PUNCTUATION, Words, pieces, scramb
 from watchfloor.operators.frames import broadcast_if_small
 
 _FEATURE_BITS = 24
-_STEM_BYTES = (4, 5, 6)
+_STEM_BYTES = (4, 5, 6, 7)
+_MOST_COUNTED = 3
+
+# The log-likelihood ratio that a feature needs to enter the fit.
+_LEAST_EVIDENCE = 3.0
+
+# Penalties, in units of one toxic example's loss; Adam's step; and the discount on climbing a negative risk.
+_L1, _L2 = 0.3, 0.1
+_RATE = 0.1
+_CLIMB = 0.5
 
 
 @dataclass(frozen=True)
@@ -34,14 +44,12 @@ class ToxicityModel:
     bias: float
 
     def score(self, texts: list[bytes]) -> pa.Array:
-        present = _present(texts, self._is_used)
-        return pa.array(_sigmoid(present.row_sums(self.weights[self.features.searchsorted(present.columns)]) + self.bias))
+        counts = _term_counts(texts, self._wanted)
+        return pa.array(_sigmoid(counts.row_sums(self.weights[self.features.searchsorted(counts.columns)] * counts.values) + self.bias))
 
     @cached_property
-    def _is_used(self) -> np.ndarray:
-        used = np.zeros(2**_FEATURE_BITS, np.bool_)
-        used[self.features] = True
-        return used
+    def _wanted(self) -> np.ndarray:
+        return _marked(self.features)
 
 
 def train_toxicity_model(
@@ -85,70 +93,86 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def fit_toxicity_model(
     texts: pa.Array, is_toxic: np.ndarray, prior: float, most_features: int, steps: int
 ) -> ToxicityModel:
-    """Minimise the non-negative risk of the logistic loss with Adam, over the features that stand out in toxic text."""
+    """Fit a model to a sample in which the texts not marked ``is_toxic`` are unlabelled."""
     prior = float(np.clip(prior, 1e-6, 1 - 1e-6))
-    uninformed = ToxicityModel(np.empty(0, np.uint32), np.empty(0), float(np.log(prior / (1 - prior))))
-    if is_toxic.all() or not is_toxic.any():
-        return uninformed
-    features = _telling_features(texts, is_toxic, most_features)
+    prior_logit = float(np.log(prior / (1 - prior)))
+    has_both = is_toxic.any() and not is_toxic.all()
+    features = _telling_features(texts, is_toxic, most_features) if has_both else np.empty(0, np.uint32)
     if not len(features):
-        return uninformed
-    is_used = ToxicityModel(features, np.zeros(len(features)), 0.0)._is_used
-    present = SparseRows.stack([_present(piece, is_used) for piece in pieces(texts, SCORED_BYTES)])
-    places = features.searchsorted(present.columns)
-
-    as_toxic = np.where(is_toxic, prior / is_toxic.sum(), 0)
-    as_harmless = np.where(is_toxic, 0, 1 / (~is_toxic).sum()) - as_toxic
-    parameters = np.append(np.zeros(len(features)), uninformed.bias)
+        return ToxicityModel(features, np.empty(0), prior_logit)
+    wanted = _marked(features)
+    counts = SparseRows.stack([_term_counts(piece, wanted) for piece in pieces(texts, SCORED_BYTES)])
+    compact = SparseRows(counts.lengths, features.searchsorted(counts.columns), counts.values)
+    start = np.append(np.zeros(len(features)), prior_logit)
+    fitted = _descend(partial(_risk_gradient, compact, is_toxic, prior), start, steps)
+    used = np.flatnonzero(fitted[:-1])
+    return ToxicityModel(features[used], fitted[used], float(fitted[-1]))
+
+
+def _risk_gradient(counts: SparseRows, is_toxic: np.ndarray, prior: float, parameters: np.ndarray) -> np.ndarray:
+    """The gradient of the penalised non-negative risk. The last parameter is the bias.
+
+    Toxic texts have the logistic loss. Harmless ones have the bounded sigmoid loss, since their risk is a difference
+    of two noisy means. A negative difference can only come from overfitting, so the step then climbs it.
+    """
+    weights, one_example = parameters[:-1], prior / is_toxic.sum()
+    as_toxic = is_toxic * one_example
+    as_harmless = ~is_toxic / (~is_toxic).sum() - as_toxic
+    scores = _sigmoid(counts.row_sums(weights[counts.columns] * counts.values) + parameters[-1])
+    direction = 1 if as_harmless @ scores >= 0 else -_CLIMB
+    slopes = (direction * as_harmless * scores - as_toxic) * (1 - scores)
+    penalties = one_example * (_L1 + _L2 * weights)
+    return np.append(np.bincount(counts.columns, slopes[counts.rows] * counts.values, len(weights)) + penalties, slopes.sum())
+
+
+def _descend(gradient_at: Callable[[np.ndarray], np.ndarray], parameters: np.ndarray, steps: int) -> np.ndarray:
+    """Adam, with the weights kept from going negative, so that no harmless padding can mask a toxic passage."""
     momentum, spread = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, steps + 1):
-        logits = present.row_sums(parameters[places]) + parameters[-1]
-        chances = _sigmoid(logits)
-        slopes = as_toxic * (chances - 1)
-        if as_harmless @ np.logaddexp(0, logits) >= 0:
-            slopes += as_harmless * chances
-        gradient = np.append(np.bincount(places, slopes[present.rows], len(features)), slopes.sum())
-        gradient[:-1] += L1 * prior / is_toxic.sum() + L2 * prior / is_toxic.sum() * parameters[:-1]
+        gradient = gradient_at(parameters)
         momentum += 0.1 * (gradient - momentum)
         spread += 0.01 * (gradient**2 - spread)
-        parameters -= 0.1 * momentum / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-12)
+        parameters = parameters - _RATE * momentum / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-12)
         parameters[:-1] = np.maximum(parameters[:-1], 0)
-    used = parameters[:-1] > 0
-    return ToxicityModel(features[used], parameters[:-1][used], float(parameters[-1]))
+    return parameters
 
-L1, L2, Z = 0.1, 0.01, 4.0
 
 def _telling_features(texts: pa.Array, is_toxic: np.ndarray, most: int) -> np.ndarray:
-    """The features that toxic texts hold significantly more often than unlabelled ones."""
+    """The features that toxic texts hold significantly more often than unlabelled ones, by a likelihood ratio."""
 
-    def holders(chosen: np.ndarray, is_used: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    def holders(chosen: np.ndarray, wanted: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         parts = pieces(texts.filter(chosen), SCORED_BYTES)
-        return tally(np.concatenate([_present(piece, is_used).columns for piece in parts]))
+        return tally(np.concatenate([_term_counts(piece, wanted).columns for piece in parts]))
 
     features, in_toxic = holders(is_toxic, None)
-    features, in_toxic = features[in_toxic > 1], in_toxic[in_toxic > 1]
-    seen, counts = holders(~is_toxic, ToxicityModel(features, features, 0.0)._is_used)
-    in_all = in_toxic.copy()
-    in_all[features.searchsorted(seen)] += counts
-    share = is_toxic.mean()
-    scores = (in_toxic - 0.5 - share * in_all) / np.sqrt(in_all * share * (1 - share))
-    best = np.argsort(-scores, kind="stable")[:most]
-    return np.sort(features[best[scores[best] > Z]])
-
-
-def _present(texts: list[bytes], is_used: np.ndarray | None) -> SparseRows:
-    """The distinct hashed words and stems of each text, or those of them that are marked as used."""
+    seen, counts = holders(~is_toxic, _marked(features))
+    in_unlabelled = np.zeros_like(in_toxic)
+    in_unlabelled[features.searchsorted(seen)] = counts
+    expected, observed = is_toxic.mean(), in_toxic / (in_toxic + in_unlabelled)
+    evidence = in_toxic * np.log(observed / expected) + in_unlabelled * np.log((1 - observed) / (1 - expected) + 1e-300)
+    telling = np.flatnonzero((observed > expected) & (evidence > _LEAST_EVIDENCE))
+    return np.sort(features[telling[np.argsort(-evidence[telling], kind="stable")[:most]]])
+
+
+def _marked(features: np.ndarray) -> np.ndarray:
+    marks = np.zeros(2**_FEATURE_BITS, np.bool_)
+    marks[features] = True
+    return marks
+
+
+def _term_counts(texts: list[bytes], wanted: np.ndarray | None) -> SparseRows:
+    """The counts of each text's hashed words and stems, or of those that are marked as wanted."""
     words = Words([text.decode(errors="replace").lower().encode() for text in texts], NOT_SPACE_OR_PUNCTUATION)
     lengths = words.ends - words.starts
     hashes = [words.hashes(), *(scramble(words.heads(stem)[lengths > stem]) for stem in _STEM_BYTES)]
     owners = np.concatenate([words.text_numbers, *(words.text_numbers[lengths > stem] for stem in _STEM_BYTES)])
     features = (np.concatenate(hashes) >> np.uint64(64 - _FEATURE_BITS)).astype(np.int64)
-    if is_used is not None:
-        wanted = is_used[features]
-        features, owners = features[wanted], owners[wanted]
-    pairs, _ = tally(owners.astype(np.int64) << _FEATURE_BITS | features)
+    if wanted is not None:
+        chosen = wanted[features]
+        features, owners = features[chosen], owners[chosen]
+    pairs, counts = tally(owners.astype(np.int64) << _FEATURE_BITS | features)
     columns = (pairs & (2**_FEATURE_BITS - 1)).astype(np.uint32)
-    return SparseRows(np.bincount(pairs >> _FEATURE_BITS, minlength=len(texts)), columns, np.ones(len(pairs), np.int8))
+    return SparseRows(np.bincount(pairs >> _FEATURE_BITS, minlength=len(texts)), columns, np.minimum(counts, _MOST_COUNTED).astype(np.int8))
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
