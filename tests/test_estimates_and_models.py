@@ -188,6 +188,18 @@ def test_planted_changes_rank_first_for_the_right_reason(spark):
     assert sorted(row[1:] for row in result[:5]) == list(enumerate(changes))
 
 
+def test_all_history_counts_from_each_cameras_own_first_alarm(spark):
+    """Camera 1 fired in the first of 30 weeks alone. Cameras 2 and 3 fire daily, since 30 and 2.5 weeks ago."""
+    days_ago = {1: [210 - n / 10 for n in range(58)], 2: range(211), 3: [n + 0.5 for n in range(18)]}
+    alarms = alarms_at(spark, {camera: [-days * DAY for days in ago] for camera, ago in days_ago.items()})
+    ranked = rank_unusual_cameras(alarms, frame(spark, "dispositions", []))
+    assert rows(ranked, "camera_id", "last_week_events", "usual_weekly_events") == [
+        (1, 0, pytest.approx(2, rel=0.01)),
+        (2, 7, pytest.approx(7)),
+        (3, 7, pytest.approx(11 / 1.5)),
+    ]
+
+
 def test_anomaly_scores_are_finite(spark, data_dir):
     scores = [score for (score,) in rows(models.learned_camera_anomaly_scores(spark, data_dir), "anomaly_score")]
     assert scores and all(0 <= score < math.inf for score in scores)

@@ -32,10 +32,13 @@ _OUTLIER_DISTANCE = 4.53
 _VARIANCE_FLOOR = 0.05
 
 
-def rank_unusual_cameras(alarms: DataFrame, dispositions: DataFrame, history_weeks: int = 12) -> DataFrame:
-    """Per camera: its ``anomaly_score``, ``anomaly_rank`` from 1, and the departure that is the ``main_factor``."""
-    weeks = materialize(_departures(alarms, dispositions, history_weeks))
-    past = weeks.where(F.col("week") > 0)
+def rank_unusual_cameras(alarms: DataFrame, dispositions: DataFrame) -> DataFrame:
+    """Per camera: its ``anomaly_score``, ``anomaly_rank`` from 1, and the departure that is the ``main_factor``.
+
+    Every alarm counts, however old, and every camera that ever fired is ranked.
+    """
+    weeks = materialize(_departures(alarms, dispositions))
+    past = weeks.where((F.col("week") > 0) & (F.col("other_length") > 0))
     mean, covariance = _fit(past.where(_distance(*_fit(past)) <= _OUTLIER_DISTANCE))
 
     surprises = [
@@ -52,28 +55,26 @@ def rank_unusual_cameras(alarms: DataFrame, dispositions: DataFrame, history_wee
     return number_rows(scored.orderBy(F.desc("anomaly_score"), "camera_id"), "anomaly_rank")
 
 
-def _departures(alarms: DataFrame, dispositions: DataFrame, history_weeks: int) -> DataFrame:
-    """The departures per camera and whole ``week``, counted back from the latest alarm.
+def _departures(alarms: DataFrame, dispositions: DataFrame) -> DataFrame:
+    """The departures per camera and ``week``, counted back from the latest alarm to the camera's own first.
 
     A week is compared with the past weeks other than itself, so the last week shapes no baseline.
     """
-    first, latest = fetch_times(alarms, F.min("alarm_ts"), F.max("alarm_ts"))
-    past_weeks = F.greatest(F.least(int_div(micros_between(first, latest), WEEK) - 1, F.lit(history_weeks)), F.lit(1))
-    alarms = alarms.where(F.col("alarm_ts") > shifted(latest, -(past_weeks + 1) * WEEK))
-
+    (latest,) = fetch_times(alarms, F.max("alarm_ts"))
     starts = event_starts(alarms).withColumn("week", int_div(micros_between("start_ts", latest), WEEK))
     volumes = starts.groupBy("camera_id", "week").agg(F.count("*").alias("events"))
-    silent_weeks = alarms.select("camera_id").distinct().withColumn("week", F.explode(F.sequence(F.lit(0), past_weeks)))
     judged = with_verdicts(alarms, dispositions).withColumn("week", int_div(micros_between("alarm_ts", latest), WEEK))
+    totals = ("length", "events", "alarms")
     weeks = (
-        stack([volumes, _mix_evidence(judged), silent_weeks])
+        stack([volumes, _mix_evidence(judged), _observed_weeks(alarms, latest)])
         .groupBy("camera_id", "week")
-        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("events", "alarms", *_MIXES)))
-        .withColumns({f"other_{name}": _in_other_weeks(name, "camera_id") for name in ("events", "alarms")})
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*totals, *_MIXES)))
+        .withColumns({f"other_{name}": _in_other_weeks(name, "camera_id") for name in totals})
     )
 
     events, size, other_events, other_size = map(F.col, ("events", "alarms", "other_events", "other_alarms"))
-    usual = other_events / F.greatest(past_weeks - (F.col("week") > 0).cast("int"), F.lit(1))
+    usual = F.coalesce(F.try_divide(other_events, F.col("other_length") / WEEK), F.lit(0.0))
+    expected = usual * F.col("length") / WEEK
     per_event, usual_per_event = (size + 1) / (events + 1), (other_size + 1) / (other_events + 1)
 
     def mix_departure(name: str) -> Column:
@@ -85,14 +86,26 @@ def _departures(alarms: DataFrame, dispositions: DataFrame, history_weeks: int)
         "camera_id",
         "week",
         "events",
+        "other_length",
         usual.alias("usual_weekly_events"),
         # Anscombe's transform gives Poisson counts of any size a variance of 1.
-        (2 * (F.sqrt(events + 0.375) - F.sqrt(usual + 0.375))).alias("volume"),
+        (2 * (F.sqrt(events + 0.375) - F.sqrt(expected + 0.375))).alias("volume"),
         (F.log(per_event / usual_per_event) * F.sqrt(F.least(events, other_events))).alias("burstiness"),
         *map(mix_departure, _MIXES),
     )
 
 
+def _observed_weeks(alarms: DataFrame, latest: Column) -> DataFrame:
+    """Each camera's weeks, silent ones included, with their ``length`` in microseconds.
+
+    The oldest past week begins with the camera's first alarm, and counts as a day at least.
+    """
+    ages = alarms.groupBy("camera_id").agg(micros_between(F.min("alarm_ts"), latest).alias("age"))
+    weeks = ages.withColumn("week", F.explode(F.sequence(F.lit(0), int_div(F.col("age"), WEEK))))
+    observed = F.greatest(F.least(F.col("age") - F.col("week") * WEEK, F.lit(WEEK)), F.lit(DAY))
+    return weeks.select("camera_id", "week", F.when(F.col("week") > 0, observed).otherwise(WEEK).alias("length"))
+
+
 def _mix_evidence(judged: DataFrame) -> DataFrame:
     """Per camera and week: its ``alarms``, and per mix the sum of n * log(n / n in other weeks) over values."""
     values = {
