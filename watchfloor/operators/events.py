@@ -76,10 +76,8 @@ def event_id(rank: Column) -> Column:
 
 def numbered_events(alarms: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS) -> DataFrame:
     """:func:`sessionize`, sorted by camera and start, with a gap-free ``event_id`` in front. Materialized."""
-    # Ranges of cameras serve both the chaining and the final order, which saves a shuffle.
-    slots = typed_slots(alarms, gap_seconds).repartitionByRange("camera_id")
-    events = merge_chains(slots, "camera_id", gap_seconds, distinct_types())
-    ranked = number_rows(events.sortWithinPartitions("camera_id", "start_ts"), "rank")
+    events = sessionize(alarms, gap_seconds)
+    ranked = number_rows(events.orderBy("camera_id", "start_ts"), "rank")
     return ranked.select(event_id(F.col("rank")).alias("event_id"), *events.columns)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -26,13 +26,20 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Count materialized, narrow rows, and mark them for broadcast only if they are few.
+def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
+    """Count materialized, narrow rows, unless their ``count`` is known, and mark them for broadcast if they are few.
 
     Spark can't tell the size of an intermediate result in advance. It would shuffle the large side of a
     join before it found out that it needn't have.
     """
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+    return F.broadcast(rows) if (rows.count() if count is None else count) <= BROADCAST_ROWS else rows
+
+
+def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a null key equals a null key, as it does in a grouping."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), same).drop(*renamed.values())
 
 
 def large(rows: DataFrame) -> DataFrame:

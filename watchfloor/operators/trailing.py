@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from watchfloor.functions.numbers import floor_div, floor_log2, power_of_two, total, total_where
 from watchfloor.functions.times import SECOND, to_micros
 from watchfloor.operators.floods import has_flood
-from watchfloor.operators.frames import large
+from watchfloor.operators.frames import join_matching_nulls, large
 from watchfloor.operators.ordered import BLOCK, last_per_key
 from watchfloor.operators.verdicts import with_verdicts
 
@@ -45,6 +45,7 @@ def trailing_counts(
 ) -> DataFrame:
     """Add one count column per named window. All windows share one shuffle and one sort.
 
+    Rows with a null key count each other, like those of any one camera.
     ``flooded`` chooses the method instead of leaving that to a sample. The counts are the same either way.
     """
     windows = {name: to_micros(seconds) for name, seconds in windows_seconds.items()}
@@ -54,7 +55,7 @@ def trailing_counts(
         return _count_in_blocks(alarms, windows, keys, BLOCK, weight=F.lit(1))
     instants = alarms.groupBy(*keys, "alarm_ts").agg(F.count("*").alias("_copies"))
     counted = _count_in_blocks(instants, windows, keys, SECOND, weight=F.col("_copies"))
-    return alarms.join(large(counted), [*keys, "alarm_ts"]).select(*alarms.columns, *windows)
+    return join_matching_nulls(alarms, large(counted), [*keys, "alarm_ts"]).select(*alarms.columns, *windows)
 
 
 def _count_in_blocks(
@@ -75,7 +76,8 @@ def _count_in_blocks(
 
     long_windows = {name: width for name, width in windows.items() if width > block}
     if long_windows:
-        spread = spread.join(large(_passing_through(timed, long_windows, keys, block)), [*keys, "_block"])
+        passing = _passing_through(timed, long_windows, keys, block)
+        spread = join_matching_nulls(spread, large(passing), [*keys, "_block"])
 
     in_block = Window.partitionBy(*keys, "_block").orderBy("_at")
     counts = {}
