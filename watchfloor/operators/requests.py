@@ -9,7 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.functions.json_values import JSON_OBJECT, is_object, number_value, parse_strict, string_value
+from watchfloor.functions.json_values import (
+    JSON_OBJECT,
+    exact_members,
+    is_object,
+    may_be_rounded,
+    number_value,
+    parse_strict,
+    string_value,
+)
 from watchfloor.functions.times import SECOND, parse_zoned_time, time_cell, time_fault
 from watchfloor.operators.frames import with_computed
 
@@ -40,6 +48,7 @@ def check_write_requests(requests: DataFrame) -> DataFrame:
 
     Adds the checked ``payloads`` and the receipt: ``status`` (accepted, empty or invalid),
     ``ingested_count``, ``first_bad_index`` and a ``reason``. Only rejected requests keep their ``body``.
+    Where parsing may have rounded a number, ``exact_metadata`` has each payload's metadata with its numbers as sent.
     """
     body = F.col("body")
     objects = F.when(F.col("path") == BULK_PATH, parse_strict(body, f"array<{JSON_OBJECT}>")).otherwise(
@@ -56,12 +65,14 @@ def check_write_requests(requests: DataFrame) -> DataFrame:
     first_bad = F.array_position(F.transform("payloads", lambda payload: payload["reason"].isNotNull()), True)
     checked = with_computed(checked, "first_bad", F.nullif(first_bad.cast("int") - 1, F.lit(-1)))
     invalid, empty = F.col("first_bad").isNotNull(), F.size("payloads") == 0
+    as_array = F.when(F.col("path") == BULK_PATH, body).otherwise(F.concat(F.lit("["), body, F.lit("]")))
     return checked.select(
         "request_id",
         "received_at",
         "path",
         F.when(invalid | empty, body).alias("body"),
         "payloads",
+        F.when(~invalid & may_be_rounded(body), exact_members(as_array, "metadata")).alias("exact_metadata"),
         F.when(invalid, "invalid").when(empty, "empty").otherwise("accepted").alias("status"),
         F.when(invalid, 0).otherwise(F.size("payloads")).cast("long").alias("ingested_count"),
         F.when(F.col("objects").isNotNull(), F.col("first_bad")).alias("first_bad_index"),
@@ -125,13 +136,14 @@ def rejected_requests(checked: DataFrame) -> DataFrame:
 
 def accepted_payloads(checked: DataFrame) -> DataFrame:
     """The payloads of accepted requests as typed rows with their arrival. Copied requests give copied rows."""
+    paired = F.arrays_zip("payloads", F.coalesce("exact_metadata", F.array()).alias("exact"))
     return (
         checked.where(F.col("status") == "accepted")
-        .select("received_at", "request_id", F.posexplode("payloads").alias("payload_index", "payload"))
+        .select("received_at", "request_id", F.posexplode(paired).alias("payload_index", "pair"))
         .select(
             *ARRIVAL,
-            *(f"payload.{name}" for name in _TYPED_FIELDS),
-            F.to_json("payload.metadata").alias("metadata"),
+            *(f"pair.payloads.{name}" for name in _TYPED_FIELDS),
+            F.coalesce("pair.exact", F.to_json("pair.payloads.metadata")).alias("metadata"),
         )
     )
 
