@@ -19,6 +19,7 @@ from watchfloor.operators.days import day_span, fill_following_days, sum_over_da
 from watchfloor.operators.frames import large, overall, stack
 from watchfloor.operators.verdicts import alarm_verdicts, camera_owners, with_verdicts
 from watchfloor.schemas import FALSE_ALARM, TRUE_ALARM
+from watchfloor.session import SHUFFLE_PARTITIONS
 
 RATE_DECIMALS = 4
 
@@ -50,12 +51,13 @@ def camera_activity(
     alarms: DataFrame, dispositions: DataFrame, cameras: DataFrame, start: Instant, end: Instant | None = None
 ) -> DataFrame:
     """Every camera's alarms and false alarms in ``[start, end)``, most false alarms first."""
-    false_ids = large(dispositions).where(F.col("outcome") == FALSE_ALARM).select("alarm_id")
+    recent = alarms.where(in_period(start, end))
+    # As a semi-join, this lets Spark filter the dispositions at their scan by the ids of the period's alarms.
+    judged_false = recent.join(dispositions.where(F.col("outcome") == FALSE_ALARM), "alarm_id", "left_semi")
     per_camera = (
-        alarms.where(in_period(start, end))
-        .select("camera_id", F.col("alarm_id").isin(false_ids).alias("is_false"))
+        stack([recent.withColumn("is_false", F.lit(False)), judged_false.withColumn("is_false", F.lit(True))])
         .groupBy("camera_id")
-        .agg(F.count("*").alias("recent_alarms"), F.count_if("is_false").alias("recent_false_alarms"))
+        .agg(F.count_if(~F.col("is_false")).alias("recent_alarms"), F.count_if("is_false").alias("recent_false_alarms"))
     )
     return (
         cameras.select("camera_id", "camera_name")
@@ -96,7 +98,9 @@ def judged_per_day(alarms: DataFrame, dispositions: DataFrame) -> DataFrame:
 
 def daily_dispositions(alarms: DataFrame, dispositions: DataFrame, cameras: DataFrame) -> DataFrame:
     """Judged and false alarms for every camera and every date between the first and last alarm."""
-    grid = cameras.select("camera_id", "camera_name", F.sequence(*day_span(alarms)).alias("day"))
+    # The grid is far larger than the cameras, so they are dealt out before it is made.
+    dealt = cameras.repartition(int(cameras.sparkSession.conf.get(SHUFFLE_PARTITIONS)), "camera_id")
+    grid = dealt.select("camera_id", "camera_name", F.sequence(*day_span(alarms)).alias("day"))
     return (
         grid.withColumn("day", F.explode("day"))
         .join(judged_per_day(alarms, dispositions), ["camera_id", "day"], "left")
