@@ -15,6 +15,7 @@ from watchfloor.jobs.archiving import archive_dispositions, first_kept_month, se
 from watchfloor.jobs.checksum import recent_count_checksum
 from watchfloor.jobs.grouping import group_alarms
 from watchfloor.jobs.ingestion import AlarmStore, backfill_from_csv, ingest_requests
+from watchfloor.jobs.review import review_anomalies
 from watchfloor.jobs.snapshots import snapshot_reports
 from watchfloor.operators.recent import recent_events
 from watchfloor.operators.requests import DEFAULT_READ_LIMIT
@@ -109,6 +110,10 @@ def build_parser() -> argparse.ArgumentParser:
     grouping.add_argument("--quarantine-path")
     grouping.add_argument("--strict", action="store_true", help="stop on a time without a zone")
 
+    summary = "group an alarm CSV, and show the daily events of each anomalous camera"
+    review = command("review-anomalies", review_anomalies, summary, "input_path", "events_path", "anomalies_path")
+    review.add_argument("--gap-seconds", type=int)
+
     checksum = command("checksum", recent_count_checksum, "sum the trailing counts of an alarm CSV", "csv_path")
     checksum.add_argument("--window-seconds", type=float)
     checksum.add_argument("--limit", type=int, help="use only this many rows from the start")

@@ -1,7 +1,7 @@
 """Splitting CSV text into records and fields.
 
-Spark's CSV reader applies one header to every file of a scan. These expressions serve folders in which
-each file has a header of its own. Quotes protect commas and line breaks, and are doubled inside a field.
+Quotes that open a field protect commas and line breaks, and are doubled inside it. Anywhere else, a quote is
+plain text. Both CSV readers follow these rules.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 # All quantifiers are possessive: matching never backtracks and uses no stack, however long a field is.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_UNCLOSED = r'"[^"]*+(?:""[^"]*+)*+\z'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
@@ -25,6 +26,11 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether the first line of a record leaves a quoted field open."""
+    return line.rlike(rf"\A(?:(?!{_UNCLOSED}){_FIELD},)*+{_UNCLOSED}")
+
+
 def split_fields(record: Column) -> Column:
     """The fields of a record, still in their quotes."""
     with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)

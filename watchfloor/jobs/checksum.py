@@ -9,7 +9,7 @@ from watchfloor.operators.ordered import first_rows
 from watchfloor.operators.raw_alarms import normalize_timestamps, usable_alarms
 from watchfloor.operators.trailing import DEFAULT_WINDOW_SECONDS, checksum
 from watchfloor.sources.alarm_csv import read_alarm_csv
-from watchfloor.sources.workspace import materialize
+from watchfloor.sources.workspace import materialize_as_table
 
 
 def recent_count_checksum(
@@ -24,6 +24,6 @@ def recent_count_checksum(
     rows = read_alarm_csv(spark, csv_path, columns=("alarm_id", "timestamp", "camera_id"))
     if limit:
         rows = first_rows(rows, ["line_no"], limit)
-    checked = materialize(normalize_timestamps(rows).drop("timestamp_text"))
+    checked = materialize_as_table(normalize_timestamps(rows).drop("timestamp_text"))
     totals = checked.agg(F.count("alarm_ts").alias("rows_processed"), F.count("reason").alias("rows_rejected"))
     return totals.withColumn("checksum", checksum(usable_alarms(checked), window_seconds).scalar())

@@ -27,26 +27,28 @@ def group_alarms(
 ) -> DataFrame:
     """Run the job, replacing earlier outputs, and return its :func:`summarize_run` row.
 
-    Rows without a zoned time go to ``quarantine_path``, by default a folder beside the events. With
-    ``strict``, such a row stops the job instead, before anything is written.
+    That row also names the ``events_folder``, ``anomalies_folder`` and ``quarantine_folder``, which hold this
+    run's rows alone as plain headered CSV. Rows without a zoned time go to ``quarantine_path``, by default a folder
+    beside the events. With ``strict``, such a row stops the job instead, before anything is written.
     """
     quarantine_path = quarantine_path or f"{events_path.rstrip('/')}-quarantine"
-    checked = materialize(normalize_timestamps(read_alarm_csv(spark, input_path).drop("line_no"), strict=strict))
+    checked = normalize_timestamps(read_alarm_csv(spark, input_path).drop("line_no"), strict=strict)
     events = numbered_events(usable_alarms(checked), gap_seconds)
     quarantined = rejected_rows(checked).withColumnRenamed("timestamp_text", "timestamp")
 
-    def find_and_export_anomalies() -> DataFrame:
+    def find_and_export_anomalies() -> tuple[DataFrame, str]:
         flagged = materialize(flag_anomalies(event_rates(events)))
-        export_anomalies(flagged, anomalies_path)
-        return flagged
+        return flagged, export_anomalies(flagged, anomalies_path)
 
-    anomalies, *_ = run_together(
+    (anomalies, anomalies_folder), events_folder, quarantine_folder = run_together(
         spark,
         find_and_export_anomalies,
         lambda: export_events(events, events_path),
         lambda: write_csv(quarantined, quarantine_path),
     )
-    return summarize_run(checked, events, anomalies)
+    folders = {"events": events_folder, "anomalies": anomalies_folder, "quarantine": quarantine_folder}
+    totals = summarize_run(checked, events, anomalies)
+    return totals.withColumns({f"{name}_folder": F.lit(folder) for name, folder in folders.items()})
 
 
 def summarize_run(input_rows: DataFrame, events: DataFrame, anomalies: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchfloor.functions.times import DAY, Instant, instant, shifted, to_micros, utc_day
+from watchfloor.functions.numbers import int_div
+from watchfloor.functions.times import DAY, Instant, instant, micros_between, shifted, to_micros, utc_day
 from watchfloor.operators.days import fill_following_days, sum_over_days, time_span
 from watchfloor.operators.events import DEFAULT_GAP_SECONDS, event_starts
 from watchfloor.operators.frames import fetch_times
@@ -110,6 +111,38 @@ def flag_anomalies(rates: DataFrame, min_events: int = 5, high: float = 2.0, low
     return judge_rates(rates, min_events, high, low).where(F.col("reason").isNotNull())
 
 
+def daily_events_of_flagged(events: DataFrame, flagged: DataFrame, periods: Periods = Periods()) -> DataFrame:
+    """Each flagged camera's events on every day of both periods, beside the period's daily rate.
+
+    Days are 24 hours long and numbered from 1. The last one ends with the latest alarm, and includes it.
+    """
+    (anchor,) = fetch_times(events, F.max("end_ts"))
+    origin, day_no = periods.prior_start(anchor), F.col("day_no")
+    day_of_event = F.least(int_div(micros_between(origin, "start_ts"), DAY) + 1, F.lit(periods.days)).cast("int")
+    counts = (
+        events.where(F.col("start_ts") >= origin)
+        .join(flagged, "camera_id", "left_semi")
+        .groupBy("camera_id", day_of_event.alias("day_no"))
+        .agg(F.count("*").alias("event_count"))
+    )
+    days = F.explode(F.sequence(F.lit(1), F.lit(periods.days)))
+    return (
+        flagged.select("camera_id", "reason", days.alias("day_no"))
+        .join(counts, ["camera_id", "day_no"], "left")
+        .fillna(0, ["event_count"])
+        .withColumn("period", F.when(day_no <= periods.prior_days, "prior").otherwise("recent"))
+        .select(
+            "camera_id",
+            "day_no",
+            shifted(origin, (day_no - 1) * DAY).alias("day_start"),
+            "period",
+            "event_count",
+            F.avg("event_count").over(Window.partitionBy("camera_id", "period")).alias("period_daily_rate"),
+            "reason",
+        )
+    )
+
+
 def rates_at_midnights(
     alarms: DataFrame, periods: Periods = Periods(), gap_seconds: float = DEFAULT_GAP_SECONDS
 ) -> DataFrame:

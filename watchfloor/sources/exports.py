@@ -49,30 +49,35 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(current_output(spark, path))
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Publish rows as CSV, in their order. Text is neither trimmed nor altered."""
+def write_csv(rows: DataFrame, path: str) -> str:
+    """Publish rows as CSV, in their order, and return their folder. Text is neither trimmed nor altered."""
     folder = _next_output(rows.sparkSession, path)
     rows.write.options(**MARK_SUCCESS).csv(folder, emptyValue="", lineSep="\n", **CSV_DIALECT)
+    return folder
 
 
 def read_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a CSV export back, with empty fields as empty text."""
-    folder = current_output(spark, path)
+    """Read the last complete run of a CSV export back."""
+    return read_export_run(spark, current_output(spark, path), schema)
+
+
+def read_export_run(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Read the folder of one run of a CSV export, with empty fields as empty text."""
     return spark.read.csv(folder, schema, multiLine=True, lineSep="\n", enforceSchema=False, **CSV_DIALECT).fillna("")
 
 
-def export_events(events: DataFrame, path: str) -> None:
-    """Write numbered events, which come sorted, with UTC times and comma-separated alarm types."""
+def export_events(events: DataFrame, path: str) -> str:
+    """Write sorted, numbered events with UTC times and comma-separated alarm types, and return their folder."""
     times = format_utc("start_ts").alias("start"), format_utc("end_ts").alias("end")
     types = F.array_join("alarm_types", ",").alias("alarm_types")
-    write_csv(events.select("event_id", "camera_id", *times, "alarm_count", types), path)
+    return write_csv(events.select("event_id", "camera_id", *times, "alarm_count", types), path)
 
 
-def export_anomalies(anomalies: DataFrame, path: str) -> None:
-    """Write flagged cameras in camera order. A new spike's missing ratio is an empty field."""
+def export_anomalies(anomalies: DataFrame, path: str) -> str:
+    """Write flagged cameras in camera order, and return their folder. A new spike's ratio is an empty field."""
     rates = (_four_decimals(name).alias(name) for name in ("prior_daily_rate", "recent_daily_rate", "rate_ratio"))
     rows = anomalies.select("camera_id", "prior_30d_events", "recent_7d_events", *rates, "reason")
-    write_csv(rows.orderBy("camera_id"), path)
+    return write_csv(rows.orderBy("camera_id"), path)
 
 
 def _four_decimals(name: str) -> Column:
