@@ -1,13 +1,14 @@
 """Validation, the store and the newest-alarms table. The broken requests are made up for the test."""
 
 import json
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from tests.support import at, frame, payload, rows, write_request
 from watchfloor.jobs.ingestion import AlarmStore, NewestAlarms
-from watchfloor.operators import requests
+from watchfloor.operators import requests, upserts
 from watchfloor.operators.recent import recent_events
 
 
@@ -77,6 +78,51 @@ def test_metadata_keeps_its_value(spark, store):
     assert json.loads(store.alarms().first()["metadata"]) == metadata
 
 
+def request_with_metadata(request_id, text, bulk):
+    """A request whose metadata is spelled exactly as given."""
+    *envelope, body = write_request(request_id, [payload("B"), payload("A", metadata=0)] if bulk else payload("A", metadata=0))
+    return *envelope, body.replace('"metadata": 0', f'"metadata": {text}')
+
+
+@pytest.mark.parametrize("bulk", [False, True])
+def test_metadata_numbers_keep_their_exact_value(spark, store, bulk):
+    numbers = "1e400, -1E-400, 1234567890123456789012345678901234567890123, 1.2345678901234567891e3, 0.1"
+    text = f'{{"z": [{numbers}], "1|": "|", "q\\"1e5": "7|\\\\", "": {{"metadata": null}}}}'
+    log = frame(spark, "api_requests", [request_with_metadata(1, text, bulk)])
+    preview = upserts.upsert_events(frame(spark, "alarm_events", []), requests.accepted_payloads(requests.check_write_requests(log)))
+    for result in (store.ingest(log), store.alarms(), preview):
+        found = dict(rows(result, "alarm_id", "metadata"))
+        assert json.loads(found["A"], parse_float=Decimal) == json.loads(text, parse_float=Decimal)
+        assert found.get("B") is None
+
+
+def test_change_log_compares_numbers_by_their_exact_value(spark):
+    spellings = ["10e399", "1e401", "1e-400", "-0.0", "0e9", "1" * 43, "1" * 42 + "2", "1" * 42 + ".20e1"]
+    log = [request_with_metadata(n, f'{{"n": {number}}}', bulk=False) for n, number in enumerate(spellings)]
+    payloads = requests.accepted_payloads(requests.check_write_requests(frame(spark, "api_requests", log)))
+    before = frame(spark, "alarm_events", [("A", "CAM-1", at(0), "motion", '{"n": 1E+400}', at(0))])
+    retries = [action == "retry" for _, action in rows(upserts.change_log(payloads, before), "request_id", "action")]
+    assert retries == [True, False, False, False, True, False, False, True]
+
+
+def test_a_load_returns_the_stored_rows_of_the_alarms_it_names(spark, store):
+    first = store.ingest(log_of(spark, [payload("A", 5)]))
+    store.ingest(log_of(spark, [[payload("A", 9), payload("B")]], first_id=2))
+    assert rows(first) == [("A", "CAM-1", at(5), "motion", None, at(1))]
+    assert rows(store.ingest(log_of(spark, [payload("A", 5)]))) == [("A", "CAM-1", at(9), "motion", None, at(2))]
+
+
+@pytest.mark.parametrize("compact_every", [1, 24])
+def test_a_request_delivered_again_after_a_backfill_changes_nothing(spark, store, compact_every):
+    store.table.compact_every = compact_every
+    first = log_of(spark, [payload("A")])
+    store.ingest(first)
+    store.backfill(frame(spark, "raw_alarms", [(1, "A", "2026-06-20T12:00Z", "CAM-CSV", "motion", at(-9))]))
+    store.ingest(log_of(spark, [payload("B")], first_id=2))
+    store.ingest(first)
+    assert rows(store.alarms(), "alarm_id", "camera_id") == [("A", "CAM-CSV"), ("B", "CAM-1")]
+
+
 def test_an_old_batch_delivered_again_changes_nothing(spark, store):
     store.table.compact_every = 2
     first, second = log_of(spark, [payload("A", 0), payload("B", 0)]), log_of(spark, [payload("A", -5)], first_id=3)

@@ -66,6 +66,9 @@ def test_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path, u
         merged = {**states[-1], **{key: None if deleted else value for key, value, deleted in changes}}
         states.append({key: value for key, value in merged.items() if value is not None})
     assert [dict(rows(table.read(version), "key", "value")) for version in range(8)] == states
+    for name, values in (("key", [1, 5, 7]), ("value", [3, 6, -2]), ("key", range(5, 200))):
+        found = table.matching(frame(spark, PAIRS, [(value, value) for value in values]).select(name), version=6)
+        assert rows(found) == rows(table.read(6).where(F.col(name).isin(*values)))
     assert getattr(table, compacted_into).last_batch() > 3
     superseded = table.superseded_folders()
     assert superseded and not any(folder in file for folder in superseded for file in table.read().inputFiles())
@@ -96,6 +99,18 @@ def test_late_alarms_extend_and_join_stored_events(spark, tmp_path):
     ]
 
 
+def test_a_late_alarm_finds_an_event_that_began_days_earlier(spark, tmp_path):
+    def alarms(*hours):
+        return alarms_at(spark, {1: [hour * 3600 for hour in hours]}).withColumn("camera_id", F.lit("CAM-1"))
+
+    deliveries = [(*range(0, 100), *range(1000, 9000, 100)), (100, *range(1001, 9000, 100)), (50, -1)]
+    table = EventTable(spark, str(tmp_path), gap_seconds=3600)
+    for number, hours in enumerate(deliveries):
+        table.merge(number, alarms(*hours))
+    at_once = sessionize(alarms(*sum(deliveries, ())), 3600)
+    assert rows(table.events(), *at_once.columns) == rows(at_once)
+
+
 def test_feed_can_be_loaded_again_and_in_parts(spark, tmp_path):
     def feed(*messages):
         return frame(spark, "disposition_feed", [(n, at(n), *ids, "ignored", 1, at(0), None) for n, *ids in messages])

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from itertools import pairwise
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchfloor.functions.times import shifted, to_micros, utc_day
+from watchfloor.functions.times import DAY, shifted, to_micros, utc_day
 from watchfloor.operators.chaining import merge_chains
 from watchfloor.operators.events import DEFAULT_GAP_SECONDS, distinct_types, typed_slots
 from watchfloor.operators.frames import broadcast_if_small, stack
+from watchfloor.operators.ordered import last_per_key
 from watchfloor.sources.versioned import NO_VERSION, KeyedTable
 from watchfloor.sources.workspace import materialize
 
@@ -17,6 +22,7 @@ _SCHEMA = (
     "camera_id string, start_ts timestamp, end_ts timestamp, alarm_count bigint, alarm_types array<string>, "
     "added_alarms bigint, stored_events bigint"
 )
+_MOST_SPANS = 16
 
 
 class EventTable:
@@ -28,7 +34,7 @@ class EventTable:
 
     def __init__(self, spark: SparkSession, path: str, gap_seconds: int = DEFAULT_GAP_SECONDS) -> None:
         self.gap_seconds = gap_seconds
-        self.table = KeyedTable(spark, path, _SCHEMA, ["camera_id", "start_ts"])
+        self.table = KeyedTable(spark, path, _SCHEMA, ["camera_id", "start_ts"], sort_by=["start_ts"])
 
     def merge(self, delivery: int, alarms: DataFrame) -> None:
         """Merge a delivery of alarms of any age. Deliveries are numbered upwards from 0 and count once."""
@@ -59,11 +65,22 @@ class EventTable:
         """The stored events of the cameras and days that new alarms can reach, as one span per alarm type."""
         gap = to_micros(self.gap_seconds)
         days = F.sequence(utc_day(shifted("start_ts", -gap)), utc_day(shifted("end_ts", gap)))
-        reached = materialize(new.select(F.col("camera_id").alias("camera"), F.explode(days).alias("day")).distinct())
-        on_that_day = F.col("day").between(utc_day("start_ts"), utc_day("end_ts"))
+        reached = materialize(new.select("camera_id", F.explode(days).alias("day")).distinct())
+        overlaps = [
+            (F.col("end_ts") >= _midnight(first)) & (F.col("start_ts") < _midnight(last + 1))
+            for first, last in _day_spans(reached)
+        ]
+        # Files hold ranges of time, so the scan skips those that no reached day overlaps.
+        candidates = (
+            self.table.all_versions()
+            .where(reduce(or_, overlaps, F.lit(False)))
+            .withColumn("day", F.explode(F.sequence(utc_day("start_ts"), utc_day("end_ts"))))
+            .join(broadcast_if_small(reached), ["camera_id", "day"], "left_semi")
+        )
+        # An event only grows, and a deletion spans what absorbed it, so a key's last version is among these.
         return (
-            self.table.read()
-            .join(broadcast_if_small(reached), (F.col("camera_id") == F.col("camera")) & on_that_day, "left_semi")
+            last_per_key(candidates, self.table.keys, ["batch"])
+            .where("deleted IS NOT TRUE")
             .select(*_EVENT_COLUMNS, F.posexplode("alarm_types").alias("place", "alarm_type"))
             .withColumns({"alarm_count": F.when(F.col("place") == 0, F.col("alarm_count")), "is_stored": F.lit(True)})
         )
@@ -78,3 +95,16 @@ class EventTable:
             F.sum(F.when(~is_stored, F.col("alarm_count"))).alias("added_alarms"),
             F.collect_set(F.when(is_stored, F.col("start_ts"))).alias("stored_starts"),
         ).withColumn("stored_events", F.size("stored_starts"))
+
+
+def _day_spans(reached: DataFrame) -> list[tuple[int, int]]:
+    """A few spans of days that cover all reached ones, parted at the longest gaps. The calendar bounds the fetch."""
+    days = sorted(day for (day,) in reached.select("day").distinct().collect())
+    gaps = [(before, after) for before, after in pairwise(days) if after - before > 1]
+    longest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_SPANS - 1]
+    ends = sorted([*days[:1], *(day for gap in longest for day in gap), *days[-1:]])
+    return list(zip(ends[0::2], ends[1::2]))
+
+
+def _midnight(day: int) -> Column:
+    return F.timestamp_micros(F.lit(day * DAY))

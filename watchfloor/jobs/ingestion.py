@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchfloor.functions.times import Instant, instant
 from watchfloor.operators.frames import fetch_times
-from watchfloor.operators.ordered import number_rows
+from watchfloor.operators.ordered import last_per_key, number_rows
 from watchfloor.operators.raw_alarms import rejected_rows
 from watchfloor.operators.recent import LIST_SCHEMA, check_list_size, list_entries, newest_lists, refreshed_lists
 from watchfloor.operators.requests import accepted_payloads, check_write_requests, receipts, rejected_requests
@@ -16,11 +16,12 @@ from watchfloor.schemas import SCHEMAS
 from watchfloor.session import run_together
 from watchfloor.sources.alarm_csv import read_alarm_csv
 from watchfloor.sources.tables import empty_table, spread_if_small
-from watchfloor.sources.versioned import NO_VERSION, KeyedTable
+from watchfloor.sources.versioned import NO_VERSION, KeyedTable, listing_once
 from watchfloor.sources.workspace import materialize
 
-# A stored alarm remembers which payload wrote it, so that a request delivered again can be recognised.
-_ALARMS = f"{SCHEMAS['alarm_events']}, request_id bigint, payload_index int"
+# A stored alarm remembers the last payload that wrote it, also through backfills, to recognise a request seen before.
+_LAST_PAYLOAD = ["requested_at", "request_id", "payload_index"]
+_ALARMS = f"{SCHEMAS['alarm_events']}, requested_at timestamp, request_id bigint, payload_index int"
 _RECEIPTS = "request_id bigint, status string, ingested_count bigint, first_bad_index int"
 _REJECTED_REQUESTS = f"{SCHEMAS['api_requests']}, reason string"
 _REJECTED_ROWS = f"{SCHEMAS['raw_alarms']}, reason string"
@@ -43,7 +44,7 @@ class AlarmStore:
         """Start the store with ``alarms``, or empty. A store that exists is left as it is."""
         if self.table.version == NO_VERSION:
             alarms = empty_table(self.spark, SCHEMAS["alarm_events"]) if alarms is None else alarms
-            self.table.replace(0, _without_request(alarms))
+            self.table.replace(0, alarms.withColumns(dict.fromkeys(_LAST_PAYLOAD, F.lit(None))))
         return self
 
     def alarms(self, version: int | None = None) -> DataFrame:
@@ -58,29 +59,38 @@ class AlarmStore:
     def rejected_rows(self) -> DataFrame:
         return self._committed(self._rejected_rows)
 
-    def ingest(self, requests: DataFrame) -> None:
-        """Validate write requests and upsert the accepted ones. Requests seen before change nothing."""
-        self.apply(materialize(check_write_requests(requests)))
+    def ingest(self, requests: DataFrame) -> DataFrame:
+        """Validate write requests and upsert the accepted ones. Requests seen before change nothing.
 
-    def apply(self, checked: DataFrame) -> None:
+        Returns each alarm that an accepted request names, as it is stored right after this load.
+        """
+        return self.apply(materialize(check_write_requests(requests)))
+
+    def apply(self, checked: DataFrame) -> DataFrame:
         """:meth:`ingest` for requests that are checked already. They are read several times."""
-        version = self._begin_load()
-        *_, fresh = run_together(
-            self.spark,
-            lambda: self._receipts.upsert(version, receipts(checked)),
-            lambda: self._rejected_requests.upsert(version, rejected_requests(checked)),
-            lambda: self._not_yet_overtaken(checked),
-        )
-        self.table.upsert(version, fresh)
+        with listing_once(self.path):
+            version = self._begin_load()
+            *_, (earliest,) = run_together(
+                self.spark,
+                lambda: self._receipts.upsert(version, receipts(checked)),
+                lambda: self._rejected_requests.upsert(version, rejected_requests(checked)),
+                lambda: fetch_times(checked, F.min("received_at")),
+            )
+            payloads = accepted_payloads(checked)
+            self.table.upsert(version, _not_yet_overtaken(payloads, self._requested_since(earliest)))
+            named = self._requested_since(earliest).join(payloads, "alarm_id", "left_semi")
+        return last_per_key(named, ["alarm_id"], ["batch"]).select(*STORE_COLUMNS)
 
     def backfill(self, raw: DataFrame) -> None:
         """Upsert raw CSV rows under the rules for payloads. An id's last line replaces its stored alarm."""
-        version = self._begin_load()
-        checked = materialize(check_csv_rows(raw))
-        self._rejected_rows.upsert(version, rejected_rows(checked))
-        winners = last_arrivals(checked.where(F.col("reason").isNull()), ["line_no"])
-        alarms = winners.withColumns({"event_ts": F.col("alarm_ts"), "metadata": F.lit(None)})
-        self.table.upsert(version, _without_request(alarms))
+        with listing_once(self.path):
+            version = self._begin_load()
+            checked = materialize(check_csv_rows(raw))
+            self._rejected_rows.upsert(version, rejected_rows(checked))
+            winners = last_arrivals(checked.where(F.col("reason").isNull()), ["line_no"])
+            alarms = winners.withColumns({"event_ts": F.col("alarm_ts"), "metadata": F.lit(None)})
+            requested = self.table.all_versions().select("alarm_id", *_LAST_PAYLOAD).dropna()
+            self.table.upsert(version, alarms.join(last_per_key(requested, ["alarm_id"], _LAST_PAYLOAD), "alarm_id", "left"))
 
     def _begin_load(self) -> int:
         """The next version number, with whatever a stopped load wrote under it made void."""
@@ -93,24 +103,17 @@ class AlarmStore:
     def _committed(self, table: KeyedTable) -> DataFrame:
         return table.read(self.table.version).drop("batch")
 
-    def _not_yet_overtaken(self, checked: DataFrame) -> DataFrame:
-        """Each alarm's last accepted payload, unless the store has seen that one or a later one already.
+    def _requested_since(self, earliest: Column) -> DataFrame:
+        """Versions whose last payload arrived no earlier. For requests in order, the scan skips all older files."""
+        return self.table.all_versions().where(F.col("requested_at") >= earliest)
 
-        For requests that come in order, the time filter lets the scan skip every stored file.
-        """
-        arrival = F.struct("ingested_at", "request_id", "payload_index")
-        (earliest,) = fetch_times(checked, F.min("received_at"))
-        seen = (
-            self.table.all_versions()
-            .where(F.col("request_id").isNotNull() & (F.col("ingested_at") >= earliest))
-            .select(F.col("alarm_id").alias("seen_id"), arrival.alias("seen_arrival"))
-        )
-        overtaken = (F.col("alarm_id") == F.col("seen_id")) & (arrival <= F.col("seen_arrival"))
-        return last_arrivals(accepted_payloads(checked)).join(seen, overtaken, "left_anti")
 
-
-def _without_request(alarms: DataFrame) -> DataFrame:
-    return alarms.withColumns({"request_id": F.lit(None), "payload_index": F.lit(None)})
+def _not_yet_overtaken(payloads: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each alarm's last payload, unless the store has seen that one or a later one already."""
+    arrival = F.struct(*_LAST_PAYLOAD)
+    seen = stored.select(F.col("alarm_id").alias("seen_id"), arrival.alias("seen_arrival"))
+    overtaken = (F.col("alarm_id") == F.col("seen_id")) & (arrival <= F.col("seen_arrival"))
+    return last_arrivals(payloads).withColumn("requested_at", F.col("received_at")).join(seen, overtaken, "left_anti")
 
 
 class NewestAlarms:
@@ -123,23 +126,28 @@ class NewestAlarms:
 
     def refresh(self) -> None:
         """Catch up with the store, however many loads behind, rewriting only the lists they touched."""
-        done, version = self.table.version, self.store.table.version
-        if done == version:
-            return
-        stored = self.store.alarms(version)
-        # Lists start afresh if a load that they missed has been compacted and cleaned away since.
-        if done == NO_VERSION or len(self.store.table.changes.folders(done, version)) < version - done:
-            self.table.replace(version, newest_lists(stored, self.size))
-        else:
-            changed = self.store.table.changed(done, version)
-            self.table.upsert(version, refreshed_lists(self._lists(), changed, stored, self.size))
+        with listing_once(self.store.path):
+            done, version = self.table.version, self.store.table.version
+            if done == version:
+                return
+            # Lists start afresh if the store has been compacted since, as what they knew may be cleaned away.
+            if done == NO_VERSION or self.store.table.last_compaction > done:
+                self.table.replace(version, newest_lists(self.store.alarms(version), self.size))
+            else:
+                self.table.upsert(version, self._touched_lists(done, version))
 
     def entries(self) -> DataFrame:
         """One row per camera and listed alarm, with ``seq_no`` counting from the oldest."""
-        return list_entries(self._lists())
-
-    def _lists(self) -> DataFrame:
-        return self.table.read().drop("batch")
+        return list_entries(self.table.read().drop("batch"))
+
+    def _touched_lists(self, done: int, version: int) -> DataFrame:
+        """Only the lists of the cameras that a changed alarm is on, or was on, are read."""
+        stored = self.store.table
+        changed = stored.changed(done, version)
+        replaced = stored.matching(changed.select("alarm_id"), done)
+        cameras = materialize(changed.select("camera_id").union(replaced.select("camera_id")).distinct())
+        lists = self.table.matching(cameras).drop("batch")
+        return refreshed_lists(lists, changed, lambda incomplete: stored.matching(incomplete, version), self.size)
 
 
 def ingest_requests(

@@ -5,12 +5,12 @@ A *list* is one row per camera with an ``alarms`` array in that order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.operators.frames import broadcast_if_small, stack
+from watchfloor.operators.frames import stack
 from watchfloor.operators.ordered import top_rows
 from watchfloor.operators.requests import DEFAULT_READ_LIMIT, MAX_READ_LIMIT
 from watchfloor.sources.workspace import materialize
@@ -84,12 +84,14 @@ def answer_reads(reads: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def refreshed_lists(lists: DataFrame, changed: DataFrame, stored: DataFrame, size: int) -> DataFrame:
+def refreshed_lists(
+    lists: DataFrame, changed: DataFrame, stored_for: Callable[[DataFrame], DataFrame], size: int
+) -> DataFrame:
     """The new lists of the cameras that gained, lost or changed an alarm; empty where none is left.
 
-    ``changed`` holds the current row of each upserted alarm, and ``stored`` the store after the upsert.
-    Most lists follow from the old list and the changes. Only a full list that shrank, or that now reaches
-    further back than it did, may be missing an older alarm, and only those are refilled from the store.
+    ``changed`` holds the current row of each upserted alarm, and ``stored_for`` gives the alarms that some
+    cameras have after the upsert. Most lists follow from the old list and the changes. Only a full list that shrank,
+    or that now reaches further back than it did, may be missing an older alarm, and only those are refilled.
     """
     gained = newest_lists(changed, size).withColumnRenamed("alarms", "gained")
     lost = (
@@ -108,7 +110,7 @@ def refreshed_lists(lists: DataFrame, changed: DataFrame, stored: DataFrame, siz
         .select("camera_id", new.alias("alarms"), incomplete.alias("incomplete"))
     )
     to_refill = touched.where("incomplete").select("camera_id")
-    refills = newest_lists(stored.join(broadcast_if_small(to_refill), "camera_id", "left_semi"), size)
+    refills = newest_lists(stored_for(to_refill), size)
     refilled = to_refill.join(refills, "camera_id", "left").withColumn("alarms", _or_empty("alarms"))
     return stack([touched.where(~F.col("incomplete")).drop("incomplete"), refilled])
 

@@ -15,14 +15,20 @@ SELECT request_id,
        if(place IS NULL, len(elements), 0) AS ingested_count, if(elements IS NULL, NULL, place) AS first_bad_index
 FROM bodies LEFT JOIN faults USING (request_id) WHERE path = '/alarms/bulk'"""
 
-# The spelling of stored metadata is open, so this leaves the text out and keeps the confidence in it.
+# The spelling of stored metadata is open, so the next two leave the text out and keep the confidence in it.
+_CONFIDENCE = """
+CASE WHEN json_type(try_cast(metadata AS JSON), '$.confidence') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+     THEN json_extract(try_cast(metadata AS JSON), '$.confidence')::DOUBLE END AS confidence"""
+
 FINAL_STORE = f"""
-WITH {ALARM_VERSIONS}
-SELECT alarm_id, camera_id, event_ts, alarm_type,
-       CASE WHEN json_type(try_cast(metadata AS JSON), '$.confidence') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-            THEN json_extract(try_cast(metadata AS JSON), '$.confidence')::DOUBLE END AS confidence,
-       ingested_at
-FROM store"""
+WITH {ALARM_VERSIONS} SELECT alarm_id, camera_id, event_ts, alarm_type, {_CONFIDENCE}, ingested_at FROM store"""
+
+ROWS_STORED_BY_LOAD = f"""
+WITH {CHECKED_PAYLOADS}
+SELECT 1 + (received_at >= '2026-06-08 00:00:00Z')::INT + (received_at >= '2026-06-15 00:00:00Z')::INT AS load_no,
+       alarm_id, camera_id, event_ts, alarm_type, {_CONFIDENCE}
+FROM accepted
+QUALIFY row_number() OVER (PARTITION BY load_no, alarm_id ORDER BY (received_at, request_id, payload_index) DESC) = 1"""
 
 CHANGE_LOG = f"""
 WITH {ALARM_VERSIONS},

@@ -27,9 +27,9 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it doesn't exist."""
-    return sorted(path.split("/")[-1] for path in _glob(spark, folder, "*"))
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a glob pattern; none if the folder doesn't exist."""
+    return sorted(path.split("/")[-1] for path in _glob(spark, folder, pattern))
 
 
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:

@@ -7,20 +7,37 @@ the earlier attempt, which makes restarted jobs idempotent. A table has one writ
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from watchfloor.operators.frames import broadcast_if_small, stack
+from watchfloor.operators.frames import stack
 from watchfloor.operators.ordered import last_per_key
+from watchfloor.operators.restriction import Restriction
 from watchfloor.sources.files import finished_subfolders, list_names, total_size
 from watchfloor.sources.tables import empty_table, parquet_writer
 from watchfloor.sources.workspace import materialize
 
 NO_VERSION = -1
 
+# For each folder inside a `listing_once` block, the committed attempts of the logs under it that were listed so far.
+_LISTINGS: dict[str, dict[str, list[str]]] = {}
+
+
+@contextmanager
+def listing_once(home: str) -> Iterator[None]:
+    """List each log under ``home`` at most once during a block, in which nobody but this process may change them."""
+    is_outermost = home not in _LISTINGS
+    _LISTINGS.setdefault(home, {})
+    try:
+        yield
+    finally:
+        if is_outermost:
+            del _LISTINGS[home]
+
 
 class BatchLog:
     """An append-only table. Rows read from it carry their ``batch`` number.
@@ -34,7 +51,7 @@ class BatchLog:
 
     def folders(self, after: int = NO_VERSION, through: int | None = None) -> dict[int, str]:
         """The folder of the last committed attempt at each batch in ``(after, through]``."""
-        attempts = {int(name.split(".")[0]): name for name in finished_subfolders(self.spark, self.path)}
+        attempts = {int(name.split(".")[0]): name for name in self._committed()}
         return {
             batch: f"{self.path}/{name}"
             for batch, name in attempts.items()
@@ -46,11 +63,13 @@ class BatchLog:
 
     def write(self, batch: int, rows: DataFrame) -> None:
         prefix = f"{batch:012d}."
-        attempts = [int(name[len(prefix) :]) for name in list_names(self.spark, self.path) if name.startswith(prefix)]
+        attempts = [int(name[len(prefix) :]) for name in list_names(self.spark, self.path, f"{prefix}*")]
         casts = (f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema)
         typed = rows.withColumn("batch", F.lit(batch)).selectExpr(*casts)
         arranged = typed.sortWithinPartitions(*self.sort_by) if self.sort_by else typed
-        parquet_writer(arranged).save(f"{self.path}/{prefix}{max(attempts, default=0) + 1:06d}")
+        name = f"{prefix}{max(attempts, default=0) + 1:06d}"
+        parquet_writer(arranged).save(f"{self.path}/{name}")
+        self._listings().get(self.path, []).append(name)
 
     def read(self, after: int = NO_VERSION, through: int | None = None) -> DataFrame:
         return self.read_folders(self.folders(after, through).values())
@@ -65,6 +84,15 @@ class BatchLog:
         batch = self.last_batch(through)
         return self.read(batch - 1, batch)
 
+    def _committed(self) -> list[str]:
+        listings = self._listings()
+        if self.path not in listings:
+            listings[self.path] = finished_subfolders(self.spark, self.path)
+        return listings[self.path]
+
+    def _listings(self) -> dict[str, list[str]]:
+        return next((known for home, known in list(_LISTINGS.items()) if self.path.startswith(f"{home}/")), {})
+
 
 class KeyedTable:
     """A table with one row per key, kept as a snapshot and the batches of changes made since.
@@ -93,9 +121,15 @@ class KeyedTable:
         """The last committed batch number."""
         return max(self.snapshots.last_batch(), self.changes.last_batch())
 
+    @property
+    def last_compaction(self) -> int:
+        """The oldest version that can be read without any superseded folder."""
+        return max(self.snapshots.last_batch(), self.digests.last_batch())
+
     def replace(self, version: int, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self.snapshots.write(version, rows)
+        """Make ``rows`` the whole table. Each file gets one range of the sort order, so that filters skip the others."""
+        layout = self.snapshots.sort_by
+        self.snapshots.write(version, rows.repartitionByRange(*layout) if layout else rows)
 
     def upsert(self, version: int, rows: DataFrame) -> None:
         """Insert or replace ``rows``, one per key. A row with a true ``deleted`` column removes its key."""
@@ -107,7 +141,7 @@ class KeyedTable:
     def add(self, version: int, increments: DataFrame) -> None:
         """Add ``increments`` to the rows of the previous version. All columns but the keys must be counts."""
         increments = materialize(increments)
-        before = self.read(version - 1).join(broadcast_if_small(increments), self.keys, "left_semi")
+        before = self.matching(increments.select(*self.keys), version - 1)
         sums = [F.sum(name).alias(name) for name in increments.columns if name not in self.keys]
         self.upsert(version, stack([before, increments]).groupBy(*self.keys).agg(*sums))
 
@@ -128,6 +162,23 @@ class KeyedTable:
         current = (last_per_key(changes, self.keys, ["batch"]) if len(parts) > 1 else changes).where("NOT deleted")
         return stack([snapshot.join(changes, self.keys, "left_anti"), current]).select(*snapshot.columns)
 
+    def matching(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows of :meth:`read` that equal some materialized ``wanted`` row in all its columns.
+
+        Rows are picked out at the scan, before their versions are merged, so only they are shuffled.
+        """
+        folders = self._live_folders(version)
+        if not folders:
+            return self.snapshots.read_folders([])
+        versions, only_wanted = self.changes.read_folders(folders), Restriction(wanted)
+        found = last_per_key(only_wanted(versions), self.keys, ["batch"])
+        if not set(wanted.columns) <= set(self.keys):
+            # A later version of a row may have other values in those columns.
+            found = materialize(found)
+            newest = Restriction(found.select(*self.keys))(versions).groupBy(*self.keys).agg(F.max("batch").alias("batch"))
+            found = found.join(newest, [*self.keys, "batch"], "left_semi")
+        return found.where("deleted IS NOT TRUE").select(*self.snapshots.schema.names)
+
     def all_versions(self) -> DataFrame:
         """The current rows and some replaced ones. Unlike :meth:`read`, it passes any filter to the scan."""
         return self.changes.read_folders(self._live_folders())
@@ -137,9 +188,9 @@ class KeyedTable:
         written = {folder for log in (self.snapshots, self.digests, self.changes) for folder in log.folders().values()}
         return sorted(written.difference(self._live_folders()))
 
-    def _live_folders(self) -> list[str]:
-        base = self.snapshots.last_batch()
-        return [*self.snapshots.folders(base - 1).values(), *self._parts_since(base, None)]
+    def _live_folders(self, version: int | None = None) -> list[str]:
+        base = self.snapshots.last_batch(version)
+        return [*self.snapshots.folders(base - 1, base).values(), *self._parts_since(base, version)]
 
     def _parts_since(self, base: int, version: int | None) -> list[str]:
         """The folders that hold the changes after a snapshot: the last digest, and the batches after that."""
