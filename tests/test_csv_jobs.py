@@ -1,7 +1,9 @@
 """The jobs and readers that start from CSV files. All file contents are made up for the test."""
 
 import csv
+import io
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,8 +12,10 @@ from tests.awkward_tables import ODD_TEXT
 from tests.support import DAY, at, frame, rows
 from watchfloor.jobs.checksum import recent_count_checksum
 from watchfloor.jobs.grouping import group_alarms
+from watchfloor.jobs.review import review_anomalies
 from watchfloor.operators.anomalies import PRIOR, RECENT, Periods, flag_anomalies
 from watchfloor.session import sql_settings
+from watchfloor.sources import alarm_csv
 from watchfloor.sources.alarm_csv import read_alarm_csv
 from watchfloor.sources.drop_folder import read_alarm_folder
 from watchfloor.sources.exports import export_anomalies, read_export, write_csv
@@ -47,7 +51,9 @@ def run_grouping(spark, tmp_path, alarms, **options):
 def test_grouping_job_writes_both_exports_and_quarantines_bad_rows(spark, tmp_path):
     alarms = [("A", "CAM-2", 0.5, "person"), ("B", "CAM-2", 0, ""), ("C", "CAM-2", "2026-06-20T12:00:00", "tamper")]
     alarms += [("D", "CAM-10", -day * DAY, 'gate "B"') for day in range(1, 6)]
-    assert rows(run_grouping(spark, tmp_path, alarms)) == [(7, 1, 6, 1, at(0.5))]
+    ((*totals, events, anomalies, quarantine),) = rows(run_grouping(spark, tmp_path, alarms))
+    assert totals == [7, 1, 6, 1, at(0.5)]
+    assert [spark.read.csv(folder, header=True).count() for folder in (events, anomalies, quarantine)] == [6, 1, 1]
 
     header, first, *_, last = exported(tmp_path / "events")
     assert header == ["event_id", "camera_id", "start", "end", "alarm_count", "alarm_types"]
@@ -67,11 +73,35 @@ def test_rerun_replaces_the_exports(spark, tmp_path):
     assert (len(exported(tmp_path / "events")), len(exported(tmp_path / "anomalies"))) == (2, 1)
 
 
-def test_event_export_is_in_rank_order_across_its_files(spark, tmp_path):
-    with sql_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        run_grouping(spark, tmp_path, [(n, f"CAM-{n % 7}", n * 100, "motion") for n in range(200)])
+@pytest.mark.parametrize("gap", [0, 1, 9, 10, 60])
+def test_event_export_has_the_ids_and_order_of_a_sequential_pass(spark, tmp_path, gap):
+    random, events = Random(gap), []
+    alarms = [(n, f"CAM-{random.randrange(12)}", random.randrange(2_000), "motion") for n in range(900)]
+    for camera, second in sorted(alarm[1:3] for alarm in alarms):
+        if not events or events[-1][0] != camera or second - events[-1][-1] > gap:
+            events.append([camera])
+        events[-1].append(second)
+    expected = [
+        [f"EVT-{rank:06d}", camera, *(f"{at(seconds[end]):%FT%TZ}" for end in (0, -1)), str(len(seconds)), "motion"]
+        for rank, (camera, *seconds) in enumerate(events, 1)
+    ]
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with sql_settings(spark, settings):
+        run_grouping(spark, tmp_path, alarms, gap_seconds=gap)
     assert len(list((tmp_path / "events").glob("run-*/part-*"))) > 1
-    assert [record[0] for record in exported(tmp_path / "events")[1:]] == [f"EVT-{n:06d}" for n in range(1, 201)]
+    assert exported(tmp_path / "events")[1:] == expected
+
+
+def test_review_counts_the_days_of_flagged_cameras_up_to_the_latest_alarm(spark, tmp_path):
+    seconds = [-37 * DAY - 100, -37 * DAY, -7 * DAY, -DAY - 100, -DAY, -100, 0]
+    source = write_alarm_file(tmp_path / "alarms.csv", [*((n, "", n, "motion") for n in seconds), (1, "CAM-1", -5, "")])
+    days = rows(review_anomalies(spark, source, str(tmp_path / "events"), str(tmp_path / "anomalies")))
+    counts, reason = {1: 1, 31: 1, 36: 1, 37: 3}, "recent_rate_at_least_2x_prior"
+    periods = [("prior", 1 / 30)] * 30 + [("recent", 5 / 7)] * 7
+    assert days == [
+        ("", day, at((day - 38) * DAY), period, counts.get(day, 0), rate, reason)
+        for day, (period, rate) in enumerate(periods, 1)
+    ]
 
 
 def test_strict_run_names_the_bad_time_and_writes_nothing(spark, tmp_path):
@@ -126,14 +156,36 @@ def test_checksum_refuses_negative_settings(spark, tmp_path, options):
         recent_count_checksum(spark, str(tmp_path), **options)
 
 
-@pytest.mark.parametrize(("alarm_type", "is_split"), [('a "quoted", type', True), ("two\nlines", False)])
-def test_large_file_is_split_unless_quotes_hold_line_breaks(spark, tmp_path, alarm_type, is_split):
-    path = write_alarm_file(tmp_path / "alarms.csv", [(n, "CAM-1", n, alarm_type) for n in range(300)])
-    with sql_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        read = read_alarm_csv(spark, path, large_file_bytes=4096)
-        assert (read.rdd.getNumPartitions() > 1) == is_split
-        in_file_order = read.orderBy("line_no").select("alarm_id", "alarm_type").collect()
-    assert in_file_order == [(str(n), alarm_type) for n in range(300)]
+def test_a_file_with_a_quoted_line_break_is_read_by_many_tasks_in_file_order(spark, tmp_path):
+    types = ["motion"] * 150 + ["two\nlines"] + ["motion"] * 150
+    path = write_alarm_file(tmp_path / "alarms.csv", [(n, "CAM-1", n, kind) for n, kind in enumerate(types)])
+    with sql_settings(spark, {"spark.sql.files.maxPartitionBytes": "2048"}):
+        assert alarm_csv._lines(spark, path).rdd.getNumPartitions() > 5
+        read = rows(read_alarm_csv(spark, path), "line_no", "alarm_id", "alarm_type")
+    assert read == [(n + 2 + (n > 150), str(n), kind) for n, kind in enumerate(types)]
+
+
+@pytest.mark.parametrize("split_bytes", [700, 2**27])
+@pytest.mark.parametrize("broken_fields", [[], ['"a\r\nb"', '"\n\n"', '",""\n"",\n5"" x"', '"\n,"', '"' + "long\n" * 400 + '"']])
+def test_the_same_bytes_give_the_same_rows_however_they_are_split(spark, tmp_path, monkeypatch, split_bytes, broken_fields):
+    random, expected = Random(1), []
+    fields = ["", " ", "x", "é😀", '""', '"a,b"', '"say ""hi"""', '5" pipe', "back\\"] * 9 + broken_fields
+    for name, header in (("a.csv", "\ufeffalarm_id,timestamp,camera_id,alarm_type\n"), ("b.csv", '\r\n"alarm_id",timestamp,camera_id,alarm_type\r\n')):
+        records = (",".join(random.choices(fields, k=random.randint(1, 5))) for _ in range(120))
+        body = "".join(record + random.choice(["\n", "\r\n", "\n\n", "\r\n\r\n"]) for record in records) + "last"
+        (tmp_path / name).write_bytes((header + body).encode())
+        parsed = filter(None, csv.reader(io.StringIO(body, newline="")))
+        expected += [tuple(field or None for field in [*record, "", "", ""][:4]) for record in parsed]
+    monkeypatch.setattr(alarm_csv, "_BLOCK_BITS", 3)
+    with sql_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        assert [row[1:] for row in rows(read_alarm_csv(spark, str(tmp_path)))] == expected
+
+
+def test_files_with_different_headers_fail_the_read(spark, tmp_path):
+    write_alarm_file(tmp_path / "1.csv", [])
+    (tmp_path / "2.csv").write_text("alarm_id,timestamp,camera_id,alarm_type\n")
+    with pytest.raises(SchemaMismatch, match="different headers"):
+        read_alarm_csv(spark, str(tmp_path))
 
 
 def test_drop_folder_matches_columns_by_each_files_own_header(spark, tmp_path):
@@ -145,4 +197,15 @@ def test_drop_folder_matches_columns_by_each_files_own_header(spark, tmp_path):
         ("north gate+1.csv", "A", "CAM-1", "cr\r\nlf", at(0)),
         ("short.csv", "B", "", "", None),
     ]
-    assert rows(unreadable) == [("other.csv", ["timestamp", "alarm_type"])]
+    assert rows(unreadable) == [("other.csv", "missing_column", ["timestamp", "alarm_type"])]
+
+
+def test_drop_folder_accounts_for_files_of_any_name_and_size(spark, tmp_path):
+    for name in ("a.csv", "_b.csv", ".c.csv"):
+        write_alarm_file(tmp_path / name, [("A", "CAM-1", 0, "motion")])
+    for name in ("nothing.csv", "_nothing.csv"):
+        (tmp_path / name).touch()
+    alarms, unreadable = read_alarm_folder(spark, str(tmp_path))
+    assert rows(alarms, "file_name") == [(".c.csv",), ("_b.csv",), ("a.csv",)]
+    assert rows(unreadable, "file_name", "verdict") == [("_nothing.csv", "empty"), ("nothing.csv", "empty")]
+    assert len(list(tmp_path.iterdir())) == 5

@@ -7,6 +7,10 @@ A file has to fit into a task's memory; large files belong to :mod:`watchfloor.s
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+from contextlib import closing
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,28 +18,62 @@ from watchfloor.functions.csv_text import first_record, split_fields, split_reco
 from watchfloor.functions.times import parse_zoned_time
 from watchfloor.operators.frames import with_computed
 from watchfloor.sources.alarm_csv import CSV_COLUMNS
-from watchfloor.sources.workspace import materialize
-
+from watchfloor.sources.files import file_system, list_names, make_folder
+from watchfloor.sources.workspace import materialize, scratch_folder
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files now in a folder. Spark doesn't list files of zero bytes."""
-    return _as_files(spark.read.text(folder, wholetext=True))
+# Put before a file's name in the annex, where it then begins with neither an underscore nor a dot.
+_VISIBLE = "v"
 
 
-def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the files that appear in a folder, oldest first."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
-    return _as_files(reader.text(folder, wholetext=True))
+class DropFolder:
+    """A folder into which finished files are moved.
 
+    Spark's readers pass over files of zero bytes and names that begin with ``_`` or ``.``. A *sweep* finds those
+    through the file system and puts a readable stand-in for each into the ``annex``, which is read as well.
+    """
 
-def _as_files(texts: DataFrame) -> DataFrame:
-    # The name comes percent-encoded, with plus signs standing for themselves.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return texts.select(
-        name.alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("delivered_at"),
-        F.col("value").alias("content"),
-    )
+    def __init__(self, spark: SparkSession, path: str, annex: str) -> None:
+        self.spark, self.path, self.annex = spark, path, annex
+        make_folder(spark, annex)
+
+    def read(self) -> DataFrame:
+        """All files now in the folder."""
+        self.sweep()
+        return self._files(lambda folder: self.spark.read.text(folder, wholetext=True))
+
+    def watch(self, files_per_batch: int | None = None) -> DataFrame:
+        """A stream of the files that appear, oldest first. Those that Spark passes over follow the next sweep."""
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        return self._files(lambda folder: self.spark.readStream.options(**limit).text(folder, wholetext=True))
+
+    def sweep(self) -> None:
+        fs, folder = file_system(self.spark, self.path)
+        hidden = list_names(self.spark, self.path, "[_.]*")
+        empty = [status.getPath().getName() for status in fs.listStatus(folder) if not status.getLen()]
+        known = {name.removeprefix(_VISIBLE) for name in list_names(self.spark, self.annex, f"{_VISIBLE}*")}
+        for name in sorted({*hidden, *empty} - known):
+            self._add_stand_in(name)
+
+    def _add_stand_in(self, name: str) -> None:
+        """An empty file's stand-in is one empty line. It appears at once, with the time of the original."""
+        source_fs, source = file_system(self.spark, f"{self.path}/{name}")
+        status = source_fs.getFileStatus(source)
+        if status.isDirectory():
+            return
+        fs, unfinished = file_system(self.spark, f"{self.annex}/_{uuid.uuid4().hex}")
+        with closing(source_fs.open(source)) as original, closing(fs.create(unfinished)) as copy:
+            if not original.transferTo(copy):
+                copy.writeBytes("\n")
+        fs.setTimes(unfinished, status.getModificationTime(), -1)
+        if not fs.rename(unfinished, file_system(self.spark, f"{self.annex}/{_VISIBLE}{name}")[1]):
+            raise OSError(f"could not put a stand-in for {name} into {self.annex}")
+
+    def _files(self, read_texts: Callable[[str], DataFrame]) -> DataFrame:
+        # The name comes percent-encoded, with plus signs standing for themselves.
+        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+        rest = F.col("_metadata.file_modification_time").alias("delivered_at"), F.col("value").alias("content")
+        stand_ins = read_texts(self.annex).select(F.substr(name, F.lit(len(_VISIBLE) + 1)), *rest)
+        return read_texts(self.path).select(name.alias("file_name"), *rest).union(stand_ins)
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -87,6 +125,7 @@ def file_alarms(parsed: DataFrame) -> DataFrame:
 
 
 def read_alarm_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Read a folder leniently: all records of the files with a full header, and the files without one."""
-    parsed = materialize(parse_files(read_files(spark, folder)))
-    return file_alarms(parsed), parsed.where(F.size("missing_columns") > 0).select("file_name", "missing_columns")
+    """Read a folder leniently: all records of the files with a full header, and every other file with its fault."""
+    parsed = materialize(parse_files(DropFolder(spark, folder, scratch_folder(spark, "unlisted")).read()))
+    unreadable = parsed.where(F.size("missing_columns") > 0)
+    return file_alarms(parsed), unreadable.select("file_name", "verdict", "missing_columns")

@@ -92,14 +92,5 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).select().limit(0).to(columns)
 
 
-def write_timestamps_with_statistics(spark: SparkSession) -> None:
-    """Let readers skip row groups by time.
-
-    Spark's default Parquet encoding of timestamps has no statistics, and only the session can choose another.
-    """
-    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-
-
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
-    write_timestamps_with_statistics(rows.sparkSession)
     return rows.write.format("parquet").options(**MARK_SUCCESS)

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from watchfloor.jobs.ingestion import AlarmStore
 from watchfloor.schemas import SCHEMAS
 from watchfloor.sources.archive import MonthlyArchive
-from watchfloor.sources.drop_folder import watch_files
 from watchfloor.sources.tables import read_tables
 from watchfloor.streaming.base import AVAILABLE_NOW, EVERY_MINUTE, StreamJob, await_all, parquet_stream
 from watchfloor.streaming.live_dispositions import ArchiveStream, OverdueAlarmStream
@@ -59,10 +58,10 @@ def run_live(
     if live.static_tables and data_dir is None:
         raise ValueError(f"the {name} job needs a table folder with {' and '.join(live.static_tables)}")
     job = live.build(spark, home, *read_tables(spark, data_dir, *live.static_tables))
-    feeds = [_open_feed(spark, f"{inbox}/{feed}", feed) for feed in live.feeds]
+    feeds = [_open_feed(job, f"{inbox}/{feed}", feed) for feed in live.feeds]
     await_all(job.start(*feeds, trigger=AVAILABLE_NOW if once else EVERY_MINUTE))
 
 
-def _open_feed(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def _open_feed(job: StreamJob, folder: str, table: str) -> DataFrame:
     """Recorders drop CSV files; every other feed arrives as Parquet."""
-    return watch_files(spark, folder) if table == "alarm_files" else parquet_stream(spark, folder, SCHEMAS[table])
+    return job.files_in(folder) if table == "alarm_files" else parquet_stream(job.spark, folder, SCHEMAS[table])

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from threading import Thread
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from watchfloor.jobs.ingestion import AlarmStore, NewestAlarms
-from watchfloor.operators.frames import fetch_times
 from watchfloor.operators.ordered import first_per_key
 from watchfloor.operators.requests import DEFAULT_READ_LIMIT, check_write_requests
 from watchfloor.session import run_together
-from watchfloor.sources.drop_folder import file_alarms, parse_files
+from watchfloor.sources.drop_folder import DropFolder, file_alarms, parse_files
 from watchfloor.sources.versioned import BatchLog, KeyedTable
 from watchfloor.sources.workspace import materialize
-from watchfloor.streaming.base import EVERY_MINUTE, StreamJob, Trigger, WatermarkedJob
+from watchfloor.streaming.base import AVAILABLE_NOW, EVERY_MINUTE, StreamJob, Trigger
+from watchfloor.streaming.ordered_feeds import OrderedFeedJob
+
+_SECONDS_BETWEEN_SWEEPS = 60
 
 
 class IngestStream(StreamJob):
@@ -36,15 +40,19 @@ class IngestStream(StreamJob):
         self.newest.refresh()
 
 
-class IngestMetricsStream(WatermarkedJob):
+class IngestMetricsStream(OrderedFeedJob):
     """Writes each hour's request volume, error rate and ingested alarms per endpoint, once the hour is over.
 
     Copies of a request are folded by an aggregation, which unlike ``dropDuplicates`` works before the shuffle.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_disorder_seconds: float = 600) -> None:
-        super().__init__(spark, path)
-        self.max_disorder_seconds = max_disorder_seconds
+        super().__init__(spark, path, max_disorder_seconds)
+        schema = (
+            "hour_start timestamp, path string, request_count bigint, rejected_count bigint, error_rate double, "
+            "ingested_count bigint"
+        )
+        self._hourly = BatchLog(spark, f"{path}/hourly", schema)
 
     def start(self, requests: DataFrame, *, trigger: Trigger = EVERY_MINUTE) -> list[StreamingQuery]:
         receipts = check_write_requests(requests).select("received_at", "path", "request_id", "ingested_count")
@@ -63,14 +71,14 @@ class IngestMetricsStream(WatermarkedJob):
             .withColumn("error_rate", F.col("rejected_count") / F.col("request_count"))
             .drop("window")
         )
-        return [self._append_to_table("hourly", hourly, trigger)]
+        feeds = {"api_requests": requests.select("request_id", "received_at")}
+        return [self._each_batch_noting_late_rows("hourly", hourly, feeds, self._write_hours, trigger)]
 
     def hourly(self) -> DataFrame:
-        schema = (
-            "hour_start timestamp, path string, request_count bigint, rejected_count bigint, error_rate double, "
-            "ingested_count bigint"
-        )
-        return self._table("hourly", schema)
+        return self._hourly.read().drop("batch")
+
+    def _write_hours(self, hours: DataFrame, batch: int) -> None:
+        self._hourly.write(batch, hours)
 
 
 class AlarmFileStream(StreamJob):
@@ -83,10 +91,20 @@ class AlarmFileStream(StreamJob):
         alarms = "alarm_id string, camera_id string, alarm_ts timestamp, alarm_type string, first_file string"
         self._alarms = KeyedTable(spark, f"{path}/alarms", alarms, self._ALARM, sort_by=["alarm_ts"])
         self._refused = BatchLog(spark, f"{path}/refused", "file_name string, delivered_at timestamp, verdict string")
+        self._folder: DropFolder | None = None
+
+    def files_in(self, folder: str, files_per_batch: int | None = None) -> DataFrame:
+        """The stream to start the job on: every file that appears in a folder, whatever its name or size."""
+        self._folder = DropFolder(self.spark, folder, annex=f"{self.path}/unlisted")
+        return self._folder.watch(files_per_batch)
 
     def start(self, files: DataFrame, *, trigger: Trigger = EVERY_MINUTE) -> list[StreamingQuery]:
-        """``files`` is a stream as :func:`watchfloor.sources.drop_folder.watch_files` gives it."""
-        return [self._each_batch("files", parse_files(files), self._load, trigger)]
+        if self._folder:
+            self._folder.sweep()
+        query = self._each_batch("files", parse_files(files), self._load, trigger)
+        if self._folder and trigger != AVAILABLE_NOW:
+            Thread(target=self._keep_sweeping, args=[query], daemon=True).start()
+        return [query]
 
     def alarms(self) -> DataFrame:
         """Every distinct alarm, with the ``first_file`` that held it."""
@@ -95,12 +113,19 @@ class AlarmFileStream(StreamJob):
     def refused_files(self) -> DataFrame:
         return self._refused.read().drop("batch")
 
+    def _keep_sweeping(self, query: StreamingQuery) -> None:
+        """The job stops if a sweep fails, rather than go on and overlook files."""
+        try:
+            while not query.awaitTermination(_SECONDS_BETWEEN_SWEEPS):
+                self._folder.sweep()
+        finally:
+            query.stop()
+
     def _load(self, files: DataFrame, batch: int) -> None:
         files = materialize(files)
         accepted = F.col("verdict") == "accepted"
         alarms = file_alarms(files.where(accepted))
-        span = fetch_times(alarms, F.min("alarm_ts"), F.max("alarm_ts"))
-        loaded = self._alarms.read(batch - 1).where(F.col("alarm_ts").between(*span))
+        loaded = self._alarms.matching(alarms.select("alarm_ts"), batch - 1)
         new = first_per_key(alarms, self._ALARM, ["delivered_at", "file_name"]).join(loaded, self._ALARM, "left_anti")
         run_together(
             self.spark,

@@ -1,34 +1,31 @@
-"""Each camera's newest alarms, kept in stream state whatever the order of arrival."""
+"""Each camera's newest alarms, kept as bounded state whatever the order of arrival."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from itertools import islice
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from watchfloor.operators.recent import LIST_SCHEMA, check_list_size, list_entries
+from watchfloor.operators.frames import stack
+from watchfloor.operators.ordered import last_per_key
+from watchfloor.operators.recent import LIST_SCHEMA, check_list_size, list_entries, newest_lists
 from watchfloor.sources.versioned import KeyedTable
+from watchfloor.sources.workspace import materialize
 from watchfloor.streaming.base import EVERY_MINUTE, StreamJob, Trigger
 
 DEFAULT_LIST_SIZE = 50
 
-# A list is held as parallel arrays. Times are microseconds, since pandas timestamps span too few years.
-_FIELDS = ["event_micros", "alarm_id", "alarm_type", "metadata"]
-_STATE = "event_micros array<bigint>, alarm_id array<string>, alarm_type array<string>, metadata array<string>"
-
-_ARROW_BATCHES_PER_TRIM = 50
+_ALARM = ["camera_id", "alarm_id"]
 
 
 class LatestStream(StreamJob):
     """Remembers at most ``size`` alarms per camera and emits the camera's whole list whenever it changes.
 
-    An alarm delivered again replaces itself. An alarm that has left the list is forgotten, so a feed whose
-    corrections move alarms back in time or to other cameras needs the store-backed ``NewestAlarms``.
+    An alarm delivered again replaces itself, even if its new version is too old to be listed. To that end all of a
+    batch meets the remembered entries by alarm id, which spreads a busy camera over all tasks; the state is
+    therefore a keyed table rather than Spark's state store, which would gather each camera in one task.
+
+    An alarm that has left the list is forgotten, so a feed whose corrections move alarms back in time or to other
+    cameras needs the store-backed ``NewestAlarms``.
     """
 
     def __init__(self, spark: SparkSession, path: str, size: int = DEFAULT_LIST_SIZE) -> None:
@@ -37,51 +34,15 @@ class LatestStream(StreamJob):
         self.table = KeyedTable(spark, f"{path}/lists", LIST_SCHEMA, ["camera_id"], sort_by=["camera_id"])
 
     def start(self, alarms: DataFrame, *, trigger: Trigger = EVERY_MINUTE) -> list[StreamingQuery]:
-        rows = alarms.withColumn("event_micros", F.unix_micros("event_ts")).select(
-            "camera_id", *_FIELDS, F.unix_micros("ingested_at").alias("arrival")
-        )
-        updated = (
-            rows.mapInPandas(_trimmer(self.size), rows.schema)
-            .groupBy("camera_id")
-            .applyInPandasWithState(
-                _list_keeper(self.size), f"camera_id string, {_STATE}", _STATE, "update", GroupStateTimeout.NoTimeout
-            )
-            .withColumn("event_ts", F.transform("event_micros", F.timestamp_micros))
-            .select("camera_id", F.arrays_zip("event_ts", *_FIELDS[1:]).alias("alarms"))
-        )
-        return [self._each_batch("lists", updated, self._store, trigger, mode="update")]
+        return [self._each_batch("lists", alarms, self._merge, trigger)]
 
     def entries(self) -> DataFrame:
         """Each camera's last emitted list, one row per alarm."""
         return list_entries(self.table.read().drop("batch"))
 
-    def _store(self, lists: DataFrame, batch: int) -> None:
-        self.table.upsert(batch, lists)
-
-
-def _trimmer(size: int) -> Callable:
-    """Cuts each task's rows to ``size`` per camera before the shuffle, so a busy camera sends few."""
-
-    def trim(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        while chunk := list(islice(frames, _ARROW_BATCHES_PER_TRIM)):
-            rows = pd.concat(chunk).sort_values("arrival").drop_duplicates(["camera_id", "alarm_id"], keep="last")
-            yield rows.sort_values(["event_micros", "alarm_id"]).groupby("camera_id").tail(size)
-
-    return trim
-
-
-def _list_keeper(size: int) -> Callable:
-    """Merges a camera's new rows into its remembered list."""
-
-    def keep(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = entries = list(zip(*state.get)) if state.exists else []
-        for frame in frames:
-            arrivals = sorted(zip(*(frame[name].tolist() for name in ["arrival", *_FIELDS])), key=lambda row: row[0])
-            by_id = {entry[1]: entry for entry in [*entries, *(row[1:] for row in arrivals)]}
-            entries = sorted(by_id.values())[-size:]
-        if entries != before:
-            columns = [list(column) for column in zip(*entries)]
-            state.update(tuple(columns))
-            yield pd.DataFrame([[*key, *columns]], columns=["camera_id", *_FIELDS])
-
-    return keep
+    def _merge(self, alarms: DataFrame, batch: int) -> None:
+        arrived = materialize(last_per_key(alarms, _ALARM, ["ingested_at", "event_ts"]))
+        before = materialize(self.table.matching(arrived.select("camera_id"), batch - 1).drop("batch"))
+        unreplaced = list_entries(before).join(arrived, _ALARM, "left_anti")
+        after = newest_lists(stack([unreplaced, arrived]), self.size)
+        self.table.upsert(batch, after.join(before, ["camera_id", "alarms"], "left_anti"))

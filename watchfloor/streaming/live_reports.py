@@ -13,9 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 from watchfloor.functions.times import utc_date
 from watchfloor.operators.frames import stack
 from watchfloor.operators.ordered import top_rows
+from watchfloor.operators.restriction import Restriction
 from watchfloor.operators.verdicts import camera_owners
 from watchfloor.schemas import FALSE_ALARM
 from watchfloor.sources.versioned import KeyedTable
+from watchfloor.sources.workspace import materialize
 from watchfloor.streaming.base import EVERY_MINUTE, StreamJob, Trigger
 
 
@@ -36,8 +38,9 @@ class FalseAlarmRateStream(StreamJob):
         return self._windows.read().drop("batch").withColumn("false_alarm_rate", rate)
 
     def _add(self, dispositions: DataFrame, batch: int) -> None:
+        dispositions = materialize(dispositions)
         increments = (
-            dispositions.join(self.alarms, "alarm_id")
+            dispositions.join(Restriction(dispositions.select("alarm_id"))(self.alarms), "alarm_id")
             .groupBy("camera_id", utc_date("alarm_ts").alias("alarm_date"))
             .agg(F.count("*").alias("judged"), F.count_if(F.col("outcome") == FALSE_ALARM).alias("false_alarms"))
             .join(self.cameras, "camera_id")
@@ -55,12 +58,9 @@ class TopSitesStream(StreamJob):
         super().__init__(spark, path)
         self.owners, self.size = camera_owners(cameras, sites), size
         site = "site_id bigint, customer_id bigint, alarm_count bigint"
-        self._totals = KeyedTable(
-            spark, f"{path}/totals", f"alarm_date date, {site}", ["alarm_date", "site_id", "customer_id"]
-        )
-        self._boards = KeyedTable(
-            spark, f"{path}/boards", f"alarm_date date, site_rank int, {site}", ["alarm_date", "site_rank"]
-        )
+        totals, boards, by_date = f"alarm_date date, {site}", f"alarm_date date, site_rank int, {site}", ["alarm_date"]
+        self._totals = KeyedTable(spark, f"{path}/totals", totals, [*by_date, "site_id", "customer_id"], by_date)
+        self._boards = KeyedTable(spark, f"{path}/boards", boards, [*by_date, "site_rank"], by_date)
 
     def start(self, alarms: DataFrame, *, trigger: Trigger = EVERY_MINUTE) -> list[StreamingQuery]:
         return [self._each_batch("boards", alarms.select("camera_id", "alarm_ts"), self._add, trigger)]
@@ -75,10 +75,7 @@ class TopSitesStream(StreamJob):
 
         # Totals only grow, so a day's new board comes from its old board and the sites that just grew.
         grown = self._totals.changed(batch - 1, batch)
-        holders = (
-            self._boards.read(batch - 1)
-            .join(grown.select("alarm_date").distinct(), "alarm_date")
-            .join(grown, ["alarm_date", "site_id"], "left_anti")
-        )
+        old_boards = self._boards.matching(grown.select("alarm_date").distinct(), batch - 1)
+        holders = old_boards.join(grown, ["alarm_date", "site_id"], "left_anti")
         order = [F.desc("alarm_count"), "site_id"]
         self._boards.upsert(batch, top_rows(stack([grown, holders]), ["alarm_date"], order, self.size, "site_rank"))
