@@ -1,6 +1,7 @@
 """One Spark session for the whole suite, and folders of generated tables."""
 
 import re
+import threading
 
 import pytest
 
@@ -13,6 +14,9 @@ UNSCALABLE = re.compile(
     r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Window .*\n.*Sort .*\n.*Exchange SinglePartition"
 )
 
+LOSSES = 8
+SECONDS_BETWEEN_LOSSES = 0.3
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -57,3 +61,20 @@ def only_scalable_plans(spark, monkeypatch):
 
     for name in ("checkpoint", "toArrow"):
         monkeypatch.setattr(frame_class, name, checked(getattr(frame_class, name)))
+
+
+@pytest.fixture
+def shuffle_output_keeps_vanishing(spark):
+    """Makes Spark forget all shuffle output several times, so that finished stages have to run again."""
+    environment, finished = spark.sparkContext._jsc.sc().env(), threading.Event()
+
+    def forget():
+        for _ in range(LOSSES):
+            if not finished.wait(SECONDS_BETWEEN_LOSSES):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=forget)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()

@@ -1,33 +1,11 @@
 """Results must not change when shuffle output is lost half-way, as it is with an executor."""
 
-import threading
-
 import pytest
 
 from tests.support import assert_matches_sql, data_folder
 from watchfloor.plans import events, events_sql, quality, quality_sql, reports, reports_sql
 from watchfloor.session import sql_settings
 
-LOSSES = 8
-SECONDS_BETWEEN_LOSSES = 0.3
-
-
-@pytest.fixture
-def shuffle_output_keeps_vanishing(spark):
-    """Makes Spark forget all shuffle output several times, so that finished stages have to run again."""
-    environment, finished = spark.sparkContext._jsc.sc().env(), threading.Event()
-
-    def forget():
-        for _ in range(LOSSES):
-            if not finished.wait(SECONDS_BETWEEN_LOSSES):
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    thread = threading.Thread(target=forget)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
-
 
 @pytest.mark.parametrize(
     ("query", "sql"),

@@ -86,6 +86,7 @@ QUERIES = [
     (quality.reconcile_csv_with_store, quality_sql.CSV_STORE_DIFFERENCES),
     (quality.metadata_key_profile, quality_sql.METADATA_KEYS),
     (quality.arrival_lateness_profile, quality_sql.LATENESS_PROFILE),
+    (quality.profile_raw_alarms, quality_sql.RAW_PROFILE_BY_CAMERA),
     (streams.stream_ingest_metrics, streams_sql.HOURLY_INGEST_METRICS),
     (streams.stream_latest, streams_sql.NEWEST_FIFTY),
     (streams.stream_sessions, streams_sql.PUNCTUAL_EVENTS),
@@ -116,6 +117,13 @@ def test_store_matches_sql_but_for_the_spelling_of_metadata(spark, folders, quer
     assert_query_matches_sql(spark, lambda *where: query(*where).drop("metadata"), ingestion_sql.FINAL_STORE, folders)
 
 
+def test_committed_rows_match_sql_but_for_the_spelling_of_metadata(spark, folders):
+    def without_metadata(*where):
+        return ingestion.ingest_committed_rows(*where).drop("metadata")
+
+    assert_query_matches_sql(spark, without_metadata, ingestion_sql.ROWS_STORED_BY_LOAD, folders)
+
+
 def test_stored_metadata_has_the_value_that_was_sent(spark, awkward_dir):
     sent = f"WITH {ALARM_VERSIONS} SELECT alarm_id, metadata FROM store WHERE request_id IS NOT NULL"
     stored = dict(rows(ingestion.ingest_alarm_requests(spark, awkward_dir), "alarm_id", "metadata"))

@@ -7,13 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.functions.numbers import total
-from watchfloor.functions.times import micros_between, parse_zoned_time, time_fault, to_micros
-from watchfloor.operators.frames import with_computed
-from watchfloor.operators.ordered import max_so_far
+from watchfloor.functions.numbers import floor_div, total
+from watchfloor.functions.times import SECOND, micros_between, parse_zoned_time, time_fault, to_micros
+from watchfloor.operators.frames import stack, with_computed
+from watchfloor.operators.ordered import max_before, max_so_far, time_block, with_previous
+from watchfloor.sources.workspace import materialize_as_table
 
 TEXT_FIELDS = ["alarm_id", "camera_id", "alarm_type"]
 
+_UTC_ENDING = r"(?:Z|[+-]00(?::?00)?)\z"
+_LINES_PER_BLOCK = 2**20
+
 
 def normalize_timestamps(rows: DataFrame, column: str = "timestamp_text", strict: bool = False) -> DataFrame:
     """Add ``alarm_ts``, the instant that a text column names, and a ``reason`` where it names none.
@@ -84,3 +88,44 @@ def lateness_profile(
         for seconds in allowances_seconds
     ]
     return per_camera.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+
+
+def profile_by_camera(raw: DataFrame) -> DataFrame:
+    """What is odd about each camera's raw rows: bad times, offsets, disorder, repeats, reused ids and silences.
+
+    All figures but the first two consider only rows with a zoned time, and judge each against those on earlier
+    lines. A row is *resent* if one of them equals it, and otherwise *reuses* its id if one of them has that id.
+    Repeats are counted as rows less distinct values, so no camera's or id's rows are ever gathered.
+    """
+    has_offset = F.col("alarm_ts").isNotNull() & ~F.col("timestamp_text").rlike(_UTC_ENDING)
+    checked = normalize_timestamps(raw).fillna("", TEXT_FIELDS)
+    rows = materialize_as_table(checked.select("line_no", *TEXT_FIELDS, "alarm_ts", has_offset.alias("has_offset")))
+    zoned, time, line = rows.dropna(subset="alarm_ts"), F.col("alarm_ts"), F.col("line_no")
+
+    in_file_order = max_before(zoned, "newest", time, ["camera_id"], line, floor_div(line, _LINES_PER_BLOCK))
+    instants = zoned.select("camera_id", "alarm_ts").distinct()
+    in_time_order = with_previous(instants, "previous", time, ["camera_id"], ["alarm_ts"], time_block(time))
+    variants = zoned.groupBy(*TEXT_FIELDS, "alarm_ts").agg(F.min("line_no").alias("line_no"))
+    is_named = F.col("alarm_id") != ""
+    first_uses = variants.where(is_named).groupBy("alarm_id").agg(F.min_by("camera_id", "line_no").alias("camera_id"))
+
+    figures = [
+        (rows, {"rows": F.count("*"), "zoned": F.count(time), "offsets": F.count_if("has_offset")}),
+        (in_file_order, {"disordered": F.count_if(time < F.col("newest"))}),
+        (in_time_order, {"instants": F.count("*"), "longest_gap": F.max(micros_between("previous", time))}),
+        (variants, {"variants": F.count("line_no"), "named_variants": F.count_if(is_named)}),
+        (first_uses, {"first_uses": F.count("*")}),
+    ]
+    per_camera = stack(
+        source.groupBy("camera_id").agg(*(value.alias(name) for name, value in named.items())) for source, named in figures
+    )
+    return per_camera.groupBy("camera_id").agg(
+        total("rows").alias("row_count"),
+        (total("rows") - total("zoned")).alias("bad_time_count"),
+        total("offsets").alias("offset_count"),
+        total("disordered").alias("out_of_order_count"),
+        (total("zoned") - total("instants")).alias("same_time_count"),
+        (total("zoned") - total("variants")).alias("resent_count"),
+        (total("named_variants") - total("first_uses")).alias("reused_id_count"),
+        F.when(total("zoned") > 1, total("longest_gap") / SECOND).alias("longest_gap_seconds"),
+    )

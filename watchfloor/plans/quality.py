@@ -45,3 +45,8 @@ def metadata_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw alarms each late-arrival allowance would lose."""
     return raw_alarms.lateness_profile(raw_alarms.parse_alarms(read_table(spark, data_dir, "raw_alarms")))
+
+
+def profile_raw_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each camera's bad times, offsets, disorder, repeated times, resent rows, reused ids and longest silence."""
+    return raw_alarms.profile_by_camera(read_table(spark, data_dir, "raw_alarms"))

@@ -139,3 +139,20 @@ SELECT allowance_seconds, count(behind) AS late_rows, count(DISTINCT camera_id)
        count(behind) / (SELECT nullif(count(*), 0) FROM zoned) AS late_share
 FROM (SELECT unnest([0, 60, 600, 3600, 21600, 86400]) AS allowance_seconds)
 LEFT JOIN lags ON behind > allowance_seconds::BIGINT * 1000000 GROUP BY allowance_seconds"""
+
+RAW_PROFILE_BY_CAMERA = f"""
+WITH {ZONED_RAW_ALARMS},
+judged AS (
+    SELECT line_no, alarm_ts < max(alarm_ts) OVER (PARTITION BY camera_id ORDER BY line_no) AS is_disordered,
+           line_no > min(line_no) OVER (PARTITION BY camera_id, alarm_ts) AS has_same_time,
+           line_no > min(line_no) OVER (PARTITION BY alarm_id, camera_id, alarm_ts, alarm_type) AS is_resent,
+           alarm_id <> '' AND line_no > min(line_no) OVER (PARTITION BY alarm_id) AS has_known_id,
+           epoch_us(alarm_ts) - epoch_us(lag(alarm_ts) OVER (PARTITION BY camera_id ORDER BY alarm_ts)) AS gap
+    FROM zoned
+)
+SELECT coalesce(camera_id, '') AS camera_id, count(*) AS row_count, count(*) - count(is_resent) AS bad_time_count,
+       count(is_resent) FILTER (NOT regexp_matches(timestamp_text, '(Z|[+-]00(:?00)?)$')) AS offset_count,
+       count(*) FILTER (is_disordered) AS out_of_order_count, count(*) FILTER (has_same_time) AS same_time_count,
+       count(*) FILTER (is_resent) AS resent_count, count(*) FILTER (has_known_id AND NOT is_resent) AS reused_id_count,
+       max(gap) / 1e6 AS longest_gap_seconds
+FROM raw_alarms LEFT JOIN judged USING (line_no) GROUP BY 1"""
