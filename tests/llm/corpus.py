@@ -55,7 +55,7 @@ def spaced(chance: random.Random, words: list[str]) -> str:
 def odd_texts(first_id: int) -> list[tuple]:
     """Nulls, blanks, characters that only look like white space, and rows and ids that are repeated."""
     line = " ".join(f"echo{number}" for number in range(30))
-    texts = [None, None, "", " \n\t", "one", "ONE", "no\xa0break here\x1c", "\x00", "ha " * 300, "ha " * 200]
+    texts = [None, None, "", " \n\t", "one", "ONE", "no\xa0break\u2003here\x1c", "\x00", "ha " * 300, "ha " * 200]
     repeated = [(first_id + 50, line)] * 3 + [(first_id + 50, "same id, other text"), (None, line), (None, None)]
     return [*enumerate(texts, first_id), *repeated, (None, "a row without an id " * 5)]
 

@@ -16,7 +16,12 @@ from watchfloor.llm.training import bounded_sample
 
 LABELLED = "doc_id long, text string, lang string"
 LABELS = "doc_id long, toxic int"
-SYLLABLES = {"aa": ["ta", "ki", "mo", "ra"], "bb": ["at", "ik", "om", "ar"], "cc": ["ша", "ло", "ми"], "dd": ["語", "文", "字"]}
+SYLLABLES = {
+    "aa": ["ta", "ki", "mo", "ra"],
+    "bb": ["at", "ik", "om", "ar"],
+    "cc": ["ша", "ло", "ми"],
+    "dd": ["語", "文", "字"],
+}
 INSULTS = ["zorkish", "blarg", "frumptious", "Gnarl"]
 
 
@@ -40,7 +45,8 @@ def language_model(spark):
 
 
 def test_sample_is_bounded_distinct_and_independent_of_order(spark):
-    records = [("many", f"text {number % 500}") for number in range(1_500)] + [("few", "x" * 5_000), (None, "unlabelled")]
+    records = [("many", f"text {number % 500}") for number in range(1_500)]
+    records += [("few", "x" * 5_000), (None, "unlabelled")]
     records += [("long", f"{number:03}" * 100) for number in range(50)]
     sample = bounded_sample(frame(spark, "label string, text string", records), 40, 1_000)
     assert sorted(sample["label"].to_pylist()) == ["few"] + ["long"] * 3 + ["many"] * 40
@@ -63,6 +69,14 @@ def test_the_whole_text_decides(spark, language_model):
     assert rows(identify_language(book, language_model), "lang_pred") == [("cc",)]
 
 
+def test_counting_in_stretches_changes_no_score(language_model, monkeypatch):
+    chance = random.Random(5)
+    texts = [sentence(chance, chance.choice(list(SYLLABLES)), count).encode() for count in (0, 1, 40, 2, 9)]
+    at_once = language_model.predict(texts)
+    monkeypatch.setattr("watchfloor.llm.language._STRETCH", 7)
+    assert language_model.predict(texts) == at_once
+
+
 def test_a_stronger_l1_penalty_leaves_fewer_weights(spark):
     docs = spark.read.parquet(f"{data_folder('sf0.001')}/documents.parquet")
     assert 0 < len(train_language_model(docs, l1=0.5).features) < len(train_language_model(docs).features) / 2
@@ -82,6 +96,7 @@ def test_no_language_or_only_one(spark, records, expected):
     model = train_language_model(frame(spark, LABELLED, records))
     assert rows(identify_language(corpus.texts_frame(spark, [(1, "other")]), model), "lang_pred", "score") == [expected]
     assert identify_language(corpus.texts_frame(spark, []), model).count() == 0
+    assert rows(keep_identified(corpus.texts_frame(spark, [(1, "other"), (2, "12")]), model)) == [(1, "other")]
 
 
 def test_toxic_texts_among_the_unlabelled_are_not_learned_as_harmless(spark):
@@ -98,7 +113,9 @@ def test_toxic_texts_among_the_unlabelled_are_not_learned_as_harmless(spark):
     assert len(scored) == len(unseen) and all(0 <= score <= 1 and toxic == (score >= 0.5) for toxic, score in scored)
 
 
-@pytest.mark.parametrize("labels", [[], [(0, 0), (None, 1), (1, None)], [(0, 1), (0, 0), (0, 1), (2, 0), (3, 0), (999, 0)]])
+@pytest.mark.parametrize(
+    "labels", [[], [(0, 0), (None, 1), (1, None)], [(0, 1), (0, 0), (0, 1), (2, 0), (3, 0), (999, 0)]]
+)
 def test_without_anything_to_learn_the_score_is_the_prior(spark, labels):
     docs = corpus.with_clashing_columns(corpus.texts_frame(spark, corpus.odd_texts(0)), "toxic", "Score")
     model = train_from_labels(docs, frame(spark, LABELS, labels))
@@ -129,5 +146,6 @@ def test_held_out_labels_have_no_influence(spark, tmp_path, report, folds, fold)
     held_out = F.crc32(F.col("doc_id").cast("string")) % folds == fold
     for name, column, forged in (("documents", "lang", F.lit("xx")), ("labels", "toxic", 1 - F.col("toxic"))):
         table = spark.read.parquet(f"{data_folder('sf0.001')}/{name}.parquet")
-        table.withColumn(column, F.when(held_out, forged).otherwise(F.col(column))).write.parquet(f"{tmp_path}/{name}.parquet")
+        altered = table.withColumn(column, F.when(held_out, forged).otherwise(F.col(column)))
+        altered.write.parquet(f"{tmp_path}/{name}.parquet")
     assert rows(report(spark, str(tmp_path))) == rows(report(spark, data_folder("sf0.001")))

@@ -74,7 +74,8 @@ def test_leaks_match_brute_force(spark, limits):
     records = list(enumerate(texts)) + corpus.odd_texts(1000)
 
     result = find_contamination(corpus.texts_frame(spark, records), frame(spark, ITEMS, items), **limits)
-    found = [(*row, normalised(clean)) for *row, clean in rows(result, "doc_id", "n_words", "n_hit", "item_ids", "clean_text")]
+    reported = rows(result, "doc_id", "n_words", "n_hit", "item_ids", "clean_text")
+    found = [(*row, normalised(clean)) for *row, clean in reported]
     expected = brute_force(records, items, limits.get("window", 10), limits.get("coverage", 1.0))
     assert corpus.nulls_first(found) == corpus.nulls_first(expected)
 

@@ -24,7 +24,8 @@ def chunked(spark, texts):
 
 
 def test_chunks_concatenate_to_the_text_and_are_bounded(spark):
-    texts = ["", ".", "\n\n\r\n", "😀" * 3_000, "x" * 700_000, "same line\n" * 50_000, "".join(lines(random.Random(1), 500))]
+    texts = ["", ".", "\n\n\r\n", "😀" * 3_000, "x" * 700_000, "same line\n" * 50_000]
+    texts.append("".join(lines(random.Random(1), 500)))
     for text, found in zip(texts, chunked(spark, texts), strict=True):
         assert "".join(found) == text and all(0 < len(chunk) <= 2**18 for chunk in found)
 
@@ -40,7 +41,7 @@ def test_groups_are_those_of_equal_texts(spark, identifier_bytes):
     """With one byte, many chunks share an identifier at first."""
     chance = random.Random(3)
     parts = ["".join(lines(chance, 40)) for _ in range(3)]
-    texts = ["".join(chance.choices(parts, k=3)) + chance.choice(["", " ", "é", "é"]) for _ in range(200)]
+    texts = ["".join(chance.choices(parts, k=3)) + chance.choice(["", " ", "é", "e\u0301"]) for _ in range(200)]
     texts += [f"short {number % 300}" for number in range(400)] + ["a crowd"] * 300 + [parts[0] * 400] * 2
     records = list(zip(chance.sample(range(-999, 999), len(texts)), texts)) + corpus.odd_texts(1000)
     groups = {}

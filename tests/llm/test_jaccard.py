@@ -24,8 +24,9 @@ def shingles(text, width):
 
 def all_links(sets, threshold):
     def linked(one, other):
-        smaller, larger = sorted([len(one), len(other)])
-        return 0 < threshold * larger <= smaller and len(one & other) * (1 + threshold) >= threshold * (smaller + larger)
+        needed = threshold.numerator * (len(one) + len(other))
+        scale = threshold.numerator + threshold.denominator
+        return 0 < needed <= scale * min(len(one), len(other)) and needed <= scale * len(one & other)
 
     return {(a, b) for a, b in combinations(range(len(sets)), 2) if linked(sets[a], sets[b])}
 
@@ -100,7 +101,7 @@ def test_no_link_between_different_texts_is_lost(spark):
 
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     words = [f"w{number}" for number in range(200)]
-    records = [(1, " ".join(words[:100])), (2, " ".join(words[:85])), (3, " ".join(words[100:])), (4, " ".join(words[116:]))]
+    records = list(enumerate(map(" ".join, [words[:100], words[:85], words[100:], words[116:]]), 1))
     result = JaccardJoin(corpus.texts_frame(spark, records), 1, 0.85).components()
     assert rows(result, "doc_id", "component_id") == [(1, 1), (2, 1), (3, 3), (4, 4)]
 

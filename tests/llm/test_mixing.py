@@ -82,7 +82,8 @@ def test_nothing_to_take(spark, records):
 
 def test_report_on_the_given_documents_comes_near_every_target(spark):
     report = source_mix(spark, data_folder("sf0.01"))
-    assert rows(report, "doc_id", "size") == sorted((key, len(corpus.words_of(text))) for key, text in corpus.given_texts())
+    sizes = [(doc_id, len(corpus.words_of(text))) for doc_id, text in corpus.given_texts()]
+    assert rows(report, "doc_id", "size") == sorted(sizes)
     assert report.where("taken > 2 * size").count() == 0
     sources = rows(report.groupBy("source", "source_size", "target").agg(F.sum("taken"), F.max("size")))
     assert sum(row[2] for row in sources) == pytest.approx(1.5 * sum(row[1] for row in sources))

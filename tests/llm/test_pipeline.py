@@ -26,7 +26,8 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, tmp_path):
     texts = dict(enumerate(map(" ".join, [*clean, corpus.prose(chance, 60_000)])))
     texts |= {40: None, 41: "", 42: "1234 ?!", 50: texts[0], 51: " ".join(corpus.edited(chance, clean[1], 1))}
     texts |= {60: " ".join(corpus.prose(chance, 99) + question), None: "a document without an id"}
-    records = [(key, text, "xx" if key != 3 else None, chance.choice(["a", "b", None]), None) for key, text in texts.items()]
+    sources = chance.choices(["a", "b", None], k=len(texts))
+    records = [(key, texts[key], None if key == 3 else "xx", source, None) for key, source in zip(texts, sources)]
     folder = write_corpus(tmp_path, [], [(1, " ".join(question))])
     extra = ("score", "kept", "size", "n_words")
     docs = corpus.with_clashing_columns(frame(spark, corpus.DOCUMENTS, [*records, records[2]]), *extra)

@@ -77,7 +77,8 @@ def test_clashing_columns(spark):
 
 def test_report_on_the_given_documents_is_the_same_under_any_partitioning(spark):
     report = rows(curve_shards(spark, data_folder("sf0.01")))
-    described = [(doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()), "rows") for doc_id, text in corpus.given_texts()]
+    encoded = [(doc_id, text.encode()) for doc_id, text in corpus.given_texts()]
+    described = [(doc_id, len(data) + 1, zlib.crc32(data), "rows") for doc_id, data in encoded]
     assert [row[:4] for row in report] == sorted(described)
     assert_even_and_gapless([row[4:6] for row in report], 16)
     with sql_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "5"}):

@@ -28,7 +28,8 @@ def brute_force(records, width):
 
 def assert_as_brute_force(spark, records, window, **bounds):
     result = remove_repeated_passages(corpus.texts_frame(spark, records), window, **bounds)
-    found = [(*row, corpus.words_of(kept)) for *row, kept in rows(result, "doc_id", "n_words", "n_removed", "kept_text")]
+    reported = rows(result, "doc_id", "n_words", "n_removed", "kept_text")
+    found = [(*row, corpus.words_of(kept)) for *row, kept in reported]
     assert corpus.nulls_first(found) == corpus.nulls_first(brute_force(records, window))
 
 
@@ -41,7 +42,8 @@ def patchwork(seed):
         for _ in range(chance.randint(0, 4)):
             quoted = chance.choice(texts)
             start = chance.randint(0, len(quoted))
-            words += corpus.prose(chance, chance.randint(0, 20)) + quoted[start : start + chance.choice([11, 12, 13, 14, 60])]
+            words += corpus.prose(chance, chance.randint(0, 20))
+            words += quoted[start : start + chance.choice([11, 12, 13, 14, 60])]
         texts.append(words)
     spelled = [corpus.spaced(chance, words) for words in texts] + [" ".join(texts[0])] * 80
     return list(zip(chance.sample(range(-500, 500), len(spelled)), spelled)) + corpus.odd_texts(1000)
@@ -80,7 +82,8 @@ def test_empty_table_and_clashing_columns(spark):
 
 def test_report_on_the_given_documents_shuffles_their_text_once(spark):
     expected = [
-        (*row, hashlib.sha256(" ".join(kept).encode()).hexdigest()) for *row, kept in brute_force(corpus.given_texts(), 13)
+        (*row, hashlib.sha256(" ".join(kept).encode()).hexdigest())
+        for *row, kept in brute_force(corpus.given_texts(), 13)
     ]
     report = repeated_passages(spark, data_folder("sf0.01"))
     assert sorted(map(tuple, report.collect())) == sorted(expected)

@@ -37,7 +37,8 @@ def test_every_byte_of_a_long_word_counts():
 
 
 def test_pieces_hold_whole_texts_in_order():
-    assert list(pieces(pa.array(["a" * 500, None, "b", "c" * 90, "d"]), 200)) == [[b"a" * 500], [b""], [b"b", b"c" * 90], [b"d"]]
+    texts = pa.array(["a" * 500, None, "b", "c" * 90, "d"])
+    assert list(pieces(texts, 200)) == [[b"a" * 500], [b""], [b"b", b"c" * 90], [b"d"]]
     assert bounded_slices(np.array([], np.int64), 5) == []
 
 

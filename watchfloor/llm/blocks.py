@@ -67,7 +67,9 @@ class BlockedCorpus:
         placed = rows.join(broadcast_if_small(crowded), "content", "left")
         self.rows = self._deal(placed.select(block.alias("block"), "doc_id", "text", "row"), "block")
 
-    def visit(self, mail: DataFrame, work: Callable[[Block, pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
+    def visit(
+        self, mail: DataFrame, work: Callable[[Block, pa.Table], pa.Table], schema: StructType | str
+    ) -> DataFrame:
         """Call ``work`` with each block and the rows of ``mail`` that name it in their ``block`` column."""
         paired = self.rows.groupBy("block").cogroup(self._deal(mail, "block").groupBy("block"))
         return paired.applyInArrow(lambda rows, received: work(Block(rows), received), schema)

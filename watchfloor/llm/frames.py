@@ -63,7 +63,8 @@ def with_group_totals(rows: DataFrame, key: str, spread_by: str, **aggregates: C
 
 def packed_row(docs: DataFrame, without: Sequence[str] = ()) -> Column:
     """The input's columns as one struct named ``row``, where they can't clash with working columns."""
-    return F.struct(*(_column(name) for name in _others(docs, without))).alias("row")
+    columns = [_column(name) for name in _others(docs, without)]
+    return F.struct(columns or [F.lit(True).alias("present")]).alias("row")
 
 
 def unpacked_row(docs: DataFrame, without: Sequence[str] = (), beside: Sequence[str] = ()) -> list[Column]:

@@ -151,9 +151,8 @@ class JaccardJoin:
         part, whole = self._threshold.numerator, self._threshold.denominator
         size, length = F.col("n_shingles"), F.size("shared").cast("long")
         prefix_length = F.expr(f"size(shared) - (n_shingles * {part} + {whole - 1}) div {whole} + 1").cast("int")
-        prefixes = save_step(
-            sets.select("node", "label", size, length.alias("length"), F.slice("shared", 1, prefix_length).alias("prefix"))
-        )
+        prefix = F.slice("shared", 1, prefix_length).alias("prefix")
+        prefixes = save_step(sets.select("node", "label", size, length.alias("length"), prefix))
         postings = (
             with_group_totals(prefixes, "label", "node", members=F.count("*"))
             .select("*", F.posexplode("prefix").alias("place", "shingle"))
@@ -174,7 +173,7 @@ class JaccardJoin:
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep one row, with the smallest ``doc_id``, of each group that ``JaccardJoin`` connects. Columns are unchanged."""
+    """Keep one unchanged row, with the smallest ``doc_id``, of each group that ``JaccardJoin`` connects."""
     wrapped = docs.select("doc_id", "text", packed_row(docs, without=["text"]))
     judged = JaccardJoin(wrapped, width, threshold, keep_text=True).components()
     return judged.where("kept").select(*unpacked_row(docs, beside=["text"]))

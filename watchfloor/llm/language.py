@@ -14,7 +14,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.llm.frames import packed_row, unpacked_row, with_fields
@@ -25,6 +25,7 @@ from watchfloor.shipping import ship_package
 UNDETERMINED = "und"
 
 _LONGEST_GRAM = 3
+_STRETCH = 2**18
 _FEATURE_BITS = 18
 _FEATURES = 2**_FEATURE_BITS
 _MOST_LANGUAGES = 256
@@ -84,7 +85,7 @@ def train_language_model(
     """
     ship_package(docs.sparkSession)
     labelled = docs.select(F.col("lang").cast("string").alias("label"), "text")
-    labelled = labelled.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    labelled = labelled.where(F.col("label").isNotNull() & _has_letter())
     counts = dict(labelled.groupBy("label").count().limit(_MOST_LANGUAGES + 1).collect())
     if len(counts) > _MOST_LANGUAGES:
         raise ValueError(f"lang has more than {_MOST_LANGUAGES} values")
@@ -119,11 +120,20 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The documents in a language that the model recognises with ``min_score`` or more, with their columns unchanged."""
+    """The documents, unchanged, whose language the model recognises with ``min_score`` or more.
+
+    A model that knows no language rejects only the texts without a letter.
+    """
+    if not model.languages:
+        return docs.where(_has_letter())
     judged = identify_language(docs.select(packed_row(docs), "text"), model)
     return judged.where((F.col("score") > 0) & (F.col("score") >= min_score)).select(*unpacked_row(docs))
 
 
+def _has_letter() -> Column:
+    return F.col("text").rlike(r"\p{L}")
+
+
 class _RegularisedLeader:
     """FTRL-Proximal on the softmax loss. Each step touches only the features of its batch."""
 
@@ -191,17 +201,29 @@ def _lower_cased(texts: list[bytes]) -> list[str]:
 
 
 def _gram_counts(strings: list[str]) -> SparseRows:
-    """How often each text has each hashed n-gram. A piece has few enough texts for both to fit into 32 bits."""
-    characters = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32)
-    texts = np.repeat(np.arange(len(strings), dtype=np.uint32) << _FEATURE_BITS, [len(string) for string in strings])
+    """How often each text has each hashed n-gram. A very long text is counted in stretches."""
+    joined, ends = "".join(strings), np.cumsum([len(string) for string in strings])
+    keys, counts = tally(_gram_keys(joined, ends, 0))
+    for start in range(_STRETCH, len(joined), _STRETCH):
+        more_keys, more_counts = tally(_gram_keys(joined, ends, start))
+        keys, places = np.unique(np.concatenate([keys, more_keys]), return_inverse=True)
+        counts = np.bincount(places, np.concatenate([counts, more_counts]))
+    lengths = np.bincount(keys >> _FEATURE_BITS, minlength=len(strings))
+    return SparseRows(lengths, keys & (_FEATURES - 1), counts.astype(np.float32))
+
+
+def _gram_keys(joined: str, ends: np.ndarray, start: int) -> np.ndarray:
+    """Text number and hash of each n-gram that begins in one stretch. A piece's texts are few enough for 32 bits."""
+    characters = np.frombuffer(joined[start : start + _STRETCH + _LONGEST_GRAM].encode("utf-32-le"), np.uint32)
+    lengths = np.diff(np.clip(ends - start, 0, len(characters)), prepend=0)
+    texts = np.repeat(np.arange(len(ends), dtype=np.uint32) << _FEATURE_BITS, lengths)
     keys, hashes = [], np.ones(len(characters) + 1, np.uint32)
     for last in range(_LONGEST_GRAM):
         hashes = ((hashes[:-1] >> 7) + hashes[:-1] + characters[last:]) * _MULTIPLIER
-        within_one_text = texts[last:] == texts[: len(hashes)]
-        keys.append((texts[last:] | hashes >> (32 - _FEATURE_BITS))[within_one_text])
-    distinct, counts = tally(np.concatenate(keys))
-    lengths = np.bincount(distinct >> _FEATURE_BITS, minlength=len(strings))
-    return SparseRows(lengths, distinct & (_FEATURES - 1), counts.astype(np.float32))
+        counted = texts[last:] == texts[: len(hashes)]
+        counted[_STRETCH:] = False
+        keys.append((texts[last:] | hashes >> (32 - _FEATURE_BITS))[counted])
+    return np.concatenate(keys)
 
 
 def _tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:

@@ -97,7 +97,8 @@ class SourceMix:
         block = F.shiftright("turn", _DRAW_BITS - (4 * shuffle_partitions(entries)).bit_length())
         summed = running_sums(offered, ["key"], ["turn"], block, served=F.col("size"))
         targets = broadcast_if_small(self._targets.where("target > 0").select("key", "target"))
-        timed = summed.join(targets, "key").select(*offered.columns, (F.col("served") / F.col("target")).alias("finish"))
+        finish = (F.col("served") / F.col("target")).alias("finish")
+        timed = summed.join(targets, "key").select(*offered.columns, finish)
         return sum_so_far(timed.orderBy("finish", "turn", "key"), "position", F.col("size"), keep=save_step)
 
     def _with_copies(self) -> DataFrame:

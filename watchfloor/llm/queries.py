@@ -96,7 +96,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = _texts(spark, data_dir), in_fold(0, 5)
     model = train_from_labels(docs.where(~held_out), read_corpus_table(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= 0.5).cast("int")
-    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

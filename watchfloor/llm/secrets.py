@@ -83,7 +83,9 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
         return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
 
     patterns = F.concat(
-        _spans(text, _ASSIGNMENT, "assign", is_long_enough), _spans(text, _ACCESS_KEY, "access"), _spans(text, _HEX, "hex")
+        _spans(text, _ASSIGNMENT, "assign", is_long_enough),
+        _spans(text, _ACCESS_KEY, "access"),
+        _spans(text, _HEX, "hex"),
     )
     return with_fields(docs, F.struct(F.transform(let(patterns, with_random), named).alias("secrets")), ["secrets"])
 
@@ -115,7 +117,7 @@ def randomness_tests(token: Column) -> Column:
 
 
 def _uniformity_test(ranks: Column, symbols: Column) -> Column:
-    """Pearson's chi-squared over five stretches of the alphabet. With four degrees of freedom, its tail is elementary."""
+    """Pearson's chi-squared over five stretches of the alphabet. Its tail has a closed form."""
 
     def deviation(cell: Column) -> Column:
         low, high = F.floor(cell * symbols / _CELLS), F.floor((cell + 1) * symbols / _CELLS)
@@ -204,9 +206,11 @@ def _scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column
 
     def double(totals: Column, exponent: Column) -> Column:
         stride = F.pow(2, exponent).cast("int")
-        return F.transform(
-            totals, lambda total, place: F.when(place >= stride, combine(total, totals[place - stride])).otherwise(total)
-        )
+
+        def add_earlier(total: Column, place: Column) -> Column:
+            return F.when(place >= stride, combine(total, totals[place - stride])).otherwise(total)
+
+        return F.transform(totals, add_earlier)
 
     def scan(known: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(known) + 1))), known, double)

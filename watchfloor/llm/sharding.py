@@ -8,6 +8,7 @@ maximum in every dimension let readers skip it, whichever dimensions they filter
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ def assign_shards(
 
     metadata = save_step(rows.select(*measured))
     total = metadata.count()
-    cells = run_together(docs.sparkSession, *(lambda name=name: _cell(metadata, name, total, bits) for name in measured))
+    cells = run_together(docs.sparkSession, *(partial(_cell, metadata, name, total, bits) for name in measured))
     along_curve = rows.withColumn("curve_index", hilbert_index(cells, bits)).orderBy("curve_index", *order)
     numbered = number_rows(along_curve.drop(*order), "number", keep=save_step).withColumn("number", F.col("number") - 1)
 
@@ -105,7 +106,7 @@ def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
 
 def _cell(metadata: DataFrame, name: str, total: int, bits: int) -> Column:
     """Maps a value to the cell of its middle rank among all rows. Only each cell's least value is fetched."""
-    counts = sum_so_far(metadata.groupBy(name).count().orderBy(name), "upto", F.col("count"), keep=save_step)
+    counts = sum_so_far(metadata.groupBy(name).count().orderBy(name), "upto", F.col("count"))
     cell = F.floor((F.col("upto") - F.col("count") / 2) * 2**bits / max(total, 1))
     least = dict(sorted(counts.dropna(subset=name).groupBy(cell).agg(F.min(name)).collect()))
     if not least:

@@ -45,7 +45,8 @@ class ToxicityModel:
 
     def score(self, texts: list[bytes]) -> pa.Array:
         counts = _term_counts(texts, self._wanted)
-        return pa.array(_sigmoid(counts.row_sums(self.weights[self.features.searchsorted(counts.columns)] * counts.values) + self.bias))
+        terms = self.weights[self.features.searchsorted(counts.columns)] * counts.values
+        return pa.array(_sigmoid(counts.row_sums(terms) + self.bias))
 
     @cached_property
     def _wanted(self) -> np.ndarray:
@@ -79,7 +80,8 @@ def train_from_labels(docs: DataFrame, labels: DataFrame, **bounds) -> ToxicityM
     The other labels only give the prior. A document with several labels is toxic if any says so; null ids and null
     labels are ignored. ``bounds`` are those of ``train_toxicity_model``.
     """
-    verdicts = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max(F.col("toxic") == 1).alias("toxic"))
+    stated = labels.select("doc_id", "toxic").dropna()
+    verdicts = stated.groupBy("doc_id").agg(F.max(F.col("toxic") == 1).alias("toxic"))
     prior = verdicts.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
     confirmed = broadcast_if_small(save_step(verdicts.where("toxic").select("doc_id")))
     return train_toxicity_model(docs.join(confirmed, "doc_id", "left_semi"), docs, prior, **bounds)
@@ -122,7 +124,8 @@ def _risk_gradient(counts: SparseRows, is_toxic: np.ndarray, prior: float, param
     direction = 1 if as_harmless @ scores >= 0 else -_CLIMB
     slopes = (direction * as_harmless * scores - as_toxic) * (1 - scores)
     penalties = one_example * (_L1 + _L2 * weights)
-    return np.append(np.bincount(counts.columns, slopes[counts.rows] * counts.values, len(weights)) + penalties, slopes.sum())
+    of_weights = np.bincount(counts.columns, slopes[counts.rows] * counts.values, len(weights))
+    return np.append(of_weights + penalties, slopes.sum())
 
 
 def _descend(gradient_at: Callable[[np.ndarray], np.ndarray], parameters: np.ndarray, steps: int) -> np.ndarray:
@@ -172,7 +175,8 @@ def _term_counts(texts: list[bytes], wanted: np.ndarray | None) -> SparseRows:
         features, owners = features[chosen], owners[chosen]
     pairs, counts = tally(owners.astype(np.int64) << _FEATURE_BITS | features)
     columns = (pairs & (2**_FEATURE_BITS - 1)).astype(np.uint32)
-    return SparseRows(np.bincount(pairs >> _FEATURE_BITS, minlength=len(texts)), columns, np.minimum(counts, _MOST_COUNTED).astype(np.int8))
+    lengths = np.bincount(pairs >> _FEATURE_BITS, minlength=len(texts))
+    return SparseRows(lengths, columns, np.minimum(counts, _MOST_COUNTED).astype(np.int8))
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

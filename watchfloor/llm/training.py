@@ -8,12 +8,11 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.llm.frames import save_step, whole_text
+from watchfloor.llm.frames import save_step, whole_text, with_group_totals
 from watchfloor.llm.words import offsets, pieces, ranges
-from watchfloor.operators.ordered import top_rows
 from watchfloor.shipping import ship_package
 
 # Models see this many bytes of text at once, so that the arrays they build stay in the processor's cache.
@@ -31,15 +30,24 @@ def bounded_sample(examples: DataFrame, rows_per_label: int, bytes_per_label: in
     The choice is made on hashes and sizes, and depends on nothing but the texts. A label's first text is taken even
     if it alone exceeds the bytes. Returns ``label``, ``text`` and ``draw``, the text's hash.
     """
-    drawn = examples.select("label", whole_text().alias("text")).withColumn("draw", F.xxhash64("text"))
-    tickets = drawn.groupBy("label", "draw").agg(F.max(F.octet_length("text")).alias("size"))
-    first = top_rows(tickets, ["label"], ["draw"], rows_per_label)
-    fits = (F.sum("size").over(Window.partitionBy("label").orderBy("draw")) <= bytes_per_label) | (F.col("rank") == 1)
-    chosen = save_step(first.withColumn("fits", fits).where("fits").select("label", "draw"))
+    drawn = examples.select("label", whole_text().alias("text")).dropna().withColumn("draw", F.xxhash64("text"))
+    tickets = save_step(drawn.groupBy("label", "draw").agg(F.max(F.octet_length("text")).cast("long").alias("size")))
+    lowest = _lowest_draws(tickets, rows_per_label).toArrow().sort_by("draw")
+    by_label = lowest.to_pandas().groupby("label")
+    rank, bytes_so_far = by_label.cumcount(), by_label["size"].cumsum()
+    fits = (rank == 0) | ((rank < rows_per_label) & (bytes_so_far <= bytes_per_label))
+    chosen = examples.sparkSession.createDataFrame(lowest.filter(fits.to_numpy()))
     sample = drawn.join(F.broadcast(chosen), ["label", "draw"], "left_semi").dropDuplicates(["label", "draw"])
     return sample.toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
 
 
+def _lowest_draws(tickets: DataFrame, wanted: int) -> DataFrame:
+    """About twice the ``wanted`` tickets of each label. Draws are uniform, so a threshold finds them without a sort."""
+    position = F.col("draw") / 2.0**64 + 0.5
+    counted = with_group_totals(tickets, "label", "draw", tickets=F.count("*"))
+    return counted.where(position * F.col("tickets") <= 2 * wanted + 50).select(*tickets.columns)
+
+
 def text_scorer(docs: DataFrame, score: Callable[[list[bytes]], pa.Array], returns: str) -> Column:
     """Apply a model of fixed size to the ``text`` column, in pieces of bounded size."""
     ship_package(docs.sparkSession)
