@@ -22,7 +22,7 @@ from watchfloor.llm.sharding import assign_shards
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that ``lang`` names, and keep the documents that are more likely than not in one of them.
 
-    Null texts and those without a letter go. A null ``lang`` is no reason to go, but some document must have one.
+    Null texts and those without a letter go. A null ``lang`` is no reason to go, even if all are null.
     """
     return keep_identified(docs, train_language_model(docs), min_score=0.5)
 
