@@ -16,6 +16,7 @@ from watchfloor.session import sql_settings
 from watchfloor.sources import versioned
 from watchfloor.sources.archive import WorkingArchive
 from watchfloor.sources.exports import write_snapshot
+from watchfloor.sources.files import finished_subfolders
 from watchfloor.sources.tables import read_tables
 from watchfloor.streaming.live_dispositions import ArchiveStream
 from watchfloor.streaming.live_reports import FalseAlarmRateStream
@@ -56,7 +57,8 @@ def assert_cut_down_before_any_shuffle(plans, table):
     assert scans
     for lines, place in scans:
         assert re.search(r"PushedFilters: \[.*(In|EqualTo|GreaterThanOrEqual)\(", lines[place])
-        assert next(step for step in steps_above(lines, place) if re.search("Exchange|Join", step)) == "BroadcastHashJoin"
+        first = next(step for step in steps_above(lines, place) if re.search("Exchange|Join", step))
+        assert first == "BroadcastHashJoin"
 
 
 def log_of(spark, request_id, *payloads):
@@ -99,8 +101,13 @@ def test_merging_alarms_reads_only_the_days_they_reach(spark, tmp_path, plans):
 
 
 def test_a_load_lists_each_log_once(spark, tmp_path, monkeypatch):
-    newest, listed, list_folders = NewestAlarms(AlarmStore(spark, str(tmp_path)), 2), Counter(), versioned.finished_subfolders
-    monkeypatch.setattr(versioned, "finished_subfolders", lambda *where: listed.update(where[1:]) or list_folders(*where))
+    newest, listed = NewestAlarms(AlarmStore(spark, str(tmp_path)), 2), Counter()
+
+    def counted_listing(session, folder):
+        listed[folder] += 1
+        return finished_subfolders(session, folder)
+
+    monkeypatch.setattr(versioned, "finished_subfolders", counted_listing)
     for request_id in (1, 2):
         listed.clear()
         with versioned.listing_once(str(tmp_path)):
@@ -125,7 +132,8 @@ def test_rolling_rates_are_in_order_over_many_partitions(spark):
 
 @pytest.mark.parametrize("flooded", [False, True])
 def test_both_trailing_methods_keep_rows_without_a_camera(spark, flooded):
-    counted = trailing_counts(alarms_at(spark, {None: [0, 30, 4000], 1: [10]}), {"minute": 60, "day": 86400}, flooded=flooded)
+    alarms = alarms_at(spark, {None: [0, 30, 4000], 1: [10]})
+    counted = trailing_counts(alarms, {"minute": 60, "day": 86400}, flooded=flooded)
     assert rows(counted, "alarm_id", "minute", "day") == [(1, 0, 0), (2, 1, 1), (3, 0, 2), (4, 0, 0)]
 
 

@@ -22,6 +22,7 @@ from watchfloor.sources.exports import export_anomalies, read_export, write_csv
 from watchfloor.sources.tables import SchemaMismatch
 
 HEADER = ["camera_id", "note", "alarm_type", "timestamp", "alarm_id"]
+FIELDS_WITH_LINE_BREAKS = ['"a\r\nb"', '"\n\n"', '",""\n"",\n5"" x"', '"\n,"', '"' + "long\n" * 400 + '"']
 
 
 def write_alarm_file(path: Path, alarms: list[tuple]) -> str:
@@ -166,11 +167,15 @@ def test_a_file_with_a_quoted_line_break_is_read_by_many_tasks_in_file_order(spa
 
 
 @pytest.mark.parametrize("split_bytes", [700, 2**27])
-@pytest.mark.parametrize("broken_fields", [[], ['"a\r\nb"', '"\n\n"', '",""\n"",\n5"" x"', '"\n,"', '"' + "long\n" * 400 + '"']])
-def test_the_same_bytes_give_the_same_rows_however_they_are_split(spark, tmp_path, monkeypatch, split_bytes, broken_fields):
+@pytest.mark.parametrize("broken", [[], FIELDS_WITH_LINE_BREAKS])
+def test_the_same_bytes_give_the_same_rows_however_they_are_split(spark, tmp_path, monkeypatch, split_bytes, broken):
     random, expected = Random(1), []
-    fields = ["", " ", "x", "é😀", '""', '"a,b"', '"say ""hi"""', '5" pipe', "back\\"] * 9 + broken_fields
-    for name, header in (("a.csv", "\ufeffalarm_id,timestamp,camera_id,alarm_type\n"), ("b.csv", '\r\n"alarm_id",timestamp,camera_id,alarm_type\r\n')):
+    fields = ["", " ", "x", "é😀", '""', '"a,b"', '"say ""hi"""', '5" pipe', "back\\"] * 9 + broken
+    headers = {
+        "a.csv": "\ufeffalarm_id,timestamp,camera_id,alarm_type\n",
+        "b.csv": '\r\n"alarm_id",timestamp,camera_id,alarm_type\r\n',
+    }
+    for name, header in headers.items():
         records = (",".join(random.choices(fields, k=random.randint(1, 5))) for _ in range(120))
         body = "".join(record + random.choice(["\n", "\r\n", "\n\n", "\r\n\r\n"]) for record in records) + "last"
         (tmp_path / name).write_bytes((header + body).encode())

@@ -80,7 +80,8 @@ def test_metadata_keeps_its_value(spark, store):
 
 def request_with_metadata(request_id, text, bulk):
     """A request whose metadata is spelled exactly as given."""
-    *envelope, body = write_request(request_id, [payload("B"), payload("A", metadata=0)] if bulk else payload("A", metadata=0))
+    single = payload("A", metadata=0)
+    *envelope, body = write_request(request_id, [payload("B"), single] if bulk else single)
     return *envelope, body.replace('"metadata": 0', f'"metadata": {text}')
 
 
@@ -89,7 +90,8 @@ def test_metadata_numbers_keep_their_exact_value(spark, store, bulk):
     numbers = "1e400, -1E-400, 1234567890123456789012345678901234567890123, 1.2345678901234567891e3, 0.1"
     text = f'{{"z": [{numbers}], "1|": "|", "q\\"1e5": "7|\\\\", "": {{"metadata": null}}}}'
     log = frame(spark, "api_requests", [request_with_metadata(1, text, bulk)])
-    preview = upserts.upsert_events(frame(spark, "alarm_events", []), requests.accepted_payloads(requests.check_write_requests(log)))
+    payloads = requests.accepted_payloads(requests.check_write_requests(log))
+    preview = upserts.upsert_events(frame(spark, "alarm_events", []), payloads)
     for result in (store.ingest(log), store.alarms(), preview):
         found = dict(rows(result, "alarm_id", "metadata"))
         assert json.loads(found["A"], parse_float=Decimal) == json.loads(text, parse_float=Decimal)

@@ -90,7 +90,8 @@ class AlarmStore:
             winners = last_arrivals(checked.where(F.col("reason").isNull()), ["line_no"])
             alarms = winners.withColumns({"event_ts": F.col("alarm_ts"), "metadata": F.lit(None)})
             requested = self.table.all_versions().select("alarm_id", *_LAST_PAYLOAD).dropna()
-            self.table.upsert(version, alarms.join(last_per_key(requested, ["alarm_id"], _LAST_PAYLOAD), "alarm_id", "left"))
+            last_payloads = last_per_key(requested, ["alarm_id"], _LAST_PAYLOAD)
+            self.table.upsert(version, alarms.join(last_payloads, "alarm_id", "left"))
 
     def _begin_load(self) -> int:
         """The next version number, with whatever a stopped load wrote under it made void."""

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchfloor.functions.numbers import int_div, total_where
-from watchfloor.functions.times import DAY, micros_between, shifted, utc_date, utc_hour
+from watchfloor.functions.times import DAY, micros_between, utc_date, utc_hour
 from watchfloor.operators.events import event_starts
 from watchfloor.operators.frames import fetch_times, stack
 from watchfloor.operators.ordered import number_rows

@@ -141,7 +141,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def number_rows(sorted_rows: DataFrame, name: str, keep: Keeper = materialize) -> DataFrame:
-    """Number sorted rows from 1 without gaps. They stay in their order if ``keep`` preserves it, as the default does."""
+    """Number sorted rows from 1 without gaps. With the default ``keep``, they also stay in their order."""
     placed = _pin_places(sorted_rows, keep)
     sizes, origins = _per_range(placed, F.count("*"), F.min("_place"), default=0)
     offsets = [before - origin for before, origin in zip(accumulate(sizes, initial=0), origins)]

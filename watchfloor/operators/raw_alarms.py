@@ -117,7 +117,8 @@ def profile_by_camera(raw: DataFrame) -> DataFrame:
         (first_uses, {"first_uses": F.count("*")}),
     ]
     per_camera = stack(
-        source.groupBy("camera_id").agg(*(value.alias(name) for name, value in named.items())) for source, named in figures
+        source.groupBy("camera_id").agg(*(value.alias(name) for name, value in named.items()))
+        for source, named in figures
     )
     return per_camera.groupBy("camera_id").agg(
         total("rows").alias("row_count"),

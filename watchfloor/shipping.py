@@ -2,29 +2,38 @@
 
 from __future__ import annotations
 
-import tempfile
+import io
 import zipfile
+from contextlib import closing
 from pathlib import Path
 from threading import Lock
 
 from pyspark.sql import SparkSession
 
+from watchfloor.sources.files import file_system
+from watchfloor.sources.workspace import scratch_folder
+
 _PACKAGE = Path(__file__).resolve().parent
 _ARCHIVE = f"{_PACKAGE.name}.zip"
 _LOCK = Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Send the package's source to all present and future executors, unless ``--py-files`` already did.
-
-    Only the submitting process reads the archive from its own disk; Spark serves it to the executors.
-    """
+    """Send the package's source to all executors by way of the shared folder, unless ``--py-files`` already did."""
     context = spark.sparkContext
     with _LOCK:
-        if any(name.endswith(f"/{_ARCHIVE}") for name in context.listFiles):
+        if not _PACKAGE.is_dir() or any(name.endswith(f"/{_ARCHIVE}") for name in context.listFiles):
             return
-        path = Path(tempfile.mkdtemp(prefix="watchfloor-"), _ARCHIVE)
-        with zipfile.ZipFile(path, "w") as archive:
-            for source in sorted(_PACKAGE.rglob("*.py")):
-                archive.write(source, source.relative_to(_PACKAGE.parent))
-        context.addPyFile(str(path))
+        path = f"{scratch_folder(spark, 'package')}/{_ARCHIVE}"
+        fs, location = file_system(spark, path)
+        with closing(fs.create(location)) as stream:
+            stream.write(_zipped_source())
+        context.addPyFile(path)
+
+
+def _zipped_source() -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+        for source in sorted(_PACKAGE.rglob("*.py")):
+            archive.write(source, source.relative_to(_PACKAGE.parent))
+    return content.getvalue()

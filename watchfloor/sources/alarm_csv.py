@@ -116,10 +116,11 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     settled = F.when(from_outside == from_inside, 2 * line_no + (from_outside.cast("int") + F.col("flips")) % 2)
     traced = max_before(flipped, "settled", settled, ["file_no"], line_no, block)
     continues = (F.coalesce("settled", F.lit(0)) + F.col("flips") - flip) % 2 == 1
-    marked = materialize_as_table(traced.select("file_no", "line_no", "text", from_outside, continues.alias("continues")))
+    marked = materialize_as_table(traced.select(*lines.columns, continues.alias("continues")))
 
     is_part = F.col("continues") | from_outside
-    parts = max_before(marked.where(is_part), "opened", F.when(~F.col("continues"), line_no), ["file_no"], line_no, block)
+    opening = F.when(~F.col("continues"), line_no)
+    parts = max_before(marked.where(is_part), "opened", opening, ["file_no"], line_no, block)
     whole = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"], "\n")
     joined = parts.groupBy(F.when(F.col("continues"), F.col("opened")).otherwise(line_no).alias("first")).agg(whole)
     return stack([marked.where(~is_part).select("line_no", "text"), joined.toDF("line_no", "text")])

@@ -127,7 +127,7 @@ class KeyedTable:
         return max(self.snapshots.last_batch(), self.digests.last_batch())
 
     def replace(self, version: int, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. Each file gets one range of the sort order, so that filters skip the others."""
+        """Make ``rows`` the whole table. Each file gets one range of the sort order, so that filters skip most."""
         layout = self.snapshots.sort_by
         self.snapshots.write(version, rows.repartitionByRange(*layout) if layout else rows)
 
@@ -175,7 +175,8 @@ class KeyedTable:
         if not set(wanted.columns) <= set(self.keys):
             # A later version of a row may have other values in those columns.
             found = materialize(found)
-            newest = Restriction(found.select(*self.keys))(versions).groupBy(*self.keys).agg(F.max("batch").alias("batch"))
+            history = Restriction(found.select(*self.keys))(versions)
+            newest = history.groupBy(*self.keys).agg(F.max("batch").alias("batch"))
             found = found.join(newest, [*self.keys, "batch"], "left_semi")
         return found.where("deleted IS NOT TRUE").select(*self.snapshots.schema.names)
 
