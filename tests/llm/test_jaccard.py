@@ -91,6 +91,22 @@ def test_components_match_brute_force(spark, width, threshold, bounds):
     assert len(kept) == group_count and all(doc_id == first for doc_id, first in kept)
 
 
+def test_a_crowd_that_links_only_through_one_text_is_not_compared_pair_by_pair(spark, monkeypatch):
+    """Each page is a template plus words of its own, too many to link with any other page."""
+    template = [f"w{number}" for number in range(90)]
+    pages = [" ".join(template + [f"own{page}.{n}" for n in range(12 if page else 0)]) for page in range(3_000)]
+    seats, join_tiles = [], JaccardJoin._links_in_tiles
+
+    def counted(join, seated):
+        seats.append(seated.count())
+        return join_tiles(join, seated)
+
+    monkeypatch.setattr(JaccardJoin, "_links_in_tiles", counted)
+    result = JaccardJoin(corpus.texts_frame(spark, list(enumerate(pages))), 4, 0.85).components()
+    assert rows(result.groupBy("component_id").count()) == [(0, len(pages))]
+    assert sum(seats) < 2.2 * len(pages)
+
+
 def test_no_link_between_different_texts_is_lost(spark):
     texts = list(dict.fromkeys(text for _, text in families(9) if text))
     join = JaccardJoin(corpus.texts_frame(spark, list(enumerate(texts))), 4, 0.7, tile_weight=12_000)

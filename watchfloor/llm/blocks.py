@@ -58,7 +58,8 @@ class BlockedCorpus:
         weight = F.sum(F.octet_length(whole_text()).cast("long") + _ROW_BYTES)
         contents = save_step(rows.groupBy("content").agg(weight.alias("weight"), F.count("*").alias("copies")))
         total = contents.agg(F.sum("weight")).first()[0] or 1
-        self.count = max(shuffle_partitions(docs), math.ceil(total / block_bytes))
+        self._tasks = shuffle_partitions(docs)
+        self.count = self._tasks * math.ceil(total / block_bytes / self._tasks)
 
         quarter_blocks = F.ceil(F.col("weight") * (4 * self.count / total))
         crowded = contents.select("content", F.least(quarter_blocks, "copies").alias("salts")).where("salts > 1")
@@ -102,7 +103,8 @@ class BlockedCorpus:
         return StructType([*self.rows.select(*columns).schema, *StructType.fromDDL(added)])
 
     def _deal(self, rows: DataFrame, column: str) -> DataFrame:
-        return rows.repartitionById(self.count, column)
+        """Every task gets equally many blocks, and works through them one at a time."""
+        return rows.repartitionById(self._tasks, column)
 
 
 _REPORT = "block int, bucket int, keys array<int>, counts array<smallint>"

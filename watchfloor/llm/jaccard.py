@@ -2,8 +2,8 @@
 
 1. **Order.** Shingles are counted over the whole corpus and ordered rarest first. A text with too many shingles
    of its own can't reach the threshold with any other, and drops out. Copies of a text in one block are one *node*.
-2. **Link the obvious.** Nodes with the same least hash are joined in tiles of bounded size. That connects even a
-   huge group of near copies with work in proportion to its size.
+2. **Link the obvious.** Nodes with the same least hash are joined in small tiles, each with the group's most central
+   node. That connects even a huge group of near copies with work in proportion to its size.
 3. **Link the rest.** Sets that reach the threshold share a shingle of their prefixes. Wherever nodes that aren't
    connected yet do so, they meet in a tile. This step alone makes the result exact.
 
@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchfloor.functions.numbers import total_where
 from watchfloor.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus, lists, with_columns
 from watchfloor.llm.components import label_components
 from watchfloor.llm.frames import packed_row, save_step, unpacked_row, with_group_totals
@@ -35,6 +36,10 @@ from watchfloor.shipping import ship_package
 TILE_WEIGHT = 400_000
 _SET_WEIGHT = 1_000
 
+# So many small tiles weigh as much as a full one. They hold a few sets at least, or the centre's copies would dominate.
+_SMALL_TILES = 8
+_FEWEST_SETS = 8
+
 _HASH_BITS = 57
 _SKETCHES = 2
 _NODES = "node long, first_id long, is_first boolean, n_shingles long, shared array<long>, sketches array<long>"
@@ -76,9 +81,9 @@ class JaccardJoin:
 
         ``kept`` marks exactly one row of each component, one that has that id.
         """
-        obvious = label_components(self._obvious_links())
+        obvious = label_components(self._links_in_tiles(self._seats_by_sketch()))
         labelled = self._sets.join(obvious, "node", "left").withColumn("label", F.coalesce("component", "node"))
-        remaining = self._links_in_tiles(self._tiles_by_prefix(labelled.drop("component", "sketches")))
+        remaining = self._links_in_tiles(self._seats_by_prefix(labelled.drop("component", "sketches")))
         linked = label_components(obvious.toDF("a", "b").unionByName(remaining))
 
         members = self._rows.where("is_first").select("node", "doc_id").join(linked, "node")
@@ -97,50 +102,63 @@ class JaccardJoin:
 
     def links(self) -> DataFrame:
         """Every link, as nodes ``a`` below ``b``. Unlike ``components``, this grows with the square of a cluster."""
-        found = self._links_in_tiles(self._tiles_by_prefix(self._sets.withColumn("label", F.col("node"))), True)
+        found = self._links_in_tiles(self._seats_by_prefix(self._sets.withColumn("label", F.col("node"))), True)
         return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
     def _input_columns(self, replaced: Iterable[str]) -> list[Column]:
         return unpacked_row(self._docs, without=[*self._dropped, *replaced], beside=["text"])
 
-    def _obvious_links(self) -> DataFrame:
-        """Ranges cut a large group anywhere. Each sketch shuffles it differently, which ties the tiles together."""
+    def _links_in_tiles(self, seats: DataFrame, every_link: bool = False) -> DataFrame:
+        """Join the sets within each ``tile``. A seat names a tile, a ``node``, and the ``label`` to report it by."""
+        tiled = seats.join(self._sets, "node").select("tile", "label", "n_shingles", "shared")
+        join = partial(_join_tiles, threshold=self._threshold, every_link=every_link)
+        return tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(join, "a long, b long")
+
+    def _seats_by_sketch(self) -> DataFrame:
+        """A group's centre, the node with the fewest shingles of its own, sits in each of the group's tiles."""
         sketched = self._sets.select(
-            F.explode("sketches").alias("tile"), F.col("node").alias("label"), "n_shingles", "shared"
+            "node",
+            (F.size("shared") + _SET_WEIGHT).alias("weight"),
+            (F.col("n_shingles") - F.size("shared")).alias("own"),
+            F.explode("sketches").alias("sketch"),
         )
-        ordered = sketched.orderBy("tile", F.xxhash64("tile", "label"))
-        join = partial(_join_tiles, threshold=self._threshold, every_link=False, most_weight=self._tile_weight)
-        return ordered.mapInArrow(join, "a long, b long")
-
-    def _links_in_tiles(self, tiled: DataFrame, every_link: bool = False) -> DataFrame:
-        join = partial(_join_tiles, threshold=self._threshold, every_link=every_link, most_weight=float("inf"))
-        return tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(join, "a long, b long")
+        groups = with_group_totals(
+            save_step(sketched),
+            "sketch",
+            "node",
+            parts=F.ceil(F.sum("weight") * _SMALL_TILES / self._tile_weight),
+            members=F.count("*"),
+            centre=F.min(F.struct("own", "node"))["node"],
+        )
+        parts = F.least("parts", F.ceil(F.col("members") / _FEWEST_SETS))
+        drawn = F.array(F.pmod(F.xxhash64("sketch", "node"), parts))
+        taken = F.when(F.col("node") == F.col("centre"), F.sequence(F.lit(0), parts - 1)).otherwise(drawn)
+        seats = groups.where("members > 1").withColumn("part", F.explode(taken))
+        return seats.select("node", F.col("node").alias("label"), F.xxhash64("sketch", "part").alias("tile"))
 
-    def _tiles_by_prefix(self, sets: DataFrame) -> DataFrame:
-        """Copy sets into tiles so that any two with different labels that might link share one.
+    def _seats_by_prefix(self, sets: DataFrame) -> DataFrame:
+        """Seat the nodes so that any two with different labels that might link share a tile.
 
         A group's guests and its hosts are each cut into parts of bounded weight. A tile is a part of guests with
-        one other part. Hosts are connected already, so their parts need not meet each other.
+        one other part. Hosts are connected already, so their parts need not meet each other. Few guests are cheap
+        to copy, so they meet the hosts in small tiles.
         """
         is_host = F.col("label") == F.col("host")
-
-        def parts(chosen: Column) -> Column:
-            return F.greatest(F.ceil(F.sum(F.when(chosen, F.col("weight"))) / self._tile_weight), F.lit(1))
-
+        guest_weight, host_weight = total_where(~is_host, "weight"), total_where(is_host, "weight")
+        host_part = F.least(F.greatest(guest_weight, F.lit(self._tile_weight / _SMALL_TILES)), F.lit(self._tile_weight))
         groups = with_group_totals(
             save_step(self._groups_by_prefix(sets)),
             "host",
             "node",
-            guest_parts=parts(~is_host),
-            host_parts=parts(is_host),
+            guest_parts=F.floor(guest_weight / self._tile_weight) + 1,
+            host_parts=F.floor(host_weight / host_part) + 1,
             mixed=F.min("label") != F.max("label"),
         )
         guests, hosts, draw = F.col("guest_parts"), F.col("host_parts"), F.xxhash64("node")
         own = F.when(is_host, guests + F.pmod(draw, hosts)).otherwise(F.pmod(draw, guests))
         others = F.array_remove(F.sequence(F.lit(0), F.when(is_host, guests).otherwise(guests + hosts) - 1), own)
         tiles = F.transform(others, lambda other: F.xxhash64("host", F.least(own, other), F.greatest(own, other)))
-        seats = groups.where("mixed").select("node", "label", F.explode(tiles).alias("tile"))
-        return seats.join(self._sets, "node").select("tile", "label", "n_shingles", "shared")
+        return groups.where("mixed").select("node", "label", F.explode(tiles).alias("tile"))
 
     def _groups_by_prefix(self, sets: DataFrame) -> DataFrame:
         """Gather the nodes that share a prefix shingle under one ``host``, the largest component among them.
@@ -230,30 +248,15 @@ def _describe_nodes(sets: _ShingleSets, frequencies: np.ndarray, threshold: Frac
     )
 
 
-def _join_tiles(
-    batches: Iterator[pa.RecordBatch], threshold: Fraction, every_link: bool, most_weight: float
-) -> Iterator[pa.RecordBatch]:
-    tiles = (tile for tile in _tiles(batches, most_weight) if len(tile) > 1)
-    links = (link for tile in tiles for link in links_among(tile, threshold, every_link))
+def _join_tiles(batches: Iterator[pa.RecordBatch], threshold: Fraction, every_link: bool) -> Iterator[pa.RecordBatch]:
+    tiles = ([member for _, member in seated] for _, seated in groupby(_seated_sets(batches), key=itemgetter(0)))
+    links = (link for tile in tiles if len(tile) > 1 for link in links_among(tile, threshold, every_link))
     while some := list(islice(links, 10_000)):
         yield pa.record_batch(list(np.array(some, np.int64).T), names=["a", "b"])
 
 
-def _tiles(batches: Iterator[pa.RecordBatch], most_weight: float) -> Iterator[list[TokenSet]]:
-    """The sets of consecutive rows with the same ``tile``, cut wherever they outweigh ``most_weight``."""
-
-    def rows() -> Iterator[tuple[int, TokenSet]]:
-        for batch in batches:
-            tiles, labels, sizes = (batch[name].to_pylist() for name in ("tile", "label", "n_shingles"))
-            shared = (tokens.values.to_numpy() for tokens in batch["shared"])
-            yield from zip(tiles, map(TokenSet, labels, sizes, shared))
-
-    for _, members in groupby(rows(), key=itemgetter(0)):
-        tile, weight = [], 0
-        for _, member in members:
-            if weight > most_weight and len(tile) > 1:
-                yield tile
-                tile, weight = [], 0
-            tile.append(member)
-            weight += len(member.shared) + _SET_WEIGHT
-        yield tile
+def _seated_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, TokenSet]]:
+    for batch in batches:
+        tiles, labels, sizes = (batch[name].to_pylist() for name in ("tile", "label", "n_shingles"))
+        shared = (tokens.values.to_numpy() for tokens in batch["shared"])
+        yield from zip(tiles, map(TokenSet, labels, sizes, shared))
