@@ -91,6 +91,15 @@ def test_components_match_brute_force(spark, width, threshold, bounds):
     assert len(kept) == group_count and all(doc_id == first for doc_id, first in kept)
 
 
+@pytest.mark.parametrize("seats_kept", ["false", "tile % 3 = 0"])
+def test_prefix_tiles_find_whatever_the_sketches_miss(spark, monkeypatch, seats_kept):
+    seats_by_sketch = JaccardJoin._seats_by_sketch
+    monkeypatch.setattr(JaccardJoin, "_seats_by_sketch", lambda join: seats_by_sketch(join).where(seats_kept))
+    records = families(11)
+    result = JaccardJoin(corpus.texts_frame(spark, records), 3, 0.75, tile_weight=9_000).components()
+    assert rows(result, "doc_id", "n_shingles", "component_id") == brute_force(records, 3, 0.75)[0]
+
+
 def test_a_crowd_that_links_only_through_one_text_is_not_compared_pair_by_pair(spark, monkeypatch):
     """Each page is a template plus words of its own, too many to link with any other page."""
     template = [f"w{number}" for number in range(90)]

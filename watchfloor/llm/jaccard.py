@@ -83,7 +83,7 @@ class JaccardJoin:
         """
         obvious = label_components(self._links_in_tiles(self._seats_by_sketch()))
         labelled = self._sets.join(obvious, "node", "left").withColumn("label", F.coalesce("component", "node"))
-        remaining = self._links_in_tiles(self._seats_by_prefix(labelled.drop("component", "sketches")))
+        remaining = self._links_in_tiles(self._seats_by_prefix(labelled))
         linked = label_components(obvious.toDF("a", "b").unionByName(remaining))
 
         members = self._rows.where("is_first").select("node", "doc_id").join(linked, "node")
@@ -139,55 +139,87 @@ class JaccardJoin:
     def _seats_by_prefix(self, sets: DataFrame) -> DataFrame:
         """Seat the nodes so that any two with different labels that might link share a tile.
 
-        A group's guests and its hosts are each cut into parts of bounded weight. A tile is a part of guests with
-        one other part. Hosts are connected already, so their parts need not meet each other. Few guests are cheap
-        to copy, so they meet the hosts in small tiles.
+        A group has strong guests, weak guests and hosts, each cut into parts of bounded weight, and a tile is two
+        parts. Hosts needn't meet each other, as they are connected already. Nor need weak guests, which can link
+        only with smaller sets. A kind with few partners gets small parts, since those partners are cheap to copy.
         """
-        is_host = F.col("label") == F.col("host")
-        guest_weight, host_weight = total_where(~is_host, "weight"), total_where(is_host, "weight")
-        host_part = F.least(F.greatest(guest_weight, F.lit(self._tile_weight / _SMALL_TILES)), F.lit(self._tile_weight))
+        is_host, is_strong = F.col("is_host"), F.col("is_strong") & ~F.col("is_host")
+        is_weak, most = ~is_host & ~is_strong, F.lit(self._tile_weight)
+
+        def parts(kind: Column, partners: Column) -> Column:
+            part_weight = F.least(F.greatest(total_where(partners, "weight"), most / _SMALL_TILES), most)
+            return F.ceil(total_where(kind, "weight") / part_weight)
+
         groups = with_group_totals(
             save_step(self._groups_by_prefix(sets)),
-            "host",
+            "group",
             "node",
-            guest_parts=F.floor(guest_weight / self._tile_weight) + 1,
-            host_parts=F.floor(host_weight / host_part) + 1,
+            strong=parts(is_strong, F.lit(True)),
+            weak=parts(is_weak, ~is_weak),
+            hosts=F.greatest(parts(is_host, ~is_host), F.lit(1)),
             mixed=F.min("label") != F.max("label"),
         )
-        guests, hosts, draw = F.col("guest_parts"), F.col("host_parts"), F.xxhash64("node")
-        own = F.when(is_host, guests + F.pmod(draw, hosts)).otherwise(F.pmod(draw, guests))
-        others = F.array_remove(F.sequence(F.lit(0), F.when(is_host, guests).otherwise(guests + hosts) - 1), own)
-        tiles = F.transform(others, lambda other: F.xxhash64("host", F.least(own, other), F.greatest(own, other)))
+        strong, weak, hosts, draw = F.col("strong"), F.col("weak"), F.col("hosts"), F.xxhash64("node")
+        guests, every_part = strong + weak, strong + weak + hosts
+        own = (
+            F.when(is_strong, F.pmod(draw, strong))
+            .when(is_weak, strong + F.pmod(draw, weak))
+            .otherwise(guests + F.pmod(draw, hosts))
+        )
+        others = (
+            F.when(is_strong, F.array_remove(_numbers(F.lit(0), every_part), own))
+            .when(is_weak, F.concat(_numbers(F.lit(0), strong), _numbers(guests, every_part)))
+            .otherwise(_numbers(F.lit(0), guests))
+        )
+        tiles = F.transform(others, lambda other: F.xxhash64("group", F.least(own, other), F.greatest(own, other)))
         return groups.where("mixed").select("node", "label", F.explode(tiles).alias("tile"))
 
     def _groups_by_prefix(self, sets: DataFrame) -> DataFrame:
-        """Gather the nodes that share a prefix shingle under one ``host``, the largest component among them.
+        """Group the nodes that could link by a prefix shingle. Its *hosts* are the largest component that holds it.
 
-        The many shingles of one cluster thus make one group. A node's ``reach`` is the size of the largest set
-        that it could link with if this were the first shingle they share.
+        All the shingles that most of one component holds make one group, so that its sets aren't copied for each.
+        """
+        size, reach, is_host = F.col("n_shingles"), F.col("reach"), F.col("label") == F.col("host.label")
+        hosted = with_group_totals(
+            self._postings(sets),
+            "shingle",
+            "node",
+            host=F.max(F.struct("members", "label")),
+            mixed=F.min("label") != F.max("label"),
+        )
+        met = with_group_totals(
+            save_step(hosted.where("mixed")),
+            "shingle",
+            "node",
+            holders=F.count("*"),
+            first_holder=F.min("node"),
+            smallest=F.array(F.min(size), F.min(F.when(~is_host, size))),
+            farthest=F.array(F.max(reach), F.max(F.when(~is_host, reach))),
+        )
+        # A guest may link with anyone, a host only with a guest.
+        partners = is_host.cast("int")
+        hopeful = met.where((reach >= F.col("smallest")[partners]) & (size <= F.col("farthest")[partners]))
+        is_rare = 2 * F.col("holders") <= F.col("host.members")
+        group = F.xxhash64("host.label", F.when(is_rare, F.col("first_holder")))
+        return hopeful.groupBy(group.alias("group"), "node", "label", is_host.alias("is_host")).agg(
+            F.max(reach >= size).alias("is_strong"), (F.max("length") + _SET_WEIGHT).alias("weight")
+        )
+
+    def _postings(self, sets: DataFrame) -> DataFrame:
+        """Each ``shingle`` of each node's prefix, with the ``members`` of the node's component.
+
+        ``reach`` is the size of the largest set that the node could link with if this were the first they share.
         """
         part, whole = self._threshold.numerator, self._threshold.denominator
-        size, length = F.col("n_shingles"), F.size("shared").cast("long")
         prefix_length = F.expr(f"size(shared) - (n_shingles * {part} + {whole - 1}) div {whole} + 1").cast("int")
-        prefix = F.slice("shared", 1, prefix_length).alias("prefix")
-        prefixes = save_step(sets.select("node", "label", size, length.alias("length"), prefix))
-        postings = (
+        described = {"prefix": F.slice("shared", 1, prefix_length), "length": F.size("shared").cast("long")}
+        prefixes = save_step(sets.withColumns(described).select("node", "label", "n_shingles", *described))
+        return (
             with_group_totals(prefixes, "label", "node", members=F.count("*"))
             .select("*", F.posexplode("prefix").alias("place", "shingle"))
-            .withColumn("reach", F.expr(f"(length - place) * {part + whole} div {part}") - size)
+            .withColumn("reach", F.expr(f"(length - place) * {part + whole} div {part} - n_shingles"))
             .drop("prefix", "place")
         )
-        met = with_group_totals(
-            postings,
-            "shingle",
-            "node",
-            host=F.max(F.struct("members", "label"))["label"],
-            mixed=F.min("label") != F.max("label"),
-            smallest=F.min(size),
-            farthest=F.max("reach"),
-        )
-        hopeful = met.where(F.col("mixed") & (F.col("reach") >= F.col("smallest")) & (size <= F.col("farthest")))
-        return hopeful.select("host", "node", "label", (F.col("length") + _SET_WEIGHT).alias("weight")).distinct()
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -197,6 +229,10 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     return judged.where("kept").select(*unpacked_row(docs, beside=["text"]))
 
 
+def _numbers(start: Column, stop: Column) -> Column:
+    return F.when(start < stop, F.sequence(start, stop - 1)).otherwise(F.array())
+
+
 class _ShingleSets:
     """The distinct shingles of each distinct text of a block, one set after the other."""
 
