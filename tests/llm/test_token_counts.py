@@ -31,13 +31,15 @@ def library_counts(name, texts):
 @pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE, PIECE_BPE])
 def test_counts_are_those_of_the_library(spark, tmp_path, name):
     chance = random.Random(1)
-    fragments = [" ", "  ", "\n", "\x0b", "\x1c", "\x85", "\xa0", "e", "́", "ΟΔΟΣ", "İ", "'s", "'", "ll", "12", "!?"]
-    fragments += ["<|endoftext|>", "<|ENDOFTEXT|>", "<s>", "😀", "\x00", "word", "ᄀ", "ᅡ"]
+    fragments = [" ", "  ", "\n", "\x0b", "\x1c", "\x85", "\xa0"]
+    fragments += ["e", "́", "ΟΔΟΣ", "İ", "'s", "'", "ll", "12", "!?"]
+    fragments += ["<|endoftext|>", "<|ENDOFTEXT|>", "<s>", "😀", "\x00", "word", "\u1100", "\u1161"]
     texts = ["".join(chance.choices(fragments, k=chance.randint(0, 30))) for _ in range(500)]
     records = [*enumerate([*texts, " ".join(corpus.prose(chance, 20_000))]), *corpus.odd_texts(1000)]
     counts = library_counts(name, [text for _, text in records])
-    result = count_tokens(corpus.texts_frame(spark, records), path_of(name), str(tmp_path))
-    assert rows(result, "doc_id", "text", "n_tokens") == corpus.nulls_first((*row, n) for row, n in zip(records, counts))
+    result = count_tokens(corpus.texts_frame(spark, records), path_of(name), str(tmp_path), keep_text=True)
+    expected = corpus.nulls_first((*row, count) for row, count in zip(records, counts))
+    assert rows(result, "doc_id", "text", "n_tokens") == expected
 
 
 def test_only_tokenizers_that_drop_white_space_are_counted_by_word():

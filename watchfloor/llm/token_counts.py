@@ -12,6 +12,7 @@ import json
 from collections.abc import Callable, Iterator
 from functools import cached_property
 from importlib.metadata import version
+from itertools import repeat
 from pathlib import Path
 
 import numpy as np
@@ -33,7 +34,9 @@ _RESULT_NAMES = ("n_tokens", "was_cached")
 # This many digests take about a megabyte.
 _FEW_MISSES = 20_000
 
-_REMEMBERED_WORDS = 600_000
+# A worker remembers so many words of up to so many bytes, in less than 200 MB.
+_REMEMBERED_WORDS = 1_250_000
+_REMEMBERED_BYTES = 48
 _WORD_PIECE_BYTES = 4 * 2**20
 
 # Tokenizer steps that never look across white space, and the splitters that also discard it.
@@ -92,11 +95,12 @@ class TokenizerFile:
         return _each_word_once(count) if self.by_word else count
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str, keep_text: bool = False) -> DataFrame:
     """Add ``n_tokens``, and ``was_cached`` where the count was in the cache before this call.
 
     Each distinct content that the cache lacks is encoded once and appended to it before this function returns.
-    Null and empty texts have 0 tokens. ``doc_id`` plays no part.
+    Null and empty texts have 0 tokens, and ``doc_id`` plays no part. ``text`` is left out of the result unless
+    ``keep_text`` is set, which costs another shuffle of it.
     """
     spark, tokenizer = docs.sparkSession, TokenizerFile(tokenizer_path)
     ship_package(spark)
@@ -104,18 +108,25 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
     cache = spark.read.schema(_CACHE_SCHEMA).parquet(cache_path).where(F.col("tokenizer_digest") == tokenizer.digest)
     stored = cache.groupBy("content_digest").agg(F.min("n_tokens").alias("n_tokens"))
 
-    rows = docs.select(packed_row(docs), tokenizer.normalised(whole_text()).alias("content"))
-    rows = rows.withColumn("content_digest", F.unhex(F.sha2("content", 256)))
+    content, dropped = tokenizer.normalised(whole_text()), [] if keep_text else ["text"]
+    rows = save_step(docs.select(packed_row(docs, dropped), _digest(content)))
     looked_up = save_step(rows.select("content_digest").distinct().join(stored, "content_digest", "left"))
     counts = looked_up.dropna().withColumn("was_cached", F.lit(True))
 
     misses = looked_up.where(F.col("n_tokens").isNull()).select("content_digest")
     if missing := misses.count():
-        fresh = save_step(_encode(_missing_contents(rows.drop("row"), misses, missing), tokenizer))
+        contents = docs.select(content.alias("content")).select("content", _digest(F.col("content")))
+        fresh = save_step(_encode(_missing_contents(contents, misses, missing), tokenizer))
         entries = fresh.withColumn("tokenizer_digest", F.lit(tokenizer.digest))
         entries.write.parquet(cache_path, mode="append", partitionBy="tokenizer_digest")
         counts = counts.unionByName(fresh.withColumn("was_cached", F.lit(False)))
-    return rows.join(counts, "content_digest", "left").select(*unpacked_row(docs, _RESULT_NAMES), *_RESULT_NAMES)
+    counted = rows.join(counts, "content_digest", "left")
+    return counted.select(*unpacked_row(docs, [*dropped, *_RESULT_NAMES]), *_RESULT_NAMES)
+
+
+def _digest(content: Column) -> Column:
+    """Known never to be null, or a join on it would compute it a second time to test that."""
+    return F.coalesce(F.unhex(F.sha2(content, 256)), F.lit(b"")).alias("content_digest")
 
 
 def _missing_contents(contents: DataFrame, misses: DataFrame, missing: int) -> DataFrame:
@@ -151,10 +162,12 @@ def _each_word_once(count: Counter) -> Counter:
         words = Words(texts)
         distinct, places = words.vocabulary()
         vocabulary = distinct.to_pylist()
-        new = [word for word in vocabulary if word not in remembered]
-        remembered.update(zip(new, count(new).tolist()))
-        tokens = np.array([remembered[word] for word in vocabulary], np.int64)[places]
-        return np.diff(offsets(tokens)[words.bounds])
+        tokens = np.fromiter(map(remembered.get, vocabulary, repeat(-1)), np.int64, len(vocabulary))
+        is_new = tokens < 0
+        new = distinct.filter(is_new).to_pylist()
+        tokens[is_new] = count(new)
+        remembered.update(pair for pair in zip(new, tokens[is_new].tolist()) if len(pair[0]) <= _REMEMBERED_BYTES)
+        return np.diff(offsets(tokens[places])[words.bounds])
 
     return count_by_word
 
