@@ -48,8 +48,7 @@ def read_alarm_csv(spark: SparkSession, path: str, columns: Sequence[str] = CSV_
         records = materialize_as_table(_join_quoted_lines(records))
 
     fields = split_fields(_without_carriage_return(F.col("text")))
-    header_lines = _header_lines(splits)
-    is_header = F.col("line_no").isin(header_lines)
+    is_header = F.col("place").isin(_header_places(splits))
     headers = records.where(is_header).select(F.transform(fields, unquote)).collect()
     names = _shared_header(path, {tuple(header) for (header,) in headers}, columns)
 
@@ -62,7 +61,10 @@ def read_alarm_csv(spark: SparkSession, path: str, columns: Sequence[str] = CSV_
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line, and whether it ends inside quotes if it began outside them, or inside."""
+    """Each line, with a unique ``place`` that counts up within its ``split``.
+
+    ``from_outside`` and ``from_inside`` tell whether the line ends inside quotes if it began outside them, or inside.
+    """
     text, file, start = F.col("value"), F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
     has_quote = text.contains('"')
     return spark.read.text(path, lineSep="\n").select(
@@ -82,16 +84,15 @@ def _describe_splits(lines: DataFrame) -> pa.Table:
     located = [(*row["split"].rsplit(" ", 1), *row) for row in summaries.collect()]
     described, files, next_line = [], {}, 1
     for file, _, split, first, count, filled, has_opening in sorted(located, key=lambda row: (row[0], int(row[1]))):
-        shift = next_line - first
-        first_filled = None if filled is None else filled + shift
-        described.append((split, files.setdefault(file, len(files)), shift, first_filled, has_opening))
+        described.append((split, files.setdefault(file, len(files)), next_line - first, filled, has_opening))
         next_line += count
     return pa.Table.from_pylist([dict(zip(_SPLITS.names, row)) for row in described], _SPLITS)
 
 
-def _header_lines(splits: pa.Table) -> list[int]:
-    firsts = splits.group_by("file_no").aggregate([("first_filled", "min")])
-    return firsts["first_filled_min"].drop_null().to_pylist()
+def _header_places(splits: pa.Table) -> list[int]:
+    """The place of each file's first line that isn't empty."""
+    firsts = splits.group_by("file_no", use_threads=False).aggregate([("first_filled", "first")])
+    return firsts["first_filled_first"].drop_null().to_pylist()
 
 
 def _shared_header(path: str, headers: set[tuple[str, ...]], columns: Sequence[str]) -> tuple[str, ...]:
@@ -111,7 +112,7 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     """
     from_outside, from_inside, line_no = map(F.col, ("from_outside", "from_inside", "line_no"))
     flip, block = (from_outside & ~from_inside).cast("int"), F.shiftright(line_no, _BLOCK_BITS)
-    lines = lines.select("file_no", "line_no", "text", from_outside, from_inside)
+    lines = lines.select("file_no", "line_no", "place", "text", from_outside, from_inside)
     flipped = running_sums(lines, ["file_no"], ["line_no"], block, flips=flip)
     settled = F.when(from_outside == from_inside, 2 * line_no + (from_outside.cast("int") + F.col("flips")) % 2)
     traced = max_before(flipped, "settled", settled, ["file_no"], line_no, block)
@@ -122,8 +123,9 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     opening = F.when(~F.col("continues"), line_no)
     parts = max_before(marked.where(is_part), "opened", opening, ["file_no"], line_no, block)
     whole = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"], "\n")
-    joined = parts.groupBy(F.when(F.col("continues"), F.col("opened")).otherwise(line_no).alias("first")).agg(whole)
-    return stack([marked.where(~is_part).select("line_no", "text"), joined.toDF("line_no", "text")])
+    records = parts.groupBy(F.coalesce(opening, "opened").alias("first")).agg(F.min_by("place", line_no), whole)
+    columns = ["line_no", "place", "text"]
+    return stack([marked.where(~is_part).select(*columns), records.toDF(*columns)])
 
 
 def _is_filled() -> Column:
