@@ -72,22 +72,18 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     def is_not_cleared(token: Column) -> Column:
         return F.coalesce(_grade(token) < F.try_element_at(bars, _stratum(token)), F.lit(True))
 
-    def with_random(known: Column) -> Column:
-        def is_new(span: Column) -> Column:
-            return ~F.exists(known, lambda other: (other["start"] <= span["start"]) & (span["end"] <= other["end"]))
-
-        return F.sort_array(F.concat(known, F.filter(_spans(text, _TOKEN, "random", is_not_cleared), is_new)))
-
     def named(span: Column) -> Column:
         kind = F.lit(list(KINDS))[span["kind"]]
         return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
 
-    patterns = F.concat(
+    spans = F.concat(
         _spans(text, _ASSIGNMENT, "assign", is_long_enough),
         _spans(text, _ACCESS_KEY, "access"),
         _spans(text, _HEX, "hex"),
+        _spans(text, _TOKEN, "random", is_not_cleared),
     )
-    return with_fields(docs, F.struct(F.transform(let(patterns, with_random), named).alias("secrets")), ["secrets"])
+    secrets = F.transform(let(F.sort_array(spans), _without_explained), named)
+    return with_fields(docs, F.struct(secrets.alias("secrets")), ["secrets"])
 
 
 def redacted(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:
@@ -201,6 +197,19 @@ def _spans(text: Column, pattern: str, kind: str, accept: Callable[[Column], Col
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
 
+def _without_explained(spans: Column) -> Column:
+    """Leave out the random spans that end within the reach of the known ones sorted before them."""
+
+    def is_known(span: Column) -> Column:
+        return span["kind"] < len(PATTERN_KINDS)
+
+    def unexplained(reach: Column) -> Column:
+        return F.filter(spans, lambda span, place: is_known(span) | (span["end"] > reach[place]))
+
+    known_ends = F.transform(spans, lambda span: F.when(is_known(span), span["end"]).otherwise(0))
+    return let(_scan(known_ends, F.greatest), unexplained)
+
+
 def _scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Running totals by doubling strides. Appending to an array one element at a time would be quadratic."""
 
