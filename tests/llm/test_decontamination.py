@@ -47,18 +47,17 @@ def brute_force(records, items, window=10, coverage=1.0):
     st.lists(st.integers(0, 3), max_size=40),
 )
 def test_automaton_reports_every_occurrence_of_every_window(drawn, stream):
-    items = [(key, tokens, min(width, len(tokens))) for key, (tokens, width) in enumerate(drawn)]
+    items = [(tokens, min(width, len(tokens))) for tokens, width in drawn]
     expected = {
         (start, start + width, key)
-        for key, tokens, width in items
+        for key, (tokens, width) in enumerate(items)
         for start, window in enumerate(corpus.windows(stream, width))
         if window in corpus.windows(tokens, width)
     }
-    found = SuffixAutomaton(items).windows_in(stream)
-    assert {(start, end, key) for start, end, keys in found for key in keys} == expected
+    assert sorted(SuffixAutomaton(items).windows_in(stream)) == sorted(expected)
 
 
-@pytest.mark.parametrize("limits", [{}, {"window": 12, "coverage": 0.5}, {"shard_bytes": 2_000}])
+@pytest.mark.parametrize("limits", [{}, {"window": 12, "coverage": 0.5}, {"shard_bytes": 700, "shards_per_scan": 3}])
 def test_leaks_match_brute_force(spark, limits):
     chance = random.Random(2)
     questions = [corpus.prose(chance, count, vocabulary=60) for count in (1, 2, 3, 9, 10, 11, 40, 40, 80, 80, 200)]

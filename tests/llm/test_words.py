@@ -15,7 +15,7 @@ EXAMPLES = settings(deadline=None, database=None, derandomize=True)
 @given(TEXTS)
 def test_words_are_those_of_split(texts):
     words = Words(texts)
-    vocabulary, places = words.vocabulary()
+    vocabulary, places = words.vocabulary
     assert words.counts.tolist() == [len(text.split()) for text in texts]
     assert vocabulary.take(places).to_pylist() == [word for text in texts for word in text.split()]
 

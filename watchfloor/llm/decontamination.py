@@ -1,7 +1,7 @@
 """Benchmark decontamination: training text is streamed through a suffix automaton of the test items.
 
-The benchmark is measured and cut into shards of bounded size before any of it is fetched or broadcast. Each shard
-costs one scan of the corpus. With a single shard, nothing is shuffled.
+The benchmark is cut into shards of bounded size, and the executors compile an automaton for each. A bounded number
+of those is broadcast for one scan of the corpus. If one scan does for all of them, no document is shuffled.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from fractions import Fraction
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -24,8 +24,9 @@ from watchfloor.operators.frames import stack
 from watchfloor.operators.ordered import sum_so_far
 from watchfloor.shipping import ship_package
 
-# An automaton takes about 200 times the bytes of its items in each Python worker.
+# An automaton takes about ten times the bytes of its items, and two hundred times while it is being built.
 SHARD_BYTES = 2**20
+SHARDS_PER_SCAN = 16
 
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _FINDINGS = pa.struct(
@@ -40,7 +41,12 @@ _FINDINGS = pa.struct(
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, coverage: float = 1.0, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    coverage: float = 1.0,
+    shard_bytes: int = SHARD_BYTES,
+    shards_per_scan: int = SHARDS_PER_SCAN,
 ) -> DataFrame:
     """Find the stretches that match ``window`` consecutive words of an item, or the share ``coverage`` of all of them.
 
@@ -54,18 +60,16 @@ def find_contamination(
     """
     if window < 1 or not 0 < coverage <= 1:
         raise ValueError("window must be at least 1, and coverage above 0 and at most 1")
-    spark = docs.sparkSession
-    ship_package(spark)
-    *earlier, last = _shards(benchmark, shard_bytes)
-
-    def findings(shard: DataFrame, known: Column) -> Column:
-        return _scan(spark, _Matcher(shard.toArrow(), window, coverage), known)
+    ship_package(docs.sparkSession)
+    compiled = _compile(benchmark, window, coverage, shard_bytes)
+    scans = (compiled.agg(F.max("shard")).first()[0] or 0) // shards_per_scan + 1
+    *earlier, last = (compiled.where(F.floor(F.col("shard") / shards_per_scan) == scan) for scan in range(scans))
 
     rows = docs.select(packed_row(docs), "text", F.sha2(whole_text(), 256).alias("digest"))
     if earlier:
-        hits = stack(_only_hits(rows.drop("row"), findings(shard, F.lit(None))) for shard in earlier)
+        hits = stack(_only_hits(rows.drop("row"), _scan(shards, F.lit(None))) for shards in earlier)
         rows = rows.join(save_step(hits.groupBy("digest").agg(F.collect_list("hit").alias("known"))), "digest", "left")
-    found = with_fields(rows, findings(last, F.col("known") if earlier else F.lit(None)), _FINDINGS.names)
+    found = with_fields(rows, _scan(last, F.col("known") if earlier else F.lit(None)), _FINDINGS.names)
     cleaned = found.withColumn("clean_text", F.coalesce("clean_text", "text"))
     return cleaned.select(*unpacked_row(docs, without=_FINDINGS.names), *_FINDINGS.names)
 
@@ -80,17 +84,17 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, max_hit_share: float =
     return kept.select(*unpacked_row(docs, beside=["text"]))
 
 
-def _shards(benchmark: DataFrame, shard_bytes: int) -> list[DataFrame]:
-    """One shard or more. Each exceeds ``shard_bytes`` by one item at most."""
+def _compile(benchmark: DataFrame, window: int, coverage: float, shard_bytes: int) -> DataFrame:
+    """Each ``shard`` with its pickled ``matcher``. A shard exceeds ``shard_bytes`` by one item at most."""
+
+    def build(items: pa.Table) -> pa.Table:
+        return pa.table({"shard": items["shard"][:1], "matcher": [pickle.dumps(_Matcher(items, window, coverage))]})
+
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text"))
     size = F.octet_length(F.concat_ws(" ", "item_id", "text")).cast("long") + 1
-    total = items.agg(F.sum(size)).first()[0] or 0
-    if total <= shard_bytes:
-        return [items]
-    placed = sum_so_far(items.orderBy("item_id", F.xxhash64("text")), "upto", size, keep=save_step)
-    numbered = save_step(placed.withColumn("shard", F.floor((F.col("upto") - 1) / shard_bytes)))
-    numbers = sorted(row["shard"] for row in numbered.select("shard").distinct().collect())
-    return [numbered.where(F.col("shard") == number).select("item_id", "text") for number in numbers]
+    placed = sum_so_far(items.distinct().orderBy("item_id", F.xxhash64("text")), "upto", size)
+    sharded = placed.withColumn("shard", F.floor((F.col("upto") - size) / shard_bytes))
+    return save_step(sharded.groupBy("shard").applyInArrow(build, "shard long, matcher binary"))
 
 
 def _only_hits(rows: DataFrame, findings: Column) -> DataFrame:
@@ -98,54 +102,62 @@ def _only_hits(rows: DataFrame, findings: Column) -> DataFrame:
     return save_step(found.select("digest", F.struct("hit_spans", "item_ids").alias("hit")).distinct())
 
 
-def _scan(spark: SparkSession, matcher: _Matcher, known: Column) -> Column:
-    """Workers keep what is broadcast, so they get the compact pickled form and unpack it for one task at a time."""
-    shared = spark.sparkContext.broadcast(pickle.dumps(matcher))
+def _scan(shards: DataFrame, known: Column) -> Column:
+    """Each row's findings in the shards of one scan, merged with those already ``known`` from earlier scans."""
+    shared = shards.sparkSession.sparkContext.broadcast([row["matcher"] for row in shards.collect()])
 
     @F.arrow_udf(from_arrow_type(_FINDINGS))
     def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        loaded = pickle.loads(shared.value)
+        matchers = list(map(pickle.loads, shared.value))
         for texts, earlier in batches:
             hits = iter(earlier.to_pylist())
-            yield pa.array([found for piece in pieces(texts) for found in loaded.findings(piece, hits)], _FINDINGS)
+            yield pa.array([found for piece in pieces(texts) for found in _findings(matchers, piece, hits)], _FINDINGS)
 
     return scan(whole_text(), known)
 
 
+def _findings(matchers: list[_Matcher], texts: list[bytes], known: Iterator[list[dict] | None]) -> Iterator[tuple]:
+    """A text without a hit gets no ``clean_text``, so that it needn't be sent back."""
+    words = _normalised(texts)
+    spans, item_ids = [[] for _ in texts], [set() for _ in texts]
+    for matcher in matchers:
+        for text, start, end, item_id in matcher.matches(words):
+            spans[text].append((start, end))
+            item_ids[text].add(item_id)
+    for text, (count, hits) in enumerate(zip(words.counts.tolist(), known)):
+        for hit in hits or ():
+            spans[text] += [(span["start"], span["end"]) for span in hit["hit_spans"]]
+            item_ids[text].update(hit["item_ids"])
+        merged = _merge(spans[text])
+        clean = cut_out(texts[text], words, text, merged).decode(errors="replace") if merged else None
+        yield count, sum(end - start for start, end in merged), merged, sorted(item_ids[text] - {None}), clean
+
+
 class _Matcher:
     """One shard of normalised items, as a vocabulary and an automaton over its numbers."""
 
     def __init__(self, items: pa.Table, window: int, coverage: float):
         words = _normalised(as_bytes(items["text"]).to_pylist())
-        self._vocabulary, tokens = words.vocabulary()
+        self._vocabulary, tokens = words.vocabulary
+        self._item_ids = items["item_id"].filter(words.counts > 0).to_pylist()
         share = Fraction(coverage).limit_denominator(10**6)
         sequences = [
-            (item_id, tokens[first : first + count].tolist(), min(window, math.ceil(share * count)))
-            for item_id, first, count in zip(items["item_id"].to_pylist(), words.bounds.tolist(), words.counts.tolist())
+            (tokens[first : first + count].tolist(), min(window, math.ceil(share * count)))
+            for first, count in zip(words.bounds.tolist(), words.counts.tolist())
             if count
         ]
-        self._shortest = min((width for _, _, width in sequences), default=window)
+        self._shortest = min((width for _, width in sequences), default=window)
         self._automaton = SuffixAutomaton(sequences)
 
-    def findings(self, texts: list[bytes], earlier_hits: Iterator[list[dict] | None]) -> Iterator[tuple]:
-        """Each text's findings, merged with what earlier shards found. Unchanged texts aren't sent back."""
-        words = _normalised(texts)
-        spans, item_ids = [[] for _ in texts], [set() for _ in texts]
+    def matches(self, words: Words) -> Iterator[tuple[int, int, int, str | None]]:
+        """The text, first word, end and item id of each occurrence of a window."""
         for text, first, tokens in self._runs_of_known_words(words):
-            for start, end, keys in self._automaton.windows_in(tokens):
-                spans[text].append((first + start, first + end))
-                item_ids[text] |= keys
-        for text, (count, hits) in enumerate(zip(words.counts.tolist(), earlier_hits)):
-            for hit in hits or ():
-                spans[text] += [(span["start"], span["end"]) for span in hit["hit_spans"]]
-                item_ids[text].update(hit["item_ids"])
-            merged = _merge(spans[text])
-            clean = cut_out(texts[text], words, text, merged).decode(errors="replace") if merged else None
-            yield count, sum(end - start for start, end in merged), merged, sorted(item_ids[text] - {None}), clean
+            for start, end, item in self._automaton.windows_in(tokens):
+                yield text, first + start, first + end, self._item_ids[item]
 
     def _runs_of_known_words(self, words: Words) -> Iterator[tuple[int, int, list[int]]]:
         """A word that no item has resets the automaton, so runs between two such that hold no window are skipped."""
-        distinct, places = words.vocabulary()
+        distinct, places = words.vocabulary
         tokens = pc.index_in(distinct, self._vocabulary).fill_null(-1).to_numpy()[places]
         starts, lengths = runs(changes(tokens >= 0, words.text_numbers))
         promising = (tokens[starts] >= 0) & (lengths >= self._shortest)

@@ -179,7 +179,7 @@ def _remove_phrases(block: Block, phrases: pa.Table, window: int, automaton_word
 
 def _covered_words(words: Words, ids: np.ndarray, phrases: pa.Table, automaton_words: int) -> np.ndarray:
     """Stream every text through the automata, and mark the words inside phrases that an earlier document has."""
-    vocabulary, numbers = words.vocabulary()
+    vocabulary, numbers = words.vocabulary
     streams = _spell(numbers, words.bounds, len(vocabulary))
     first_ids = phrases["first_id_min"].to_numpy()
     lengths = pc.count_substring(phrases["phrase"], " ").to_numpy() + 1
@@ -200,7 +200,7 @@ def _covered_words(words: Words, ids: np.ndarray, phrases: pa.Table, automaton_w
 def _compile(phrases: list[bytes], first_number: int, vocabulary: pa.Array) -> ahocorasick.Automaton:
     """Phrases were cut from the block's own passages, so its vocabulary has all their words."""
     words = Words(phrases)
-    used, places = words.vocabulary()
+    used, places = words.vocabulary
     numbers = pc.index_in(used, vocabulary).to_numpy()[places]
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
     for number, key in enumerate(_spell(numbers, words.bounds, len(vocabulary)), first_number):

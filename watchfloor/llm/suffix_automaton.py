@@ -2,85 +2,113 @@
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Iterable, Iterator, Sequence
+from array import array
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate
 
 _ROOT = 0
 
 
 class SuffixAutomaton:
-    """Recognises every stretch of every item. An item is a key, its tokens, and the length of its windows."""
+    """Recognises every stretch of every item. An item is its tokens and the length of its windows.
 
-    def __init__(self, items: Sequence[tuple[Hashable, Sequence[int], int]]):
-        self._edges: list[dict[int, int]] = [{}]
-        self._link = [_ROOT]
-        self._longest = [0]
-        for _, tokens, _ in items:
-            state = _ROOT
-            for token in tokens:
-                state = self._extend(state, token)
+    The finished automaton is a few flat arrays, of some fifty bytes for each token.
+    """
 
-        # A state and a length name one stretch. These are the items that have it as a window.
-        self._windows: dict[int, dict[int, set]] = {}
-        for key, tokens, width in items:
-            for state, length in self._longest_matches(tokens, at_most=width):
-                if length == width:
-                    self._windows.setdefault(state, {}).setdefault(width, set()).add(key)
+    def __init__(self, items: Sequence[tuple[Sequence[int], int]]):
+        built = _Builder(tokens for tokens, _ in items)
+        self._link, self._longest = array("i", built.link), array("i", built.longest)
+        self._first_edge = array("i", accumulate(map(len, built.edges), initial=0))
+        self._tokens = array("i", (token for edges in built.edges for token in sorted(edges)))
+        self._targets = array("i", (edges[token] for edges in built.edges for token in sorted(edges)))
+
+        # A state and a length name one stretch. These are the stretches that are windows, and the items of each.
+        windows = sorted(
+            {
+                (state, width, item)
+                for item, (tokens, width) in enumerate(items)
+                for state, length in self._longest_matches(tokens, at_most=width)
+                if length == width
+            }
+        )
+        states, self._widths, self._items = (array("i", (window[field] for window in windows)) for field in range(3))
+        self._first_window = array("i", (bisect_left(states, state) for state in range(len(self._link) + 1)))
 
         # For each state, the first one with windows among itself and its suffixes, or the root.
-        self._nearest = [_ROOT] * len(self._edges)
-        for state in sorted(range(1, len(self._edges)), key=self._longest.__getitem__):
-            self._nearest[state] = state if state in self._windows else self._nearest[self._link[state]]
+        self._nearest = array("i", [_ROOT]) * len(self._link)
+        for state in sorted(range(1, len(self._link)), key=self._longest.__getitem__):
+            self._nearest[state] = state if self._windows_of(state) else self._nearest[self._link[state]]
 
-    def windows_in(self, tokens: Iterable[int]) -> Iterator[tuple[int, int, set]]:
-        """Each occurrence of a window: its start, its end, and the keys of the items that have it."""
+    def windows_in(self, tokens: Iterable[int]) -> Iterator[tuple[int, int, int]]:
+        """Each occurrence of a window: its start, its end, and the number of an item that has it."""
         for end, (state, length) in enumerate(self._longest_matches(tokens), 1):
             state = self._nearest[state]
             while state != _ROOT:
-                for width, keys in self._windows[state].items():
-                    if width <= length:
-                        yield end - width, end, keys
+                for window in self._windows_of(state):
+                    if self._widths[window] <= length:
+                        yield end - self._widths[window], end, self._items[window]
                 state = self._nearest[self._link[state]]
 
     def _longest_matches(self, tokens: Iterable[int], at_most: float = float("inf")) -> Iterator[tuple[int, int]]:
         """After each token, the state and length of the longest stretch of an item that ends there."""
-        edges, link, longest = self._edges, self._link, self._longest
         state = length = 0
         for token in tokens:
-            while state != _ROOT and token not in edges[state]:
-                state = link[state]
-                length = longest[state]
-            if token in edges[state]:
-                state, length = edges[state][token], min(length + 1, at_most)
-                if longest[link[state]] >= length:
-                    state = link[state]
+            while (target := self._follow(state, token)) == _ROOT and state != _ROOT:
+                state = self._link[state]
+                length = self._longest[state]
+            if target != _ROOT:
+                length = min(length + 1, at_most)
+                state = target if length > self._longest[self._link[target]] else self._link[target]
             yield state, length
 
+    def _follow(self, state: int, token: int) -> int:
+        """Where a token leads from a state. No edge leads to the root, so that stands for none."""
+        stop = self._first_edge[state + 1]
+        edge = bisect_left(self._tokens, token, self._first_edge[state], stop)
+        return self._targets[edge] if edge < stop and self._tokens[edge] == token else _ROOT
+
+    def _windows_of(self, state: int) -> range:
+        return range(self._first_window[state], self._first_window[state + 1])
+
+
+class _Builder:
+    """The online construction. A state has its ``edges``, a suffix ``link``, and the length of its ``longest``."""
+
+    def __init__(self, sequences: Iterable[Sequence[int]]):
+        self.edges: list[dict[int, int]] = [{}]
+        self.link, self.longest = [_ROOT], [0]
+        for tokens in sequences:
+            state = _ROOT
+            for token in tokens:
+                state = self._extend(state, token)
+
     def _extend(self, last: int, token: int) -> int:
-        if token in self._edges[last]:
+        if token in self.edges[last]:
             return self._solid_target(last, token)
-        new = self._add_state({}, _ROOT, self._longest[last] + 1)
-        while token not in self._edges[last]:
-            self._edges[last][token] = new
+        new = self._add_state({}, _ROOT, self.longest[last] + 1)
+        while token not in self.edges[last]:
+            self.edges[last][token] = new
             if last == _ROOT:
                 return new
-            last = self._link[last]
-        self._link[new] = self._solid_target(last, token)
+            last = self.link[last]
+        self.link[new] = self._solid_target(last, token)
         return new
 
     def _solid_target(self, source: int, token: int) -> int:
         """The state whose longest stretch is that of ``source`` plus ``token``, split off another if need be."""
-        target = self._edges[source][token]
-        if self._longest[target] == self._longest[source] + 1:
+        target = self.edges[source][token]
+        if self.longest[target] == self.longest[source] + 1:
             return target
-        split = self._add_state(dict(self._edges[target]), self._link[target], self._longest[source] + 1)
-        self._link[target] = split
-        while self._edges[source].get(token) == target:
-            self._edges[source][token] = split
-            source = self._link[source]
+        split = self._add_state(dict(self.edges[target]), self.link[target], self.longest[source] + 1)
+        self.link[target] = split
+        while self.edges[source].get(token) == target:
+            self.edges[source][token] = split
+            source = self.link[source]
         return split
 
     def _add_state(self, edges: dict[int, int], link: int, longest: int) -> int:
-        self._edges.append(edges)
-        self._link.append(link)
-        self._longest.append(longest)
-        return len(self._edges) - 1
+        self.edges.append(edges)
+        self.link.append(link)
+        self.longest.append(longest)
+        return len(self.edges) - 1

@@ -160,7 +160,7 @@ def _each_word_once(count: Counter) -> Counter:
         if len(remembered) > _REMEMBERED_WORDS:
             remembered.clear()
         words = Words(texts)
-        distinct, places = words.vocabulary()
+        distinct, places = words.vocabulary
         vocabulary = distinct.to_pylist()
         tokens = np.fromiter(map(remembered.get, vocabulary, repeat(-1)), np.int64, len(vocabulary))
         is_new = tokens < 0

@@ -62,6 +62,7 @@ class Words:
         data = self.data
         return [data[start:end] for start, end in zip(self.starts[first].tolist(), self.ends[stop - 1].tolist())]
 
+    @cached_property
     def vocabulary(self) -> tuple[pa.Array, np.ndarray]:
         """The distinct words, and each word's place among them."""
         if not len(self):
