@@ -82,8 +82,9 @@ def test_a_stronger_l1_penalty_leaves_fewer_weights(spark):
     assert 0 < len(train_language_model(docs, l1=0.5).features) < len(train_language_model(docs).features) / 2
 
 
-def test_texts_without_letters_are_undetermined_and_rejected(spark, language_model):
+def test_texts_without_letters_or_in_an_unknown_script_are_rejected(spark, language_model):
     records = [(1, None), (2, ""), (3, "12 + 3 = 15 😀"), (4, "語文 字語"), (4, "語文 字語"), (None, "taki mora rata")]
+    records.append((5, "μια άγνωστη γραφή"))
     docs = corpus.with_clashing_columns(corpus.texts_frame(spark, records), "score")
     identified = identify_language(docs, language_model)
     corpus.assert_clashing_columns_survive(identified)

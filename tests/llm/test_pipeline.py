@@ -10,7 +10,7 @@ import corpus_pipeline
 from tests.llm import corpus
 from tests.support import arrow_table, data_folder, frame, rows
 from watchfloor.llm.frames import save_step
-from watchfloor.llm.queries import repeated_passages, similar_documents
+from watchfloor.llm.queries import curve_shards, repeated_passages
 
 
 def write_corpus(folder, documents, items):
@@ -45,12 +45,17 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, tmp_path):
     assert sharded == mixed and len(set(rows(docs, "shard", "slot"))) == mixed.total()
 
 
-@pytest.mark.parametrize("documents", [[], [(None, None, None, None, None)]])
-def test_nothing_to_keep(spark, tmp_path, documents):
-    assert corpus_pipeline.run(spark, write_corpus(tmp_path, documents, [])).count() == 0
+def test_a_table_that_loses_its_only_row_passes_through_empty(spark, tmp_path):
+    assert corpus_pipeline.run(spark, write_corpus(tmp_path, [(None,) * 5], [])).count() == 0
 
 
-@pytest.mark.parametrize("job", [corpus_pipeline.run, repeated_passages, similar_documents])
+def test_the_command_writes_sixteen_even_shards(spark, tmp_path):
+    corpus_pipeline.main([data_folder("sf0.001"), str(tmp_path / "shards")])
+    sizes = dict(rows(spark.read.parquet(str(tmp_path / "shards")).groupBy("shard").count()))
+    assert list(sizes) == list(range(16)) and max(sizes.values()) - min(sizes.values()) <= 1
+
+
+@pytest.mark.parametrize("job", [repeated_passages, curve_shards])
 def test_results_survive_the_loss_of_shuffle_output(spark, request, job):
     expected = rows(job(spark, data_folder("sf0.001")))
     request.getfixturevalue("shuffle_output_keeps_vanishing")

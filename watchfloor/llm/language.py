@@ -33,6 +33,8 @@ _CALIBRATION_SHARE = 5
 _BATCH_ROWS = 32
 _SMOOTHING = 0.1
 
+_ONLY_LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
+
 # Knuth's multiplier for hashing 32-bit integers.
 _MULTIPLIER = np.uint32(2654435761)
 
@@ -55,7 +57,7 @@ class LanguageModel:
     def predict(self, texts: list[bytes]) -> pa.Array:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.languages:
-            strings = _lower_cased(texts)
+            strings = _normalised(texts)
             chances = _softmax(self.logits(_tf_idf(_gram_counts(strings), self.idf)))
             lettered = pc.match_substring_regex(pa.array(strings), r"\pL").to_numpy(zero_copy_only=False)
             names[lettered] = np.array(self.languages, object)[chances.argmax(axis=1)[lettered]]
@@ -96,7 +98,7 @@ def train_language_model(
 
     sample = bounded_sample(labelled, max(sample_rows // len(languages), 1), sample_bytes // len(languages))
     parts = pieces(sample["text"].combine_chunks(), SCORED_BYTES)
-    vectors = SparseRows.stack([_tf_idf(_gram_counts(_lower_cased(texts)), idf) for texts in parts])
+    vectors = SparseRows.stack([_tf_idf(_gram_counts(_normalised(texts)), idf) for texts in parts])
     classes = pc.index_in(sample["label"], pa.array(languages)).to_numpy()
     set_aside = np.zeros(len(classes), np.bool_)
     for number in range(len(languages)):
@@ -185,7 +187,7 @@ def _inverse_document_frequencies(labelled: DataFrame, documents: int) -> np.nda
         holders = np.zeros(_FEATURES, np.int64)
         for batch in batches:
             for texts in pieces(batch["text"], SCORED_BYTES):
-                np.add.at(holders, _gram_counts(_lower_cased(texts)).columns, 1)
+                np.add.at(holders, _gram_counts(_normalised(texts)).columns, 1)
         seen = np.flatnonzero(holders)
         yield pa.record_batch({"feature": seen, "holders": holders[seen]})
 
@@ -196,8 +198,9 @@ def _inverse_document_frequencies(labelled: DataFrame, documents: int) -> np.nda
     return (np.log((1 + documents) / (1 + frequencies)) + 1).astype(np.float32)
 
 
-def _lower_cased(texts: list[bytes]) -> list[str]:
-    return [f" {text.decode(errors='replace').lower()} " for text in texts]
+def _normalised(texts: list[bytes]) -> list[str]:
+    """Lower-case texts, with spaces for ASCII digits and punctuation, which say nothing about a language."""
+    return [f" {text.translate(_ONLY_LETTERS).decode(errors='replace').lower()} " for text in texts]
 
 
 def _gram_counts(strings: list[str]) -> SparseRows:
