@@ -7,6 +7,9 @@ last adds its own. An empty table passes through all of them. This module belong
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,15 +19,17 @@ from watchfloor.llm.jaccard import drop_near_duplicates
 from watchfloor.llm.language import keep_identified, train_language_model
 from watchfloor.llm.mixing import SourceMix
 from watchfloor.llm.queries import read_corpus_table
-from watchfloor.llm.sharding import assign_shards
+from watchfloor.llm.sharding import assign_shards, write_shards
+from watchfloor.session import build_session
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that ``lang`` names, and keep the documents that are more likely than not in one of them.
+    """Learn the languages that ``lang`` names, and keep the documents that are recognisably in one of them.
 
-    Null texts and those without a letter go. A null ``lang`` is no reason to go, even if all are null.
+    The bar is low enough for very short texts and for those in two languages. Null texts and those without a letter
+    go. A null ``lang`` is no reason to go, even if all are null.
     """
-    return keep_identified(docs, train_language_model(docs), min_score=0.5)
+    return keep_identified(docs, train_language_model(docs), min_score=0.35)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,3 +80,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = save_step(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder, which gets one subfolder for each shard")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    write_shards(run(spark, arguments.data_dir), arguments.output)
+
+
+if __name__ == "__main__":
+    main()
