@@ -13,6 +13,9 @@ from watchfloor.operators.frames import broadcast_if_small
 # So few wanted rows are named one by one in the scan's filter. Of more, it gets each column's range.
 _LISTED_ROWS = 100
 
+# Times pass through Python as numbers, whatever its time zone and however far off they are.
+_AS_NUMBER = {"timestamp": (F.unix_micros, F.timestamp_micros), "date": (F.unix_date, F.date_from_unix_date)}
+
 
 class Restriction:
     """Keeps the rows that equal some ``wanted`` row in all its columns. Nulls match nothing.
@@ -23,12 +26,13 @@ class Restriction:
 
     def __init__(self, wanted: DataFrame) -> None:
         self._columns = wanted.columns
-        times = {name for name, kind in wanted.dtypes if kind == "timestamp"}
-        plain = wanted.withColumns({name: F.unix_micros(name) for name in times})
+        codecs = {name: _AS_NUMBER[kind] for name, kind in wanted.dtypes if kind in _AS_NUMBER}
+        plain = wanted.withColumns({name: encode(name) for name, (encode, _) in codecs.items()})
         count, *ends = plain.agg(F.count("*"), *(F.array(F.min(name), F.max(name)) for name in self._columns)).first()
 
         def literals(name: str, values: list) -> list[Column]:
-            return [F.timestamp_micros(F.lit(value)) if name in times else F.lit(value) for value in values]
+            _, decode = codecs.get(name, (None, F.lit))
+            return [decode(F.lit(value)) for value in values]
 
         if 0 < count <= _LISTED_ROWS:
             listed = zip(self._columns, zip(*plain.collect()))
