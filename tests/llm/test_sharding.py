@@ -70,6 +70,15 @@ def test_weights_are_evened_out(spark):
         assert abs(weight - sum(sizes) / 8) <= max(sizes) and count == slots == last_slot + 1
 
 
+def test_sorting_in_equal_bytes_evens_out_the_tasks_and_changes_no_result(spark):
+    points = [(n, None, "ab"[n % 2] if n % 7 else None, 1_000 if n < 80 else 1) for n in range(800)]
+    docs = frame(spark, POINTS, points)
+    sharded = assign_shards(docs, ["y", "size"], row_bytes=F.col("size"))
+    assert rows(sharded) == rows(assign_shards(docs, ["y", "size"]))
+    written = [size for _, size in rows(sharded.withColumn("file", F.input_file_name()).groupBy("file").sum("size"))]
+    assert len(written) == 8 and max(written) - min(written) <= 2_000
+
+
 def test_clashing_columns(spark):
     docs = corpus.with_clashing_columns(corpus.texts_frame(spark, corpus.odd_texts(0)), "Shard", "number", "order_0")
     corpus.assert_clashing_columns_survive(assign_shards(docs, ["weight", F.length("text")]), "number", "order_0")

@@ -13,7 +13,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.llm.frames import let, packed_row, save_step, unpacked_row
+from watchfloor.llm.frames import let, packed_row, save_step, shuffle_partitions, unpacked_row
+from watchfloor.operators.frames import overall
 from watchfloor.operators.ordered import number_rows, sum_so_far
 from watchfloor.session import run_together
 
@@ -26,6 +27,7 @@ def assign_shards(
     shards: int = 16,
     ties: Sequence[Column | str] = ("doc_id",),
     weight: Column | None = None,
+    row_bytes: Column | None = None,
     bits: int = 8,
 ) -> DataFrame:
     """Add ``curve_index``, ``shard``, and ``slot``, which numbers a shard's rows from 0 along the curve.
@@ -34,26 +36,31 @@ def assign_shards(
     are evened out instead, to within the heaviest row on either side. A dimension has ``2 ** bits`` cells, and its
     nulls lie in the first. Rows of one cell are ordered by their dimensions and then by ``ties``, so a crowded cell
     is cut like any other run. Repeated rows get slots of their own.
+
+    Sorting by size brings the longest rows together. Where rows are large, give their ``row_bytes``, and the sort's
+    tasks get equal bytes instead of equal rows. That changes no result.
     """
     if shards < 1 or not 1 <= bits <= 16 or not 1 <= len(dimensions) * bits <= 63:
         raise ValueError("at least one shard and one dimension are needed, with 1 to 16 bits each and 63 in all")
     order = {f"order_{number}": value for number, value in enumerate([*dimensions, *ties])}
     measured = list(order)[: len(dimensions)]
     named = [(F.col(value) if isinstance(value, str) else value).alias(name) for name, value in order.items()]
-    load = F.lit(1) if weight is None else F.greatest(weight, F.lit(1))
-    rows = docs.select(packed_row(docs), *named, load.cast("long").alias("weight"))
+    sizes = _positive(weight).alias("weight"), _positive(row_bytes).alias("bytes")
+    rows = docs.select(packed_row(docs), *named, *sizes)
 
-    metadata = save_step(rows.select(*measured))
+    metadata = save_step(rows.select(*order, "bytes"))
     total = metadata.count()
     cells = run_together(docs.sparkSession, *(partial(_cell, metadata, name, total, bits) for name in measured))
-    along_curve = rows.withColumn("curve_index", hilbert_index(cells, bits)).orderBy("curve_index", *order)
+    index, keys = hilbert_index(cells, bits), ["curve_index", *order]
+    rows, metadata = rows.withColumn("curve_index", index), metadata.withColumn("curve_index", index)
+    along_curve = rows.orderBy(*keys) if row_bytes is None else _sort_in_equal_bytes(rows, metadata, keys)
     numbered = number_rows(along_curve.drop(*order), "number", keep=save_step).withColumn("number", F.col("number") - 1)
 
     if weight is None:
         starts = {-(-shard * total // shards): shard for shard in range(shards)}
     else:
-        starts = _starts_by_weight(numbered.select("number", "weight"), shards)
-    run = _last_at_most(list(starts), F.col("number"))
+        starts = dict(sorted(_equal_parts(numbered, F.col("number"), "weight", shards).collect())) or {0: 0}
+    run = _last_at_most(F.lit(list(starts)), F.col("number"))
     return numbered.withColumn("run", run).select(
         *unpacked_row(docs, _RESULT_NAMES),
         "curve_index",
@@ -111,25 +118,37 @@ def _cell(metadata: DataFrame, name: str, total: int, bits: int) -> Column:
     least = dict(sorted(counts.dropna(subset=name).groupBy(cell).agg(F.min(name)).collect()))
     if not least:
         return F.lit(0)
-    found = F.lit(list(least))[_last_at_most(list(least.values()), F.col(name))]
+    found = F.lit(list(least))[_last_at_most(F.lit(list(least.values())), F.col(name))]
     return F.when(F.col(name).isNull(), 0).otherwise(found)
 
 
-def _starts_by_weight(numbered: DataFrame, shards: int) -> dict[int, int]:
-    """The first row number of each shard that gets any row, with that shard. A row goes where its middle falls."""
-    total = numbered.agg(F.sum("weight")).first()[0] or 1
-    summed = sum_so_far(numbered.orderBy("number"), "upto", F.col("weight"), keep=save_step)
-    shard = F.floor((F.col("upto") - F.col("weight") / 2) * shards / total).alias("shard")
-    firsts = summed.groupBy(shard).agg(F.min("number").alias("number"))
-    return dict(sorted(firsts.select("number", "shard").collect())) or {0: 0}
+def _positive(size: Column | None) -> Column:
+    return F.greatest(F.lit(size), F.lit(1)).cast("long")
+
+
+def _equal_parts(rows: DataFrame, key: Column, size: str, parts: int) -> DataFrame:
+    """The ``first`` key of each ``part`` of about equal size. A row goes where its middle falls."""
+    sized = save_step(rows.select(key.alias("key"), size))
+    total = sized.agg(F.sum(size)).first()[0] or 1
+    summed = sum_so_far(sized.orderBy("key"), "upto", F.col(size), keep=save_step)
+    part = F.floor((F.col("upto") - F.col(size) / 2) * parts / total).alias("part")
+    return summed.groupBy(part).agg(F.min("key").alias("first")).select("first", "part")
+
+
+def _sort_in_equal_bytes(rows: DataFrame, metadata: DataFrame, keys: list[str]) -> DataFrame:
+    """A range sort whose bounds, one for each task, are worked out on the narrow metadata."""
+    tasks, key = shuffle_partitions(rows), F.struct(*keys)
+    bounds = overall(save_step(_equal_parts(metadata, key, "bytes", tasks)), F.sort_array(F.collect_list("first")))
+    task = let(F.col("bounds"), lambda known: _last_at_most(known, key))
+    ranged = rows.withColumn("bounds", bounds).withColumn("task", task).drop("bounds")
+    return ranged.repartitionById(tasks, "task").sortWithinPartitions(*keys)
 
 
-def _last_at_most(ascending: list, value: Column) -> Column:
+def _last_at_most(ascending: Column, value: Column) -> Column:
     """The place of the last entry that doesn't exceed ``value``, by binary search; 0 if there is none."""
-    entries = F.lit(ascending)
-    strides = F.lit([2**power for power in reversed(range(len(ascending).bit_length()))])
 
-    def advance(place: Column, stride: Column) -> Column:
-        return F.when(F.get(entries, place + stride) <= value, place + stride).otherwise(place)
+    def advance(place: Column, exponent: Column) -> Column:
+        further = place + F.pow(2, exponent).cast("int")
+        return F.when(F.get(ascending, further) <= value, further).otherwise(place)
 
-    return F.aggregate(strides, F.lit(0), advance)
+    return F.aggregate(F.sequence(F.floor(F.log2(F.size(ascending) + 1)), F.lit(0)), F.lit(0), advance)
