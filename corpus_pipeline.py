@@ -61,8 +61,8 @@ def shard_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     Every row gets a slot of its own, and nulls sort first.
     """
-    dimensions = ["lang", "source", F.octet_length(whole_text())]
-    return assign_shards(docs, dimensions, shards=16, ties=[F.crc32(whole_text()), "doc_id"])
+    size = F.octet_length(whole_text())
+    return assign_shards(docs, ["lang", "source", size], 16, ties=[F.crc32(whole_text()), "doc_id"], row_bytes=size)
 
 
 STAGES = [
