@@ -14,7 +14,7 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -56,17 +56,17 @@ class BlockedCorpus:
         rows = docs.select(F.col("doc_id").cast("long"), "text", packed_row(docs, without=["text"]))
         rows = rows.withColumn("content", F.xxhash64(whole_text()))
         weight = F.sum(F.octet_length(whole_text()).cast("long") + _ROW_BYTES)
-        contents = save_step(rows.groupBy("content").agg(weight.alias("weight"), F.count("*").alias("copies")))
+        alike = rows.groupBy("content", "doc_id").agg(weight.alias("weight"), F.count("*").alias("copies"))
+        totals = [F.sum(name).alias(name) for name in ("weight", "copies")]
+        contents = save_step(alike.groupBy("content").agg(*totals, (F.max("copies") > 1).alias("repeats_ids")))
         total = contents.agg(F.sum("weight")).first()[0] or 1
         self._tasks = shuffle_partitions(docs)
         self.count = self._tasks * math.ceil(total / block_bytes / self._tasks)
 
-        quarter_blocks = F.ceil(F.col("weight") * (4 * self.count / total))
-        crowded = contents.select("content", F.least(quarter_blocks, "copies").alias("salts")).where("salts > 1")
-        salt = F.pmod(F.xxhash64("doc_id"), F.col("salts"))
-        block = F.pmod(F.xxhash64("content", salt), F.lit(self.count)).cast("int")
-        placed = rows.join(broadcast_if_small(crowded), "content", "left")
-        self.rows = self._deal(placed.select(block.alias("block"), "doc_id", "text", "row"), "block")
+        salts = F.least(F.ceil(F.col("weight") * (4 * self.count / total)), "copies")
+        salted = _with_salts(rows, contents.select("content", "repeats_ids", salts.alias("salts")).where("salts > 1"))
+        block = F.pmod(F.xxhash64("content", "salt"), F.lit(self.count)).cast("int")
+        self.rows = self._deal(salted.select(block.alias("block"), "doc_id", "text", "row"), "block")
 
     def visit(
         self, mail: DataFrame, work: Callable[[Block, pa.Table], pa.Table], schema: StructType | str
@@ -107,6 +107,24 @@ class BlockedCorpus:
         return rows.repartitionById(self._tasks, column)
 
 
+def _with_salts(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Add a ``salt`` that cuts the copies of each crowded text into parts of a quarter block, by their ids.
+
+    Ids that are repeated or null can't do that. Such copies are numbered instead, and written, so that a task that
+    runs again sends each to the same block as before.
+    """
+
+    def salt(identity: Column) -> Column:
+        return F.pmod(F.xxhash64(identity), F.col("salts"))
+
+    marked = rows.join(broadcast_if_small(crowded), "content", "left")
+    by_id = marked.withColumn("salt", salt(F.col("doc_id")))
+    if crowded.where("repeats_ids").isEmpty():
+        return by_id
+    by_number = marked.where("repeats_ids").withColumn("salt", salt(F.monotonically_increasing_id()))
+    return by_id.where("repeats_ids IS NOT TRUE").unionByName(save_step(by_number))
+
+
 _REPORT = "block int, bucket int, keys array<int>, counts array<smallint>"
 _REPLY = "block int, bucket int, frequencies array<tinyint>"
 
