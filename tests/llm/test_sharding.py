@@ -79,6 +79,18 @@ def test_sorting_in_equal_bytes_evens_out_the_tasks_and_changes_no_result(spark)
     assert len(written) == 8 and max(written) - min(written) <= 2_000
 
 
+@pytest.mark.parametrize("in_equal_bytes", [False, True])
+def test_a_row_that_is_repeated_for_half_the_table_is_sorted_by_several_tasks(spark, in_equal_bytes):
+    points = [(7, None, "a", 1)] * 400 + [(number, None, "ab"[number % 2], 1) for number in range(400)]
+    row_bytes = F.col("size") if in_equal_bytes else None
+    with sql_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sharded = assign_shards(frame(spark, POINTS, points), ["y"], row_bytes=row_bytes)
+    assert max(count for _, count in rows(sharded.groupBy(F.input_file_name()).count())) <= 150
+    assert_even_and_gapless(rows(sharded, "shard", "slot"), 16)
+    in_order = [row[2:] for row in rows(sharded, "shard", "slot", "y", "doc_id")]
+    assert in_order == sorted((y, doc_id) for doc_id, _, y, _ in points)
+
+
 def test_clashing_columns(spark):
     docs = corpus.with_clashing_columns(corpus.texts_frame(spark, corpus.odd_texts(0)), "Shard", "number", "order_0")
     corpus.assert_clashing_columns_survive(assign_shards(docs, ["weight", F.length("text")]), "number", "order_0")

@@ -49,7 +49,11 @@ def assign_shards(
     rows = docs.select(packed_row(docs), *named, *sizes)
 
     metadata = save_step(rows.select(*order, "bytes"))
-    total = metadata.count()
+    total, has_crowded_tie = _count_and_find_ties(metadata, list(order))
+    if has_crowded_tie:
+        # A range sort can't part equal keys. A number can, and it stays put once it is written.
+        order["serial"] = F.monotonically_increasing_id()
+        rows = metadata = save_step(rows.withColumn("serial", order["serial"]))
     cells = run_together(docs.sparkSession, *(partial(_cell, metadata, name, total, bits) for name in measured))
     index, keys = hilbert_index(cells, bits), ["curve_index", *order]
     rows, metadata = rows.withColumn("curve_index", index), metadata.withColumn("curve_index", index)
@@ -111,6 +115,14 @@ def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
     return let(F.aggregate(steps, F.array(*cells).cast("array<int>"), untwist), read_gray_code)
 
 
+def _count_and_find_ties(metadata: DataFrame, keys: list[str]) -> tuple[int, bool]:
+    """The number of rows, and whether some that are equal in all keys have more bytes than one task's share."""
+    tied = metadata.groupBy(*keys).agg(F.count("*").alias("rows"), F.sum("bytes").alias("bytes"))
+    is_crowded = F.max(F.when(F.col("rows") > 1, F.col("bytes"))) > F.sum("bytes") / shuffle_partitions(metadata)
+    total, crowded = tied.agg(F.sum("rows"), is_crowded).first()
+    return total or 0, bool(crowded)
+
+
 def _cell(metadata: DataFrame, name: str, total: int, bits: int) -> Column:
     """Maps a value to the cell of its middle rank among all rows. Only each cell's least value is fetched."""
     counts = sum_so_far(metadata.groupBy(name).count().orderBy(name), "upto", F.col("count"))
