@@ -16,7 +16,10 @@ from watchfloor.llm.exact_dedup import find_exact_duplicates
 from watchfloor.llm.frames import save_step, single_spaced, whole_text
 from watchfloor.llm.jaccard import JaccardJoin
 from watchfloor.llm.language import identify_language, train_language_model
+from watchfloor.llm.line_dedup import remove_repeated_lines
 from watchfloor.llm.mixing import SourceMix
+from watchfloor.llm.periodic_runs import find_periodic_runs, most_repeated
+from watchfloor.llm.resampling import HashedGrams, fit_importance, rank_by_importance
 from watchfloor.llm.secrets import PATTERN_KINDS, scan_secrets
 from watchfloor.llm.sharding import assign_shards
 from watchfloor.llm.substring_dedup import remove_repeated_passages
@@ -139,5 +142,35 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return join.components().select("doc_id", "n_shingles", "component_id", "kept")
 
 
+def importance_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank if it is among the 5% that are drawn by it."""
+    docs, target = _texts(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark")
+    model = fit_importance(docs, target, HashedGrams(longest=3, buckets=10_000))
+    ranked = rank_by_importance(docs, model, share=0.05, min_words=20, seed=42)
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs and its most repeated one, with digests of all runs and of the words it keeps."""
+    runs = F.col("runs")
+    found = find_periodic_runs(docs.select("doc_id", "text"), min_repeats=4, min_words=6)
+    listed = F.transform(runs, lambda run: F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"]))
+    return found.withColumn("top", most_repeated(runs)).select(
+        "doc_id",
+        F.size(runs).cast("long").alias("n_runs"),
+        "top.*",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2(single_spaced(F.coalesce("collapsed_text", F.lit(""))), 256).alias("collapsed_sha256"),
+    )
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses because five or more hold them, and a digest of the lines it keeps."""
+    cleaned = remove_repeated_lines(_texts(spark, data_dir), min_length=40, min_documents=5)
+    digest = F.sha2(F.coalesce("kept_text", F.lit("")), 256)
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir).select("doc_id", "text")

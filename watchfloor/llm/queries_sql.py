@@ -9,3 +9,25 @@ SELECT doc_id,
 FROM documents
 WINDOW same_text AS (PARTITION BY coalesce(text, ''))
 """
+
+_LOWER_CASED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+LINES_LEFT_TO_LARGEST_ID = rf"""
+WITH split AS (
+    SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents
+), lines AS (
+    SELECT doc_id, unnest(lines) AS text, generate_subscripts(lines, 1) AS number FROM split
+), keyed AS (
+    SELECT *, regexp_replace({_LOWER_CASED}, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS key FROM lines
+), judged AS (
+    SELECT *, length(key) >= 40 AND count(DISTINCT doc_id) OVER same >= 5 AND doc_id < max(doc_id) OVER same AS dropped
+    FROM keyed
+    WINDOW same AS (PARTITION BY key)
+)
+SELECT doc_id,
+       count(*) AS n_lines,
+       count(*) FILTER (dropped) AS n_dropped,
+       sha256(coalesce(string_agg(text, chr(10) ORDER BY number) FILTER (NOT dropped), '')) AS kept_sha256
+FROM judged
+GROUP BY doc_id
+"""
