@@ -15,7 +15,7 @@ from watchfloor.jobs.grouping import group_alarms
 from watchfloor.jobs.review import review_anomalies
 from watchfloor.operators.anomalies import PRIOR, RECENT, Periods, flag_anomalies
 from watchfloor.session import sql_settings
-from watchfloor.sources import alarm_csv
+from watchfloor.sources import quoted_lines
 from watchfloor.sources.alarm_csv import read_alarm_csv
 from watchfloor.sources.drop_folder import read_alarm_folder
 from watchfloor.sources.exports import export_anomalies, read_export, write_csv
@@ -62,7 +62,7 @@ def test_grouping_job_writes_both_exports_and_quarantines_bad_rows(spark, tmp_pa
     assert last == ["EVT-000006", "CAM-2", "2026-06-20T12:00:00Z", "2026-06-20T12:00:00.500000Z", "2", ",person"]
     assert exported(tmp_path / "anomalies")[1:] == [["CAM-10", "0", "5", "0.0000", "0.7143", "", "new_spike"]]
     assert exported(tmp_path / "events-quarantine")[1:] == [
-        ["C", "2026-06-20T12:00:00", "CAM-2", "tamper", "naive_timestamp"]
+        ["C", "2026-06-20T12:00:00", "CAM-2", "tamper", "naive_timestamp", f"file:{tmp_path}/alarms.csv", "4", ""]
     ]
 
 
@@ -106,7 +106,7 @@ def test_review_counts_the_days_of_flagged_cameras_up_to_the_latest_alarm(spark,
 
 
 def test_strict_run_names_the_bad_time_and_writes_nothing(spark, tmp_path):
-    with pytest.raises(PySparkException, match="bad_timestamp: 'yesterday'"):
+    with pytest.raises(PySparkException, match="alarms.csv, line 3: bad_timestamp: 'yesterday'"):
         run_grouping(spark, tmp_path, [("A", "CAM-1", 0, "motion"), ("B", "CAM-1", "yesterday", "motion")], strict=True)
     assert [path.name for path in tmp_path.iterdir()] == ["alarms.csv"]
 
@@ -161,8 +161,9 @@ def test_a_file_with_a_quoted_line_break_is_read_by_many_tasks_in_file_order(spa
     types = ["motion"] * 150 + ["two\nlines"] + ["motion"] * 150
     path = write_alarm_file(tmp_path / "alarms.csv", [(n, "CAM-1", n, kind) for n, kind in enumerate(types)])
     with sql_settings(spark, {"spark.sql.files.maxPartitionBytes": "2048"}):
-        assert alarm_csv._lines(spark, path).rdd.getNumPartitions() > 5
-        read = rows(read_alarm_csv(spark, path), "line_no", "alarm_id", "alarm_type")
+        records = read_alarm_csv(spark, path)
+        assert records.rdd.getNumPartitions() > 5
+        read = rows(records, "line_no", "alarm_id", "alarm_type")
     assert read == [(n + 2 + (n > 150), str(n), kind) for n, kind in enumerate(types)]
 
 
@@ -181,9 +182,9 @@ def test_the_same_bytes_give_the_same_rows_however_they_are_split(spark, tmp_pat
         (tmp_path / name).write_bytes((header + body).encode())
         parsed = filter(None, csv.reader(io.StringIO(body, newline="")))
         expected += [tuple(field or None for field in [*record, "", "", ""][:4]) for record in parsed]
-    monkeypatch.setattr(alarm_csv, "_BLOCK_BITS", 3)
+    monkeypatch.setattr(quoted_lines, "_BLOCK_BITS", 3)
     with sql_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
-        assert [row[1:] for row in rows(read_alarm_csv(spark, str(tmp_path)))] == expected
+        assert [row[2:] for row in rows(read_alarm_csv(spark, str(tmp_path)))] == expected
 
 
 def test_files_with_different_headers_fail_the_read(spark, tmp_path):

@@ -1,12 +1,15 @@
 """Chaining alarms into events, and trailing counts."""
 
 from bisect import bisect_left
+from itertools import pairwise
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import alarms_at, at, frame, in_order, rows
-from watchfloor.operators import events, gaps, trailing
+from watchfloor.functions.times import SECOND
+from watchfloor.operators import chaining, events, gaps, trailing
 
 TEXT_ALARMS = "camera_id string, alarm_ts timestamp, alarm_type string"
 
@@ -58,6 +61,43 @@ def test_sweep_agrees_with_chaining_at_each_limit(spark, dense_seconds):
     assert rows(events.sweep_gap_limits(alarms_at(spark, dense_seconds), limits)) == expected
 
 
+@pytest.mark.parametrize(("gap", "slots_per_block"), [(3, 1), (10, 3)])
+def test_chains_are_joined_across_any_number_of_blocks(spark, dense_seconds, monkeypatch, gap, slots_per_block):
+    monkeypatch.setattr(chaining, "SLOTS_PER_BLOCK", slots_per_block)
+    monkeypatch.setattr(chaining, "BLOCK", 7 * SECOND)
+    alarms = alarms_at(spark, dense_seconds).withColumn("alarm_type", F.expr("string(unix_seconds(alarm_ts) % 5)"))
+    found = [(camera, chain) for camera, seconds in dense_seconds.items() for chain in chains(seconds, gap)]
+    assert rows(events.sessionize(alarms, gap)) == [
+        (camera, at(chain[0]), at(chain[-1]), len(chain), sorted({str(int(second // 1) % 5) for second in chain}))
+        for camera, chain in found
+    ]
+    assert rows(events.label_alarms(alarms, gap).join(alarms, "alarm_id"), "event_id", "seq_no", "alarm_ts") == [
+        (f"EVT-{rank:06d}", place, at(second))
+        for rank, (_, chain) in enumerate(found, 1)
+        for place, second in enumerate(chain, 1)
+    ]
+    labelled = chaining.label_chains(chaining.fold_into_slots(alarms, "camera_id", gap), "camera_id", gap)
+    sizes = labelled.groupBy("camera_id", "chain_start").sum("alarm_count")
+    assert rows(sizes) == [(camera, at(chain[0]), len(chain)) for camera, chain in found]
+    pauses = [(one, at(ended[-1]), at(begun[0])) for (one, ended), (other, begun) in pairwise(found) if one == other]
+    assert [period[:3] for period in rows(events.idle_periods(alarms, gap).where("NOT still_idle"))] == pauses
+    test_sweep_agrees_with_chaining_at_each_limit(spark, dense_seconds)
+
+
+@pytest.mark.parametrize("gap", [1, 60, 3600])
+def test_no_task_sorts_the_timeline_of_a_camera_that_never_stops(spark, monkeypatch, gap):
+    largest, mark = [], chaining._mark
+
+    def measured(spans, keys, gap_micros):
+        largest.append(spans.groupBy(*keys).count().agg(F.max("count")).first()[0])
+        return mark(spans, keys, gap_micros)
+
+    monkeypatch.setattr(chaining, "_mark", measured)
+    alarms = spark.range(100_000).selectExpr("1 AS camera_id", f"timestamp_seconds(id * {gap}) AS alarm_ts")
+    assert rows(events.event_spans(alarms, gap), "alarm_count") == [(100_000,)]
+    assert largest == [chaining.SLOTS_PER_BLOCK + 1] * 2 + [25]
+
+
 def test_negative_gap_is_refused(spark):
     with pytest.raises(ValueError, match="0 seconds or more"):
         events.sessionize(alarms_at(spark, {}), -1)

@@ -46,11 +46,20 @@ def test_one_cameras_read_is_filtered_in_the_scan_and_trimmed_before_the_shuffle
 
 
 @pytest.mark.parametrize(
-    ("query", "shuffles"),
-    [(events.sessionize, 2), (anomalies.event_rates, 2), (events.recent_counts, 1), (ingestion.recent_events, 1)],
+    ("query", "of_alarms", "of_block_summaries"),
+    [
+        (events.sessionize, 2, 1),
+        (anomalies.event_rates, 2, 1),
+        (events.recent_counts, 1, 0),
+        (ingestion.recent_events, 1, 0),
+    ],
 )
-def test_shuffle_budget(spark, query, shuffles):
-    assert plan_of(spark, query).count("Exchange ") == shuffles
+def test_shuffle_budget(spark, query, of_alarms, of_block_summaries):
+    """Without adaptive execution, the plan shows which shuffles are read twice instead of being run twice."""
+    with sql_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        keys = re.findall(r"\bExchange (.*)", plan_of(spark, query))
+    assert len(keys) == of_alarms + of_block_summaries
+    assert not of_block_summaries or sum(bool(re.search("block|_groupingexpression", key)) for key in keys) == of_alarms
 
 
 def test_bucketed_facts_join_without_a_shuffle(spark, tmp_path):

@@ -9,11 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The longest value that a field may have, in code points, and the faults for which a record fails.
+MAX_FIELD = 131_072
+OVERSIZED_FIELD = "oversized_field"
+BAD_QUOTE = "bad_quote"
+UNCLOSED_QUOTE = "unclosed_quote"
+
 # All quantifiers are possessive: matching never backtracks and uses no stack, however long a field is.
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_UNCLOSED = r'"[^"]*+(?:""[^"]*+)*+\z'
-_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
+_INSIDE = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:"{_INSIDE}")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_SOUND_FIELD = rf'(?:"{_INSIDE}"|(?!")[^,]*+)'
+_SOUND_RECORD = rf"\A(?:{_SOUND_FIELD},)*+{_SOUND_FIELD}\r?\z"
+_OPEN_RECORD = rf'\A(?:{_SOUND_FIELD},)*+"({_INSIDE})\z'
 
 
 def first_record(text: Column) -> Column:
@@ -26,9 +34,48 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
-def ends_inside_quotes(line: Column) -> Column:
-    """Whether the first line of a record leaves a quoted field open."""
-    return line.rlike(rf"\A(?:(?!{_UNCLOSED}){_FIELD},)*+{_UNCLOSED}")
+def first_fault(record: Column, max_field: int = MAX_FIELD) -> Column:
+    """Why the text of a record fails, or null.
+
+    A field's value passes ``max_field`` code points, a closing quote is followed by neither a comma nor the record's
+    end, or the text ends inside quotes.
+    """
+    beyond = f"{{{max_field + 1}}}+"
+    too_long = rf'(?:"(?:[^"]|""){beyond}|(?!")(?:[^,\r]|\r(?!\z)){beyond})'
+    has_long_field = record.rlike(rf"\A(?:(?!{too_long}){_SOUND_FIELD},)*+{too_long}")
+    broken = F.when(record.rlike(_OPEN_RECORD), UNCLOSED_QUOTE).otherwise(BAD_QUOTE)
+    is_broken = record.contains('"') & ~record.rlike(_SOUND_RECORD)
+    return F.when((F.octet_length(record) > max_field) & has_long_field, OVERSIZED_FIELD).when(is_broken, broken)
+
+
+def continuing_quotes(line: Column) -> Column:
+    """A line as it reads when the one before it has left a quote open."""
+    return F.concat(F.lit('"'), line)
+
+
+def can_leave_open(line: Column) -> Column:
+    """Whether a line opens a field and ends inside it, if it begins a record or if it continues one."""
+    reopens = (before_closing_quote(line) != line) & continuing_quotes(line).rlike(_OPEN_RECORD)
+    return line.contains('"') & (line.rlike(_OPEN_RECORD) | reopens)
+
+
+def left_open(record: Column) -> Column:
+    """The text behind the quote that a record leaves open."""
+    return F.regexp_extract(record, _OPEN_RECORD, 1)
+
+
+def before_closing_quote(inside: Column) -> Column:
+    """Text that begins inside quotes, up to where they close."""
+    return F.regexp_extract(inside, rf"\A{_INSIDE}", 0)
+
+
+def quoted_length(inside: Column) -> Column:
+    """The code points that text inside quotes adds to its field's value."""
+    return F.length(F.replace(inside, F.lit('""'), F.lit('"')))
+
+
+def without_carriage_return(record: Column) -> Column:
+    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
 
 
 def split_fields(record: Column) -> Column:

@@ -5,25 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchfloor.operators.frames import observed
 from watchfloor.operators.ordered import first_rows
-from watchfloor.operators.raw_alarms import normalize_timestamps, usable_alarms
+from watchfloor.operators.raw_alarms import usable_alarms
 from watchfloor.operators.trailing import DEFAULT_WINDOW_SECONDS, checksum
-from watchfloor.sources.alarm_csv import read_alarm_csv
+from watchfloor.sources.alarm_csv import read_timed_alarms
 from watchfloor.sources.workspace import materialize_as_table
 
+_FILE_ORDER = ["file_no", "line_no"]
+
 
 def recent_count_checksum(
     spark: SparkSession, csv_path: str, window_seconds: float = DEFAULT_WINDOW_SECONDS, limit: int = 0
 ) -> DataFrame:
-    """One row: ``rows_processed``, ``rows_rejected`` for lack of a zoned time, and the ``checksum``.
+    """One row: ``rows_processed``, ``rows_rejected`` as broken or for lack of a zoned time, and the ``checksum``.
 
     A ``limit`` takes that many rows from the start of the input before anything is counted; 0 takes all.
     """
     if window_seconds < 0 or limit < 0:
         raise ValueError(f"window and limit must not be negative, got {window_seconds} and {limit}")
-    rows = read_alarm_csv(spark, csv_path, columns=("alarm_id", "timestamp", "camera_id"))
+    records = read_timed_alarms(spark, csv_path, columns=("alarm_id", "timestamp", "camera_id"))
+    rows, totals = records.rows, {"rows_processed": records.accepted, "rows_rejected": records.rejected}
     if limit:
-        rows = first_rows(rows, ["line_no"], limit)
-    checked = materialize_as_table(normalize_timestamps(rows).drop("timestamp_text"))
-    totals = checked.agg(F.count("alarm_ts").alias("rows_processed"), F.count("reason").alias("rows_rejected"))
-    return totals.withColumn("checksum", checksum(usable_alarms(checked), window_seconds).scalar())
+        counts = {"rows_processed": F.count("alarm_ts"), "rows_rejected": F.count("reason")}
+        first, seen = observed(first_rows(rows, _FILE_ORDER, limit), **counts)
+        rows, totals = materialize_as_table(first), seen.get
+    summed = checksum(usable_alarms(rows), window_seconds, _FILE_ORDER)
+    return summed.select(*(F.lit(count).cast("long").alias(name) for name, count in totals.items()), "checksum")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.times import DAY, shifted, to_micros, utc_day
 from watchfloor.operators.chaining import merge_chains
-from watchfloor.operators.events import DEFAULT_GAP_SECONDS, distinct_types, typed_slots
+from watchfloor.operators.events import DEFAULT_GAP_SECONDS, TYPE_SET, typed_slots
 from watchfloor.operators.frames import broadcast_if_small, stack
 from watchfloor.operators.ordered import last_per_key
 from watchfloor.sources.versioned import NO_VERSION, KeyedTable
@@ -87,13 +87,13 @@ class EventTable:
 
     def _chain(self, spans: DataFrame) -> DataFrame:
         is_stored = F.col("is_stored")
+        added, stored_start = F.when(~is_stored, F.col("alarm_count")), F.when(is_stored, F.col("start_ts"))
         return merge_chains(
-            spans,
+            spans.withColumns({"added_alarms": added, "stored_start": stored_start}),
             "camera_id",
             self.gap_seconds,
-            distinct_types(),
-            F.sum(F.when(~is_stored, F.col("alarm_count"))).alias("added_alarms"),
-            F.collect_set(F.when(is_stored, F.col("start_ts"))).alias("stored_starts"),
+            F.sum("added_alarms").alias("added_alarms"),
+            sets={**TYPE_SET, "stored_starts": "stored_start"},
         ).withColumn("stored_events", F.size("stored_starts"))
 
 

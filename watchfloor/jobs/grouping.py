@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchfloor.functions.numbers import total
-from watchfloor.operators.anomalies import event_rates, flag_anomalies
-from watchfloor.operators.events import DEFAULT_GAP_SECONDS, numbered_events
+from watchfloor.operators.anomalies import flag_anomalies, rates_at
+from watchfloor.operators.events import DEFAULT_GAP_SECONDS, numbered_events_and_end
 from watchfloor.operators.frames import overall
-from watchfloor.operators.raw_alarms import normalize_timestamps, rejected_rows, usable_alarms
+from watchfloor.operators.raw_alarms import rejected_rows, usable_alarms
 from watchfloor.session import run_together
-from watchfloor.sources.alarm_csv import read_alarm_csv
-from watchfloor.sources.exports import export_anomalies, export_events, write_csv
-from watchfloor.sources.workspace import materialize
+from watchfloor.sources.alarm_csv import CSV_COLUMNS, read_timed_alarms
+from watchfloor.sources.exports import Export, export_anomalies, export_events, write_csv
 
 
 def group_alarms(
@@ -25,30 +24,42 @@ def group_alarms(
     quarantine_path: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Run the job, replacing earlier outputs, and return its :func:`summarize_run` row.
+    """Run the job, replacing earlier outputs, and return a row like that of :func:`summarize_run`.
 
-    That row also names the ``events_folder``, ``anomalies_folder`` and ``quarantine_folder``, which hold this
-    run's rows alone as plain headered CSV. Rows without a zoned time go to ``quarantine_path``, by default a folder
-    beside the events. With ``strict``, such a row stops the job instead, before anything is written.
+    Its totals are counted while the input is read and the exports are written. It also names the ``events_folder``,
+    ``anomalies_folder`` and ``quarantine_folder``, which hold this run's rows alone as plain headered CSV. Broken
+    records and those without a zoned time go to ``quarantine_path``, by default a folder beside the events, with
+    their file and line. With ``strict``, the first of them stops the job instead, before anything is written.
     """
     quarantine_path = quarantine_path or f"{events_path.rstrip('/')}-quarantine"
-    checked = normalize_timestamps(read_alarm_csv(spark, input_path).drop("line_no"), strict=strict)
-    events = numbered_events(usable_alarms(checked), gap_seconds)
-    quarantined = rejected_rows(checked).withColumnRenamed("timestamp_text", "timestamp")
+    records = read_timed_alarms(spark, input_path, strict=strict)
+    quarantined = rejected_rows(records.rows).withColumnRenamed("timestamp_text", "timestamp")
 
-    def find_and_export_anomalies() -> tuple[DataFrame, str]:
-        flagged = materialize(flag_anomalies(event_rates(events)))
-        return flagged, export_anomalies(flagged, anomalies_path)
+    def chain_and_export() -> tuple[Column, Export, Export]:
+        events, latest = numbered_events_and_end(usable_alarms(records.rows), gap_seconds)
+        return latest, *run_together(
+            spark,
+            lambda: export_events(events, events_path),
+            lambda: export_anomalies(flag_anomalies(rates_at(events, latest)), anomalies_path),
+        )
 
-    (anomalies, anomalies_folder), events_folder, quarantine_folder = run_together(
+    (latest_alarm, event_export, anomaly_export), quarantine_folder = run_together(
         spark,
-        find_and_export_anomalies,
-        lambda: export_events(events, events_path),
-        lambda: write_csv(quarantined, quarantine_path),
+        chain_and_export,
+        lambda: write_csv(quarantined.select(*CSV_COLUMNS, "reason", "file", "line_no", "text"), quarantine_path),
+    )
+    counts = {
+        "alarms_read": records.accepted,
+        "alarms_rejected": records.rejected,
+        "events_written": event_export.rows,
+        "anomalies_written": anomaly_export.rows,
+    }
+    folders = {"events": event_export.folder, "anomalies": anomaly_export.folder, "quarantine": quarantine_folder}
+    return spark.sql("VALUES (1)").select(
+        *(F.lit(count).cast("long").alias(name) for name, count in counts.items()),
+        latest_alarm.alias("max_timestamp"),
+        *(F.lit(folder).alias(f"{name}_folder") for name, folder in folders.items()),
     )
-    folders = {"events": events_folder, "anomalies": anomalies_folder, "quarantine": quarantine_folder}
-    totals = summarize_run(checked, events, anomalies)
-    return totals.withColumns({f"{name}_folder": F.lit(folder) for name, folder in folders.items()})
 
 
 def summarize_run(input_rows: DataFrame, events: DataFrame, anomalies: DataFrame) -> DataFrame:

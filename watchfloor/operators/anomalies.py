@@ -68,7 +68,7 @@ def event_rates(events: DataFrame, anchor: Instant | None = None, periods: Perio
     The anchor defaults to the latest alarm in the data, not the clock, so that old data scores alike.
     """
     at = fetch_times(events, F.max("end_ts"))[0] if anchor is None else instant(anchor)
-    return _rates_at(events, at, periods)
+    return rates_at(events, at, periods)
 
 
 def event_rates_of_alarms(
@@ -81,10 +81,11 @@ def event_rates_of_alarms(
     at = fetch_times(alarms, F.max("alarm_ts"))[0] if anchor is None else instant(anchor)
     # Whether an alarm starts an event depends only on the gap before it.
     relevant = alarms.where(F.col("alarm_ts") >= shifted(periods.prior_start(at), -to_micros(gap_seconds)))
-    return _rates_at(event_starts(relevant, gap_seconds), at, periods)
+    return rates_at(event_starts(relevant, gap_seconds), at, periods)
 
 
-def _rates_at(events: DataFrame, anchor: Column, periods: Periods) -> DataFrame:
+def rates_at(events: DataFrame, anchor: Column, periods: Periods = Periods()) -> DataFrame:
+    """:func:`event_rates` for an anchor that is at hand as a literal."""
     start = F.col("start_ts")
     counts = (
         events.where(start.between(periods.prior_start(anchor), anchor))

@@ -1,29 +1,40 @@
 """Chaining moments in time while the gaps between them stay within a limit.
 
-Time is cut into *slots* as wide as the gap limit. Two alarms in one slot always belong to one chain, so
-alarms are first folded into one row per key and slot. That aggregation combines on the map side, and what
-is left of a key is bounded by the timeline: 1,440 rows a day for a 60-second limit, however many alarms it
-raised. Only these rows are sorted. Limits so small that slots stop being a bound are chained in blocks.
+Time is cut into *slots* as wide as the gap limit. Two alarms in one slot always belong to one chain, so alarms are
+first folded into one *span* per key and slot, an aggregation that combines on the map side. Spans are then sorted in
+*blocks* of a few thousand slots, and never by key alone. A span that reaches into a later block is copied there, so
+each block knows by itself where chains open. Only the pieces of chains that cross a block's edge, two to a block at
+most, go on to meet those of the key's other blocks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchfloor.functions.times import micros_between, time_cell, to_micros
-from watchfloor.operators.ordered import max_before, time_block
+from watchfloor.functions.numbers import floor_div
+from watchfloor.functions.times import time_cell, to_micros
+from watchfloor.operators.ordered import BLOCK, max_before
 
-# From this limit upwards a key has at most 8,640 slots a day, which one task sorts with ease.
+# From this limit upwards a key has at most 8,640 slots a day, so that folding alarms into them pays.
 COARSE_GAP_SECONDS = 10
 
+SLOTS_PER_BLOCK = 4096
+
+_LONGEST_BLOCK = 2**60
+
 
 def slot_of(time: Column | str, gap_seconds: float) -> Column:
     return time_cell(time, max(to_micros(gap_seconds), 1))
 
 
+def block_of(time: Column | str, gap_seconds: float, micros_later: Column | int = 0) -> Column:
+    width = min(max(SLOTS_PER_BLOCK * to_micros(gap_seconds), BLOCK), _LONGEST_BLOCK)
+    return floor_div(F.unix_micros(time) + micros_later, width)
+
+
 def fold_into_slots(
     alarms: DataFrame, key: str, gap_seconds: float, *measures: Column, apart: Sequence[str] = ()
 ) -> DataFrame:
@@ -40,33 +51,63 @@ def fold_into_slots(
 
 
 def mark_openings(spans: DataFrame, key: str, gap_seconds: float) -> DataFrame:
-    """Add ``opens_chain``: no span that starts earlier comes within the limit of this one's start."""
-    reached = _max_of_earlier_spans(spans, "_reach", F.col("end_ts"), key, gap_seconds)
-    opens = F.col("_reach").isNull() | (micros_between("_reach", "start_ts") > to_micros(gap_seconds))
-    return reached.withColumn("opens_chain", opens).drop("_reach")
+    """Add the span's ``block``, and ``opens_chain`` for the first span of each chain. Spans may overlap."""
+    marked = _mark(_spread(spans, key, gap_seconds), [key, "block"], to_micros(gap_seconds))
+    return marked.where(F.col("block") == block_of("start_ts", gap_seconds))
 
 
 def label_chains(spans: DataFrame, key: str, gap_seconds: float) -> DataFrame:
-    """Add ``opens_chain`` and ``chain_start``, the first moment of the span's chain. Spans may overlap."""
+    """Add ``chain_start``, the first moment of the span's chain. A key's spans must start at different times."""
     opening = F.when(F.col("opens_chain"), F.col("start_ts"))
     marked = mark_openings(spans, key, gap_seconds)
-    labelled = _max_of_earlier_spans(marked, "chain_start", opening, key, gap_seconds)
+    labelled = max_before(marked, "chain_start", opening, [key], F.unix_micros("start_ts"), F.col("block"))
     return labelled.withColumn("chain_start", F.coalesce(opening, "chain_start"))
 
 
-def merge_chains(spans: DataFrame, key: str, gap_seconds: float, *measures: Column) -> DataFrame:
-    """One span per chain: ``start_ts``, ``end_ts``, ``alarm_count`` and further aggregates of its spans."""
+def merge_chains(
+    spans: DataFrame, key: str, gap_seconds: float, *measures: Column, sets: Mapping[str, str] | None = None
+) -> DataFrame:
+    """One span per chain: ``start_ts``, ``end_ts``, ``alarm_count`` and further aggregates. Spans may overlap.
+
+    Each of the ``measures`` must ignore nulls and be named after the column that it reads, as it is applied again to
+    the pieces of a chain. ``sets`` names arrays, and the column whose sorted distinct values each is to hold.
+    """
+    gap, sets = to_micros(gap_seconds), sets or {}
+    collected = [F.sort_array(F.collect_set(column)).alias(name) for name, column in sets.items()]
+    united = [F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name) for name in sets]
+    spread, block = _spread(spans, key, gap_seconds), [key, "block"]
+    in_block = Window.partitionBy(*block)
+
+    def crosses(start: Column | str = "start_ts", end: Column | str = "end_ts") -> Column:
+        return block_of(start, gap_seconds) != block_of(end, gap_seconds, gap)
+
+    # Both branches read one shuffle. The second chains only the few blocks that something crosses.
+    crossed = spread.withColumn("crossed", crosses(F.min("start_ts").over(in_block), F.max("end_ts").over(in_block)))
+    whole = merge_few_spans(spread, block, gap, *measures, *collected).where(~crosses()).drop("block")
+    pieces = merge_few_spans(crossed.where("crossed"), block, gap, *measures, *collected).where(crosses())
+    return whole.union(merge_few_spans(pieces, [key], gap, *measures, *united))
+
+
+def merge_few_spans(spans: DataFrame, keys: Sequence[str], gap_micros: Column | int, *measures: Column) -> DataFrame:
+    """One span per chain, where the spans of any one key are few enough to be sorted in one task."""
+    so_far = Window.partitionBy(*keys).orderBy("start_ts").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        label_chains(spans, key, gap_seconds)
-        .groupBy(key, "chain_start")
+        _mark(spans, keys, gap_micros)
+        .withColumn("start_ts", F.max(F.when(F.col("opens_chain"), F.col("start_ts"))).over(so_far))
+        .groupBy(*keys, "start_ts")
         .agg(F.max("end_ts").alias("end_ts"), F.sum("alarm_count").alias("alarm_count"), *measures)
-        .withColumnRenamed("chain_start", "start_ts")
     )
 
 
-def _max_of_earlier_spans(spans: DataFrame, name: str, value: Column, key: str, gap_seconds: float) -> DataFrame:
-    block = time_block("start_ts") if gap_seconds < COARSE_GAP_SECONDS else None
-    # Consecutive windows share one sort only if they are ordered by the very same column.
-    if "start_micros" not in spans.columns:
-        spans = spans.withColumn("start_micros", F.unix_micros("start_ts"))
-    return max_before(spans, name, value, [key], F.col("start_micros"), block)
+def _spread(spans: DataFrame, key: str, gap_seconds: float) -> DataFrame:
+    """Each span in its own ``block``, and with nothing but its times in each later one that it reaches."""
+    home, last = block_of("start_ts", gap_seconds), block_of("end_ts", gap_seconds, to_micros(gap_seconds))
+    spread = spans.withColumn("block", F.explode(F.sequence(home, last)))
+    details = [name for name in spans.columns if name not in (key, "start_ts", "end_ts")]
+    return spread.withColumns({name: F.when(F.col("block") == home, F.col(name)) for name in details})
+
+
+def _mark(spans: DataFrame, keys: Sequence[str], gap_micros: Column | int) -> DataFrame:
+    before = Window.partitionBy(*keys).orderBy("start_ts").rowsBetween(Window.unboundedPreceding, -1)
+    pause = F.unix_micros("start_ts") - F.unix_micros(F.max("end_ts").over(before))
+    return spans.withColumn("opens_chain", F.coalesce(pause > gap_micros, F.lit(True)))

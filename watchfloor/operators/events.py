@@ -15,35 +15,34 @@ from watchfloor.functions.numbers import total
 from watchfloor.functions.times import SECOND, micros_between, seconds_between, to_micros, utc_day
 from watchfloor.operators.chaining import (
     COARSE_GAP_SECONDS,
+    block_of,
     fold_into_slots,
-    label_chains,
     mark_openings,
     merge_chains,
+    merge_few_spans,
     slot_of,
 )
 from watchfloor.operators.floods import has_flood, with_even_blocks
-from watchfloor.operators.frames import large, overall, stack
-from watchfloor.operators.ordered import number_rows, running_sums, sum_so_far
+from watchfloor.operators.frames import large, observed, overall, stack
+from watchfloor.operators.ordered import number_rows, running_sums, sum_so_far, with_previous
 from watchfloor.operators.verdicts import with_verdicts
 from watchfloor.schemas import FALSE_ALARM, TRUE_ALARM
 from watchfloor.sources.workspace import materialize
 
 DEFAULT_GAP_SECONDS = 60
 
+# An event lists the distinct types of its alarms.
+TYPE_SET = {"alarm_types": "alarm_type"}
+
 
 def typed_slots(alarms: DataFrame, gap_seconds: float) -> DataFrame:
     """One span per camera, slot and alarm type. Grouping by type is much cheaper than a set per slot."""
     return fold_into_slots(alarms, "camera_id", gap_seconds, apart=["alarm_type"])
 
 
-def distinct_types() -> Column:
-    """Aggregate the types of a chain's spans into the sorted array ``alarm_types``."""
-    return F.sort_array(F.collect_set("alarm_type")).alias("alarm_types")
-
-
 def sessionize(alarms: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS) -> DataFrame:
     """One row per event: camera, first and last alarm time, alarm count and sorted distinct alarm types."""
-    return merge_chains(typed_slots(alarms, gap_seconds), "camera_id", gap_seconds, distinct_types())
+    return merge_chains(typed_slots(alarms, gap_seconds), "camera_id", gap_seconds, sets=TYPE_SET)
 
 
 def event_spans(alarms: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS) -> DataFrame:
@@ -76,9 +75,15 @@ def event_id(rank: Column) -> Column:
 
 def numbered_events(alarms: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS) -> DataFrame:
     """:func:`sessionize`, sorted by camera and start, with a gap-free ``event_id`` in front. Materialized."""
+    return numbered_events_and_end(alarms, gap_seconds)[0]
+
+
+def numbered_events_and_end(alarms: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS) -> tuple[DataFrame, Column]:
+    """:func:`numbered_events`, and the time of the latest alarm as a literal, noted as they are materialized."""
     events = sessionize(alarms, gap_seconds)
-    ranked = number_rows(events.orderBy("camera_id", "start_ts"), "rank")
-    return ranked.select(event_id(F.col("rank")).alias("event_id"), *events.columns)
+    ordered, seen = observed(events.orderBy("camera_id", "start_ts"), end=F.max(F.unix_micros("end_ts")))
+    ranked = number_rows(ordered, "rank").select(event_id(F.col("rank")).alias("event_id"), *events.columns)
+    return ranked, F.timestamp_micros(F.lit(seen.get["end"]).cast("long"))
 
 
 def label_alarms(alarms: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS) -> DataFrame:
@@ -86,21 +91,19 @@ def label_alarms(alarms: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS) ->
 
     Alarms are only ever sorted within their slot, so an event of any length is labelled in parallel.
     """
-    by_camera = Window.partitionBy("camera_id").orderBy("start_micros")
-    by_event = Window.partitionBy("camera_id", "chain_start").orderBy("start_micros")
-    chained = label_chains(fold_into_slots(alarms, "camera_id", gap_seconds), "camera_id", gap_seconds)
+    block, opened = ["camera_id", "block"], F.col("opened")
+    marked = mark_openings(fold_into_slots(alarms, "camera_id", gap_seconds), "camera_id", gap_seconds)
     slots = materialize(
-        chained.select(
-            "camera_id",
-            "slot",
-            F.count_if("opens_chain").over(by_camera).alias("camera_event"),
-            (F.sum("alarm_count").over(by_event) - F.col("alarm_count")).alias("earlier_alarms"),
-        )
+        marked.withColumn("opened", F.count_if("opens_chain").over(Window.partitionBy(*block).orderBy("start_ts")))
+        .withColumn("so_far", F.sum("alarm_count").over(Window.partitionBy(*block, opened).orderBy("start_ts")))
+        .select(*block, "slot", "alarm_count", "opened", "so_far")
+    )
+    ranked = slots.join(large(_before_each_block(slots)), block).select(
+        "camera_id",
+        "slot",
+        (F.col("events_before") + opened).alias("rank"),
+        F.expr("so_far - alarm_count + if(opened = 0, alarms_before, 0)").alias("earlier_alarms"),
     )
-    per_camera = slots.groupBy("camera_id").agg(F.max("camera_event").alias("events"))
-    offsets = sum_so_far(per_camera.orderBy("camera_id"), "events_so_far", F.col("events"))
-    rank = F.col("events_so_far") - F.col("events") + F.col("camera_event")
-    ranked = slots.join(offsets, "camera_id").withColumn("rank", rank)
     return _with_place_in_slot(alarms, gap_seconds).join(large(ranked), ["camera_id", "slot"]).select(
         "alarm_id",
         "camera_id",
@@ -109,6 +112,21 @@ def label_alarms(alarms: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS) ->
     )
 
 
+def _before_each_block(slots: DataFrame) -> DataFrame:
+    """How many events of all cameras open before each block, and how many alarms the last of them has had so far."""
+    blocks = slots.groupBy("camera_id", "block").agg(
+        F.max("opened").alias("events"), F.max_by("so_far", "slot").alias("alarms_of_last")
+    )
+    ranked = sum_so_far(blocks.orderBy("camera_id", "block"), "last_rank", F.col("events"))
+    handed_on = ranked.select(
+        "camera_id",
+        (F.col("block") + 1).alias("next_block"),
+        F.sum("alarms_of_last").over(Window.partitionBy("last_rank").orderBy("block")).alias("alarms_before"),
+    ).withColumnRenamed("next_block", "block")
+    offsets = ranked.select("camera_id", "block", (F.col("last_rank") - F.col("events")).alias("events_before"))
+    return offsets.join(large(handed_on), ["camera_id", "block"], "left")
+
+
 def _with_place_in_slot(alarms: DataFrame, gap_seconds: float) -> DataFrame:
     slot, order = ["camera_id", "slot"], ["alarm_ts", "alarm_id"]
     slotted = alarms.select("camera_id", *order, slot_of("alarm_ts", gap_seconds).alias("slot"))
@@ -152,9 +170,10 @@ def _verdict_extremes() -> list[Column]:
 def idle_periods(alarms: DataFrame, min_idle_seconds: float = 72 * 3600) -> DataFrame:
     """Silences of a camera longer than ``min_idle_seconds``; the last one runs to the latest alarm overall."""
     slots = fold_into_slots(alarms, "camera_id", min_idle_seconds)
-    resumed = F.lead("start_ts").over(Window.partitionBy("camera_id").orderBy("slot"))
+    backwards = -block_of("start_ts", min_idle_seconds)
     return (
-        slots.select("camera_id", F.col("end_ts").alias("idle_from"), resumed.alias("resumed"))
+        with_previous(slots, "resumed", F.col("start_ts"), ["camera_id"], [F.desc("slot")], backwards)
+        .withColumnRenamed("end_ts", "idle_from")
         .withColumn("idle_until", F.coalesce("resumed", overall(alarms, F.max("alarm_ts"))))
         .where(micros_between("idle_from", "idle_until") > to_micros(min_idle_seconds))
         .select(
@@ -171,56 +190,54 @@ def sweep_gap_limits(alarms: DataFrame, gaps_seconds: Sequence[int] = (0, 15, 30
     """Compare gap limits by the number and size of the events that each one gives."""
     fine = [gap for gap in gaps_seconds if gap < COARSE_GAP_SECONDS]
     coarse = [gap for gap in gaps_seconds if gap >= COARSE_GAP_SECONDS]
-    summaries = [_summarise_sizes(_fine_event_sizes(alarms, gap), [gap]) for gap in fine]
-    if coarse:
-        summaries.append(_summarise_sizes(_coarse_event_sizes(alarms, coarse), coarse))
-    return stack(summaries)
-
-
-def _fine_event_sizes(alarms: DataFrame, gap: int) -> DataFrame:
-    """``size_<gap>`` and ``length_<gap>`` of the events under one limit."""
-    slots = fold_into_slots(alarms, "camera_id", gap)
-    # Under a limit of 0 a slot is one instant, which is a whole event.
-    events = merge_chains(slots, "camera_id", gap) if gap else slots
-    return events.select(
-        F.col("alarm_count").alias(f"size_{gap}"), micros_between("start_ts", "end_ts").alias(f"length_{gap}")
-    )
+    return stack(_summarise_sizes(_events_by_limit(alarms, gaps), gaps) for gaps in (fine, coarse) if gaps)
 
 
-def _coarse_event_sizes(alarms: DataFrame, gaps: Sequence[int]) -> DataFrame:
-    """``size_<gap>`` and ``length_<gap>`` on each event's last slot. One sort serves all the limits."""
-    in_order = Window.partitionBy("camera_id").orderBy("slot")
+def _events_by_limit(alarms: DataFrame, gaps: Sequence[int]) -> DataFrame:
+    """The events under each limit, with that ``gap`` in microseconds. One sort of each block serves all the limits."""
+    finest, gap = min(gaps), F.col("gap")
+    slots = fold_into_slots(alarms, "camera_id", finest)
+    if not max(gaps):
+        # A slot is then one instant, which is a whole event.
+        return slots.withColumn("gap", F.lit(0))
+    in_order = Window.partitionBy("camera_id", "block").orderBy("slot")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    slots = fold_into_slots(alarms, "camera_id", min(gaps)).withColumns(
+    slots = slots.withColumn("block", block_of("start_ts", finest)).withColumns(
         {
             "pause_before": micros_between(F.lag("end_ts").over(in_order), "start_ts"),
             "pause_after": micros_between("end_ts", F.lead("start_ts").over(in_order)),
             "alarms_so_far": F.sum("alarm_count").over(so_far),
         }
     )
-    columns = []
-    for gap in gaps:
-        opens = F.coalesce(F.col("pause_before") > to_micros(gap), F.lit(True))
-        closes = F.coalesce(F.col("pause_after") > to_micros(gap), F.lit(True))
+    endings = []
+    for limit in dict.fromkeys(map(to_micros, gaps)):
+        opens, closes = (F.coalesce(F.col(pause) > limit, F.lit(True)) for pause in ("pause_before", "pause_after"))
         start = F.max(F.when(opens, F.col("start_ts"))).over(so_far)
         alarms_before = F.max(F.when(opens, F.col("alarms_so_far") - F.col("alarm_count"))).over(so_far)
-        columns.append(F.when(closes, F.col("alarms_so_far") - alarms_before).alias(f"size_{gap}"))
-        columns.append(F.when(closes, micros_between(start, "end_ts")).alias(f"length_{gap}"))
-    return slots.select(*columns)
-
-
-def _summarise_sizes(sizes: DataFrame, gaps: Sequence[int]) -> DataFrame:
-    summaries = [
-        F.struct(
-            F.lit(gap).alias("gap_seconds"),
-            F.count(f"size_{gap}").alias("event_count"),
-            F.count_if(F.col(f"size_{gap}") == 1).alias("single_alarm_events"),
-            F.max(f"size_{gap}").alias("max_alarm_count"),
-            (F.max(f"length_{gap}") / SECOND).alias("max_duration_seconds"),
+        size = (F.col("alarms_so_far") - alarms_before).alias("alarm_count")
+        endings.append(F.when(closes, F.struct(F.lit(limit).cast("long").alias("gap"), start.alias("start_ts"), size)))
+    ended = slots.withColumn("endings", F.array(*endings))
+    pieces = ended.select("camera_id", "end_ts", F.inline("endings")).where(gap.isNotNull())
+    is_whole = block_of("start_ts", finest, -gap - to_micros(finest)) == block_of("end_ts", finest, gap)
+    return stack([pieces.where(is_whole), merge_few_spans(pieces.where(~is_whole), ["camera_id", "gap"], gap)])
+
+
+def _summarise_sizes(events: DataFrame, gaps: Sequence[int]) -> DataFrame:
+    summaries = []
+    for gap in gaps:
+        under_limit = F.col("gap") == to_micros(gap)
+        size, length = (F.when(under_limit, value) for value in (F.col("alarm_count"), F.col("length")))
+        summaries.append(
+            F.struct(
+                F.lit(gap).alias("gap_seconds"),
+                F.count(size).alias("event_count"),
+                F.count_if(size == 1).alias("single_alarm_events"),
+                F.max(size).alias("max_alarm_count"),
+                (F.max(length) / SECOND).alias("max_duration_seconds"),
+            )
         )
-        for gap in gaps
-    ]
-    return sizes.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+    measured = events.withColumn("length", micros_between("start_ts", "end_ts"))
+    return measured.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
 def noise_reduction(

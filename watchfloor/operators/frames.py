@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 # Rows of a few keys and numbers; this many make a hash table of some tens of megabytes.
@@ -55,6 +55,15 @@ def overall(rows: DataFrame, aggregate: Column) -> Column:
     return rows.agg(aggregate).scalar()
 
 
+def observed(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, Observation]:
+    """Rows that work out some totals on their way into a write, and where to ``get`` those afterwards.
+
+    No shuffle may follow. Spark counts each task of the last stage once, but an earlier one as often as it runs.
+    """
+    observation = Observation()
+    return rows.observe(observation, *(value.alias(name) for name, value in totals.items())), observation
+
+
 def fetch_times(rows: DataFrame, *aggregates: Column) -> list[Column]:
     """Compute timestamp aggregates now and return them as literals, which filters can push into a scan."""
     micros = rows.agg(*map(F.unix_micros, aggregates)).first()

@@ -1,45 +1,96 @@
-"""Picking the rows that a batch names out of a large table, at a cost that follows the batch."""
+"""Picking the rows that a batch names out of a large table, at a cost that follows the batch.
+
+The batch's values become a filter that Parquet applies to the statistics of each row group and page. If the table is
+ordered by them, only the pages that hold a value are read, however scattered the values are.
+"""
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
+from collections.abc import Sequence
+from heapq import nlargest
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.operators.frames import broadcast_if_small
+from watchfloor.operators.frames import BROADCAST_ROWS, broadcast_if_small
+from watchfloor.session import LISTED_VALUES, RECOMMENDED_SETTINGS, sql_settings
+from watchfloor.sources.workspace import materialize
+
+# A filter names so many values of a column one by one. Dense clusters of any more get a range each.
+MOST_LISTED = 4096
+MOST_RANGES = 32
 
-# So few wanted rows are named one by one in the scan's filter. Of more, it gets each column's range.
-_LISTED_ROWS = 100
+_LIST_LENGTH = int(RECOMMENDED_SETTINGS[LISTED_VALUES])
+_COMPARED_BYTES = 32
 
-# Times pass through Python as numbers, whatever its time zone and however far off they are.
-_AS_NUMBER = {"timestamp": (F.unix_micros, F.timestamp_micros), "date": (F.unix_date, F.date_from_unix_date)}
+# For each type that gets a filter, how a value passes to Python and how it is written in SQL. Times go as numbers,
+# whatever Python's time zone and however far off they are, and text as bytes, which need no escaping.
+_CODECS = {
+    "int": ("{}", "{}"),
+    "bigint": ("{}", "{}L"),
+    "string": ("binary({})", "string(X'{}')"),
+    "timestamp": ("unix_micros({})", "timestamp_micros({}L)"),
+    "date": ("unix_date({})", "date_from_unix_date({})"),
+}
 
 
 class Restriction:
     """Keeps the rows that equal some ``wanted`` row in all its columns. Nulls match nothing.
 
-    ``wanted`` is read more than once, so it should be materialized. Its values become a filter that the scan
-    applies to its statistics, and what passes that is matched before it can reach any shuffle, if they are few.
+    ``wanted`` is read more than once, so it should be materialized. The scan is filtered on the columns that the table
+    is ``ordered_by``, by default all. What passes is matched before it can reach any shuffle, if the wanted are few.
     """
 
-    def __init__(self, wanted: DataFrame) -> None:
-        self._columns = wanted.columns
-        codecs = {name: _AS_NUMBER[kind] for name, kind in wanted.dtypes if kind in _AS_NUMBER}
-        plain = wanted.withColumns({name: encode(name) for name, (encode, _) in codecs.items()})
-        count, *ends = plain.agg(F.count("*"), *(F.array(F.min(name), F.max(name)) for name in self._columns)).first()
-
-        def literals(name: str, values: list) -> list[Column]:
-            _, decode = codecs.get(name, (None, F.lit))
-            return [decode(F.lit(value)) for value in values]
-
-        if 0 < count <= _LISTED_ROWS:
-            listed = zip(self._columns, zip(*plain.collect()))
-            tests = [F.col(name).isin(literals(name, list(dict.fromkeys(values)))) for name, values in listed]
+    def __init__(self, wanted: DataFrame, ordered_by: Sequence[str] | None = None) -> None:
+        filtered = ordered_by or wanted.columns
+        codecs = {name: _CODECS[kind] for name, kind in wanted.dtypes if kind in _CODECS and name in filtered}
+        plain = wanted.select(*(F.expr(encode.format(name)).alias(name) for name, (encode, _) in codecs.items()))
+        count, *ends = plain.agg(F.count("*"), *(F.array(F.min(name), F.max(name)) for name in codecs)).first()
+        if count <= BROADCAST_ROWS:
+            covers = [cover(sorted(values.drop_null().unique().to_pylist())) for values in plain.toArrow().columns]
         else:
-            tests = [F.col(name).between(*literals(name, values)) for name, values in zip(self._columns, ends)]
-        self._filter, self._wanted = reduce(and_, tests), broadcast_if_small(wanted, count)
+            covers = [([], [] if None in pair else [pair]) for pair in ends]
+        tests = (_test(name, literal, *covered) for (name, (_, literal)), covered in zip(codecs.items(), covers))
+        self._filter, self._wanted = " AND ".join(["true", *tests]), broadcast_if_small(wanted, count)
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self._filter).join(self._wanted, self._columns, "left_semi").select(*rows.columns)
+        """The matching rows, materialized."""
+        spark = rows.sparkSession
+        lists_get_through = int(spark.conf.get(LISTED_VALUES)) >= _LIST_LENGTH
+        with sql_settings(spark, {} if lists_get_through else {LISTED_VALUES: str(_LIST_LENGTH)}):
+            found = rows.where(self._filter).join(self._wanted, self._wanted.columns, "left_semi")
+            return materialize(found.select(*rows.columns))
+
+
+def cover(values: list) -> tuple[list, list[tuple]]:
+    """Single values and closed ranges that hold all of some sorted values, and little else.
+
+    Values are cut into clusters at their widest gaps. The largest clusters become ranges, and the others are listed.
+    """
+    if len(values) <= MOST_LISTED:
+        return values, []
+    places = [_as_number(value) for value in values]
+    cuts = nlargest(MOST_LISTED, range(1, len(values)), key=lambda cut: places[cut] - places[cut - 1])
+    while True:
+        clusters = sorted((values[start:stop] for start, stop in pairwise([0, *sorted(cuts), None])), key=len)
+        listed = [value for cluster in clusters[:-MOST_RANGES] for value in cluster]
+        if len(listed) <= MOST_LISTED:
+            return sorted(listed), [(cluster[0], cluster[-1]) for cluster in clusters[-MOST_RANGES:]]
+        del cuts[len(cuts) * 3 // 4 :]
+
+
+def _as_number(value: int | bytes) -> int:
+    return value if isinstance(value, int) else int.from_bytes(value[:_COMPARED_BYTES].ljust(_COMPARED_BYTES, b"\0"))
+
+
+def _test(name: str, literal: str, listed: list, ranges: list[tuple]) -> str:
+    """SQL text reaches the JVM in one call. A column would take several for each value."""
+
+    def written(values: Sequence) -> list[str]:
+        return [literal.format(value if isinstance(value, int) else value.hex()) for value in values]
+
+    lists = (written(listed[start : start + _LIST_LENGTH]) for start in range(0, len(listed), _LIST_LENGTH))
+    terms = [f"{name} IN ({', '.join(values)})" for values in lists]
+    terms += [f"{name} >= {first} AND {name} <= {last}" for first, last in map(written, ranges)]
+    return f"({' OR '.join(['false', *terms])})"

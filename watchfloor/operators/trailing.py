@@ -122,13 +122,15 @@ def _passing_through(timed: DataFrame, windows: Mapping[str, int], keys: Sequenc
     return per_block.select(*keys, "_block", *totals)
 
 
-def checksum(alarms: DataFrame, window_seconds: float = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+def checksum(
+    alarms: DataFrame, window_seconds: float = DEFAULT_WINDOW_SECONDS, order: Sequence[str] = ("line_no",)
+) -> DataFrame:
     """One row with the ``checksum`` of a run: the sum of one trailing count per distinct alarm id.
 
-    A repeated id contributes the count of its greatest ``line_no``. Its other rows still count as neighbours.
+    A repeated id contributes the count of its last row in ``order``. Its other rows still count as neighbours.
     """
-    counted = recent_counts(alarms.select("line_no", "alarm_id", "camera_id", "alarm_ts"), window_seconds)
-    return last_per_key(counted, ["alarm_id"], ["line_no"]).agg(total("recent_count").alias("checksum"))
+    counted = recent_counts(alarms.select(*order, "alarm_id", "camera_id", "alarm_ts"), window_seconds)
+    return last_per_key(counted, ["alarm_id"], order).agg(total("recent_count").alias("checksum"))
 
 
 def false_alarm_rate_by_burst(

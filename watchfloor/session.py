@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+LISTED_VALUES = "spark.sql.parquet.pushdown.inFilterThreshold"
 
 # No result depends on these settings, nor on the session's time zone: days and months are always UTC.
 RECOMMENDED_SETTINGS = {
@@ -23,6 +24,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # The default encoding of timestamps has no statistics by which a scan could skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Of a longer list of values, Parquet would skip pages only by the least and the greatest.
+    LISTED_VALUES: "128",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -1,136 +1,44 @@
 """The collector's alarm CSV: large files that share one header.
 
-Spark's CSV reader either splits a file or honours line breaks inside quotes, never both, and its two modes differ
-in what they make of line ends. Here every file is split into lines by many tasks, and the lines are then put
-together by the one rule of :mod:`watchfloor.functions.csv_text`, at any size.
+Folders of files with different headers belong to :mod:`watchfloor.sources.drop_folder`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchfloor.functions.csv_text import ends_inside_quotes, split_fields, unquote
-from watchfloor.operators.frames import broadcast_if_small, stack
-from watchfloor.operators.ordered import max_before, running_sums
-from watchfloor.sources.tables import SchemaMismatch
-from watchfloor.sources.workspace import materialize_as_table
+from watchfloor.operators.raw_alarms import normalize_timestamps
+from watchfloor.sources.csv_records import CsvRecords, read_csv
 
 # The columns of an alarm CSV, and the quoting rules of RFC 4180 in Spark's terms.
 CSV_COLUMNS = ("alarm_id", "timestamp", "camera_id", "alarm_type")
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-_SPLITS = pa.schema(
-    [("split", "string"), ("file_no", "int32"), ("shift", "int64"), ("first_filled", "int64"), ("has_opening", "bool")]
-)
 
-# Quotes are traced through blocks of 2 ** 16 lines, one task to a block.
-_BLOCK_BITS = 16
+def raw_names(columns: Sequence[str] = CSV_COLUMNS) -> dict[str, str]:
+    """What the CSV's columns are called in tables of raw alarms."""
+    return {name: "timestamp_text" if name == "timestamp" else name for name in columns}
 
 
 def read_alarm_csv(spark: SparkSession, path: str, columns: Sequence[str] = CSV_COLUMNS) -> DataFrame:
-    """Read a CSV file, or a folder of them, as text, picking ``columns`` by name.
+    """Each record's ``file_no``, ``line_no`` and ``columns``, as text. A broken record stops the read with its line."""
+    names = raw_names(columns)
+    records = read_csv(spark, path, names)
+    records.stop_if_rejected()
+    return records.rows.select("file_no", "line_no", *names.values())
 
-    Records end in LF or CRLF, and empty lines are no records. ``timestamp`` becomes ``timestamp_text``, and an
-    empty or missing field is null. ``line_no`` is the line on which a record begins, counted from 1 through all
-    files in the order of their paths. Files with different headers fail the read; folders of those belong to
-    :mod:`watchfloor.sources.drop_folder`. The files are read once, however often the result is used.
-    """
-    lines = materialize_as_table(_lines(spark, path))
-    splits = _describe_splits(lines)
-    origins = spark.createDataFrame(splits.select(["split", "file_no", "shift"]))
-    records = lines.join(broadcast_if_small(origins, len(splits)), "split")
-    records = records.withColumn("line_no", F.col("place") + F.col("shift"))
-    if any(splits["has_opening"].to_pylist()):
-        records = materialize_as_table(_join_quoted_lines(records))
-
-    fields = split_fields(_without_carriage_return(F.col("text")))
-    is_header = F.col("place").isin(_header_places(splits))
-    headers = records.where(is_header).select(F.transform(fields, unquote)).collect()
-    names = _shared_header(path, {tuple(header) for (header,) in headers}, columns)
-
-    def value(name: str) -> Column:
-        field = F.get("fields", len(names) - 1 - names[::-1].index(name))
-        return F.when(~field.isin("", '""'), unquote(field)).alias("timestamp_text" if name == "timestamp" else name)
-
-    body = records.where(_is_filled() & ~is_header)
-    return body.select("line_no", fields.alias("fields")).select("line_no", *map(value, columns))
-
-
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line, with a unique ``place`` that counts up within its ``split``.
-
-    ``from_outside`` and ``from_inside`` tell whether the line ends inside quotes if it began outside them, or inside.
-    """
-    text, file, start = F.col("value"), F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    has_quote = text.contains('"')
-    return spark.read.text(path, lineSep="\n").select(
-        F.concat(file, F.lit(" "), start.cast("string")).alias("split"),
-        F.monotonically_increasing_id().alias("place"),
-        text.alias("text"),
-        (has_quote & ends_inside_quotes(text)).alias("from_outside"),
-        (~has_quote | ends_inside_quotes(F.concat(F.lit('"'), text))).alias("from_inside"),
-    )
-
-
-def _describe_splits(lines: DataFrame) -> pa.Table:
-    """One row per split of the scan, in file order. Adding its ``shift`` to a line's ``place`` numbers the line."""
-    summaries = lines.groupBy("split").agg(
-        F.min("place"), F.count("*"), F.min(F.when(_is_filled(), F.col("place"))), F.max("from_outside")
-    )
-    located = [(*row["split"].rsplit(" ", 1), *row) for row in summaries.collect()]
-    described, files, next_line = [], {}, 1
-    for file, _, split, first, count, filled, has_opening in sorted(located, key=lambda row: (row[0], int(row[1]))):
-        described.append((split, files.setdefault(file, len(files)), next_line - first, filled, has_opening))
-        next_line += count
-    return pa.Table.from_pylist([dict(zip(_SPLITS.names, row)) for row in described], _SPLITS)
 
+def read_timed_alarms(
+    spark: SparkSession, path: str, columns: Sequence[str] = CSV_COLUMNS, strict: bool = False
+) -> CsvRecords:
+    """All records with their ``alarm_ts``. Those that are broken or have no zoned time are rejected.
 
-def _header_places(splits: pa.Table) -> list[int]:
-    """The place of each file's first line that isn't empty."""
-    firsts = splits.group_by("file_no", use_threads=False).aggregate([("first_filled", "first")])
-    return firsts["first_filled_first"].drop_null().to_pylist()
-
-
-def _shared_header(path: str, headers: set[tuple[str, ...]], columns: Sequence[str]) -> tuple[str, ...]:
-    if len(headers) > 1:
-        raise SchemaMismatch(f"{path}: the files have different headers")
-    names = min(headers, default=())
-    if missing := [name for name in columns if name not in names]:
-        raise SchemaMismatch(f"{path}: the header lacks {', '.join(missing)}")
-    return names
-
-
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record that has line breaks inside quotes.
-
-    A line either keeps the state of being inside quotes, flips it, or settles it whatever it was. The state
-    anywhere thus follows from the last line that settled it and the flips since, and both carry across splits.
+    With ``strict``, the first of those stops the read instead.
     """
-    from_outside, from_inside, line_no = map(F.col, ("from_outside", "from_inside", "line_no"))
-    flip, block = (from_outside & ~from_inside).cast("int"), F.shiftright(line_no, _BLOCK_BITS)
-    lines = lines.select("file_no", "line_no", "place", "text", from_outside, from_inside)
-    flipped = running_sums(lines, ["file_no"], ["line_no"], block, flips=flip)
-    settled = F.when(from_outside == from_inside, 2 * line_no + (from_outside.cast("int") + F.col("flips")) % 2)
-    traced = max_before(flipped, "settled", settled, ["file_no"], line_no, block)
-    continues = (F.coalesce("settled", F.lit(0)) + F.col("flips") - flip) % 2 == 1
-    marked = materialize_as_table(traced.select(*lines.columns, continues.alias("continues")))
-
-    is_part = F.col("continues") | from_outside
-    opening = F.when(~F.col("continues"), line_no)
-    parts = max_before(marked.where(is_part), "opened", opening, ["file_no"], line_no, block)
-    whole = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"], "\n")
-    records = parts.groupBy(F.coalesce(opening, "opened").alias("first")).agg(F.min_by("place", line_no), whole)
-    columns = ["line_no", "place", "text"]
-    return stack([marked.where(~is_part).select(*columns), records.toDF(*columns)])
-
-
-def _is_filled() -> Column:
-    return ~F.col("text").isin("", "\r")
-
-
-def _without_carriage_return(record: Column) -> Column:
-    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    records = read_csv(spark, path, raw_names(columns), check=normalize_timestamps)
+    if strict:
+        records.stop_if_rejected(F.coalesce("text", "timestamp_text"))
+    return records

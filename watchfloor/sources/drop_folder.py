@@ -18,7 +18,7 @@ from watchfloor.functions.csv_text import first_record, split_fields, split_reco
 from watchfloor.functions.times import parse_zoned_time
 from watchfloor.operators.frames import with_computed
 from watchfloor.sources.alarm_csv import CSV_COLUMNS
-from watchfloor.sources.files import file_system, list_names, make_folder
+from watchfloor.sources.files import decoded_path, file_sizes, file_system, is_hidden, list_names, make_folder
 from watchfloor.sources.workspace import materialize, scratch_folder
 
 # Put before a file's name in the annex, where it then begins with neither an underscore nor a dot.
@@ -47,19 +47,15 @@ class DropFolder:
         return self._files(lambda folder: self.spark.readStream.options(**limit).text(folder, wholetext=True))
 
     def sweep(self) -> None:
-        fs, folder = file_system(self.spark, self.path)
-        hidden = list_names(self.spark, self.path, "[_.]*")
-        empty = [status.getPath().getName() for status in fs.listStatus(folder) if not status.getLen()]
+        skipped = {name for name, size in file_sizes(self.spark, self.path).items() if is_hidden(name) or not size}
         known = {name.removeprefix(_VISIBLE) for name in list_names(self.spark, self.annex, f"{_VISIBLE}*")}
-        for name in sorted({*hidden, *empty} - known):
+        for name in sorted(skipped - known):
             self._add_stand_in(name)
 
     def _add_stand_in(self, name: str) -> None:
         """An empty file's stand-in is one empty line. It appears at once, with the time of the original."""
         source_fs, source = file_system(self.spark, f"{self.path}/{name}")
         status = source_fs.getFileStatus(source)
-        if status.isDirectory():
-            return
         fs, unfinished = file_system(self.spark, f"{self.annex}/_{uuid.uuid4().hex}")
         with closing(source_fs.open(source)) as original, closing(fs.create(unfinished)) as copy:
             if not original.transferTo(copy):
@@ -69,8 +65,7 @@ class DropFolder:
             raise OSError(f"could not put a stand-in for {name} into {self.annex}")
 
     def _files(self, read_texts: Callable[[str], DataFrame]) -> DataFrame:
-        # The name comes percent-encoded, with plus signs standing for themselves.
-        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+        name = decoded_path("_metadata.file_name")
         rest = F.col("_metadata.file_modification_time").alias("delivered_at"), F.col("value").alias("content")
         stand_ins = read_texts(self.annex).select(F.substr(name, F.lit(len(_VISIBLE) + 1)), *rest)
         return read_texts(self.path).select(name.alias("file_name"), *rest).union(stand_ins)

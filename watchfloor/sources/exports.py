@@ -8,11 +8,13 @@ the caller's path is removed. A CSV export consists of headered files whose name
 from __future__ import annotations
 
 import re
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchfloor.functions.times import format_utc
+from watchfloor.operators.frames import observed
 from watchfloor.sources.alarm_csv import CSV_DIALECT
 from watchfloor.sources.files import MARK_SUCCESS, finished_subfolders, list_names
 from watchfloor.sources.tables import parquet_writer
@@ -27,6 +29,13 @@ ANOMALY_EXPORT = (
 _RUN = re.compile(r"run-(\d+)")
 
 
+class Export(NamedTuple):
+    """Where a run wrote its CSV files, and how many rows it counted going into them."""
+
+    folder: str
+    rows: int
+
+
 def current_output(spark: SparkSession, path: str) -> str:
     """The folder that holds the output's last complete run."""
     runs = [name for name in finished_subfolders(spark, path) if _RUN.fullmatch(name)]
@@ -66,18 +75,23 @@ def read_export_run(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.csv(folder, schema, multiLine=True, lineSep="\n", enforceSchema=False, **CSV_DIALECT).fillna("")
 
 
-def export_events(events: DataFrame, path: str) -> str:
-    """Write sorted, numbered events with UTC times and comma-separated alarm types, and return their folder."""
+def export_events(events: DataFrame, path: str) -> Export:
+    """Write sorted, numbered events with UTC times and comma-separated alarm types."""
     times = format_utc("start_ts").alias("start"), format_utc("end_ts").alias("end")
     types = F.array_join("alarm_types", ",").alias("alarm_types")
-    return write_csv(events.select("event_id", "camera_id", *times, "alarm_count", types), path)
+    return _export(events.select("event_id", "camera_id", *times, "alarm_count", types), path)
 
 
-def export_anomalies(anomalies: DataFrame, path: str) -> str:
-    """Write flagged cameras in camera order, and return their folder. A new spike's ratio is an empty field."""
+def export_anomalies(anomalies: DataFrame, path: str) -> Export:
+    """Write flagged cameras in camera order. A new spike's ratio is an empty field."""
     rates = (_four_decimals(name).alias(name) for name in ("prior_daily_rate", "recent_daily_rate", "rate_ratio"))
     rows = anomalies.select("camera_id", "prior_30d_events", "recent_7d_events", *rates, "reason")
-    return write_csv(rows.orderBy("camera_id"), path)
+    return _export(rows.orderBy("camera_id"), path)
+
+
+def _export(rows: DataFrame, path: str) -> Export:
+    counted, seen = observed(rows, rows=F.count("*"))
+    return Export(write_csv(counted, path), seen.get["rows"])
 
 
 def _four_decimals(name: str) -> Column:

@@ -1,14 +1,21 @@
-"""Folder listings through Hadoop's file system API, so that every path Spark can read works here too."""
+"""Folder listings through Hadoop's file system API, so that every path Spark can read works here too.
+
+A listing crosses from the JVM to Python in a fixed number of calls, however many entries it has.
+"""
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 # Writer options that make a committed write leave its _SUCCESS file, also where a cluster has turned that off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# What writers and file browsers leave beside the data: commit markers, checksums and folder settings.
+_MARKER = re.compile(r"_SUCCESS|_(?:started|committed)_\d+|\..*\.crc|\.DS_Store")
+
 
 def file_system(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` objects for a path."""
@@ -29,14 +36,52 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names in a folder that match a glob pattern; none if the folder doesn't exist."""
-    return sorted(path.split("/")[-1] for path in _glob(spark, folder, pattern))
+    return sorted(path.split("/")[-1] for (path,) in _glob(spark, f"{_literal(folder)}/{pattern}", "getPath"))
 
 
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the subfolders in which a Spark write has committed."""
-    return sorted(path.split("/")[-2] for path in _glob(spark, folder, "*/_SUCCESS"))
+    return sorted(path.split("/")[-2] for (path,) in _glob(spark, f"{_literal(folder)}/*/_SUCCESS", "getPath"))
+
+
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes of each file in a folder, by name."""
+    return {path.split("/")[-1]: size for path, size in _files(spark, f"{_literal(folder)}/*").items()}
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file of this name without a word."""
+    return name.startswith(("_", "."))
+
+
+def files_hidden_from_spark(spark: SparkSession, path: str) -> list[str]:
+    """The hidden files that hold data, of those that a file, a folder or a glob pattern names."""
+    sizes = _files(spark, path) | _files(spark, f"{path}/[_.]*")
+    names = {file: file.split("/")[-1] for file, size in sizes.items() if size}
+    return sorted(file for file, name in names.items() if is_hidden(name) and not _MARKER.fullmatch(name))
+
+
+def decoded_path(uri: Column | str) -> Column:
+    """A path or name from a scan's metadata. It comes percent-encoded, with plus signs standing for themselves."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def _literal(folder: str) -> str:
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+
+
+def _files(spark: SparkSession, pattern: str) -> dict[str, int]:
+    entries = _glob(spark, pattern, "getPath", "getLen", "isFile")
+    return {path: int(size) for path, size, is_file in entries if is_file == "true"}
 
 
-def _glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    fs, location = file_system(spark, re.sub(r"([\\*?\[\]{}])", r"\\\1", folder) + "/" + pattern)
-    return [status.getPath().toString() for status in fs.globStatus(location) or []]
+def _glob(spark: SparkSession, pattern: str, *getters: str) -> list[tuple[str, ...]]:
+    """What some methods of ``FileStatus`` return for each match, as text."""
+    fs, location = file_system(spark, pattern)
+    if not (statuses := fs.globStatus(location)):
+        return []
+    iterators = getattr(spark._jvm, "org.apache.commons.collections4.IteratorUtils")
+    calling = getattr(spark._jvm, "org.apache.commons.collections4.TransformerUtils").invokerTransformer
+    join = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils").join
+    columns = (iterators.transformedIterator(iterators.getIterator(statuses), calling(getter)) for getter in getters)
+    return list(zip(*(join(values, "\0\0").split("\0\0") for values in columns)))
