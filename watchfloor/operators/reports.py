@@ -51,18 +51,18 @@ def camera_activity(
     alarms: DataFrame, dispositions: DataFrame, cameras: DataFrame, start: Instant, end: Instant | None = None
 ) -> DataFrame:
     """Every camera's alarms and false alarms in ``[start, end)``, most false alarms first."""
-    recent = alarms.where(in_period(start, end))
-    # As a semi-join, this lets Spark filter the dispositions at their scan by the ids of the period's alarms.
-    judged_false = recent.join(dispositions.where(F.col("outcome") == FALSE_ALARM), "alarm_id", "left_semi")
+    # Ids are made distinct in the join's own shuffle. Spark may filter their scan by those of the period's alarms.
+    judged_false = dispositions.where(F.col("outcome") == FALSE_ALARM).groupBy("alarm_id").count()
     per_camera = (
-        stack([recent.withColumn("is_false", F.lit(False)), judged_false.withColumn("is_false", F.lit(True))])
+        alarms.where(in_period(start, end))
+        .join(large(judged_false), "alarm_id", "left")
         .groupBy("camera_id")
-        .agg(F.count_if(~F.col("is_false")).alias("recent_alarms"), F.count_if("is_false").alias("recent_false_alarms"))
+        .agg(F.count("*").alias("alarms"), F.count("count").alias("false_alarms"))
     )
+    counts = (f"coalesce({name}, 0) AS recent_{name}" for name in ("alarms", "false_alarms"))
     return (
-        cameras.select("camera_id", "camera_name")
-        .join(per_camera, "camera_id", "left")
-        .fillna(0, ["recent_alarms", "recent_false_alarms"])
+        cameras.join(large(per_camera), "camera_id", "left")
+        .selectExpr("camera_id", "camera_name", *counts)
         .orderBy(F.desc("recent_false_alarms"), F.desc("recent_alarms"), "camera_id")
     )
 
