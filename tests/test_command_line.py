@@ -36,16 +36,25 @@ def test_group_alarms(run, alarm_csv, tmp_path):
     assert "|100|0|100|1|" in shown
 
 
+def test_screen_csv(run, alarm_csv, tmp_path):
+    alarm_csv.write_text(alarm_csv.read_text().replace("ALM-7,", '"ALM-7,'))
+    shown = run("screen-csv", alarm_csv, tmp_path / "records", "--max-field", 500)
+    assert "|oversized_field|1|1|" in shown and "|NULL|99|99|" in shown
+
+
 def test_checksum(run, alarm_csv):
     assert "|78|0|77|" in run("checksum", alarm_csv, "--window-seconds", 1.5, "--limit", 78)
 
 
 def test_a_store_is_created_loaded_and_read(run, alarm_csv, tmp_path):
-    write_tables(tmp_path, api_requests=[write_request(1, [payload("ALM-99", -5), payload("ALM-500", 500)])])
+    rejected = write_request(2, payload("ALM-501", timestamp="soon"))
+    write_tables(tmp_path, api_requests=[write_request(1, [payload("ALM-99", -5), payload("ALM-500", 500)]), rejected])
     run("backfill", alarm_csv, tmp_path / "store", "2026-06-21")
     assert "|accepted|1|2|" in run("ingest", tmp_path / "api_requests.parquet", tmp_path / "store")
     shown = run("recent", tmp_path / "store", "CAM-1", "--limit", 2)
     assert shown.count("ALM-") == 2 and shown.index("ALM-98") < shown.index("ALM-500")
+    assert run("lookup", tmp_path / "store", "ALM-7", "ALM-500", "ALM-501").count("ALM-") == 2
+    assert "|ALM-501|1|" in run("lost", tmp_path / "store")
 
 
 def test_an_archive_is_loaded_checked_for_retention_and_searched(run, tmp_path):

@@ -67,6 +67,7 @@ QUERIES = [
     (ingestion.validate_events, ingestion_sql.PAYLOAD_VERDICTS),
     (ingestion.unpack_bulk, ingestion_sql.BULK_RECEIPTS),
     (ingestion.upsert_change_log, ingestion_sql.CHANGE_LOG),
+    (ingestion.lookup_alarms_by_id, ingestion_sql.ALARMS_OF_REJECTED_REQUESTS),
     (ingestion.backfill_store_from_csv, ingestion_sql.BACKFILLED_STORE),
     (ingestion.refresh_latest, ingestion_sql.NEWEST_AFTER_INGESTION),
     (ingestion.recent_events, ingestion_sql.NEWEST_STORED),

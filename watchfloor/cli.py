@@ -16,6 +16,7 @@ from watchfloor.jobs.checksum import recent_count_checksum
 from watchfloor.jobs.grouping import group_alarms
 from watchfloor.jobs.ingestion import AlarmStore, backfill_from_csv, ingest_requests
 from watchfloor.jobs.review import review_anomalies
+from watchfloor.jobs.screening import screen_alarm_csv
 from watchfloor.jobs.snapshots import snapshot_reports
 from watchfloor.operators.recent import recent_events
 from watchfloor.operators.requests import DEFAULT_READ_LIMIT
@@ -54,6 +55,12 @@ def run_sql_file(spark: SparkSession, data_dir: str, sql_file: str) -> DataFrame
     return spark.sql(Path(sql_file).read_text())
 
 
+def screen(spark: SparkSession, input_path: str, records_path: str, **options) -> DataFrame:
+    """Screen alarm CSV files, and total their records and lines by reason."""
+    records = screen_alarm_csv(spark, input_path, records_path, **options)
+    return records.groupBy("reason").agg(F.count("*").alias("records"), F.sum("line_count").alias("lines"))
+
+
 def ingest(spark: SparkSession, requests_path: str, store_path: str, log_format: str = "parquet") -> DataFrame:
     """Load a request log, and total the store's receipts by status."""
     receipts = ingest_requests(spark, requests_path, store_path, log_format).receipts()
@@ -87,6 +94,17 @@ def recent(spark: SparkSession, store_path: str, camera_id: str, limit: int = DE
     return recent_events(AlarmStore(spark, store_path).alarms(), limit, camera_id).orderBy("seq_no")
 
 
+def lookup(spark: SparkSession, store_path: str, alarm_ids: Sequence[str]) -> DataFrame:
+    """The stored alarms with these ids."""
+    return AlarmStore(spark, store_path).lookup(alarm_ids).orderBy("alarm_id")
+
+
+def lost_alarms(spark: SparkSession, store_path: str) -> DataFrame:
+    """The alarms that reached a store only in rejected requests, the latest first."""
+    lost = AlarmStore(spark, store_path).trace_rejected().where("NOT found")
+    return lost.select("alarm_id", "rejected_requests", "last_rejected_at").orderBy(F.desc("last_rejected_at"))
+
+
 def build_parser() -> argparse.ArgumentParser:
     """Arguments are named after the job's parameters, and those left out take the job's own defaults."""
     parser = argparse.ArgumentParser(prog="watchfloor", description="Spark jobs for camera alarms.")
@@ -108,7 +126,13 @@ def build_parser() -> argparse.ArgumentParser:
     grouping = command("group-alarms", group_alarms, summary, "input_path", "events_path", "anomalies_path")
     grouping.add_argument("--gap-seconds", type=int)
     grouping.add_argument("--quarantine-path")
-    grouping.add_argument("--strict", action="store_true", help="stop on a time without a zone")
+    grouping.add_argument("--strict", action="store_true", help="stop on a broken record or a time without a zone")
+
+    summary = "save the sound records of alarm CSV files, and quarantine the lines that stray quotes have broken"
+    screening = command("screen-csv", screen, summary, "input_path", "records_path")
+    screening.add_argument("--quarantine-path")
+    screening.add_argument("--max-field", type=int, help="the most code points that a field may have")
+    screening.add_argument("--strict", action="store_true", help="stop on the first fault")
 
     summary = "group an alarm CSV, and show the daily events of each anomalous camera"
     review = command("review-anomalies", review_anomalies, summary, "input_path", "events_path", "anomalies_path")
@@ -132,6 +156,9 @@ def build_parser() -> argparse.ArgumentParser:
     newest = command("recent", recent, "show a camera's newest stored alarms", "store_path", "camera_id")
     newest.add_argument("--limit", type=int)
 
+    command("lookup", lookup, "show stored alarms by id", "store_path").add_argument("alarm_ids", nargs="+")
+    command("lost", lost_alarms, "show the alarms that only rejected requests named", "store_path")
+
     stream = command("stream", run_live, "run a streaming job on the files that arrive in an inbox")
     stream.add_argument("name", choices=sorted(LIVE_JOBS))
     stream.add_argument("inbox", help="holds one folder per feed, named like the feed's table")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +13,13 @@ from watchfloor.operators.frames import fetch_times
 from watchfloor.operators.ordered import last_per_key, number_rows
 from watchfloor.operators.raw_alarms import rejected_rows
 from watchfloor.operators.recent import LIST_SCHEMA, check_list_size, list_entries, newest_lists, refreshed_lists
-from watchfloor.operators.requests import accepted_payloads, check_write_requests, receipts, rejected_requests
+from watchfloor.operators.requests import (
+    accepted_payloads,
+    alarms_named_in,
+    check_write_requests,
+    receipts,
+    rejected_requests,
+)
 from watchfloor.operators.upserts import STORE_COLUMNS, check_csv_rows, last_arrivals
 from watchfloor.schemas import SCHEMAS
 from watchfloor.session import run_together
@@ -26,16 +35,21 @@ _RECEIPTS = "request_id bigint, status string, ingested_count bigint, first_bad_
 _REJECTED_REQUESTS = f"{SCHEMAS['api_requests']}, reason string"
 _REJECTED_ROWS = f"{SCHEMAS['raw_alarms']}, reason string"
 
+# Finding an alarm or a list reads a page of about so many alarms.
+_ALARMS_PER_PAGE = 256
+
 
 class AlarmStore:
     """One row per alarm id under ``path``, with the receipts and quarantines of the loads that wrote it.
 
     A load writes its alarms last, and that write commits it. Readers see all of a load or nothing of it.
+    Alarms are laid out by camera and time, and the same write adds a narrow index from each id to those two.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path = spark, path
-        self.table = KeyedTable(spark, f"{path}/alarms", _ALARMS, ["alarm_id"], sort_by=["camera_id", "event_ts"])
+        by_camera = ["camera_id", "event_ts"]
+        self.table = KeyedTable(spark, f"{path}/alarms", _ALARMS, ["alarm_id"], by_camera, page_rows=_ALARMS_PER_PAGE)
         self._receipts = KeyedTable(spark, f"{path}/receipts", _RECEIPTS, ["request_id"])
         self._rejected_requests = KeyedTable(spark, f"{path}/rejected_requests", _REJECTED_REQUESTS, ["request_id"])
         self._rejected_rows = KeyedTable(spark, f"{path}/rejected_rows", _REJECTED_ROWS, ["line_no", "received_at"])
@@ -50,6 +64,24 @@ class AlarmStore:
     def alarms(self, version: int | None = None) -> DataFrame:
         return self.table.read(version).select(*STORE_COLUMNS)
 
+    def lookup(self, ids: DataFrame | Iterable[str] | str, version: int | None = None) -> DataFrame:
+        """The stored alarm of one id, of several, or of those in an ``alarm_id`` column. Unknown ids give no row.
+
+        An id costs a page of the index and a page of alarms, whatever the size of the store.
+        """
+        if isinstance(ids, DataFrame):
+            wanted = materialize(ids.select("alarm_id"))
+        else:
+            listed = pa.array([ids] if isinstance(ids, str) else list(ids), pa.string())
+            wanted = self.spark.createDataFrame(pa.table({"alarm_id": listed}))
+        return self.table.matching(wanted, self.table.version if version is None else version).select(*STORE_COLUMNS)
+
+    def trace_rejected(self) -> DataFrame:
+        """Each alarm that rejected requests named, and whether it is ``found`` in the store all the same, or lost."""
+        named = materialize(alarms_named_in(self.rejected_requests()))
+        stored = self.lookup(named).select(F.lit(True).alias("found"), "*").drop("metadata")
+        return named.join(stored, "alarm_id", "left").fillna(False, ["found"])
+
     def receipts(self) -> DataFrame:
         return self._committed(self._receipts)
 
@@ -122,8 +154,8 @@ class NewestAlarms:
 
     def __init__(self, store: AlarmStore, size: int) -> None:
         self.store, self.size = store, check_list_size(size)
-        path = f"{store.path}/newest_{size}"
-        self.table = KeyedTable(store.spark, path, LIST_SCHEMA, ["camera_id"], sort_by=["camera_id"])
+        path, page_rows = f"{store.path}/newest_{size}", max(_ALARMS_PER_PAGE // size, 1)
+        self.table = KeyedTable(store.spark, path, LIST_SCHEMA, ["camera_id"], ["camera_id"], page_rows=page_rows)
 
     def refresh(self) -> None:
         """Catch up with the store, however many loads behind, rewriting only the lists they touched."""
@@ -145,7 +177,7 @@ class NewestAlarms:
         """Only the lists of the cameras that a changed alarm is on, or was on, are read."""
         stored = self.store.table
         changed = stored.changed(done, version)
-        replaced = stored.matching(changed.select("alarm_id"), done)
+        replaced = stored.locate(changed.select("alarm_id"), done)
         cameras = materialize(changed.select("camera_id").union(replaced.select("camera_id")).distinct())
         lists = self.table.matching(cameras).drop("batch")
         return refreshed_lists(lists, changed, lambda incomplete: stored.matching(incomplete, version), self.size)
@@ -163,7 +195,7 @@ def ingest_requests(
 
 def backfill_from_csv(spark: SparkSession, csv_path: str, store_path: str, received_at: Instant) -> AlarmStore:
     """Load an alarm CSV that was received at the given time into the store at ``store_path``."""
-    rows = read_alarm_csv(spark, csv_path).orderBy("line_no").drop("line_no")
+    rows = read_alarm_csv(spark, csv_path).orderBy("file_no", "line_no").drop("file_no", "line_no")
     store = AlarmStore(spark, store_path)
     store.backfill(number_rows(rows, "line_no").withColumn("received_at", instant(received_at)))
     return store

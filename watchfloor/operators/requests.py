@@ -134,6 +134,22 @@ def rejected_requests(checked: DataFrame) -> DataFrame:
     return rejected.select("request_id", "received_at", "path", "body", "reason").distinct()
 
 
+def alarms_named_in(rejected: DataFrame) -> DataFrame:
+    """Each ``alarm_id`` in the bodies of rejected requests, with how many name it and when the last of them arrived.
+
+    A body is one item or an array of them, whatever its path. An item needn't be valid, but the body must be JSON.
+    """
+    parsed = with_computed(rejected, "document", parse_strict(F.col("body")))
+    items = F.coalesce(F.col("document").try_cast("array<variant>"), F.array("document"))
+    ids = F.transform(items, lambda item: string_value(F.try_variant_get(item, "$.alarm_id", "variant")))
+    return (
+        parsed.select("request_id", "received_at", F.explode(ids).alias("alarm_id"))
+        .where(F.col("alarm_id") != "")
+        .groupBy("alarm_id")
+        .agg(F.count_distinct("request_id").alias("rejected_requests"), F.max("received_at").alias("last_rejected_at"))
+    )
+
+
 def accepted_payloads(checked: DataFrame) -> DataFrame:
     """The payloads of accepted requests as typed rows with their arrival. Copied requests give copied rows."""
     paired = F.arrays_zip("payloads", F.coalesce("exact_metadata", F.array()).alias("exact"))

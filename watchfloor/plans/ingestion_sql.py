@@ -30,6 +30,20 @@ SELECT 1 + (received_at >= '2026-06-08 00:00:00Z')::INT + (received_at >= '2026-
 FROM accepted
 QUALIFY row_number() OVER (PARTITION BY load_no, alarm_id ORDER BY (received_at, request_id, payload_index) DESC) = 1"""
 
+ALARMS_OF_REJECTED_REQUESTS = f"""
+WITH {ALARM_VERSIONS},
+items AS (
+    SELECT request_id, received_at, unnest(if(json_type(lax) = 'ARRAY', json_extract(lax, '$[*]'), [lax])) AS item
+    FROM writes WHERE request_id NOT IN (FROM repeating) AND request_id NOT IN (SELECT request_id FROM accepted)
+),
+named AS (
+    SELECT json_extract_string(item, '$.alarm_id') AS alarm_id, count(DISTINCT request_id) AS rejected_requests,
+           max(received_at) AS last_rejected_at
+    FROM items WHERE json_type(item, '$.alarm_id') = 'VARCHAR' AND alarm_id != '' GROUP BY alarm_id
+)
+SELECT named.*, store.alarm_id IS NOT NULL AS found, camera_id, event_ts, alarm_type, ingested_at
+FROM named LEFT JOIN store ON store.alarm_id = named.alarm_id"""
+
 CHANGE_LOG = f"""
 WITH {ALARM_VERSIONS},
 shapes AS (

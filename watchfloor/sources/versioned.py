@@ -7,7 +7,8 @@ the earlier attempt, which makes restarted jobs idempotent. A table has one writ
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from bisect import insort
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,18 +19,19 @@ from watchfloor.operators.frames import stack
 from watchfloor.operators.ordered import last_per_key
 from watchfloor.operators.restriction import Restriction
 from watchfloor.sources.files import finished_subfolders, list_names, total_size
-from watchfloor.sources.tables import empty_table, parquet_writer
+from watchfloor.sources.layout import Layout
+from watchfloor.sources.tables import empty_table
 from watchfloor.sources.workspace import materialize
 
 NO_VERSION = -1
 
-# For each folder inside a `listing_once` block, the committed attempts of the logs under it that were listed so far.
+# For each folder inside a `listing_once` block, the folders under it that were listed so far.
 _LISTINGS: dict[str, dict[str, list[str]]] = {}
 
 
 @contextmanager
 def listing_once(home: str) -> Iterator[None]:
-    """List each log under ``home`` at most once during a block, in which nobody but this process may change them."""
+    """List each folder under ``home`` at most once during a block, in which only this process may change them."""
     is_outermost = home not in _LISTINGS
     _LISTINGS.setdefault(home, {})
     try:
@@ -42,64 +44,91 @@ def listing_once(home: str) -> Iterator[None]:
 class BatchLog:
     """An append-only table. Rows read from it carry their ``batch`` number.
 
-    Files are sorted by ``sort_by``, so that filters on those columns skip most of each file.
+    Batches are filed by their digits: 1234 lies in ``04/1/2/3``. Finding the last batches thus lists a few folders of
+    ten entries, however many batches came before them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, sort_by: Sequence[str] = ()) -> None:
-        self.spark, self.path, self.sort_by = spark, path, sort_by
+    def __init__(self, spark: SparkSession, path: str, schema: str, layout: Layout = Layout()) -> None:
+        self.spark, self.path, self.layout = spark, path, layout
         self.schema = StructType.fromDDL(f"{schema}, batch bigint")
 
     def folders(self, after: int = NO_VERSION, through: int | None = None) -> dict[int, str]:
         """The folder of the last committed attempt at each batch in ``(after, through]``."""
-        attempts = {int(name.split(".")[0]): name for name in self._committed()}
-        return {
-            batch: f"{self.path}/{name}"
-            for batch, name in attempts.items()
-            if batch > after and (through is None or batch <= through)
-        }
+        return dict(sorted(self._newest_first(after, through)))
 
     def last_batch(self, through: int | None = None) -> int:
-        return max(self.folders(through=through), default=NO_VERSION)
+        return next((batch for batch, _ in self._newest_first(NO_VERSION, through)), NO_VERSION)
 
-    def write(self, batch: int, rows: DataFrame) -> None:
-        prefix = f"{batch:012d}."
-        attempts = [int(name[len(prefix) :]) for name in list_names(self.spark, self.path, f"{prefix}*")]
+    def write(self, batch: int, rows: DataFrame, in_ranges: bool = False) -> None:
+        shelves, prefix = [f"{len(str(batch)):02d}", *str(batch)[:-1]], f"{batch:012d}."
+        attempts = list_names(self.spark, "/".join([self.path, *shelves]), f"{prefix}*")
+        steps = [*shelves, f"{prefix}{max((int(name[len(prefix) :]) for name in attempts), default=0) + 1:06d}"]
         casts = (f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema)
         typed = rows.withColumn("batch", F.lit(batch)).selectExpr(*casts)
-        arranged = typed.sortWithinPartitions(*self.sort_by) if self.sort_by else typed
-        name = f"{prefix}{max(attempts, default=0) + 1:06d}"
-        parquet_writer(arranged).save(f"{self.path}/{name}")
-        self._listings().get(self.path, []).append(name)
+        self.layout.write(typed, "/".join([self.path, *steps]), in_ranges)
+        for depth, name in enumerate(steps):
+            if name not in (listed := self._listings().get("/".join([self.path, *steps[:depth]]), [])):
+                insort(listed, name)
 
     def read(self, after: int = NO_VERSION, through: int | None = None) -> DataFrame:
         return self.read_folders(self.folders(after, through).values())
 
-    def read_folders(self, folders: Collection[str]) -> DataFrame:
+    def read_folders(self, folders: Collection[str], index: bool = False) -> DataFrame:
+        """The rows in some batches' folders, or with ``index`` their entries in the layout's index."""
         if not folders:
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        part = self.layout.index_folder if index else self.layout.rows_folder
+        return self.spark.read.schema(self.schema).parquet(*map(part, folders))
 
     def read_last(self, through: int | None = None) -> DataFrame:
         """The rows of the newest batch alone."""
         batch = self.last_batch(through)
         return self.read(batch - 1, batch)
 
-    def _committed(self) -> list[str]:
+    def _newest_first(self, after: int, through: int | None) -> Iterator[tuple[int, str]]:
+        """Lists a folder only when its turn comes, and only if it can hold a batch in the range."""
+
+        def overlaps(first: int, count: int) -> bool:
+            return first + count - 1 > after and (through is None or first <= through)
+
+        def walk(folder: str, first: int, count: int) -> Iterator[tuple[int, str]]:
+            if not overlaps(first, count):
+                return
+            if count > 10:
+                for digit in reversed(self._listed(folder, _numbered_subfolders)):
+                    yield from walk(f"{folder}/{digit}", first + int(digit) * count // 10, count // 10)
+            else:
+                attempts = {int(name.split(".")[0]): name for name in self._listed(folder, finished_subfolders)}
+                for batch, name in reversed(attempts.items()):
+                    if overlaps(batch, 1):
+                        yield batch, f"{folder}/{name}"
+
+        for digits in reversed(self._listed(self.path, _numbered_subfolders)):
+            yield from walk(f"{self.path}/{digits}", 0, 10 ** int(digits))
+
+    def _listed(self, folder: str, list_folder: Callable[[SparkSession, str], list[str]]) -> list[str]:
         listings = self._listings()
-        if self.path not in listings:
-            listings[self.path] = finished_subfolders(self.spark, self.path)
-        return listings[self.path]
+        if folder not in listings:
+            listings[folder] = list_folder(self.spark, folder)
+        return listings[folder]
 
     def _listings(self) -> dict[str, list[str]]:
         return next((known for home, known in list(_LISTINGS.items()) if self.path.startswith(f"{home}/")), {})
 
 
+def _numbered_subfolders(spark: SparkSession, folder: str) -> list[str]:
+    return list_names(spark, folder, "[0-9]*")
+
+
 class KeyedTable:
     """A table with one row per key, kept as a snapshot and the batches of changes made since.
 
     An upsert writes only the changed rows, however large the table is, and reads merge them into the
     snapshot. Every ``compact_every`` batches the changes are folded into one *digest*, which keeps reads to a
     few folders. The snapshot itself is rewritten only once the changes reach a quarter of its size.
+
+    ``sort_by`` and ``page_rows`` are those of a :class:`~watchfloor.sources.layout.Layout`. A table with small pages
+    that isn't sorted by its keys also gets an index by them.
     """
 
     def __init__(
@@ -110,11 +139,14 @@ class KeyedTable:
         keys: Sequence[str],
         sort_by: Sequence[str] = (),
         compact_every: int = 24,
+        page_rows: int | None = None,
     ) -> None:
         self.keys, self.compact_every = list(keys), compact_every
-        self.snapshots = BatchLog(spark, f"{path}/snapshots", schema, sort_by)
-        self.changes = BatchLog(spark, f"{path}/changes", f"{schema}, deleted boolean", sort_by)
-        self.digests = BatchLog(spark, f"{path}/digests", f"{schema}, deleted boolean", sort_by)
+        index_by = keys if page_rows and list(sort_by) != self.keys else ()
+        self.layout = Layout(sort_by, page_rows, index_by, index_with=["batch", "deleted"])
+        self.snapshots = BatchLog(spark, f"{path}/snapshots", schema, self.layout)
+        self.changes = BatchLog(spark, f"{path}/changes", f"{schema}, deleted boolean", self.layout)
+        self.digests = BatchLog(spark, f"{path}/digests", f"{schema}, deleted boolean", self.layout)
 
     @property
     def version(self) -> int:
@@ -128,8 +160,7 @@ class KeyedTable:
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Each file gets one range of the sort order, so that filters skip most."""
-        layout = self.snapshots.sort_by
-        self.snapshots.write(version, rows.repartitionByRange(*layout) if layout else rows)
+        self.snapshots.write(version, rows, in_ranges=True)
 
     def upsert(self, version: int, rows: DataFrame) -> None:
         """Insert or replace ``rows``, one per key. A row with a true ``deleted`` column removes its key."""
@@ -170,16 +201,26 @@ class KeyedTable:
         folders = self._live_folders(version)
         if not folders:
             return self.snapshots.read_folders([])
-        versions, only_wanted = self.changes.read_folders(folders), Restriction(wanted)
-        found = last_per_key(only_wanted(versions), self.keys, ["batch"])
+        versions, version_of_row = self.changes.read_folders(folders), [*self.keys, "batch"]
         if not set(wanted.columns) <= set(self.keys):
-            # A later version of a row may have other values in those columns.
-            found = materialize(found)
-            history = Restriction(found.select(*self.keys))(versions)
-            newest = history.groupBy(*self.keys).agg(F.max("batch").alias("batch"))
-            found = found.join(newest, [*self.keys, "batch"], "left_semi")
+            # A later version of a row may have other values in those columns. None is in the snapshot.
+            found, base = Restriction(wanted)(versions), self.snapshots.last_batch(version)
+            later = self.changes.read_folders(self._parts_since(base, version), index=True)
+            history = stack([found.select(*version_of_row), Restriction(found[self.keys])(later[version_of_row])])
+            found = found.join(last_per_key(history, self.keys, ["batch"]), version_of_row, "left_semi")
+        elif self.layout.index_by:
+            found = Restriction(materialize(self.locate(wanted, version)), self.layout.sort_by)(versions)
+        else:
+            found = last_per_key(Restriction(wanted)(versions), self.keys, ["batch"])
         return found.where("deleted IS NOT TRUE").select(*self.snapshots.schema.names)
 
+    def locate(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """:meth:`matching` for keys, with only the columns that the table is sorted by. It reads the index alone."""
+        columns = list(dict.fromkeys([*self.keys, *self.layout.sort_by, "batch"]))
+        entries = self.changes.read_folders(self._live_folders(version), index=True).select(*columns, "deleted")
+        current = last_per_key(Restriction(wanted)(entries), self.keys, ["batch"])
+        return current.where("deleted IS NOT TRUE").select(*columns)
+
     def all_versions(self) -> DataFrame:
         """The current rows and some replaced ones. Unlike :meth:`read`, it passes any filter to the scan."""
         return self.changes.read_folders(self._live_folders())
@@ -195,8 +236,9 @@ class KeyedTable:
 
     def _parts_since(self, base: int, version: int | None) -> list[str]:
         """The folders that hold the changes after a snapshot: the last digest, and the batches after that."""
-        last_digest = dict(sorted(self.digests.folders(base, version).items())[-1:])
-        return [*last_digest.values(), *self.changes.folders(max(last_digest, default=base), version).values()]
+        folded = max(base, self.digests.last_batch(version))
+        digest = self.digests.folders(max(base, folded - 1), folded)
+        return [*digest.values(), *self.changes.folders(folded, version).values()]
 
     def _compact_if_due(self, version: int) -> None:
         base = self.snapshots.last_batch(version)

@@ -21,6 +21,7 @@ from watchfloor.operators.raw_alarms import check_punctuality, rejected_rows, us
 from watchfloor.operators.trailing import DEFAULT_WINDOW_SECONDS, trailing_counts
 from watchfloor.schemas import SCHEMAS
 from watchfloor.session import run_together, sql_settings
+from watchfloor.sources.layout import Layout
 from watchfloor.sources.versioned import BatchLog
 from watchfloor.sources.workspace import materialize
 from watchfloor.streaming.base import EVERY_MINUTE, StreamJob, Trigger, WatermarkedJob
@@ -150,7 +151,7 @@ class AnomalyStream(RawFeedJob):
         super().__init__(spark, path, allowance_seconds)
         self.gap_seconds, self.periods = gap_seconds, periods
         events = "camera_id string, start_ts timestamp, end_ts timestamp, received_at timestamp, is_open boolean"
-        self._events = BatchLog(spark, f"{path}/events", events, sort_by=["start_ts"])
+        self._events = BatchLog(spark, f"{path}/events", events, Layout(sort_by=["start_ts"]))
         self._first_useful_batch = 0
         standings = f"camera_id string, {PRIOR} bigint, {RECENT} bigint, reason string"
         self._standings = BatchLog(spark, f"{path}/standings", standings)
