@@ -2,6 +2,8 @@
 
 import random
 import zlib
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -9,10 +11,12 @@ from pyspark.sql import functions as F
 
 from tests.llm import corpus
 from tests.support import data_folder, frame, rows
+from watchfloor.llm import language as languages
+from watchfloor.llm import toxicity
 from watchfloor.llm.language import identify_language, keep_identified, train_language_model
 from watchfloor.llm.queries import document_languages, toxicity_scores
 from watchfloor.llm.toxicity import score_toxicity, train_from_labels, train_toxicity_model
-from watchfloor.llm.training import bounded_sample
+from watchfloor.llm.training import SparseRows, bounded_sample
 
 LABELLED = "doc_id long, text string, lang string"
 LABELS = "doc_id long, toxic int"
@@ -54,6 +58,84 @@ def test_sample_is_bounded_distinct_and_independent_of_order(spark):
     assert bounded_sample(frame(spark, "label string, text string", records[::-1]).repartition(4), 40, 1_000) == sample
 
 
+@pytest.mark.parametrize("long", [9_900, 200_000])
+def test_long_texts_crowd_no_others_out_of_a_sample(spark, long):
+    records = [("aa", f"text {number}") for number in range(1_000)] + [("aa", f"{n:{long}}") for n in range(20)]
+    assert len(bounded_sample(frame(spark, "label string, text string", records), 800, 10_000)) == 800
+
+
+def test_hundreds_of_languages_are_learned_although_some_have_very_long_texts(spark):
+    chance, letters = random.Random(6), [chr(0x4E00 + number) for number in range(900)]
+
+    def spoken(language, count):
+        return "".join(chance.choices([*letters[3 * language : 3 * language + 3], " "], k=count)), f"l{language:03}"
+
+    records = [(None, *spoken(language, 30)) for language in list(range(300)) * 5]
+    records += [(None, *spoken(language, 80_000)) for language in list(range(4)) * 5]
+    unseen = frame(spark, LABELLED, [(None, *spoken(language, 30)) for language in range(300)])
+    model = train_language_model(frame(spark, LABELLED, records), epochs=1, most_weights=300 * 5_000)
+    assert len(model.languages) == 300 and model.weights.size <= 300 * 5_000
+    assert identify_language(unseen, model).where("lang != lang_pred").isEmpty()
+
+
+def test_equally_likely_languages_go_to_the_first(language_model):
+    undecided = replace(language_model, weights=np.zeros_like(language_model.weights))
+    assert undecided.predict([b"taki"]).to_pylist() == [{"lang_pred": "aa", "score": 0.25}]
+
+
+def test_tf_idf_matches_counting_the_grams_themselves():
+    strings = languages._normalised([text.encode() for text in ("Abab, 12 ÄB!", "", "語文語 ab")])
+    counted = [Counter(text[at : at + n] for n in (1, 2, 3) for at in range(len(text) - n + 1)) for text in strings]
+    grams = sorted(set().union(*counted))
+    counts = np.array([[found[gram] for gram in grams] for found in counted])
+    dense = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * (np.log(4 / (1 + (counts > 0).sum(axis=0))) + 1)
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+
+    hashed = languages._gram_counts(strings)
+    vectors = languages._tf_idf(hashed, np.log(4 / (1 + np.bincount(hashed.columns))) + 1)
+    matrix = np.zeros((3, vectors.columns.max() + 1))
+    matrix[vectors.rows, vectors.columns] = vectors.values
+    np.testing.assert_allclose(matrix @ matrix.T, dense @ dense.T, rtol=1e-5)
+    np.testing.assert_allclose(np.sort(vectors.values), np.sort(dense[dense > 0]), rtol=1e-5)
+
+
+def sparse(dense):
+    return SparseRows((dense != 0).sum(axis=1), np.nonzero(dense)[1], dense[dense != 0])
+
+
+def test_the_sparse_leader_matches_a_dense_one():
+    chance, (l1, l2, rate) = np.random.default_rng(1), (0.3, 0.1, 0.5)
+    leader, (pulls, squares, weights) = languages._RegularisedLeader(30, 20, l1, l2, rate), np.zeros((3, 30, 20))
+    for _ in range(40):
+        batch, classes = chance.random((4, 30)) * (chance.random((4, 30)) < 0.2), chance.integers(20, size=4)
+        leader.learn(sparse(batch), classes)
+        odds = np.exp(batch @ weights)
+        gradient = batch.T @ (odds / odds.sum(axis=1, keepdims=True) - np.eye(20)[classes])
+        pulls += gradient - (np.sqrt(squares + gradient**2) - np.sqrt(squares)) / rate * weights
+        squares += gradient**2
+        weights = (np.abs(pulls) > l1) * (np.sign(pulls) * l1 - pulls) / ((0.1 + np.sqrt(squares)) / rate + l2)
+    used, found = leader.nonzero_weights()
+    assert used.tolist() == np.flatnonzero(weights.any(axis=1)).tolist() and (weights == 0).any()
+    np.testing.assert_allclose(found, weights[used], atol=1e-4)
+
+
+@pytest.mark.parametrize(("telling_weight", "overfitted"), [(0.1, False), (6.0, True)])
+def test_risk_gradient_matches_finite_differences_on_both_branches(telling_weight, overfitted):
+    is_toxic, prior = np.arange(40) < 10, 0.4
+    counts = np.column_stack([is_toxic, np.random.default_rng(2).integers(3, size=(40, 3))])
+    parameters = np.array([telling_weight, 0.2, 0.1, 0.3, -3.0])
+
+    def risks(at):
+        scores = 1 / (1 + np.exp(-counts @ at[:-1] - at[-1]))
+        harmless = scores[~is_toxic].mean() - prior * scores[is_toxic].mean()
+        penalty = prior / 10 * (0.3 * at[:-1] + 0.05 * at[:-1] ** 2).sum()
+        return harmless, -prior * np.log(scores[is_toxic]).mean() + max(harmless, -0.5 * harmless) + penalty
+
+    slopes = [(risks(parameters + step)[1] - risks(parameters - step)[1]) / 2e-6 for step in np.eye(5) * 1e-6]
+    assert (risks(parameters)[0] < 0) == overfitted
+    np.testing.assert_allclose(toxicity._risk_gradient(sparse(counts), is_toxic, prior, parameters), slopes, atol=1e-7)
+
+
 def test_unseen_texts_get_their_language_with_calibrated_scores(spark, language_model):
     chance = random.Random(2)
     records = [(None, sentence(chance, language, 30).upper(), language) for language in list(SYLLABLES) * 50]
@@ -138,7 +220,7 @@ def test_toxicity_report_is_accurate_on_its_held_out_fifth(spark):
     report = rows(toxicity_scores(spark, data_folder("sf0.1")))
     assert all(held_out == (zlib.crc32(str(key).encode()) % 5 == 0) for key, held_out, *_ in report)
     judged = [(truth[key], predicted) for key, held_out, _, predicted in report if held_out and key in truth]
-    assert np.mean([predicted for toxic, predicted in judged if toxic]) > 0.85
+    assert np.mean([predicted for toxic, predicted in judged if toxic]) >= 0.9
     assert np.mean([predicted for toxic, predicted in judged if not toxic]) < 0.02
 
 

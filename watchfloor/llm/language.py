@@ -28,7 +28,6 @@ _LONGEST_GRAM = 3
 _STRETCH = 2**18
 _FEATURE_BITS = 18
 _FEATURES = 2**_FEATURE_BITS
-_MOST_LANGUAGES = 256
 _CALIBRATION_SHARE = 5
 _BATCH_ROWS = 32
 _SMOOTHING = 0.1
@@ -50,9 +49,7 @@ class LanguageModel:
     temperature: float = 1.0
 
     def logits(self, vectors: SparseRows) -> np.ndarray:
-        places = self._places[vectors.columns]
-        used = SparseRows(vectors.lengths, places, vectors.values).only(places >= 0)
-        return used.row_sums(self.weights[used.columns] * used.values[:, None]) / self.temperature
+        return _renumbered(vectors, self._places).times(self.weights) / self.temperature
 
     def predict(self, texts: list[bytes]) -> pa.Array:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
@@ -66,9 +63,7 @@ class LanguageModel:
 
     @cached_property
     def _places(self) -> np.ndarray:
-        places = np.full(_FEATURES, -1, np.int32)
-        places[self.features] = np.arange(len(self.features))
-        return places
+        return _places_of(self.features)
 
 
 def train_language_model(
@@ -79,18 +74,19 @@ def train_language_model(
     l2: float = 0.1,
     learning_rate: float = 0.5,
     epochs: int = 3,
+    most_weights: int = 2**24,
 ) -> LanguageModel:
     """Learn from the ``text`` of the documents that have a ``lang`` and a letter.
 
     The weights see at most ``sample_rows`` distinct texts and about ``sample_bytes``, shared equally among the
-    languages. Without any such document the model knows no language and answers ``und`` throughout.
+    languages, but at least one text of each. There may be any number of languages. Each gets a weight for every n-gram
+    of the sample, or for its most common ones if that would make more than ``most_weights`` in all, which takes over
+    64 languages by default. Without any such document the model knows no language and answers ``und`` throughout.
     """
     ship_package(docs.sparkSession)
     labelled = docs.select(F.col("lang").cast("string").alias("label"), "text")
     labelled = labelled.where(F.col("label").isNotNull() & _has_letter())
-    counts = dict(labelled.groupBy("label").count().limit(_MOST_LANGUAGES + 1).collect())
-    if len(counts) > _MOST_LANGUAGES:
-        raise ValueError(f"lang has more than {_MOST_LANGUAGES} values")
+    counts = dict(labelled.groupBy("label").count().collect())
     if not counts:
         return LanguageModel([], np.empty(0), np.empty(0, np.int64), np.empty((0, 0)))
     languages = sorted(counts)
@@ -104,50 +100,73 @@ def train_language_model(
     for number in range(len(languages)):
         set_aside[np.flatnonzero(classes == number)[_CALIBRATION_SHARE - 1 :: _CALIBRATION_SHARE]] = True
 
-    leader = _RegularisedLeader(len(languages), l1, l2, learning_rate)
+    seen, holders = tally(vectors.columns)
+    features = np.sort(seen[np.argsort(-holders, kind="stable")[: max(most_weights // len(languages), 1)]])
+    compact = _renumbered(vectors, _places_of(features))
+    leader = _RegularisedLeader(len(features), len(languages), l1, l2, learning_rate)
     shuffler = np.random.default_rng(0)
     for _ in range(epochs):
         order = shuffler.permutation(np.flatnonzero(~set_aside))
         for start in range(0, len(order), _BATCH_ROWS):
             batch = order[start : start + _BATCH_ROWS]
-            leader.learn(vectors.take(batch), classes[batch])
-    model = LanguageModel(languages, idf, *leader.nonzero_weights())
+            leader.learn(compact.take(batch), classes[batch])
+    used, weights = leader.nonzero_weights()
+    model = LanguageModel(languages, idf, features[used], weights)
     unseen = np.flatnonzero(set_aside)
     return replace(model, temperature=_fit_temperature(model.logits(vectors.take(unseen)), classes[unseen]))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and its probability ``score``, from the text alone. Null or no letter gives ``und`` and 0."""
+    """Add ``lang_pred`` and its probability ``score``, from the text alone.
+
+    Null or no letter gives ``und`` and 0. Of equally likely languages, the first by code point is named.
+    """
     return with_fields(docs, text_scorer(docs, model.predict, "lang_pred string, score double"), ["lang_pred", "score"])
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The documents, unchanged, whose language the model recognises with ``min_score`` or more.
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5, fill: bool = False) -> DataFrame:
+    """The documents whose language the model recognises with ``min_score`` or more.
 
-    A model that knows no language rejects only the texts without a letter.
+    They are unchanged, except that with ``fill`` a null ``lang`` becomes the prediction. A model that knows no language
+    rejects only the texts without a letter.
     """
     if not model.languages:
         return docs.where(_has_letter())
     judged = identify_language(docs.select(packed_row(docs), "text"), model)
-    return judged.where((F.col("score") > 0) & (F.col("score") >= min_score)).select(*unpacked_row(docs))
+    kept = judged.where((F.col("score") > 0) & (F.col("score") >= min_score))
+    if fill:
+        predicted = F.col("lang_pred").cast(docs.select("lang").schema[0].dataType)
+        kept = kept.withColumn("row", F.col("row").withField("lang", F.coalesce("row.lang", predicted)))
+    return kept.select(*unpacked_row(docs))
 
 
 def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
+def _places_of(features: np.ndarray) -> np.ndarray:
+    places = np.full(_FEATURES, -1, np.int32)
+    places[features] = np.arange(len(features))
+    return places
+
+
+def _renumbered(vectors: SparseRows, places: np.ndarray) -> SparseRows:
+    columns = places[vectors.columns]
+    return SparseRows(vectors.lengths, columns, vectors.values).only(columns >= 0)
+
+
 class _RegularisedLeader:
     """FTRL-Proximal on the softmax loss. Each step touches only the features of its batch."""
 
-    def __init__(self, classes: int, l1: float, l2: float, learning_rate: float):
+    def __init__(self, features: int, classes: int, l1: float, l2: float, learning_rate: float):
         self._l1, self._l2, self._rate = l1, l2, learning_rate
-        self._pulls = np.zeros((_FEATURES, classes), np.float32)
-        self._squares = np.zeros((_FEATURES, classes), np.float32)
+        self._pulls = np.zeros((features, classes), np.float32)
+        self._squares = np.zeros((features, classes), np.float32)
 
     def learn(self, batch: SparseRows, classes: np.ndarray) -> None:
         features, places = np.unique(batch.columns, return_inverse=True)
         weights = self._weights(features)
-        errors = _softmax(batch.row_sums(weights[places] * batch.values[:, None]))
+        errors = _softmax(SparseRows(batch.lengths, places, batch.values).times(weights))
         errors[np.arange(len(batch)), classes] -= 1
         gradient = np.stack([np.bincount(places, error[batch.rows] * batch.values) for error in errors.T], axis=1)
         before = self._squares[features]

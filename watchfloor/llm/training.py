@@ -18,6 +18,11 @@ from watchfloor.shipping import ship_package
 # Models see this many bytes of text at once, so that the arrays they build stay in the processor's cache.
 SCORED_BYTES = 2**17
 
+# A text counts as very long if fewer than so many like it would fill its label's sample.
+_LONG_SHARE = 16
+
+_COLUMNS_AT_ONCE = 16
+
 
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, as text, leaves the remainder ``fold``. A null id is in no fold."""
@@ -27,20 +32,31 @@ def in_fold(fold: int, folds: int) -> Column:
 def bounded_sample(examples: DataFrame, rows_per_label: int, bytes_per_label: int) -> pa.Table:
     """Fetch distinct whole texts for each non-null ``label``, within both bounds, in an order that looks random.
 
-    The choice is made on hashes and sizes, and depends on nothing but the texts. A label's first text is taken even
-    if it alone exceeds the bytes. Returns ``label``, ``text`` and ``draw``, the text's hash.
+    The choice is made on hashes and sizes, and depends on nothing but the texts. A text that doesn't fit is skipped,
+    and very long ones get only the room that the others leave. A label none of whose drawn texts fits gives the
+    shortest of them. Returns ``label``, ``text`` and ``draw``, the text's hash.
     """
     drawn = examples.select("label", whole_text().alias("text")).dropna().withColumn("draw", F.xxhash64("text"))
     tickets = save_step(drawn.groupBy("label", "draw").agg(F.max(F.octet_length("text")).cast("long").alias("size")))
     lowest = _lowest_draws(tickets, rows_per_label).toArrow().sort_by("draw")
-    by_label = lowest.to_pandas().groupby("label")
-    rank, bytes_so_far = by_label.cumcount(), by_label["size"].cumsum()
-    fits = (rank == 0) | ((rank < rows_per_label) & (bytes_so_far <= bytes_per_label))
-    chosen = examples.sparkSession.createDataFrame(lowest.filter(fits.to_numpy()))
+    sizes = lowest["size"].to_numpy()
+    fits = np.zeros(len(sizes), np.bool_)
+    for rows in lowest.to_pandas().groupby("label").indices.values():
+        fits[rows[_fill(sizes[rows], rows_per_label, bytes_per_label)]] = True
+    chosen = examples.sparkSession.createDataFrame(lowest.filter(fits))
     sample = drawn.join(F.broadcast(chosen), ["label", "draw"], "left_semi").dropDuplicates(["label", "draw"])
     return sample.toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
 
 
+def _fill(sizes: np.ndarray, most_rows: int, most_bytes: int) -> list[int]:
+    taken, room = [], most_bytes
+    for place in np.argsort(sizes * _LONG_SHARE > most_bytes, kind="stable").tolist():
+        if len(taken) < most_rows and sizes[place] <= room:
+            taken.append(place)
+            room -= sizes[place]
+    return taken or [int(sizes.argmin())]
+
+
 def _lowest_draws(tickets: DataFrame, wanted: int) -> DataFrame:
     """About twice the ``wanted`` tickets of each label. Draws are uniform, so a threshold finds them without a sort."""
     position = F.col("draw") / 2.0**64 + 0.5
@@ -89,6 +105,11 @@ class SparseRows:
         """The same rows with just the marked entries."""
         return SparseRows(np.diff(offsets(entries)[offsets(self.lengths)]), self.columns[entries], self.values[entries])
 
+    def times(self, matrix: np.ndarray) -> np.ndarray:
+        """The product with a dense matrix, a few of its columns at a time, however many it has."""
+        bands = np.array_split(matrix, range(_COLUMNS_AT_ONCE, matrix.shape[1], _COLUMNS_AT_ONCE), axis=1)
+        return np.hstack([self.row_sums(band[self.columns] * self.values[:, None]) for band in bands])
+
     def row_sums(self, terms: np.ndarray) -> np.ndarray:
         """Add up one term, or one vector of terms, for each entry."""
         sums = np.zeros((len(self), *terms.shape[1:]))
