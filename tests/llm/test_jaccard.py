@@ -131,11 +131,20 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
     assert rows(result, "doc_id", "component_id") == [(1, 1), (2, 1), (3, 3), (4, 4)]
 
 
-@pytest.mark.parametrize("links_per_task", [0, 1_000])
-def test_components_are_the_same_however_they_are_found(spark, links_per_task):
+def test_two_very_long_near_copies_link_and_a_looser_one_does_not(spark):
+    chance = random.Random(6)
+    book = corpus.prose(chance, 120_000)
+    records = list(enumerate(" ".join(corpus.edited(chance, book, edits)) for edits in (1_500, 0, 9_000)))
+    found = rows(JaccardJoin(corpus.texts_frame(spark, records)).components(), "doc_id", "n_shingles", "component_id")
+    assert (found, 2) == brute_force(records, 5, 0.8)
+
+
+@pytest.mark.parametrize(("tasks", "links_at_once"), [(1, 1_000), (7, 1)])
+def test_components_are_the_same_however_the_links_are_dealt(spark, tasks, links_at_once):
     chance = random.Random(5)
     links = [tuple(chance.sample(range(200), 2)) for _ in range(130)]
-    labels = dict(rows(label_components(frame(spark, "a long, b long", links), links_per_task), "node", "component"))
+    dealt = frame(spark, "a long, b long", links).repartition(tasks)
+    labels = dict(rows(label_components(dealt, links_at_once), "node", "component"))
     groups = groups_of(200, links)
     assert set(labels) == {node for link in links for node in link}
     assert all({other for other in labels if labels[other] == label} == groups[node] for node, label in labels.items())

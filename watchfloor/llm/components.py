@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,25 +12,38 @@ from pyspark.sql import functions as F
 
 from watchfloor.llm.frames import save_step
 from watchfloor.operators.components import connected_components
+from watchfloor.shipping import ship_package
 
 # This many links take 8 MB.
-LINKS_PER_TASK = 500_000
+LINKS_AT_ONCE = 500_000
 
 
-def label_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def label_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
     """For links between the integers ``a`` and ``b``, each linked ``node`` with one node of its ``component``.
 
-    The links are counted first. So few that one task holds them are resolved there, which spares the many small
-    shuffles of the distributed contraction that serves any larger number.
+    Graphs of every size take the same two steps. Each task contracts the links that it makes, a bounded number at a
+    time, so that every node gets a root. Where a node got several, the distributed contraction then merges those.
     """
-    links = save_step(links)
-    if links.count() > links_per_task:
-        return save_step(connected_components(links))
-    together = links.withColumn("part", F.lit(0)).groupBy("part")
-    return save_step(together.applyInArrow(_hook_and_jump, "node long, component long"))
-
-
-def _hook_and_jump(links: pa.Table) -> pa.Table:
+    ship_package(links.sparkSession)
+    stars = save_step(links.mapInArrow(partial(_contract_in_task, links_at_once), "node long, root long"))
+    homes = save_step(stars.groupBy("node").agg(F.min("root").alias("home")))
+    bridges = stars.join(homes, "node").where("root != home").select("root", "home").distinct()
+    merged = homes.join(connected_components(bridges).toDF("home", "component"), "home", "left")
+    return save_step(merged.select("node", F.coalesce("component", "home").alias("component")))
+
+
+def _contract_in_task(links_at_once: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in filter(len, batches):
+        held.append(batch)
+        if sum(map(len, held)) >= links_at_once:
+            yield _hook_and_jump(pa.concat_batches(held))
+            held = []
+    if held:
+        yield _hook_and_jump(pa.concat_batches(held))
+
+
+def _hook_and_jump(links: pa.RecordBatch) -> pa.RecordBatch:
     nodes, ends = np.unique(np.stack([links["a"].to_numpy(), links["b"].to_numpy()]), return_inverse=True)
     roots = np.arange(len(nodes))
     while (ends[0] != ends[1]).any():
@@ -35,4 +51,4 @@ def _hook_and_jump(links: pa.Table) -> pa.Table:
         while (roots != roots[roots]).any():
             roots = roots[roots]
         ends = roots[ends]
-    return pa.table({"node": nodes, "component": nodes[roots]})
+    return pa.record_batch({"node": nodes, "root": nodes[roots]})
