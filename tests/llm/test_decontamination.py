@@ -4,14 +4,16 @@ import hashlib
 import math
 import random
 import re
+import time
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm import corpus
 from tests.support import data_folder, frame, physical_plan, rows
-from watchfloor.llm.decontamination import decontaminate, find_contamination
+from watchfloor.llm.decontamination import _Matcher, _normalised, decontaminate, find_contamination
 from watchfloor.llm.queries import benchmark_overlap
 from watchfloor.llm.suffix_automaton import SuffixAutomaton
 
@@ -54,7 +56,20 @@ def test_automaton_reports_every_occurrence_of_every_window(drawn, stream):
         for start, window in enumerate(corpus.windows(stream, width))
         if window in corpus.windows(tokens, width)
     }
-    assert sorted(SuffixAutomaton(items).windows_in(stream)) == sorted(expected)
+    automaton = SuffixAutomaton(items)
+    found = list(automaton.windows_in(stream))
+    assert sorted((*span, key) for *span, window in found for key in automaton.items_with(window)) == sorted(expected)
+    assert len(found) == len({(start, end) for start, end, _ in expected})
+
+
+def test_a_prompt_that_all_items_share_costs_a_document_no_more_than_its_length():
+    prompt = " ".join(f"prompt{number}" for number in range(30))
+    items = pa.table({"item_id": list(map(str, range(2_000))), "text": [f"{prompt} q{n}" for n in range(2_000)]})
+    matcher, words = _Matcher(items, window=10, coverage=1.0), _normalised([f"{prompt} and ".encode() * 90])
+    started = time.process_time()
+    ((_, spans, item_ids),) = matcher.matches(words)
+    assert time.process_time() - started < 1
+    assert spans == [(start, start + 30) for start in range(0, 31 * 90, 31)] and len(item_ids) == 2_000
 
 
 @pytest.mark.parametrize("limits", [{}, {"window": 12, "coverage": 0.5}, {"shard_bytes": 700, "shards_per_scan": 3}])

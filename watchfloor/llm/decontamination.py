@@ -10,6 +10,8 @@ import math
 import pickle
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -121,9 +123,9 @@ def _findings(matchers: list[_Matcher], texts: list[bytes], known: Iterator[list
     words = _normalised(texts)
     spans, item_ids = [[] for _ in texts], [set() for _ in texts]
     for matcher in matchers:
-        for text, start, end, item_id in matcher.matches(words):
-            spans[text].append((start, end))
-            item_ids[text].add(item_id)
+        for text, hit_spans, hit_ids in matcher.matches(words):
+            spans[text] += hit_spans
+            item_ids[text] |= hit_ids
     for text, (count, hits) in enumerate(zip(words.counts.tolist(), known)):
         for hit in hits or ():
             spans[text] += [(span["start"], span["end"]) for span in hit["hit_spans"]]
@@ -149,11 +151,16 @@ class _Matcher:
         self._shortest = min((width for _, width in sequences), default=window)
         self._automaton = SuffixAutomaton(sequences)
 
-    def matches(self, words: Words) -> Iterator[tuple[int, int, int, str | None]]:
-        """The text, first word, end and item id of each occurrence of a window."""
-        for text, first, tokens in self._runs_of_known_words(words):
-            for start, end, item in self._automaton.windows_in(tokens):
-                yield text, first + start, first + end, self._item_ids[item]
+    def matches(self, words: Words) -> Iterator[tuple[int, list[tuple[int, int]], set[str | None]]]:
+        """Each text with a hit, its merged spans and its item ids. A window's items are looked up once in a text."""
+        for text, stretches in groupby(self._runs_of_known_words(words), key=itemgetter(0)):
+            spans, windows = [], set()
+            for _, first, tokens in stretches:
+                for start, end, window in self._automaton.windows_in(tokens):
+                    _absorb(spans, first + start, first + end)
+                    windows.add(window)
+            items = set().union(*map(self._automaton.items_with, windows))
+            yield text, spans, {self._item_ids[item] for item in items}
 
     def _runs_of_known_words(self, words: Words) -> Iterator[tuple[int, int, list[int]]]:
         """A word that no item has resets the automaton, so runs between two such that hold no window are skipped."""
@@ -174,9 +181,13 @@ def _normalised(texts: list[bytes]) -> Words:
 
 def _merge(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     merged = []
-    for start, end in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = merged[-1][0], max(merged[-1][1], end)
-        else:
-            merged.append((start, end))
+    for start, end in sorted(spans, key=itemgetter(1)):
+        _absorb(merged, start, end)
     return merged
+
+
+def _absorb(merged: list[tuple[int, int]], start: int, end: int) -> None:
+    """Add a span that ends no earlier than any before it, in place of those that it touches."""
+    while merged and start <= merged[-1][1]:
+        start = min(start, merged.pop()[0])
+    merged.append((start, end))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from array import array
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate
 
@@ -24,16 +25,16 @@ class SuffixAutomaton:
         self._targets = array("i", (edges[token] for edges in built.edges for token in sorted(edges)))
 
         # A state and a length name one stretch. These are the stretches that are windows, and the items of each.
-        windows = sorted(
-            {
-                (state, width, item)
-                for item, (tokens, width) in enumerate(items)
-                for state, length in self._longest_matches(tokens, at_most=width)
-                if length == width
-            }
-        )
-        states, self._widths, self._items = (array("i", (window[field] for window in windows)) for field in range(3))
+        holders = defaultdict(set)
+        for item, (tokens, width) in enumerate(items):
+            for state, length in self._longest_matches(tokens, at_most=width):
+                if length == width:
+                    holders[state, width].add(item)
+        windows = sorted(holders)
+        states, self._widths = (array("i", (window[field] for window in windows)) for field in range(2))
         self._first_window = array("i", (bisect_left(states, state) for state in range(len(self._link) + 1)))
+        self._items = array("i", (item for window in windows for item in holders[window]))
+        self._first_item = array("i", accumulate((len(holders[window]) for window in windows), initial=0))
 
         # For each state, the first one with windows among itself and its suffixes, or the root.
         self._nearest = array("i", [_ROOT]) * len(self._link)
@@ -41,15 +42,18 @@ class SuffixAutomaton:
             self._nearest[state] = state if self._windows_of(state) else self._nearest[self._link[state]]
 
     def windows_in(self, tokens: Iterable[int]) -> Iterator[tuple[int, int, int]]:
-        """Each occurrence of a window: its start, its end, and the number of an item that has it."""
+        """Each occurrence of a window: its start, its end, and the window's number, however many items have it."""
         for end, (state, length) in enumerate(self._longest_matches(tokens), 1):
             state = self._nearest[state]
             while state != _ROOT:
                 for window in self._windows_of(state):
                     if self._widths[window] <= length:
-                        yield end - self._widths[window], end, self._items[window]
+                        yield end - self._widths[window], end, window
                 state = self._nearest[self._link[state]]
 
+    def items_with(self, window: int) -> Sequence[int]:
+        return self._items[self._first_item[window] : self._first_item[window + 1]]
+
     def _longest_matches(self, tokens: Iterable[int], at_most: float = float("inf")) -> Iterator[tuple[int, int]]:
         """After each token, the state and length of the longest stretch of an item that ends there."""
         state = length = 0
