@@ -1,15 +1,22 @@
 """Blocks stay small whatever makes a group of rows large, and splitting such a group changes no result."""
 
 import random
+from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import corpus
 from tests.support import rows
+from watchfloor.llm import blocks
 from watchfloor.llm.blocks import BlockedCorpus
 from watchfloor.llm.jaccard import JaccardJoin
 from watchfloor.llm.substring_dedup import remove_repeated_passages
+from watchfloor.llm.words import scramble, tally
+from watchfloor.shipping import ship_package
 
 COPIES = 600
 BLOCK_BYTES = 40_000
@@ -41,3 +48,31 @@ def test_one_of_the_repeated_rows_in_different_blocks_is_kept(spark):
     judged = JaccardJoin(crowded_corpus(spark, [7] * COPIES + [8, None]), block_bytes=BLOCK_BYTES).components()
     verdicts = judged.where("component_id = 7").groupBy("doc_id", "kept").count()
     assert rows(verdicts) == [(None, False, 1), (7, False, COPIES - 1), (7, True, 1), (8, False, 1)]
+
+
+@pytest.mark.parametrize("most_receivers", [256, 5, 3])
+def test_frequencies_are_the_same_after_any_number_of_hops(spark, monkeypatch, most_receivers):
+    chance = random.Random(2)
+    lines = [[number, *(int(chance.paretovariate(0.5)) for _ in range(9))] for number in range(10**6, 10**6 + 300)]
+    ship_package(spark)
+    monkeypatch.setattr(blocks, "MOST_RECEIVERS", most_receivers)
+    blocked = BlockedCorpus(corpus.texts_frame(spark, [(0, " ".join(map(str, line))) for line in lines]), 4_000)
+
+    def read(block):
+        numbers = np.array(b" ".join(block.texts).split()).astype(np.int64)
+        return SimpleNamespace(numbers=numbers, fingerprints=scramble(numbers.view(np.uint64)))
+
+    def work(reading, frequencies):
+        return pa.table({"number": reading.numbers, "frequency": frequencies})
+
+    counts = Counter(number for line in lines for number in line)
+    found = rows(blocked.visit_with_frequencies(read, work, "number long, frequency tinyint"))
+    assert blocked.count == 24 and found == sorted((n, counts[n].bit_length() - 1) for n in counts.elements())
+
+
+def test_a_block_sends_one_message_for_each_value_of_a_digit():
+    slots = blocks._slots(scramble(np.arange(100_000, dtype=np.uint64)), 23**2)
+    first_hop = blocks._report_counts(77, *tally(slots), stride=23)
+    second_hop = blocks._relay(first_hop.slice(5, 1), stride=1)
+    assert first_hop["bucket"].to_pylist() == list(range(77 % 23, 23**2, 23))
+    assert second_hop["bucket"].to_pylist() == list(range(5 * 23, 6 * 23))

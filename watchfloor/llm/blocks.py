@@ -6,6 +6,7 @@ Copies of a text share a block, where they are processed as one, unless they are
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Callable
 from functools import partial
@@ -25,6 +26,9 @@ from watchfloor.operators.frames import broadcast_if_small
 # A task needs some twenty times its block in memory. Larger blocks send fewer and longer messages.
 BLOCK_BYTES = 6 * 2**20
 
+# A block sends its counts to so many receivers at most. Where there are more blocks, relays pass them on.
+MOST_RECEIVERS = 256
+
 _ROW_BYTES = 256
 _LAST_ID = 2**63 - 1
 
@@ -87,16 +91,28 @@ class BlockedCorpus:
         Fingerprints travel as four bytes within their bucket. The few that collide there are counted together:
         a frequency is never too low, and it is the same wherever the fingerprint occurs. However common a
         fingerprint is, each block reports it once.
+
+        Counts reach their bucket in hops, each of which fixes one digit of its number. There are as few hops as
+        ``MOST_RECEIVERS`` allows, so messages stay long and their number about proportional to the blocks.
         """
-        buckets = self.count
+        hops = next(hops for hops in itertools.count(1) if MOST_RECEIVERS**hops >= self.count)
+        base = next(base for base in itertools.count(1) if base**hops >= self.count)
+        buckets = base**hops
 
         def report(rows: pa.Table) -> pa.Table:
             block = Block(rows)
-            return _report_counts(block.number, _slots(read(block).fingerprints, buckets))
+            return _report_counts(block.number, *tally(_slots(read(block).fingerprints, buckets)), buckets // base)
 
-        reports = self.rows.groupBy("block").applyInArrow(report, _REPORT)
-        replies = self._deal(reports, "bucket").groupBy("bucket").applyInArrow(_reply_with_frequencies, _REPLY)
-        return self.visit(replies, partial(_work_with_frequencies, read, work, buckets), schema)
+        def reply(reports: DataFrame, stride: int) -> DataFrame:
+            received = self._deal(reports, "bucket").groupBy("bucket")
+            if stride == 1:
+                return received.applyInArrow(_reply_with_frequencies, _REPLY)
+            onward = received.applyInArrow(lambda met: _relay(met, stride // base), _report_schema(stride // base))
+            answers = self._deal(reply(onward, stride // base), "block").groupBy("block")
+            return received.cogroup(answers).applyInArrow(_hand_back, _REPLY)
+
+        reports = self.rows.groupBy("block").applyInArrow(report, _report_schema(buckets // base))
+        return self.visit(reply(reports, buckets // base), partial(_work_with_frequencies, read, work, buckets), schema)
 
     def schema_with(self, columns: list[str], added: str) -> StructType:
         """The schema of some of the rows' columns, followed by those declared in ``added``."""
@@ -125,7 +141,6 @@ def _with_salts(rows: DataFrame, crowded: DataFrame) -> DataFrame:
     return by_id.where("repeats_ids IS NOT TRUE").unionByName(save_step(by_number))
 
 
-_REPORT = "block int, bucket int, keys array<int>, counts array<smallint>"
 _REPLY = "block int, bucket int, frequencies array<tinyint>"
 
 
@@ -136,34 +151,58 @@ def _slots(fingerprints: np.ndarray, buckets: int) -> np.ndarray:
     return bucket << half | fingerprints & np.uint64(2**32 - 1)
 
 
-def _report_counts(block: int, slots: np.ndarray) -> pa.Table:
-    distinct, counts = tally(slots)
-    buckets = (distinct >> np.uint64(32)).astype(np.int32)
-    starts, lengths = runs(changes(buckets))
+def _report_schema(stride: int) -> str:
+    return f"block int, bucket int, keys array<{'long' if stride > 1 else 'int'}>, counts array<smallint>"
+
+
+def _report_counts(sender: int, slots: np.ndarray, counts: np.ndarray, stride: int) -> pa.Table:
+    """One message for each ``stride`` buckets that ascending slots fall into. A relay gets the slots whole."""
+    receivers = (slots >> np.uint64(32)).astype(np.int32) // stride * stride + sender % stride
+    starts, lengths = runs(changes(receivers))
     return pa.table(
         {
-            "block": np.full(len(starts), block, np.int32),
-            "bucket": buckets[starts],
-            "keys": lists(distinct.astype(np.int32), lengths),
+            "block": np.full(len(starts), sender, np.int32),
+            "bucket": receivers[starts],
+            "keys": lists(slots.astype(np.int64 if stride > 1 else np.int32), lengths),
             "counts": lists(np.minimum(counts, np.iinfo(np.int16).max).astype(np.int16), lengths),
         }
     )
 
 
+def _relay(reports: pa.Table, stride: int) -> pa.Table:
+    slots, numbers = np.unique(_flat(reports, "keys").to_numpy(), return_inverse=True)
+    counts = np.bincount(numbers, _flat(reports, "counts").to_numpy())
+    return _report_counts(reports["bucket"][0].as_py(), slots.view(np.uint64), counts, stride)
+
+
 def _reply_with_frequencies(reports: pa.Table) -> pa.Table:
-    keys, counts = (reports[name].combine_chunks() for name in ("keys", "counts"))
-    _, numbers = number_distinct(keys.flatten())
-    frequencies = np.log2(np.bincount(numbers, counts.flatten().to_numpy())).astype(np.int8)
-    replies = lists(frequencies[numbers], pc.list_value_length(keys).to_numpy())
+    _, numbers = number_distinct(_flat(reports, "keys"))
+    frequencies = np.log2(np.bincount(numbers, _flat(reports, "counts").to_numpy())).astype(np.int8)
+    return _replies(reports, frequencies[numbers])
+
+
+def _hand_back(reports: pa.Table, replies: pa.Table) -> pa.Table:
+    return _replies(reports, _frequencies_of(_flat(reports, "keys").to_numpy(), replies))
+
+
+def _replies(reports: pa.Table, frequencies: np.ndarray) -> pa.Table:
+    replies = lists(frequencies, pc.list_value_length(reports["keys"]).to_numpy())
     return reports.select(["block", "bucket"]).append_column("frequencies", replies)
 
 
 def _work_with_frequencies(read: Callable, work: Callable, buckets: int, block: Block, replies: pa.Table) -> pa.Table:
-    """Replies need no keys: in bucket order, they line up with the block's sorted slots."""
     reading = read(block)
-    frequencies = replies.sort_by("bucket")["frequencies"].combine_chunks().flatten().to_numpy()
-    _, places = np.unique(_slots(reading.fingerprints, buckets), return_inverse=True)
-    return work(reading, frequencies[places])
+    return work(reading, _frequencies_of(_slots(reading.fingerprints, buckets), replies))
+
+
+def _frequencies_of(slots: np.ndarray, replies: pa.Table) -> np.ndarray:
+    """Replies need no keys: in bucket order, they line up with the sorted slots that were reported."""
+    _, places = np.unique(slots, return_inverse=True)
+    return _flat(replies.sort_by("bucket"), "frequencies").to_numpy()[places]
+
+
+def _flat(messages: pa.Table, name: str) -> pa.Array:
+    return messages[name].combine_chunks().flatten()
 
 
 def lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
