@@ -50,7 +50,8 @@ def entries(spark, keeper, numbers):
 @pytest.mark.parametrize(("batches", "min_documents"), [(1, 2), (5, 5)])
 def test_removal_matches_brute_force_in_any_number_of_batches(spark, batches, min_documents):
     chance = random.Random(batches)
-    pool = [" ".join(corpus.prose(chance, 2)) for _ in range(200)] + ["", "😀" * 9, "😀" * 10, "É" * 10, "é" * 10] * 3
+    pool = [" ".join(corpus.prose(chance, 2)) for _ in range(200)]
+    pool += ["", "😀" * 9, "😀" * 10, "É" * 10, "é" * 10] * 3
 
     def line():
         spelled = chance.choice([str, str, corpus.ascii_lower, str.upper])(chance.choice(pool))

@@ -42,6 +42,35 @@ def test_named_weights_and_a_budget_that_cannot_be_met(spark):
     assert taken_by_source(mix) == [(None, 120, 360.0, 360), ("a", 80, 240.0, 240), ("b", 100, 0.0, 0)]
 
 
+def test_mix_matches_an_independent_queue(spark):
+    """Only the shuffled order of the documents is taken from Spark."""
+    chance = random.Random(7)
+    records = [(number, "w " * chance.randint(0, 40), chance.choice("abbbbbcccd")) for number in range(400)]
+    docs, weights, sizes = frame(spark, SOURCED, records), dict(zip("abcd", (5, 2, 1, 5))), Counter()
+    for _, text, source in records:
+        sizes[source] += len(text.split())
+    budget, targets, sharing = 1.5 * sizes.total(), {}, set(weights)
+    while sharing:
+        level = (budget - sum(targets.values())) / sum(weights[source] for source in sharing)
+        exhausted = {source: 2 * sizes[source] for source in sharing if weights[source] * level > 2 * sizes[source]}
+        targets |= exhausted or {source: weights[source] * level for source in sharing}
+        sharing -= set(targets)
+
+    identity, served, queue = F.xxhash64(F.lit(0), "doc_id", "text"), Counter(), []
+    for epoch in range(2):
+        for draw, doc_id, text, source in rows(docs.select(F.xxhash64(identity, F.lit(epoch)), "*")):
+            queue.append([epoch, draw % 2**64, doc_id, len(text.split()), source])
+    for entry in sorted(queue):
+        served[entry[-1]] += entry[-2]
+        entry.insert(0, served[entry[-1]] / targets[entry[-1]])
+    taken, position = Counter(), 0
+    for *_, doc_id, size, _ in sorted(queue):
+        position += size
+        taken[doc_id] += size * (position <= budget)
+    decided = rows(SourceMix(docs, (5, 2, 1), 1.5, 2).decisions(), "doc_id", "target", "taken")
+    assert decided == [(doc_id, pytest.approx(targets[source]), taken[doc_id]) for doc_id, _, source in records]
+
+
 def test_queue_is_a_sequential_fair_queue_under_any_partitioning(spark):
     chance = random.Random(1)
     records = [(number, "w " * chance.randint(0, 40), chance.choice("aaaabcd")) for number in range(1_500)]

@@ -35,6 +35,33 @@ def test_curve_visits_every_cell_once_in_unit_steps_and_fills_each_cube_before_t
     assert len(cubes) == len(path) >> dimensions
 
 
+def curve_by_recursion(bits):
+    """The cells of a square in the order of the curve: four smaller curves, the first and the last mirrored."""
+    if not bits:
+        return [(0, 0)]
+    half, part = 2 ** (bits - 1), curve_by_recursion(bits - 1)
+    upper = [(x + shift, y + half) for shift in (0, half) for x, y in part]
+    return [*((y, x) for x, y in part), *upper, *((2 * half - 1 - y, half - 1 - x) for x, y in part)]
+
+
+def test_cells_curve_and_cuts_match_brute_force(spark):
+    chance, curve = random.Random(4), curve_by_recursion(3)
+    points = [(n, round(chance.lognormvariate(0, 1), 1), chance.choice([None, *"aaabcdefgh"]), 1) for n in range(203)]
+
+    def cell(point, axis):
+        value, values = point[axis], [other[axis] for other in points]
+        if value is None:
+            return 0
+        lower = sum(other is None or other < value for other in values)
+        return (2 * lower + values.count(value)) * 4 // len(points)
+
+    along = corpus.nulls_first((curve.index((cell(row, 1), cell(row, 2))), *row[1:3], row[0]) for row in points)
+    shards = [number * 7 // len(points) for number in range(len(points))]
+    expected = [(row[3], row[0], shards[n], n - shards.index(shards[n])) for n, row in enumerate(along)]
+    sharded = assign_shards(frame(spark, POINTS, points), ["x", "y"], shards=7, bits=3)
+    assert rows(sharded, "doc_id", "curve_index", "shard", "slot") == sorted(expected)
+
+
 def test_a_filter_on_either_dimension_skips_most_shards(spark, tmp_path):
     chance = random.Random(1)
     points = [(number, chance.lognormvariate(0, 3), f"site{chance.randrange(900):03}", 1) for number in range(4_001)]
