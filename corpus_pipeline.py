@@ -27,15 +27,16 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Learn the languages that ``lang`` names, and keep the documents that are recognisably in one of them.
 
     The bar is low enough for very short texts and for those in two languages. Null texts and those without a letter
-    go. A null ``lang`` is no reason to go, even if all are null.
+    go. A null ``lang`` is no reason to go, and becomes the predicted language unless all are null. Repeated rows are
+    judged alike. Very long texts are judged whole, and crowd no others out of the training sample.
     """
-    return keep_identified(docs, train_language_model(docs), min_score=0.35)
+    return keep_identified(docs, train_language_model(docs), min_score=0.35, fill=True)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that a similarity of 0.8 on five-word shingles connects.
 
-    Of repeated rows one stays. Texts without words resemble nothing and all stay.
+    Of repeated rows one stays. Texts without words resemble nothing and all stay. Long texts are compared whole.
     """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
@@ -43,7 +44,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop each document that has ten consecutive words of a benchmark item, or all of a shorter one.
 
-    The text around a leaked question tends to hold its answer, so the whole document goes. Null texts stay.
+    The text around a leaked question tends to hold its answer, so the whole document goes, however long it is.
+    Null texts stay, and repeated rows stay or go together.
     """
     return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"), max_hit_share=0.0, window=10)
 
@@ -51,7 +53,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take 150% of all words, with sources weighing 5, 2, 1 in turn: each document twice, once or not at all.
 
-    The null source comes last. Texts without words go.
+    The null source comes last. Texts without words go. Repeated rows are taken or left together, and no text is cut,
+    so a very long one may leave its source that far from its target.
     """
     return SourceMix(docs, weights=(5, 2, 1), budget_share=1.5, max_epochs=2).documents()
 
@@ -59,10 +62,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def shard_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``curve_index``, ``shard`` and ``slot`` for 16 shards that are clustered by language, source and size.
 
-    Every row gets a slot of its own, and nulls sort first.
+    Every row gets a slot of its own, whatever its length, and nulls sort first. Slots put like beside like, copies of
+    a document included, so a trainer should read each shard by ``read_order``, a fixed shuffle of its slots. Input
+    columns with any of these four names are replaced.
     """
-    size = F.octet_length(whole_text())
-    return assign_shards(docs, ["lang", "source", size], 16, ties=[F.crc32(whole_text()), "doc_id"], row_bytes=size)
+    size, ties = F.octet_length(whole_text()), [F.crc32(whole_text()), "doc_id"]
+    sharded = assign_shards(docs, ["lang", "source", size], 16, ties=ties, row_bytes=size)
+    return sharded.withColumn("read_order", F.xxhash64("shard", "slot"))
 
 
 STAGES = [

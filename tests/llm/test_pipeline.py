@@ -32,10 +32,11 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, tmp_path):
     extra = ("score", "kept", "size", "n_words")
     docs = corpus.with_clashing_columns(frame(spark, corpus.DOCUMENTS, [*records, records[2]]), *extra)
 
-    results, columns = [Counter(rows(docs))], docs.columns
+    results, columns = [Counter((*row[:2], "xx", *row[3:]) for row in rows(docs))], docs.columns
+    added = ["curve_index", "shard", "slot", "read_order"]
     for name, stage in corpus_pipeline.STAGES:
         docs = save_step(stage(spark, docs, folder))
-        assert docs.columns == (columns + ["curve_index", "shard", "slot"] if name == "sharding" else columns)
+        assert docs.columns == (columns + added if name == "sharding" else columns)
         results.append(Counter(row[: len(columns)] for row in rows(docs)))
     given, identified, distinct, uncontaminated, mixed, sharded = results
     removed = [sorted(row[0] for row in (before - after).elements()) for before, after in zip(results, results[1:4])]
@@ -51,8 +52,11 @@ def test_a_table_that_loses_its_only_row_passes_through_empty(spark, tmp_path):
 
 def test_the_command_writes_sixteen_even_shards(spark, tmp_path):
     corpus_pipeline.main([data_folder("sf0.001"), str(tmp_path / "shards")])
-    sizes = dict(rows(spark.read.parquet(str(tmp_path / "shards")).groupBy("shard").count()))
+    shards = spark.read.parquet(str(tmp_path / "shards"))
+    sizes = dict(rows(shards.groupBy("shard").count()))
     assert list(sizes) == list(range(16)) and max(sizes.values()) - min(sizes.values()) <= 1
+    read = [doc_id for *_, doc_id in rows(shards, "shard", "read_order", "doc_id")]
+    assert sum(one == other for one, other in zip(read, read[1:])) < (len(read) - len(set(read))) / 4
 
 
 @pytest.mark.parametrize("job", [repeated_passages, curve_shards])
