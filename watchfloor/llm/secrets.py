@@ -1,7 +1,8 @@
 """Secret scanning in Spark SQL: known patterns, plus a battery of randomness tests for secrets of any other shape.
 
-Every long token is read in the narrowest encoding that it plausibly uses, and three tests ask whether its symbols
-could be independent uniform draws from that alphabet. Words and identifiers fail; keys don't. The scan errs on the
+Every long token is read in the narrowest encoding that it plausibly uses, and tests of uniformity, runs and serial
+correlation ask whether its symbols could be independent uniform draws from that alphabet. The first two are also put
+to its capitals, small letters and other symbols. Words and identifiers fail; keys don't. The scan errs on the
 safe side: a token is a secret unless it is *cleared* by failing. The Benjamini-Hochberg procedure sets the bar so
 that at most a stated share of the cleared tokens are expected to be random after all. The tests' power grows with a
 token's length, so each encoding and band of lengths gets a bar of its own, from all its tokens in the corpus.
@@ -47,6 +48,10 @@ _ENCODINGS = (
     ("+/-_" + string.digits + string.ascii_uppercase + string.ascii_lowercase, "."),
 )
 
+# The classes of symbols, which words and identifiers neither mix evenly nor change at random.
+_CLASSES = ("[A-Z]", "[a-z]", "[^A-Za-z]")
+_TESTS = ("uniformity", "runs", "serial", "class_uniformity", "class_runs")
+
 # Five cells leave four expected symbols in each for the shortest token.
 _CELLS = 5
 
@@ -101,13 +106,22 @@ def redacted(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:
 
 
 def randomness_tests(token: Column) -> Column:
-    """The p-values ``uniformity``, ``runs`` and ``serial`` of a token, had it been drawn at random in its encoding."""
+    """A token's p-values, had it been drawn at random in its encoding.
+
+    They are ``uniformity``, ``runs`` and ``serial`` for its symbols, and ``class_uniformity`` and ``class_runs``.
+    """
 
     def battery(alphabet: Column) -> Column:
         symbols = F.length(alphabet)
         tests = {"uniformity": _uniformity_test, "runs": _runs_test, "serial": _serial_test}
         ranks = F.transform(F.split(token, ""), lambda symbol: F.position(symbol, alphabet) - 1)
-        return let(ranks, lambda known: F.struct(*(test(known, symbols).alias(name) for name, test in tests.items())))
+        shares = F.lit([_class_shares(known) for known, _ in _ENCODINGS])[_encoding(token)]
+
+        def results(known: Column) -> Column:
+            of_symbols = (test(known["ranks"], symbols).alias(name) for name, test in tests.items())
+            return F.struct(*of_symbols, *_class_tests(token, [known["shares"][n] for n in range(len(_CLASSES))]))
+
+        return let(F.struct(ranks.alias("ranks"), shares.alias("shares")), results)
 
     return let(F.lit([alphabet for alphabet, _ in _ENCODINGS])[_encoding(token)], battery)
 
@@ -138,6 +152,24 @@ def _serial_test(ranks: Column, symbols: Column) -> Column:
     return _normal_tails(products / variance / F.sqrt(F.size(ranks) - 1))
 
 
+def _class_shares(alphabet: str) -> list[float]:
+    return [len(re.findall(members, alphabet)) / len(alphabet) for members in _CLASSES]
+
+
+def _class_tests(token: Column, shares: list[Column]) -> list[Column]:
+    """Chi-squared over the three classes, and the number of their runs. An alphabet of one class passes both."""
+    length = F.length(token)
+    deviations = (
+        F.zeroifnull(F.try_divide(F.pow(F.regexp_count(token, F.lit(members)) - length * share, 2), length * share))
+        for members, share in zip(_CLASSES, shares)
+    )
+    two_alike, three_alike = (sum(F.pow(share, power) for share in shares) for power in (2, 3))
+    changes = F.regexp_count(token, F.lit("|".join(f"{members}+" for members in _CLASSES))) - 1
+    variance = (length - 1) * two_alike * (1 - two_alike) + 2 * (length - 2) * (three_alike - two_alike * two_alike)
+    score = F.zeroifnull(F.try_divide(changes - (length - 1) * (1 - two_alike), F.sqrt(variance)))
+    return [F.exp(-sum(deviations) / 2).alias("class_uniformity"), _normal_tails(score).alias("class_runs")]
+
+
 def _over_neighbours(ranks: Column, term: Callable[[Column, Column], Column]) -> Column:
     steps = F.size(ranks) - 1
     return _total(F.zip_with(F.slice(ranks, 1, steps), F.slice(ranks, 2, steps), term))
@@ -164,8 +196,8 @@ def _stratum(token: Column) -> Column:
 
 def _grade(token: Column) -> Column:
     """How clearly a token fails the battery. The tests are dependent, so they are combined by Bonferroni's rule."""
-    least = let(randomness_tests(token), lambda tests: F.least(tests["uniformity"], tests["runs"], tests["serial"]))
-    bounded = F.greatest(F.least(3 * least, F.lit(1.0)), F.lit(2.0 ** (-_TOP_GRADE / _GRADES_PER_HALVING)))
+    least = let(randomness_tests(token), lambda tests: F.least(*(tests[name] for name in _TESTS)))
+    bounded = F.greatest(F.least(len(_TESTS) * least, F.lit(1.0)), F.lit(2.0 ** (-_TOP_GRADE / _GRADES_PER_HALVING)))
     return F.floor(-_GRADES_PER_HALVING * F.log2(bounded)).cast("int")
 
 
