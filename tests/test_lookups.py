@@ -75,7 +75,6 @@ def test_scattered_ids_cost_about_the_same_in_a_store_ten_times_the_size(spark,
             job._load(check_write_requests(requests(spark, [payload(name, 0, "CAM-NEW") for name in ids])), 0)
         moved = job.newest.entries().where(F.col("alarm_id").isin(ids))
         assert rows(moved, "camera_id", "alarm_id") == [("CAM-NEW", name) for name in sorted(ids)[-10:]]
-    print(looked_up, streamed, total_size(spark, job.store.path), file=open("/tmp/bytes.txt", "w"))
     assert looked_up[1] < 2 * looked_up[0] and streamed[1] < 2 * streamed[0]
     assert streamed[1] < total_size(spark, job.store.path) / 5
 

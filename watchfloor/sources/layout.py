@@ -57,11 +57,12 @@ class Layout:
         both = twice.withColumns({name: F.when(~is_index, F.col(name)) for name in rows.columns if name not in narrow})
         return both.orderBy(is_index, *(F.when(is_index, F.col(name)) for name in self.index_by), *self.sort_by)
 
-    def _page_options(self) -> dict[str, int]:
+    def _page_options(self) -> dict[str, int | bool]:
         if not self.page_rows:
             return {}
         return {
             "parquet.page.row.count.limit": self.page_rows,
             "parquet.page.size.row.check.min": self.page_rows,
+            "parquet.size.statistics.enabled": False,
             "parquet.dictionary.page.size": _DICTIONARY_BYTES,
         }
