@@ -57,7 +57,7 @@ def test_one_cameras_read_is_filtered_in_the_scan_and_trimmed_before_the_shuffle
 def test_shuffle_budget(spark, query, of_alarms, of_block_summaries):
     """Without adaptive execution, the plan shows which shuffles are read twice instead of being run twice."""
     with sql_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        keys = re.findall(r"\bExchange (.*)", plan_of(spark, query))
+        keys = re.findall(r"- Exchange (.*)", plan_of(spark, query))
     assert len(keys) == of_alarms + of_block_summaries
     assert not of_block_summaries or sum(bool(re.search("block|_groupingexpression", key)) for key in keys) == of_alarms
 
