@@ -63,7 +63,7 @@ def test_keys_are_xxhash64_at_every_length():
 def test_table_has_one_slot_for_each_distinct_gram_even_if_keys_collide(monkeypatch, lost_bits):
     monkeypatch.setattr(gram_table, "xxhash64", lambda grams: xxhash64(grams) | np.uint64(lost_bits))
     grams = [word.encode() for word in corpus.prose(random.Random(1), 2_000, vocabulary=300)] + [b"a", b"a\0", b""]
-    table = GramTable(pa.array(grams, pa.large_binary()), buckets=97)
+    table = GramTable(pa.array(grams, pa.large_binary()), lambda owners: [zlib.crc32(grams[n]) % 97 for n in owners])
     counts = Counter(grams)
     assert len(table.taken) == len(counts) == len(set(zip(grams, table.slots)))
     assert table.counts[table.slots].tolist() == [counts[gram] for gram in grams]
@@ -73,7 +73,7 @@ def test_table_has_one_slot_for_each_distinct_gram_even_if_keys_collide(monkeypa
 @pytest.mark.parametrize("batch_words", [1, 2, 7, 10_000])
 def test_grams_cross_batches_but_not_texts(monkeypatch, batch_words):
     monkeypatch.setattr(resampling, "BATCH_WORDS", batch_words)
-    texts = ["", "One", "one, TWO", "...", "É é_x9 " * 9, "a b c d e", ""]
+    texts = ["", "One", "one, TWO", "...", "É é_x9 " * 9, "a b c d e", "", " ".join("x" * n for n in range(120, 135))]
     model = ImportanceModel(HashedGrams(longest=4, buckets=1_000), gains=np.arange(1_000) - 500)
     expected = [(len(words_of(text)), buckets_of(text, 4, 1_000)) for text in texts]
     assert [tuple(found.values()) for found in model.weigh([text.encode() for text in texts]).to_pylist()] == [

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from zlib import crc32
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -25,18 +25,17 @@ class GramTable:
 
     ``grams`` is a ``large_binary`` array, and ``slots`` names the slot of each of them. A key is the xxHash64 of the
     bytes. An n-gram takes a slot only if it equals the slot's owner byte for byte, so equal keys merge nothing.
-    The bucket, CRC-32 modulo ``buckets``, is computed once for each slot.
+    ``buckets_of`` is asked once, for the buckets of the owners, which it gets by their places in ``grams``.
     """
 
-    def __init__(self, grams: pa.Array, buckets: int):
+    def __init__(self, grams: pa.Array, buckets_of: Callable[[np.ndarray], np.ndarray]):
         size = 2 << len(grams).bit_length()
         self._keys, self._owners = np.zeros(size, np.uint64), np.full(size, _FREE)
         self.slots = self._intern(grams)
         self.counts = np.bincount(self.slots, minlength=size)
         self.taken = np.flatnonzero(self._owners != _FREE)
         self.buckets = np.zeros(size, np.int64)
-        distinct = grams.take(self._owners[self.taken]).to_numpy(zero_copy_only=False)
-        self.buckets[self.taken] = np.fromiter(map(crc32, distinct), np.int64, len(distinct)) % buckets
+        self.buckets[self.taken] = buckets_of(self._owners[self.taken])
 
     def _intern(self, grams: pa.Array) -> np.ndarray:
         """Those whose bytes differ from the owner's under an equal key go on probing behind that slot."""

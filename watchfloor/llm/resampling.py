@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.llm.frames import packed_row, save_step, unpacked_row, whole_text, with_fields
+from watchfloor.llm.gram_checksums import GramChecksums
 from watchfloor.llm.gram_table import GramTable
 from watchfloor.llm.training import text_scorer
 from watchfloor.llm.words import NOT_SPACE_OR_PUNCTUATION, Words, pieces
@@ -64,16 +65,19 @@ class HashedGrams:
     def tables(self, words: Words) -> Iterator[tuple[GramTable, np.ndarray]]:
         """Each batch's table, and the text that each of its n-grams stands in."""
         distinct, places = words.vocabulary
-        for first in range(0, len(words), BATCH_WORDS):
-            last = np.arange(first, min(first + BATCH_WORDS, len(words)))
-            grams, texts = [distinct.take(places[last])], [words.text_numbers[last]]
-            for _ in range(1, self.longest):
-                goes_on = last + 1 < words.bounds[texts[-1] + 1]
-                last = last[goes_on] + 1
-                following = distinct.take(places[last])
-                grams.append(pc.binary_join_element_wise(grams[-1].filter(goes_on), following, _SPACE))
-                texts.append(texts[-1][goes_on])
-            yield GramTable(pa.concat_arrays(grams), self.buckets), np.concatenate(texts)
+        checksums = GramChecksums(distinct, places)
+        for start in range(0, len(words), BATCH_WORDS):
+            firsts = [np.arange(start, min(start + BATCH_WORDS, len(words)))]
+            grams = [distinct.take(places[firsts[0]])]
+            room = words.bounds[words.text_numbers[firsts[0]] + 1] - firsts[0]
+            for width in range(1, self.longest):
+                goes_on = room > width
+                room, prefixes = room[goes_on], grams[-1].filter(goes_on)
+                firsts.append(firsts[-1][goes_on])
+                grams.append(pc.binary_join_element_wise(prefixes, distinct.take(places[firsts[-1] + width]), _SPACE))
+            first, widths = np.concatenate(firsts), np.repeat(np.arange(self.longest) + 1, list(map(len, firsts)))
+            table = GramTable(pa.concat_arrays(grams), lambda own: checksums(first[own], widths[own]) % self.buckets)
+            yield table, words.text_numbers[first]
 
     def _count_in_task(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(self.buckets, np.int64)
