@@ -162,7 +162,7 @@ def _any_header(scan: DataFrame, path: str, columns: Mapping[str, str], max_fiel
 
 
 def _describe_splits(lines: DataFrame, path: str) -> tuple[DataFrame, int, int]:
-    """One row per split of the scan, and how many splits and headers there are. No split reaches the driver.
+    """One row per split of the scan, and how many splits and headers there are. Only the totals are fetched.
 
     Adding a split's ``shift`` to a line's ``place`` numbers the line within its file.
     """
