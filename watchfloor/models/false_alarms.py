@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchfloor.functions.times import DAY, Instant, instant, utc_day
+from watchfloor.operators.busy_keys import join_evenly
 from watchfloor.operators.frames import large
 from watchfloor.operators.trailing import trailing_counts
 from watchfloor.schemas import FALSE_ALARM, TRUE_ALARM
@@ -128,9 +129,11 @@ def _track_records(examples: DataFrame, key: str, prior_rate: float) -> DataFram
 
 
 def _with_features(alarms: DataFrame, path: str) -> DataFrame:
+    described = alarms
     for key in _RECORD_KEYS:
-        alarms = alarms.join(alarms.sparkSession.read.parquet(f"{path}/{key}"), key, "left")
-    return alarms.withColumn("features", array_to_vector(F.array(*_features())))
+        records = alarms.sparkSession.read.parquet(f"{path}/{key}")
+        described = join_evenly(described, records, key, spread_by="alarm_id", how="left", counted=alarms)
+    return described.withColumn("features", array_to_vector(F.array(*_features())))
 
 
 def _features() -> list[Column]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.numbers import floor_div, rounded_fraction
 from watchfloor.functions.times import DAY, SECOND, micros_between
+from watchfloor.operators.busy_keys import join_evenly
 from watchfloor.operators.frames import large
 from watchfloor.operators.percentiles import approximate_percentiles, exact_percentiles
 from watchfloor.operators.verdicts import alarm_verdicts, camera_owners
@@ -31,12 +32,9 @@ def dispatch_percentiles(
     """
     customer = ["customer_id", "customer_name"]
     duration = F.col("duration")
-    durations = materialize(
-        dispositions.where(F.col("dispatched_at").isNotNull())
-        .join(large(alarms), "alarm_id")
-        .join(camera_owners(cameras, sites), "camera_id")
-        .select(*customer, micros_between("acknowledged_at", "dispatched_at").alias("duration"))
-    )
+    dispatched = dispositions.where(F.col("dispatched_at").isNotNull()).join(large(alarms), "alarm_id")
+    owned = join_evenly(dispatched, camera_owners(cameras, sites), "camera_id", spread_by="alarm_id", counted=alarms)
+    durations = materialize(owned.select(*customer, _dispatch_duration()))
     counts = durations.groupBy(*customer).agg(
         F.count("*").alias("dispatched_alarm_count"),
         F.count_if(duration >= 0).alias("valid_dispatch_count"),
@@ -54,14 +52,16 @@ def approximate_dispatch_percentiles(
     history: DataFrame, cameras: DataFrame, sites: DataFrame, percents: Sequence[int] = (50, 95, 99)
 ) -> DataFrame:
     """Estimated dispatch-time percentiles per customer over the archive, in a single pass."""
-    durations = (
-        history.where(F.col("dispatched_at") >= F.col("acknowledged_at"))
-        .join(camera_owners(cameras, sites), "camera_id")
-        .select("customer_id", micros_between("acknowledged_at", "dispatched_at").alias("duration"))
-    )
+    dispatched = history.where(F.col("dispatched_at") >= F.col("acknowledged_at"))
+    owned = join_evenly(dispatched, camera_owners(cameras, sites), "camera_id", spread_by="alarm_id")
+    durations = owned.select("customer_id", _dispatch_duration())
     return approximate_percentiles(durations, ["customer_id"], "duration", percents, "valid_dispatch_count")
 
 
+def _dispatch_duration() -> Column:
+    return micros_between("acknowledged_at", "dispatched_at").alias("duration")
+
+
 def operator_response_times(
     dispositions: DataFrame, alarms: DataFrame, percents: Sequence[int] = (50, 95)
 ) -> DataFrame:
