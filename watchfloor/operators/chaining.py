@@ -52,8 +52,8 @@ def fold_into_slots(
 
 def mark_openings(spans: DataFrame, key: str, gap_seconds: float) -> DataFrame:
     """Add the span's ``block``, and ``opens_chain`` for the first span of each chain. Spans may overlap."""
-    marked = _mark(_spread(spans, key, gap_seconds), [key, "block"], to_micros(gap_seconds))
-    return marked.where(F.col("block") == block_of("start_ts", gap_seconds))
+    reach = _Reach(gap_seconds)
+    return _mark(reach.spread(spans, key), [key, "block"], to_micros(gap_seconds)).where(F.col("block") == reach.home)
 
 
 def label_chains(spans: DataFrame, key: str, gap_seconds: float) -> DataFrame:
@@ -73,41 +73,49 @@ def merge_chains(
     the pieces of a chain. ``sets`` names arrays, and the column whose sorted distinct values each is to hold.
     """
     gap, sets = to_micros(gap_seconds), sets or {}
-    collected = [F.sort_array(F.collect_set(column)).alias(name) for name, column in sets.items()]
-    united = [F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name) for name in sets]
-    spread, block = _spread(spans, key, gap_seconds), [key, "block"]
-    in_block = Window.partitionBy(*block)
-
-    def crosses(start: Column | str = "start_ts", end: Column | str = "end_ts") -> Column:
-        return block_of(start, gap_seconds) != block_of(end, gap_seconds, gap)
+    collected = [F.expr(f"sort_array(collect_set({column})) AS {name}") for name, column in sets.items()]
+    united = [F.expr(f"sort_array(array_distinct(flatten(collect_set({name})))) AS {name}") for name in sets]
+    reach, block = _Reach(gap_seconds), [key, "block"]
+    spread, in_block = reach.spread(spans, key), Window.partitionBy(*block)
+    block_reach = _Reach(gap_seconds, F.min("start_ts").over(in_block), F.max("end_ts").over(in_block))
 
     # Both branches read one shuffle. The second chains only the few blocks that something crosses.
-    crossed = spread.withColumn("crossed", crosses(F.min("start_ts").over(in_block), F.max("end_ts").over(in_block)))
-    whole = merge_few_spans(spread, block, gap, *measures, *collected).where(~crosses()).drop("block")
-    pieces = merge_few_spans(crossed.where("crossed"), block, gap, *measures, *collected).where(crosses())
+    crossed = spread.withColumn("crossed", block_reach.crosses).where("crossed")
+    whole = merge_few_spans(spread, block, gap, *measures, *collected).where(~reach.crosses).drop("block")
+    pieces = merge_few_spans(crossed, block, gap, *measures, *collected).where(reach.crosses)
     return whole.union(merge_few_spans(pieces, [key], gap, *measures, *united))
 
 
-def merge_few_spans(spans: DataFrame, keys: Sequence[str], gap_micros: Column | int, *measures: Column) -> DataFrame:
-    """One span per chain, where the spans of any one key are few enough to be sorted in one task."""
-    so_far = Window.partitionBy(*keys).orderBy("start_ts").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        _mark(spans, keys, gap_micros)
-        .withColumn("start_ts", F.max(F.when(F.col("opens_chain"), F.col("start_ts"))).over(so_far))
-        .groupBy(*keys, "start_ts")
-        .agg(F.max("end_ts").alias("end_ts"), F.sum("alarm_count").alias("alarm_count"), *measures)
-    )
+def merge_few_spans(spans: DataFrame, keys: Sequence[str], gap_micros: int | str, *measures: Column) -> DataFrame:
+    """One span per chain, where the spans of any one key are few enough to be sorted in one task.
+
+    ``gap_micros`` is a number, or the name of the key that holds it.
+    """
+    opening = F.expr(f"max(if(opens_chain, start_ts, NULL)) OVER {_in_time_order(keys, 'CURRENT ROW')}")
+    totals = F.expr("max(end_ts) AS end_ts"), F.expr("sum(alarm_count) AS alarm_count")
+    chained = _mark(spans, keys, gap_micros).withColumn("start_ts", opening)
+    return chained.groupBy(*keys, "start_ts").agg(*totals, *measures)
+
+
+class _Reach:
+    """The block that is a span's ``home``, and the ``last`` one in which an alarm could still join it."""
+
+    def __init__(self, gap_seconds: float, start: Column | str = "start_ts", end: Column | str = "end_ts"):
+        self.home, self.last = block_of(start, gap_seconds), block_of(end, gap_seconds, to_micros(gap_seconds))
+        self.crosses = self.home != self.last
+
+    def spread(self, spans: DataFrame, key: str) -> DataFrame:
+        """Each span in its own ``block``, and with nothing but its times in each later one that it reaches."""
+        spread = spans.withColumn("block", F.explode(F.sequence(self.home, self.last)))
+        at_home = F.col("block") == self.home
+        details = [name for name in spans.columns if name not in (key, "start_ts", "end_ts")]
+        return spread.withColumns({name: F.when(at_home, F.col(name)) for name in details})
 
 
-def _spread(spans: DataFrame, key: str, gap_seconds: float) -> DataFrame:
-    """Each span in its own ``block``, and with nothing but its times in each later one that it reaches."""
-    home, last = block_of("start_ts", gap_seconds), block_of("end_ts", gap_seconds, to_micros(gap_seconds))
-    spread = spans.withColumn("block", F.explode(F.sequence(home, last)))
-    details = [name for name in spans.columns if name not in (key, "start_ts", "end_ts")]
-    return spread.withColumns({name: F.when(F.col("block") == home, F.col(name)) for name in details})
+def _mark(spans: DataFrame, keys: Sequence[str], gap_micros: int | str) -> DataFrame:
+    pause = f"unix_micros(start_ts) - unix_micros(max(end_ts) OVER {_in_time_order(keys, '1 PRECEDING')})"
+    return spans.withColumn("opens_chain", F.expr(f"coalesce({pause} > {gap_micros}, true)"))
 
 
-def _mark(spans: DataFrame, keys: Sequence[str], gap_micros: Column | int) -> DataFrame:
-    before = Window.partitionBy(*keys).orderBy("start_ts").rowsBetween(Window.unboundedPreceding, -1)
-    pause = F.unix_micros("start_ts") - F.unix_micros(F.max("end_ts").over(before))
-    return spans.withColumn("opens_chain", F.coalesce(pause > gap_micros, F.lit(True)))
+def _in_time_order(keys: Sequence[str], up_to: str) -> str:
+    return f"(PARTITION BY {', '.join(keys)} ORDER BY start_ts ROWS BETWEEN UNBOUNDED PRECEDING AND {up_to})"

@@ -219,7 +219,7 @@ def _events_by_limit(alarms: DataFrame, gaps: Sequence[int]) -> DataFrame:
     ended = slots.withColumn("endings", F.array(*endings))
     pieces = ended.select("camera_id", "end_ts", F.inline("endings")).where(gap.isNotNull())
     is_whole = block_of("start_ts", finest, -gap - to_micros(finest)) == block_of("end_ts", finest, gap)
-    return stack([pieces.where(is_whole), merge_few_spans(pieces.where(~is_whole), ["camera_id", "gap"], gap)])
+    return stack([pieces.where(is_whole), merge_few_spans(pieces.where(~is_whole), ["camera_id", "gap"], "gap")])
 
 
 def _summarise_sizes(events: DataFrame, gaps: Sequence[int]) -> DataFrame:
