@@ -5,12 +5,14 @@ from __future__ import annotations
 import random
 import re
 import string
+from collections.abc import Callable
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import data_folder, frame
+from tests.support import data_folder, frame, rows
+from watchfloor.session import SHUFFLE_PARTITIONS, sql_settings
 
 TEXTS = "doc_id long, text string"
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -74,6 +76,18 @@ def assert_clashing_columns_survive(result: DataFrame, *more: str) -> None:
     assert all(set(table[name].to_pylist()) == {"mine"} for name in [*CLASHING, *more])
 
 
+def copies_per_task(spark: SparkSession, operator: Callable[[DataFrame], DataFrame], column: str) -> list[tuple]:
+    """Apply an operator, unaided by adaptive execution, to 3,000 texts of which a third are "one two three".
+
+    Returns the task and the resulting ``column`` of those, with their count.
+    """
+    docs = spark.range(0, 3_000, 1, 8).selectExpr("if(id % 3 = 0, 'one two three', concat('page', id)) AS text")
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with sql_settings(spark, {**unaided, SHUFFLE_PARTITIONS: "16"}):
+        result = operator(docs).select("text", F.spark_partition_id(), column).checkpoint()
+        return rows(result.groupBy(result.columns).count().where("text = 'one two three'").drop("text"))
+
+
 def given_table(name: str, scale: str = "sf0.01") -> list[dict]:
     return pq.read_table(f"{data_folder(scale)}/{name}.parquet").to_pylist()
 

@@ -5,6 +5,7 @@ import math
 import random
 import re
 import time
+from functools import partial
 
 import pyarrow as pa
 import pytest
@@ -16,6 +17,7 @@ from tests.support import data_folder, frame, physical_plan, rows
 from watchfloor.llm.decontamination import _Matcher, _normalised, decontaminate, find_contamination
 from watchfloor.llm.queries import benchmark_overlap
 from watchfloor.llm.suffix_automaton import SuffixAutomaton
+from watchfloor.operators import busy_keys
 
 ITEMS = "item_id long, text string"
 
@@ -94,6 +96,14 @@ def test_leaks_match_brute_force(spark, limits):
     assert corpus.nulls_first(found) == corpus.nulls_first(expected)
 
 
+def test_no_task_gets_a_crowd_of_copies_whole_between_scans(spark, monkeypatch):
+    monkeypatch.setattr(busy_keys, "BROADCAST_FILE_BYTES", 0)
+    items = frame(spark, ITEMS, [(1, "one"), (2, "three")])
+    scanning = partial(find_contamination, benchmark=items, shard_bytes=6, shards_per_scan=1)
+    _, hit, copies = zip(*corpus.copies_per_task(spark, scanning, "n_hit"))
+    assert set(hit) == {2} and sum(copies) == 1_000 and max(copies) < 600
+
+
 def test_small_leaks_are_cut_out_and_large_ones_drop_the_document(spark):
     items = frame(spark, ITEMS, [(1, "What is two plus two?")])
     docs = [(1, "A long preface here.\nWHAT is two, plus two? And an ending."), (2, "what is two plus two"), (3, None)]

@@ -2,6 +2,7 @@
 
 import os
 import random
+from functools import partial
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -12,6 +13,7 @@ from tests.support import data_folder, rows
 from watchfloor.llm import token_counts as module
 from watchfloor.llm.queries import token_counts
 from watchfloor.llm.token_counts import TokenizerFile, count_tokens
+from watchfloor.operators import busy_keys
 
 WORD_BPE, BYTE_BPE, PIECE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 
@@ -64,6 +66,13 @@ def test_only_distinct_misses_are_appended(spark, tmp_path, monkeypatch, few_mis
     assert hits(["c", "d"]) == ([True, True], 8)
 
 
+def test_no_task_gets_a_crowd_of_copies_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(busy_keys, "BROADCAST_FILE_BYTES", 0)
+    counting = partial(count_tokens, tokenizer_path=path_of(WORD_BPE), cache_path=str(tmp_path), keep_text=True)
+    _, tokens, copies = zip(*corpus.copies_per_task(spark, counting, "n_tokens"))
+    assert set(tokens) == {3} and sum(copies) == 1_000 and max(copies) < 600
+
+
 def test_empty_table_and_clashing_columns(spark, tmp_path):
     assert count_tokens(corpus.texts_frame(spark, []), path_of(WORD_BPE), str(tmp_path)).count() == 0
     docs = corpus.with_clashing_columns(corpus.texts_frame(spark, corpus.odd_texts(0)), "n_tokens", "content")

@@ -2,6 +2,7 @@
 
 The benchmark is cut into shards of bounded size, and the executors compile an automaton for each. A bounded number
 of those is broadcast for one scan of the corpus. If one scan does for all of them, no document is shuffled.
+Otherwise the documents meet their earlier hits by digest, and a crowd of copies is split by where each was read.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from watchfloor.llm.frames import packed_row, save_step, unpacked_row, whole_text, with_fields
 from watchfloor.llm.suffix_automaton import SuffixAutomaton
 from watchfloor.llm.words import NOT_SPACE_OR_PUNCTUATION, Words, as_bytes, changes, cut_out, pieces, runs
+from watchfloor.operators.busy_keys import join_evenly
 from watchfloor.operators.frames import stack
 from watchfloor.operators.ordered import sum_so_far
 from watchfloor.shipping import ship_package
@@ -70,7 +72,8 @@ def find_contamination(
     rows = docs.select(packed_row(docs), "text", F.sha2(whole_text(), 256).alias("digest"))
     if earlier:
         hits = stack(_only_hits(rows.drop("row"), _scan(shards, F.lit(None))) for shards in earlier)
-        rows = rows.join(save_step(hits.groupBy("digest").agg(F.collect_list("hit").alias("known"))), "digest", "left")
+        known = save_step(hits.groupBy("digest").agg(F.collect_list("hit").alias("known")))
+        rows = join_evenly(rows.withColumn("origin", F.spark_partition_id()), known, "digest", "origin", "left")
     found = with_fields(rows, _scan(last, F.col("known") if earlier else F.lit(None)), _FINDINGS.names)
     cleaned = found.withColumn("clean_text", F.coalesce("clean_text", "text"))
     return cleaned.select(*unpacked_row(docs, without=_FINDINGS.names), *_FINDINGS.names)

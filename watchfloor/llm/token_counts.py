@@ -24,6 +24,7 @@ from tokenizers import Tokenizer
 
 from watchfloor.llm.frames import packed_row, save_step, single_spaced, unpacked_row, whole_text
 from watchfloor.llm.words import Words, offsets, pieces
+from watchfloor.operators.busy_keys import join_evenly
 from watchfloor.operators.frames import large
 from watchfloor.shipping import ship_package
 from watchfloor.sources.files import make_folder
@@ -100,7 +101,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str, keep_tex
 
     Each distinct content that the cache lacks is encoded once and appended to it before this function returns.
     Null and empty texts have 0 tokens, and ``doc_id`` plays no part. ``text`` is left out of the result unless
-    ``keep_text`` is set, which costs another shuffle of it.
+    ``keep_text`` is set, which costs another shuffle of it. A crowd of copies gets its count in many tasks.
     """
     spark, tokenizer = docs.sparkSession, TokenizerFile(tokenizer_path)
     ship_package(spark)
@@ -109,7 +110,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str, keep_tex
     stored = cache.groupBy("content_digest").agg(F.min("n_tokens").alias("n_tokens"))
 
     content, dropped = tokenizer.normalised(whole_text()), [] if keep_text else ["text"]
-    rows = save_step(docs.select(packed_row(docs, dropped), _digest(content)))
+    number = F.monotonically_increasing_id().alias("number")
+    rows = save_step(docs.select(packed_row(docs, dropped), _digest(content), number))
     looked_up = save_step(rows.select("content_digest").distinct().join(stored, "content_digest", "left"))
     counts = looked_up.dropna().withColumn("was_cached", F.lit(True))
 
@@ -120,7 +122,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str, keep_tex
         entries = fresh.withColumn("tokenizer_digest", F.lit(tokenizer.digest))
         entries.write.parquet(cache_path, mode="append", partitionBy="tokenizer_digest")
         counts = counts.unionByName(fresh.withColumn("was_cached", F.lit(False)))
-    counted = rows.join(counts, "content_digest", "left")
+    counted = join_evenly(rows, counts, "content_digest", "number", "left")
     return counted.select(*unpacked_row(docs, [*dropped, *_RESULT_NAMES]), *_RESULT_NAMES)
 
 
