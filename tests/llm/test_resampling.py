@@ -6,19 +6,21 @@ import random
 import re
 import zlib
 from collections import Counter
+from dataclasses import replace
 from fractions import Fraction
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
 from tests.llm import corpus
 from tests.support import data_folder, rows
-from watchfloor.llm import gram_table, resampling
-from watchfloor.llm.gram_table import GramTable, xxhash64
+from watchfloor.llm import resampling
+from watchfloor.llm.gram_table import GramTable
+from watchfloor.llm.grams import SpacedWords
 from watchfloor.llm.queries import importance_draw
 from watchfloor.llm.resampling import HashedGrams, ImportanceModel, fit_importance, rank_by_importance, resample
+from watchfloor.llm.words import NOT_SPACE, Words
 
 RESULT = ("doc_id", "n_features", "weight", "score", "rank")
 
@@ -54,20 +56,38 @@ def brute_force(records, targets, longest=3, buckets=10_000, share=Fraction(5, 1
     return corpus.nulls_first(map(tuple, results))
 
 
-def test_keys_are_xxhash64_at_every_length():
-    values = [random.Random(length).randbytes(length % 100) for length in range(500)]
-    assert xxhash64(pa.array(values, pa.large_binary())[3:]).tolist() == list(map(xxh64_intdigest, values[3:]))
+def grams_of(words):
+    """The n-grams of unevenly spaced words, and a function that spells some of them out."""
+    text = corpus.spaced(random.Random(0), words).encode()
+
+    def spelled(first, widths):
+        return [" ".join(words[start : start + width]).encode() for start, width in zip(first, widths)]
+
+    return SpacedWords(Words([text]), NOT_SPACE).grams(0, len(words), longest=3), spelled
+
+
+def test_keys_are_chained_xxhash64_at_every_length():
+    def key_of(gram):
+        key, *later = map(xxh64_intdigest, gram.split())
+        for word_key in later:
+            key = xxh64_intdigest(word_key.to_bytes(8, "little"), seed=key)
+        return key
+
+    grams, spelled = grams_of([random.Random(n).randbytes(50).hex()[: n % 100 + 1] for n in range(500)])
+    assert grams.keys.tolist() == list(map(key_of, spelled(grams.first, grams.widths)))
 
 
 @pytest.mark.parametrize("lost_bits", [0, 2**64 - 8, 2**64 - 1])
-def test_table_has_one_slot_for_each_distinct_gram_even_if_keys_collide(monkeypatch, lost_bits):
-    monkeypatch.setattr(gram_table, "xxhash64", lambda grams: xxhash64(grams) | np.uint64(lost_bits))
-    grams = [word.encode() for word in corpus.prose(random.Random(1), 2_000, vocabulary=300)] + [b"a", b"a\0", b""]
-    table = GramTable(pa.array(grams, pa.large_binary()), lambda owners: [zlib.crc32(grams[n]) % 97 for n in owners])
-    counts = Counter(grams)
-    assert len(table.taken) == len(counts) == len(set(zip(grams, table.slots)))
-    assert table.counts[table.slots].tolist() == [counts[gram] for gram in grams]
-    assert table.buckets[table.slots].tolist() == [zlib.crc32(gram) % 97 for gram in grams]
+def test_table_has_one_slot_for_each_distinct_gram_even_if_keys_collide(lost_bits):
+    one_byte_apart = ["x" * place + "y" + "x" * (24 - place) for place in range(25)]
+    grams, spelled = grams_of((corpus.prose(random.Random(1), 200, 60) + one_byte_apart + ["a", "a\0"]) * 3)
+    colliding = replace(grams, keys=grams.keys | np.uint64(lost_bits))
+    table = GramTable(colliding, lambda *owners: [zlib.crc32(gram) % 97 for gram in spelled(*owners)])
+    texts = spelled(grams.first, grams.widths)
+    counts = Counter(texts)
+    assert len(table.taken) == len(counts) == len(set(zip(texts, table.slots)))
+    assert table.counts[table.slots].tolist() == [counts[gram] for gram in texts]
+    assert table.buckets[table.slots].tolist() == [zlib.crc32(gram) % 97 for gram in texts]
 
 
 @pytest.mark.parametrize("batch_words", [1, 2, 7, 10_000])

@@ -5,92 +5,48 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from xxhash import xxh64_intdigest
 
-_FREE = -1
+from watchfloor.llm.grams import Grams
 
-# The five primes of the xxHash64 specification, and the length from which it reads its input in stripes.
-_PRIME_1 = np.uint64(0x9E3779B185EBCA87)
-_PRIME_2 = np.uint64(0xC2B2AE3D27D4EB4F)
-_PRIME_3 = np.uint64(0x165667B19E3779F9)
-_PRIME_4 = np.uint64(0x85EBCA77C2B2AE63)
-_PRIME_5 = np.uint64(0x27D4EB2F165667C5)
-_STRIPE = 32
+_FREE = -1
 
 
 class GramTable:
-    """Gives each distinct n-gram a slot, which holds its key, its bucket and its count.
+    """Gives each distinct n-gram a slot, which holds its xxHash64 key, its bucket and its count.
 
-    ``grams`` is a ``large_binary`` array, and ``slots`` names the slot of each of them. A key is the xxHash64 of the
-    bytes. An n-gram takes a slot only if it equals the slot's owner byte for byte, so equal keys merge nothing.
-    ``buckets_of`` is asked once, for the buckets of the owners, which it gets by their places in ``grams``.
+    ``slots`` names the slot of each of the ``grams``. An n-gram takes a slot only if it equals the slot's owner byte
+    for byte, so equal keys merge nothing. ``buckets_of`` is asked once, with the first words and widths of the owners.
     """
 
-    def __init__(self, grams: pa.Array, buckets_of: Callable[[np.ndarray], np.ndarray]):
+    def __init__(self, grams: Grams, buckets_of: Callable[[np.ndarray, np.ndarray], np.ndarray]):
         size = 2 << len(grams).bit_length()
         self._keys, self._owners = np.zeros(size, np.uint64), np.full(size, _FREE)
         self.slots = self._intern(grams)
         self.counts = np.bincount(self.slots, minlength=size)
-        self.taken = np.flatnonzero(self._owners != _FREE)
+        owners = np.flatnonzero(self._owners[self.slots] == np.arange(len(grams)))
+        self.taken = self.slots[owners]
         self.buckets = np.zeros(size, np.int64)
-        self.buckets[self.taken] = buckets_of(self._owners[self.taken])
+        self.buckets[self.taken] = buckets_of(grams.first[owners], grams.widths[owners])
 
-    def _intern(self, grams: pa.Array) -> np.ndarray:
+    def _intern(self, grams: Grams) -> np.ndarray:
         """Those whose bytes differ from the owner's under an equal key go on probing behind that slot."""
-        keys, last_slot = xxhash64(grams), len(self._owners) - 1
-        slots, searching = keys.view(np.int64) & last_slot, np.arange(len(grams))
+        last_slot = len(self._owners) - 1
+        slots, searching = grams.keys.view(np.int64) & last_slot, np.arange(len(grams))
         while len(searching):
-            self._probe(keys, slots, searching)
-            guests = searching[self._owners[slots[searching]] != searching]
-            differs = pc.not_equal(grams.take(guests), grams.take(self._owners[slots[guests]]))
-            searching = guests[differs.to_numpy(zero_copy_only=False)]
+            self._probe(grams.keys, slots, searching)
+            guests = searching[np.flatnonzero(self._owners[slots[searching]] != searching)]
+            searching = guests[grams.differ(guests, self._owners[slots[guests]])]
             slots[searching] = (slots[searching] + 1) & last_slot
         return slots
 
     def _probe(self, keys: np.ndarray, slots: np.ndarray, searching: np.ndarray) -> None:
         """Linear probing for the slot with one's key, all at once. Of those that find a slot free, any one gets it."""
+        probed = slots[searching]
         while len(searching):
-            probed = slots[searching]
-            claiming = searching[self._owners[probed] == _FREE]
-            claimed = slots[claiming]
-            self._owners[claimed] = claiming
+            free = np.flatnonzero(self._owners[probed] == _FREE)
+            claimed = probed[free]
+            self._owners[claimed] = searching[free]
             self._keys[claimed] = keys[self._owners[claimed]]
-            searching = searching[self._keys[probed] != keys[searching]]
-            slots[searching] = (slots[searching] + 1) & (len(self._owners) - 1)
-
-
-def xxhash64(values: pa.Array) -> np.ndarray:
-    """The xxHash64 of each value of a ``large_binary`` array. Those shorter than a stripe are hashed all at once."""
-    _, offsets, data = values.buffers()
-    bounds = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
-    places, lengths = bounds[:-1].copy(), np.diff(bounds)
-    at_every_byte = np.ndarray(data.size + 1, "<u8", data.to_pybytes() + bytes(8), strides=(1,))
-    hashes = lengths.astype(np.uint64) + _PRIME_5
-
-    def take(width: int, has_more: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        rows = np.flatnonzero(has_more)
-        starts = places[rows]
-        places[rows] = starts + width
-        return rows, at_every_byte[starts] & np.uint64(256**width - 1)
-
-    for taken in range(8, _STRIPE, 8):
-        rows, lanes = take(8, lengths >= taken)
-        hashes[rows] = _rotated(hashes[rows] ^ _rotated(lanes * _PRIME_2, 31) * _PRIME_1, 27) * _PRIME_1 + _PRIME_4
-    rows, lanes = take(4, lengths & 4 > 0)
-    hashes[rows] = _rotated(hashes[rows] ^ lanes * _PRIME_1, 23) * _PRIME_2 + _PRIME_3
-    for taken in range(3):
-        rows, lanes = take(1, lengths & 3 > taken)
-        hashes[rows] = _rotated(hashes[rows] ^ lanes * _PRIME_5, 11) * _PRIME_1
-    hashes = (hashes ^ hashes >> 33) * _PRIME_2
-    hashes = (hashes ^ hashes >> 29) * _PRIME_3
-    hashes ^= hashes >> 32
-
-    long = np.flatnonzero(lengths >= _STRIPE)
-    hashes[long] = np.fromiter(map(xxh64_intdigest, values.take(long).to_numpy(zero_copy_only=False)), np.uint64)
-    return hashes
-
-
-def _rotated(values: np.ndarray, bits: int) -> np.ndarray:
-    return values << bits | values >> (64 - bits)
+            missed = np.flatnonzero(self._keys[probed] != keys[searching])
+            searching = searching[missed]
+            probed = slots[searching] = (probed[missed] + 1) & (len(self._owners) - 1)

@@ -17,13 +17,13 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.llm.frames import packed_row, save_step, unpacked_row, whole_text, with_fields
 from watchfloor.llm.gram_checksums import GramChecksums
 from watchfloor.llm.gram_table import GramTable
+from watchfloor.llm.grams import SpacedWords
 from watchfloor.llm.training import text_scorer
 from watchfloor.llm.words import NOT_SPACE_OR_PUNCTUATION, Words, pieces
 from watchfloor.operators.frames import stack
@@ -36,7 +36,6 @@ BATCH_WORDS = 5_000
 # Gains, weights and scores are whole thousandths of a natural logarithm, so that their sums are exact.
 _MILLI = 1000
 
-_SPACE = pa.scalar(b" ", pa.large_binary())
 _WEIGHED = ("n_words", "n_features", "weight")
 _BANDS_PER_DOUBLING = 32
 
@@ -64,20 +63,11 @@ class HashedGrams:
 
     def tables(self, words: Words) -> Iterator[tuple[GramTable, np.ndarray]]:
         """Each batch's table, and the text that each of its n-grams stands in."""
-        distinct, places = words.vocabulary
-        checksums = GramChecksums(distinct, places)
+        spaced, checksums = SpacedWords(words, NOT_SPACE_OR_PUNCTUATION), GramChecksums(*words.vocabulary)
         for start in range(0, len(words), BATCH_WORDS):
-            firsts = [np.arange(start, min(start + BATCH_WORDS, len(words)))]
-            grams = [distinct.take(places[firsts[0]])]
-            room = words.bounds[words.text_numbers[firsts[0]] + 1] - firsts[0]
-            for width in range(1, self.longest):
-                goes_on = room > width
-                room, prefixes = room[goes_on], grams[-1].filter(goes_on)
-                firsts.append(firsts[-1][goes_on])
-                grams.append(pc.binary_join_element_wise(prefixes, distinct.take(places[firsts[-1] + width]), _SPACE))
-            first, widths = np.concatenate(firsts), np.repeat(np.arange(self.longest) + 1, list(map(len, firsts)))
-            table = GramTable(pa.concat_arrays(grams), lambda own: checksums(first[own], widths[own]) % self.buckets)
-            yield table, words.text_numbers[first]
+            grams = spaced.grams(start, min(start + BATCH_WORDS, len(words)), self.longest)
+            table = GramTable(grams, lambda first, widths: checksums(first, widths) % self.buckets)
+            yield table, words.text_numbers[grams.first]
 
     def _count_in_task(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(self.buckets, np.int64)
