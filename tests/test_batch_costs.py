@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import alarms_at, at, data_folder, frame, in_order, payload, physical_plan, rows, write_request
+from tests.support import DAY, alarms_at, at, data_folder, frame, in_order, payload, physical_plan, rows, write_request
 from watchfloor.jobs.event_table import EventTable
 from watchfloor.jobs.ingestion import AlarmStore, NewestAlarms
 from watchfloor.operators.trailing import trailing_counts
@@ -18,7 +18,7 @@ from watchfloor.sources.archive import WorkingArchive
 from watchfloor.sources.exports import write_snapshot
 from watchfloor.sources.files import finished_subfolders
 from watchfloor.sources.tables import read_tables
-from watchfloor.streaming.live_dispositions import ArchiveStream
+from watchfloor.streaming.live_dispositions import ArchiveStream, OverdueAlarmStream
 from watchfloor.streaming.live_reports import FalseAlarmRateStream
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -92,6 +92,20 @@ def test_verdict_streams_read_only_the_alarms_and_totals_that_a_batch_names(spar
         assert_cut_down_before_any_shuffle(plans, table)
 
 
+def test_unpaired_acknowledgements_are_not_broadcast_however_small_their_files(spark, tmp_path, plans):
+    unpaired = "alarm_id bigint, camera_id bigint, alarm_ts timestamp, judged_id bigint, acknowledged_at timestamp"
+    acknowledged = [(1, -DAY), (1, DAY), (2, 300), (3, 300.000001), (99, 0)]
+    strays = [(None, None, None, alarm_id, at(seconds)) for alarm_id, seconds in acknowledged]
+    alarms = [(alarm_id, 7, at(0), None, None) for alarm_id in (1, 2, 3, 4, 4)]
+    job = OverdueAlarmStream(spark, str(tmp_path))
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        for batch, records in enumerate([strays, alarms]):
+            job._raise_overdue(frame(spark, unpaired, records), batch)
+    assert rows(job.overdue()) == [(alarm_id, 7, at(0), at(300)) for alarm_id in (3, 4, 4)]
+    assert "/strays/changes/" in plans[-1]
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_merging_alarms_reads_only_the_days_they_reach(spark, tmp_path, plans):
     table = EventTable(spark, str(tmp_path))
     for delivery in range(2):
