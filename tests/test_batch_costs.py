@@ -15,6 +15,7 @@ from watchfloor.plans import reports
 from watchfloor.session import sql_settings
 from watchfloor.sources import versioned
 from watchfloor.sources.archive import WorkingArchive
+from watchfloor.sources.csv_records import read_csv
 from watchfloor.sources.exports import write_snapshot
 from watchfloor.sources.files import finished_subfolders
 from watchfloor.sources.tables import read_tables
@@ -114,6 +115,19 @@ def test_merging_alarms_reads_only_the_days_they_reach(spark, tmp_path, plans):
     assert re.search(r"BroadcastHashJoin \[camera_id#\d+, day#\d+\]", plans[-1])
 
 
+def test_lines_near_an_open_quote_are_traced_in_one_pass_and_joined_without_a_shuffle(spark, tmp_path, plans):
+    # The stray quotes are made up for the test.
+    (tmp_path / "alarms.csv").write_text('a,b\n1,"two\nlines"\n2,\n3,"runs away\n4,\n')
+    records = read_csv(spark, str(tmp_path), {"a": "a"}).rows
+    steps = "".join([*plans, physical_plan(records)])
+    assert rows(records, "line_no", "line_count", "a") == [(2, 2, "1"), (4, 1, "2"), (5, 1, None), (6, 1, "4")]
+    # All lines are read to describe the splits, to pick the near ones and to deliver the records.
+    assert len(re.findall(r"FileScan parquet \[[^]]*\bplace#", steps)) == 3
+    # The near ones are read to trace the quotes and to gather the records that those open.
+    assert len(re.findall(r"Scan ExistingRDD\[uri#[^]]*\bis_blank#", steps)) == 2
+    assert not re.search(r"SortMergeJoin .*line_no", steps)
+
+
 def test_a_load_lists_each_log_once(spark, tmp_path, monkeypatch):
     newest, listed = NewestAlarms(AlarmStore(spark, str(tmp_path)), 2), Counter()
 

@@ -11,6 +11,7 @@ from watchfloor.jobs.checksum import recent_count_checksum
 from watchfloor.jobs.grouping import group_alarms
 from watchfloor.jobs.ingestion import backfill_from_csv
 from watchfloor.jobs.screening import screen_alarm_csv
+from watchfloor.operators import frames
 from watchfloor.session import sql_settings
 from watchfloor.sources import csv_records, quoted_lines
 from watchfloor.sources.alarm_csv import read_alarm_csv
@@ -116,6 +117,20 @@ def test_only_the_splits_near_an_open_quote_are_traced(spark, tmp_path, monkeypa
     assert traced[0].count() <= 5_000
 
 
+@pytest.mark.parametrize("broadcast_rows", [-1, frames.BROADCAST_ROWS])
+def test_records_span_cells_of_empty_and_repeated_lines(spark, tmp_path, monkeypatch, broadcast_rows):
+    filler = ["\n", ",,\n", "1,2,3\n", "1,2,3\n", "\r\n"]
+    bodies = ["", "".join(filler), '"\n' * 131]
+    bodies += ["".join([*filler * 12, '1,,"\n', *filler * count, '"\n', *filler * 150]) for count in (0, 1, 25, 26)]
+    for module in (frames, csv_records):
+        monkeypatch.setattr(module, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(quoted_lines, "_BLOCK_BITS", 4)
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        expected = assert_read_as_in_sequence(spark, tmp_path, bodies, max_field=451, split_bytes=400)
+    assert {row[2] for row in expected} == {1, 2, 7, 127}
+    assert {row[-2] for row in expected} == {None, "oversized_field", "unclosed_quote"}
+
+
 def test_files_without_open_quotes_are_scanned_once_and_never_shuffled(spark, tmp_path):
     (tmp_path / "alarms.csv").write_text(HEADER + "".join(alarm_lines(50)) + '"A",,"gate ""B""",5" pipe\n')
     records = read_alarm_csv(spark, str(tmp_path))

Trace open quotes in one pass over the lines near them

Symptom: quarantine_runaway_quotes went over the lines near a stray quote again and again, and shuffled all their text to put a few records together.
Evidence: For 2.0 million lines it read 18,251,601 rows in 59 stages and shuffled 177 MB. The reach of a quote had a scan of its own, tracing took three passes, and 84 MB were shuffled to join a list of every line that a quote had taken.
Fix: The reach and the files' ends come from the summary of the splits. Lines without quotes are folded away after one pass, and each step of the trace is computed once. Lines meet one range per record instead of one row per taken line.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 947 -> 811 s, shuffle 0.91 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 2.93 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 570 -> 235 MB; at 6 GB of input CPU 4209 -> 2896 s, shuffle 16.83 -> 5.44 GB, spill 2.07 -> 0.99 GB, read 19.26 -> 18.12 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 2114 -> 940 MB; with hot keys, at 1 GB of input CPU 924 -> 775 s, shuffle 0.92 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 2.91 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 570 -> 235 MB.

@@ -25,7 +25,7 @@ from watchfloor.functions.csv_text import (
     without_carriage_return,
 )
 from watchfloor.functions.numbers import total
-from watchfloor.operators.frames import broadcast_if_small, observed, stack
+from watchfloor.operators.frames import BROADCAST_ROWS, broadcast_if_small, observed, stack
 from watchfloor.operators.restriction import Restriction
 from watchfloor.sources.files import decoded_path, files_hidden_from_spark
 from watchfloor.sources.quoted_lines import trace_open_quotes
@@ -37,6 +37,9 @@ _LINE = ["file_no", "line_no"]
 _SHOWN_LENGTH = 200
 _SHOWN_FILES = 10
 
+# A line finds its record among those that touch the same cell of 2 ** 6 lines.
+_CELL_BITS = 6
+
 
 class RejectedRecord(PySparkValueError):
     """A record that stops a strict read."""
@@ -91,8 +94,8 @@ def read_csv(
         accepts_header=F.bool_or(F.col("is_header") & F.col("reason").isNull()),
     )
     lines = materialize_as_table(parsed)
-    splits, split_count, headers = _describe_splits(lines, path)
     totals = seen.get
+    splits, split_count, headers = _describe_splits(lines, path, max_field, totals["opens_quotes"])
     count, accepted = totals["count"] - headers, totals["accepted"] - headers * totals["accepts_header"]
     if totals["opens_quotes"]:
         records, change = _join_quoted_lines(lines, splits, split_count, layout)
@@ -161,17 +164,19 @@ def _any_header(scan: DataFrame, path: str, columns: Mapping[str, str], max_fiel
     return names
 
 
-def _describe_splits(lines: DataFrame, path: str) -> tuple[DataFrame, int, int]:
+def _describe_splits(lines: DataFrame, path: str, max_field: int, opens_quotes: bool) -> tuple[DataFrame, int, int]:
     """One row per split of the scan, and how many splits and headers there are. Only the totals are fetched.
 
-    Adding a split's ``shift`` to a line's ``place`` numbers the line within its file.
+    Adding a split's ``shift`` to a line's ``place`` numbers the line within its file. ``next_line`` follows the split.
     """
     place, so_far = F.col("place"), _file_so_far()
+    may_open = can_leave_open(F.col("text")) if opens_quotes else F.lit(False)
     summaries = lines.groupBy(*_SPLIT).agg(
         F.min(place).alias("first_place"),
         F.count("*").alias("lines"),
         F.min(F.when(~F.col("is_blank"), place)).alias("first_filled"),
         F.min(F.when(F.col("is_header"), place)).alias("first_header"),
+        F.max(F.when(may_open, place)).alias("last_open"),
     )
     in_path_order = summaries.repartitionByRange("uri").sortWithinPartitions(*_SPLIT)
     described = in_path_order.withColumn("file_no", F.monotonically_increasing_id()).withColumns(
@@ -179,13 +184,15 @@ def _describe_splits(lines: DataFrame, path: str) -> tuple[DataFrame, int, int]:
             "file": decoded_path("uri"),
             "file_no": F.min("file_no").over(so_far),
             "shift": F.sum("lines").over(so_far) - F.col("lines") - F.col("first_place") + 1,
+            "next_line": F.sum("lines").over(so_far) + 1,
             "header_place": F.when(F.count("first_filled").over(so_far) == 1, F.col("first_filled")),
         }
     )
     has_other_header = F.col("header_place").isNotNull() & ~F.col("header_place").eqNullSafe(F.col("first_header"))
     odd_file = F.min(F.when(has_other_header, F.col("file")))
+    described = _with_reach(described, max_field)
     described, seen = observed(described, splits=F.count("*"), headers=F.count("header_place"), odd_file=odd_file)
-    splits = materialize(described.select(*_SPLIT, "file", "file_no", "first_place", "shift", "header_place"))
+    splits = materialize(described.select(*_SPLIT, "file", "file_no", "shift", "next_line", "header_place", "reached"))
     totals = seen.get
     if totals["odd_file"]:
         raise SchemaMismatch(f"{path}: the files have different headers, such as {totals['odd_file']}")
@@ -201,32 +208,60 @@ def _join_quoted_lines(
     lines: DataFrame, splits: DataFrame, split_count: int, layout: _Layout
 ) -> tuple[DataFrame, dict[str, int]]:
     """All records, with those that open a quote put together or failed, and by how much that changes the totals."""
-    splits = _with_reach(lines, splits, layout.max_field)
     reached, unreached = (broadcast_if_small(splits.where(test), split_count) for test in ("reached", "NOT reached"))
-    near = _numbered(Restriction(splits.where("reached").select(*_SPLIT))(lines), reached)
-    texts = near.select("file", *_LINE, layout.text().alias("text"), "is_blank", "reason")
-
-    openers = trace_open_quotes(texts, layout.max_field).withColumnRenamed("line_no", "first_line")
-    taken = F.sequence("first_line", F.col("first_line") + F.col("line_count") - 1)
-    members = materialize_as_table(openers.withColumn("line_no", F.explode(taken)))
+    spelled = lines.select(*_SPLIT, "place", layout.text().alias("text"), "is_blank", "reason")
+    near = _numbered(Restriction(splits.where("reached").select(*_SPLIT))(spelled), reached)
+    texts = near.select("file", *_LINE, "text", "is_blank", "reason")
+    ends = splits.where("reached").groupBy("file_no").agg(F.max("next_line").alias("line_no"))
+
+    taken, taken_count = _taken_ranges(trace_open_quotes(texts, ends, layout.max_field))
+    is_taken = (
+        (F.col("file_no") == F.col("taken_file"))
+        & (_cell("line_no") == F.col("cell"))
+        & F.col("line_no").between(F.col("first_line"), F.col("last_line"))
+    )
     whole = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"], "\n")
     gathered = (
-        texts.join(members, _LINE)
+        texts.join(taken, is_taken)
         .groupBy("file", "file_no", "first_line", "line_count", "fault")
         .agg(whole.alias("text"), *(count.alias(f"{name}_before") for name, count in _record_counts().items()))
         .withColumnRenamed("first_line", "line_no")
     )
     changes = {name: count - total(f"{name}_before") for name, count in _record_counts().items()}
     joined, seen = observed(layout.parse(gathered).withColumn("reason", F.coalesce("fault", "reason")), **changes)
-    return stack([_numbered(lines, unreached), near.join(members, _LINE, "left_anti"), materialize(joined)]), seen.get
+
+    if taken_count <= BROADCAST_ROWS:
+        others = [_numbered(lines, broadcast_if_small(splits, split_count)).join(taken, is_taken, "left_anti")]
+    else:
+        # This join shuffles its lines, so those that no quote reaches go around it.
+        others = [_numbered(lines, unreached), _numbered(lines, reached).join(taken, is_taken, "left_anti")]
+    return stack([*others, materialize(joined)]), seen.get
+
+
+def _taken_ranges(openers: DataFrame) -> tuple[DataFrame, int]:
+    """Each record's range of lines, once for every ``cell`` that it touches, and how many rows that makes."""
+    last_line = F.col("line_no") + F.col("line_count") - 1
+    ranges = openers.select(
+        F.col("file_no").alias("taken_file"),
+        F.col("line_no").alias("first_line"),
+        last_line.alias("last_line"),
+        "line_count",
+        "fault",
+        F.explode(F.sequence(_cell("line_no"), _cell(last_line))).alias("cell"),
+    )
+    ranges, seen = observed(ranges, count=F.count("*"))
+    kept, count = materialize_as_table(ranges), seen.get["count"]
+    return broadcast_if_small(kept, count), count
+
+
+def _cell(line_no: Column | str) -> Column:
+    return F.shiftright(line_no, _CELL_BITS)
 
 
-def _with_reach(lines: DataFrame, splits: DataFrame, max_field: int) -> DataFrame:
+def _with_reach(splits: DataFrame, max_field: int) -> DataFrame:
     """Mark the splits that an open field may have ``reached``. Each line adds at least its line feed to the field."""
-    openings = lines.where(can_leave_open(F.col("text"))).groupBy(*_SPLIT).agg(F.max("place").alias("last_open"))
     reach = F.max(F.col("last_open") + F.col("shift")).over(_file_so_far()) + max_field + 1
-    reached = F.coalesce(reach >= F.col("first_place") + F.col("shift"), F.lit(False))
-    return materialize(splits.join(openings, _SPLIT, "left").withColumn("reached", reached))
+    return splits.withColumn("reached", F.coalesce(reach >= F.col("first_place") + F.col("shift"), F.lit(False)))
 
 
 def _record_counts() -> dict[str, Column]:

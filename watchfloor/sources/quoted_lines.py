@@ -13,7 +13,7 @@ Lines travel as a few numbers, without their text, and only one row per block me
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchfloor.functions.csv_text import (
@@ -35,14 +35,15 @@ _BLOCK_BITS = 16
 _FILE = ["file_no"]
 
 
-def trace_open_quotes(lines: DataFrame, max_field: int) -> DataFrame:
+def trace_open_quotes(lines: DataFrame, ends: DataFrame, max_field: int) -> DataFrame:
     """The records whose first line leaves a quote open: ``file_no``, ``line_no``, ``line_count`` and any ``fault``.
 
     ``lines`` has ``file_no``, ``line_no`` and ``text``. It must hold every line that can leave a quote open, and
-    as far as the file goes, more than ``max_field`` lines after it.
+    as far as the file goes, more than ``max_field`` lines after it. It is read once. ``ends`` has each ``file_no``
+    with the ``line_no`` that follows the last of those lines.
     """
     line_no, stays_open, flip, fate = map(F.col, ("line_no", "stays_open", "flip", "fate"))
-    fated = _with_fates(_quote_marks(lines, max_field), max_field)
+    fated = materialize(_with_fates(_quote_marks(lines, ends, max_field), max_field))
     succeeds = F.col("opens") & fate["fault"].isNull()
     settled = F.when(succeeds == stays_open, 2 * line_no + (succeeds.cast("int") + F.col("flips")) % 2)
     traced = max_before(fated, "settled", settled, _FILE, line_no, _block())
@@ -52,7 +53,7 @@ def trace_open_quotes(lines: DataFrame, max_field: int) -> DataFrame:
     return openers.select(*_FILE, "line_no", line_count.alias("line_count"), "fate.fault")
 
 
-def _quote_marks(lines: DataFrame, max_field: int) -> DataFrame:
+def _quote_marks(lines: DataFrame, ends: DataFrame, max_field: int) -> DataFrame:
     """The lines that would close an open field, and the end of each file.
 
     On a running count of code points, such a field ends at ``closed``, and one that the line leaves open begins at
@@ -76,18 +77,32 @@ def _quote_marks(lines: DataFrame, max_field: int) -> DataFrame:
         }
     )
     end = {"opens": False, "stays_open": False, "fault": UNCLOSED_QUOTE, "length": 0, "head": 0, "flip": 0}
-    ends = lines.groupBy(*_FILE).agg((F.max("line_no") + 1).alias("line_no"))
     ends = ends.withColumns({name: F.lit(value) for name, value in end.items()})
-    sums = {"upto": F.col("length"), "flips": F.col("flip")}
-    counted = running_sums(stack([measured.drop("text"), ends]), _FILE, ["line_no"], _block(), **sums)
+    folded = materialize(_fold_plain_lines(stack([measured.drop("text"), ends])))
+    counted = running_sums(folded, _FILE, ["line_no"], _block(), upto=F.col("stretch"), flips=F.col("flip"))
     places = {"closed": F.expr("upto - length + head"), "opened": F.expr("upto - tail")}
-    return materialize(counted.where(F.col("head").isNotNull()).withColumns(places))
+    marks = counted.where(F.col("head").isNotNull()).withColumns(places)
+    return marks.select(*_FILE, "line_no", "opens", "stays_open", "fault", "flip", "flips", *places)
+
+
+def _fold_plain_lines(measured: DataFrame) -> DataFrame:
+    """Keep the lines with a ``head`` and each block's last. The others add their length to the next ``stretch``."""
+    in_block = Window.partitionBy(*_FILE, "block").orderBy("line_no")
+    summed = measured.withColumn("block", _block()).withColumns(
+        {
+            "so_far": F.sum("length").over(in_block.rowsBetween(Window.unboundedPreceding, 0)),
+            "is_last": F.lead("line_no").over(in_block).isNull(),
+        }
+    )
+    kept = summed.where(F.col("head").isNotNull() | F.col("is_last"))
+    stretch = F.col("so_far") - F.lag("so_far", default=0).over(in_block)
+    return kept.withColumn("stretch", stretch).drop("block", "so_far", "is_last")
 
 
 def _with_fates(marks: DataFrame, max_field: int) -> DataFrame:
     """Add the ``fate`` of a record that a line leaves open: the next line that decides it, and its fault there."""
     line_no = F.col("line_no")
-    paired = with_previous(marks, "field_start", F.col("opened"), _FILE, ["line_no"], _block())
+    paired = materialize(with_previous(marks, "field_start", F.col("opened"), _FILE, ["line_no"], _block()))
     oversized = F.col("closed") - F.col("field_start") > max_field
     fault = F.when(oversized, OVERSIZED_FIELD).otherwise(F.col("fault")).alias("fault")
     decision = F.when(oversized | ~F.col("stays_open"), F.struct((-line_no).alias("nearness"), line_no, fault))
