@@ -2,6 +2,7 @@
 
 import csv
 import io
+import re
 from pathlib import Path
 from random import Random
 
@@ -9,11 +10,12 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.awkward_tables import ODD_TEXT
-from tests.support import DAY, at, frame, rows
+from tests.support import DAY, at, frame, physical_plan, rows
 from watchfloor.jobs.checksum import recent_count_checksum
 from watchfloor.jobs.grouping import group_alarms
 from watchfloor.jobs.review import review_anomalies
-from watchfloor.operators.anomalies import PRIOR, RECENT, Periods, flag_anomalies
+from watchfloor.operators.anomalies import PRIOR, RECENT, Periods, daily_events_of_flagged, flag_anomalies
+from watchfloor.operators.events import sessionize
 from watchfloor.session import sql_settings
 from watchfloor.sources import quoted_lines
 from watchfloor.sources.alarm_csv import read_alarm_csv
@@ -105,6 +107,30 @@ def test_review_counts_the_days_of_flagged_cameras_up_to_the_latest_alarm(spark,
     ]
 
 
+def test_review_scans_the_event_export_once_and_ends_with_the_last_alarm_of_any_camera(spark, tmp_path, monkeypatch):
+    frame_class, fetched = type(spark.range(0)), []
+    first = frame_class.first
+    monkeypatch.setattr(frame_class, "first", lambda result: fetched.append(physical_plan(result)) or first(result))
+    alarms = [("A", None, -day * DAY, None) for day in range(1, 6)] * 2
+    alarms += [("B", "CAM-1", 0, "motion"), ("C", "CAM-1", 30.000001, "motion")]
+    source = write_alarm_file(tmp_path / "alarms.csv", [*alarms, ("D", None, "2027-01-01T00:00:00", "motion")])
+    days = review_anomalies(spark, source, str(tmp_path / "events"), str(tmp_path / "anomalies"))
+    assert len(re.findall(r"FileScan csv .*/events/run-", "".join([*fetched, physical_plan(days)]))) == 1
+    assert rows(days, "camera_id", "day_start", "event_count") == [
+        ("", at((day - 38) * DAY + 30.000001), int(32 <= day <= 36)) for day in range(1, 38)
+    ]
+
+    typed = [(camera or "", at(seconds), "motion") for _, camera, seconds, _ in alarms]
+    events = sessionize(frame(spark, "camera_id string, alarm_ts timestamp, alarm_type string", typed))
+    flagged = frame(spark, "camera_id string, reason string", [("", "new_spike")])
+    assert rows(daily_events_of_flagged(events, flagged)) == rows(days)
+
+
+def test_review_without_a_zoned_time_has_no_rows(spark, tmp_path):
+    source = write_alarm_file(tmp_path / "alarms.csv", [("A", "CAM-1", "", "motion")])
+    assert not rows(review_anomalies(spark, source, str(tmp_path / "events"), str(tmp_path / "anomalies")))
+
+
 def test_strict_run_names_the_bad_time_and_writes_nothing(spark, tmp_path):
     with pytest.raises(PySparkException, match="alarms.csv, line 3: bad_timestamp: 'yesterday'"):
         run_grouping(spark, tmp_path, [("A", "CAM-1", 0, "motion"), ("B", "CAM-1", "yesterday", "motion")], strict=True)

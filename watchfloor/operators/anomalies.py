@@ -112,12 +112,15 @@ def flag_anomalies(rates: DataFrame, min_events: int = 5, high: float = 2.0, low
     return judge_rates(rates, min_events, high, low).where(F.col("reason").isNotNull())
 
 
-def daily_events_of_flagged(events: DataFrame, flagged: DataFrame, periods: Periods = Periods()) -> DataFrame:
+def daily_events_of_flagged(
+    events: DataFrame, flagged: DataFrame, periods: Periods = Periods(), latest: Column | None = None
+) -> DataFrame:
     """Each flagged camera's events on every day of both periods, beside the period's daily rate.
 
-    Days are 24 hours long and numbered from 1. The last one ends with the latest alarm, and includes it.
+    Days are 24 hours long and numbered from 1. The last one ends with the latest alarm, and includes it. A caller
+    that has this alarm's time as a literal can pass it as ``latest``, which spares a scan of the events.
     """
-    (anchor,) = fetch_times(events, F.max("end_ts"))
+    anchor = fetch_times(events, F.max("end_ts"))[0] if latest is None else latest
     origin, day_no = periods.prior_start(anchor), F.col("day_no")
     day_of_event = F.least(int_div(micros_between(origin, "start_ts"), DAY) + 1, F.lit(periods.days)).cast("int")
     counts = (
