@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import DAY, alarms_at, at, data_folder, frame, in_order, payload, physical_plan, rows, write_request
 from watchfloor.jobs.event_table import EventTable
 from watchfloor.jobs.ingestion import AlarmStore, NewestAlarms
+from watchfloor.operators.events import numbered_events
 from watchfloor.operators.trailing import trailing_counts
 from watchfloor.plans import reports
 from watchfloor.session import sql_settings
@@ -115,6 +116,15 @@ def test_merging_alarms_reads_only_the_days_they_reach(spark, tmp_path, plans):
     assert re.search(r"BroadcastHashJoin \[camera_id#\d+, day#\d+\]", plans[-1])
 
 
+def test_numbering_events_chains_each_block_once_and_before_the_sort(spark, plans):
+    numbered = numbered_events(alarms_at(spark, {1: [0, 30, 500], 2: [10]}))
+    assert in_order(numbered, "event_id", "alarm_count") == [("EVT-000001", 2), ("EVT-000002", 1), ("EVT-000003", 1)]
+    of_blocks = r"Exchange hashpartitioning\(camera_id#\w+, block#"
+    (chaining,) = [plan for plan in plans for _ in re.findall(of_blocks, plan)]
+    # A sort over ranges runs the stage before it twice, the first time for a sample.
+    assert "rangepartitioning" not in chaining
+
+
 def test_lines_near_an_open_quote_are_traced_in_one_pass_and_joined_without_a_shuffle(spark, tmp_path, plans):
     # The stray quotes are made up for the test.
     (tmp_path / "alarms.csv").write_text('a,b\n1,"two\nlines"\n2,\n3,"runs away\n4,\n')

@@ -112,6 +112,21 @@ def test_text_camera_ids_are_numbered_in_text_order(spark):
     ]
 
 
+def test_numbered_events_keep_nulls_and_repeats_across_the_edges_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(chaining, "SLOTS_PER_BLOCK", 2)
+    monkeypatch.setattr(chaining, "BLOCK", SECOND)
+    records = [(None, at(second), None) for second in range(0, 601, 60)] * 2
+    records += [(None, at(300), "b"), (None, at(661), None), ("", at(119), ""), ("", at(120), "a"), ("", None, "c")]
+    alarms = frame(spark, TEXT_ALARMS, [*records, ("CAM-1", at(1), "a"), ("CAM-2", None, None)])
+    assert in_order(events.numbered_events(alarms)) == [
+        ("EVT-000001", None, at(0), at(600), 23, ["b"]),
+        ("EVT-000002", None, at(661), at(661), 1, []),
+        ("EVT-000003", "", at(119), at(120), 2, ["", "a"]),
+        ("EVT-000004", "CAM-1", at(1), at(1), 1, ["a"]),
+    ]
+    assert not rows(events.numbered_events(frame(spark, TEXT_ALARMS, [])))
+
+
 def test_long_ranks_keep_every_digit(spark):
     ranks = spark.range(999_999, 1_000_001)
     assert rows(ranks.select(events.event_id(ranks["id"]))) == [("EVT-1000000",), ("EVT-999999",)]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.numbers import floor_div
 from watchfloor.functions.times import time_cell, to_micros
-from watchfloor.operators.ordered import BLOCK, max_before
+from watchfloor.operators.ordered import BLOCK, Keeper, max_before
 
 # From this limit upwards a key has at most 8,640 slots a day, so that folding alarms into them pays.
 COARSE_GAP_SECONDS = 10
@@ -65,24 +65,33 @@ def label_chains(spans: DataFrame, key: str, gap_seconds: float) -> DataFrame:
 
 
 def merge_chains(
-    spans: DataFrame, key: str, gap_seconds: float, *measures: Column, sets: Mapping[str, str] | None = None
+    spans: DataFrame,
+    key: str,
+    gap_seconds: float,
+    *measures: Column,
+    sets: Mapping[str, str] | None = None,
+    keep: Keeper | None = None,
 ) -> DataFrame:
     """One span per chain: ``start_ts``, ``end_ts``, ``alarm_count`` and further aggregates. Spans may overlap.
 
     Each of the ``measures`` must ignore nulls and be named after the column that it reads, as it is applied again to
     the pieces of a chain. ``sets`` names arrays, and the column whose sorted distinct values each is to hold.
+    With ``keep``, the blocks are chained now and only once, which pays if the result is read again, as by a sort.
     """
     gap, sets = to_micros(gap_seconds), sets or {}
     collected = [F.expr(f"sort_array(collect_set({column})) AS {name}") for name, column in sets.items()]
     united = [F.expr(f"sort_array(array_distinct(flatten(collect_set({name})))) AS {name}") for name in sets]
     reach, block = _Reach(gap_seconds), [key, "block"]
     spread, in_block = reach.spread(spans, key), Window.partitionBy(*block)
-    block_reach = _Reach(gap_seconds, F.min("start_ts").over(in_block), F.max("end_ts").over(in_block))
-
-    # Both branches read one shuffle. The second chains only the few blocks that something crosses.
-    crossed = spread.withColumn("crossed", block_reach.crosses).where("crossed")
-    whole = merge_few_spans(spread, block, gap, *measures, *collected).where(~reach.crosses).drop("block")
-    pieces = merge_few_spans(crossed, block, gap, *measures, *collected).where(reach.crosses)
+    chained = merge_few_spans(spread, block, gap, *measures, *collected)
+    if keep:
+        chained = near_edges = keep(chained)
+    else:
+        # Both branches read one shuffle. The second chains only the few blocks that something crosses.
+        block_reach = _Reach(gap_seconds, F.min("start_ts").over(in_block), F.max("end_ts").over(in_block))
+        crossed = spread.withColumn("crossed", block_reach.crosses).where("crossed")
+        near_edges = merge_few_spans(crossed, block, gap, *measures, *collected)
+    whole, pieces = chained.where(~reach.crosses).drop("block"), near_edges.where(reach.crosses)
     return whole.union(merge_few_spans(pieces, [key], gap, *measures, *united))
 
 

@@ -24,7 +24,7 @@ from watchfloor.operators.chaining import (
 )
 from watchfloor.operators.floods import has_flood, with_even_blocks
 from watchfloor.operators.frames import large, observed, overall, stack
-from watchfloor.operators.ordered import number_rows, running_sums, sum_so_far, with_previous
+from watchfloor.operators.ordered import Keeper, number_rows, running_sums, sum_so_far, with_previous
 from watchfloor.operators.verdicts import with_verdicts
 from watchfloor.schemas import FALSE_ALARM, TRUE_ALARM
 from watchfloor.sources.workspace import materialize
@@ -40,9 +40,12 @@ def typed_slots(alarms: DataFrame, gap_seconds: float) -> DataFrame:
     return fold_into_slots(alarms, "camera_id", gap_seconds, apart=["alarm_type"])
 
 
-def sessionize(alarms: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS) -> DataFrame:
-    """One row per event: camera, first and last alarm time, alarm count and sorted distinct alarm types."""
-    return merge_chains(typed_slots(alarms, gap_seconds), "camera_id", gap_seconds, sets=TYPE_SET)
+def sessionize(alarms: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS, keep: Keeper | None = None) -> DataFrame:
+    """One row per event: camera, first and last alarm time, alarm count and sorted distinct alarm types.
+
+    ``keep`` is for events that will be read more than once; see :func:`~watchfloor.operators.chaining.merge_chains`.
+    """
+    return merge_chains(typed_slots(alarms, gap_seconds), "camera_id", gap_seconds, sets=TYPE_SET, keep=keep)
 
 
 def event_spans(alarms: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS) -> DataFrame:
@@ -80,7 +83,7 @@ def numbered_events(alarms: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS)
 
 def numbered_events_and_end(alarms: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS) -> tuple[DataFrame, Column]:
     """:func:`numbered_events`, and the time of the latest alarm as a literal, noted as they are materialized."""
-    events = sessionize(alarms, gap_seconds)
+    events = sessionize(alarms, gap_seconds, keep=materialize)
     ordered, seen = observed(events.orderBy("camera_id", "start_ts"), end=F.max(F.unix_micros("end_ts")))
     ranked = number_rows(ordered, "rank").select(event_id(F.col("rank")).alias("event_id"), *events.columns)
     return ranked, F.timestamp_micros(F.lit(seen.get["end"]).cast("long"))
