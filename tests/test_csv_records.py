@@ -14,7 +14,7 @@ from watchfloor.jobs.screening import screen_alarm_csv
 from watchfloor.operators import frames
 from watchfloor.session import sql_settings
 from watchfloor.sources import csv_records, quoted_lines
-from watchfloor.sources.alarm_csv import read_alarm_csv
+from watchfloor.sources.alarm_csv import read_alarm_csv, read_timed_alarms
 from watchfloor.sources.csv_records import RejectedRecord, read_csv
 from watchfloor.sources.exports import read_snapshot
 from watchfloor.sources.tables import SchemaMismatch
@@ -84,6 +84,15 @@ def alarm_lines(count):
     return [f"ALM-{n},2026-06-20T12:00:{n % 60:02d}Z,CAM-{n},motion\n" for n in range(count)]
 
 
+def rows_scanned(result):
+    """How many rows Spark takes from files to compute a result."""
+    with sql_settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 @pytest.mark.parametrize(("seed", "max_field"), [(1, 6), (2, 40)])
 def test_any_jumble_of_quotes_reads_as_it_does_in_sequence(spark, tmp_path, monkeypatch, seed, max_field):
     random, pieces = Random(seed), ['"', ',"', '"\n', '","', '""', ",", "\n", "\r\n", "\r", "x", "é😀", "a,b,c\n"]
@@ -138,6 +147,41 @@ def test_files_without_open_quotes_are_scanned_once_and_never_shuffled(spark, tm
     assert rows(records)[-1][1:] == (52, "A", None, 'gate "B"', '5" pipe')
 
 
+@pytest.mark.parametrize(("broken", "reason"), [('A,,C,"x"y', "bad_quote"), ('A,,C,"stray', "unclosed_quote")])
+def test_rejected_records_are_found_without_reading_the_sound_ones(spark, tmp_path, broken, reason):
+    (tmp_path / "alarms.csv").write_text("".join([HEADER, *alarm_lines(500), f"{broken}\n", *alarm_lines(500)]))
+    settings = spark.conf.getAll
+    rejected = read_timed_alarms(spark, str(tmp_path)).rows.where("reason IS NOT NULL")
+    assert rows(rejected, "line_no", "reason", "text") == [(502, reason, broken)]
+    assert 0 < rows_scanned(rejected) < 10
+    assert spark.conf.getAll == settings
+
+
+def test_empty_repeated_and_broken_lines_keep_their_numbers_and_reasons(spark, tmp_path):
+    sound, naive, timeless = ",2026-06-20T12:00:00Z,,\n", "A,2026-06-20T12:00:00,C,\n", ",,,\n"
+    joined = ['A,2026-06-20T12:00:00Z,C,"begins\n', sound, naive, "\n", 'ends"\n']
+    lines = ["\n", HEADER, sound, sound, naive, naive, "\r\n", timeless, HEADER, '"x"y\n', *joined, '"stray\n', sound]
+    (tmp_path / "a.csv").write_text("".join(lines), newline="")
+    (tmp_path / "b.csv").write_text(HEADER)
+    read = read_timed_alarms(spark, str(tmp_path))
+    assert rows(read.rows, "line_no", "line_count", "alarm_id", "reason") == [
+        (3, 1, None, None),
+        (4, 1, None, None),
+        (5, 1, "A", "naive_timestamp"),
+        (6, 1, "A", "naive_timestamp"),
+        (8, 1, None, "bad_timestamp"),
+        (9, 1, "alarm_id", "bad_timestamp"),
+        (10, 1, None, "bad_quote"),
+        (11, 5, "A", None),
+        (16, 1, None, "unclosed_quote"),
+        (17, 1, None, None),
+    ]
+    assert rows(read.rows.where("line_no = 11"), "alarm_type") == [(f"begins\n{sound}{naive}\nends",)]
+    assert (read.accepted, read.rejected) == (4, 6)
+    with pytest.raises(RejectedRecord, match="a.csv, line 5: naive_timestamp"):
+        read.stop_if_rejected()
+
+
 @pytest.mark.parametrize(("column", "count", "reason"), [(0, 100, "unclosed_quote"), (3, 20_000, "oversized_field")])
 def test_a_stray_quote_costs_every_job_one_line(spark, tmp_path, column, count, reason):
     first, *others = alarm_lines(count)

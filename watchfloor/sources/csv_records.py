Find rejected CSV lines without scanning the sound ones

Symptom: quarantine_runaway_quotes scanned every parsed line once more just to write its few failed ones. The grouping job's quarantine and strict mode did the same.
Evidence: For 2.0 million lines, the quarantine's stage read 1,967,906 rows and wrote 265. Failed lines are scattered, so Parquet's statistics skipped almost nothing.
Fix: The scratch table of parsed lines is partitioned by reason, and written without a sort or shuffle. A filter on the reason now opens only the matching files. Quarantined lines keep their file and line number, but lie grouped by reason.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 947 -> 811 s, shuffle 0.91 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 2.93 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 570 -> 235 MB; at 6 GB of input CPU 4209 -> 2896 s, shuffle 16.83 -> 5.44 GB, spill 2.07 -> 0.99 GB, read 19.26 -> 18.12 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 2114 -> 940 MB; with hot keys, at 1 GB of input CPU 924 -> 775 s, shuffle 0.92 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 2.91 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 570 -> 235 MB.

@@ -52,6 +52,8 @@ class CsvRecords:
     A record has its ``file``, a ``file_no`` that rises with the file's path, the ``line_no`` on which it begins there,
     counted from 1, and its ``line_count``. The fields follow, null where empty or missing. A rejected record has a
     ``reason``. If that is a fault of the CSV itself, it has its one line as ``text``, and no fields.
+
+    The records are stored by ``reason``, so the rejected ones can be picked out without reading the others.
     """
 
     rows: DataFrame
@@ -93,7 +95,7 @@ def read_csv(
         opens_quotes=F.bool_or(F.col("reason") == UNCLOSED_QUOTE),
         accepts_header=F.bool_or(F.col("is_header") & F.col("reason").isNull()),
     )
-    lines = materialize_as_table(parsed)
+    lines = materialize_as_table(parsed, partition_by="reason")
     totals = seen.get
     splits, split_count, headers = _describe_splits(lines, path, max_field, totals["opens_quotes"])
     count, accepted = totals["count"] - headers, totals["accepted"] - headers * totals["accepts_header"]

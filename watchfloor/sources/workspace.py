@@ -10,10 +10,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchfloor.session import is_local
+from watchfloor.session import is_local, sql_settings
 from watchfloor.sources.files import file_system
 from watchfloor.sources.tables import parquet_writer
 
+# A task may keep a file open in each of a few folders. Spark would otherwise sort all its rows by folder first.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's checkpoint folder. Only a local session may go without the setting."""
@@ -41,13 +44,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
+def materialize_as_table(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write rows to scratch and read them back, for the steps of a loop.
 
     A checkpoint inherits its plan's size estimate. Joins multiply estimates, so in a loop their digits grow
     exponentially until planning stalls. A table starts again from its true size.
+
+    ``partition_by`` names a column of a few short values, none of them empty text. Each value gets a folder, so that
+    a filter on it opens no other value's files. That column comes back last.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
-    parquet_writer(rows).mode("append").save(path)
+    writer = parquet_writer(rows).mode("append")
+    if partition_by:
+        with sql_settings(spark, _UNSORTED_WRITE):
+            writer.partitionBy(partition_by).save(path)
+    else:
+        writer.save(path)
     return spark.read.schema(rows.schema).parquet(path)
