@@ -3,6 +3,7 @@
 import csv
 import io
 import re
+from collections import Counter
 from pathlib import Path
 from random import Random
 
@@ -126,6 +127,33 @@ def test_review_scans_the_event_export_once_and_ends_with_the_last_alarm_of_any_
     assert rows(daily_events_of_flagged(events, flagged)) == rows(days)
 
 
+def test_review_scans_each_export_once_and_shuffles_only_rows_of_cameras(spark, tmp_path):
+    source = write_alarm_file(tmp_path / "alarms.csv", [("A", "CAM-1", -day * DAY, "motion") for day in range(5)])
+    days = review_anomalies(spark, source, str(tmp_path / "events"), str(tmp_path / "anomalies"))
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(days)
+    assert sorted(re.findall(r"FileScan csv .*/(events|anomalies)/run-", plan)) == ["anomalies", "events"]
+    assert re.findall(r"Exchange .*\n\W*(\w+)", plan) == ["Project", "HashAggregate"]
+    assert plan.count("(?!000[01]|9999)") == 1
+
+
+def test_daily_events_of_null_repeated_and_silent_cameras(spark):
+    starts = [("", 0), ("", 0), ("", -DAY), ("", -3 * DAY), ("", -3 * DAY - 1), (None, 0), ("unflagged", 0)]
+    records = [*((camera, at(second), at(second)) for camera, second in starts), ("", None, None)]
+    events = frame(spark, "camera_id string, start_ts timestamp, end_ts timestamp", records)
+    cameras = [(None, "a"), ("", None), ("", "b"), ("", "b"), ("silent", "c")]
+    flagged, periods = frame(spark, "camera_id string, reason string", cameras), Periods(recent_days=1, prior_days=2)
+    days = [(1, "prior", 1, 0.5), (2, "prior", 0, 0.5), (3, "recent", 3, 3.0)]
+    assert Counter(rows(daily_events_of_flagged(events, flagged, periods))) == Counter(
+        (camera, day, at((day - 4) * DAY), period, *(figures if camera == "" else (0, 0.0)), reason)
+        for camera, reason in cameras
+        for day, period, *figures in days
+    )
+    without_events = daily_events_of_flagged(events.limit(0), flagged, periods)
+    assert rows(without_events, "day_start", "event_count", "period_daily_rate") == [(None, 0, 0.0)] * 15
+    assert not rows(daily_events_of_flagged(events, flagged.limit(0), periods))
+
+
 def test_review_without_a_zoned_time_has_no_rows(spark, tmp_path):
     source = write_alarm_file(tmp_path / "alarms.csv", [("A", "CAM-1", "", "motion")])
     assert not rows(review_anomalies(spark, source, str(tmp_path / "events"), str(tmp_path / "anomalies")))

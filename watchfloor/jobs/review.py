Chart flagged cameras from one scan of each export

Symptom: anomaly_review_job scanned the anomaly export twice, once for a broadcast, and shuffled its grid of cameras and days twice, for a join and for a window.
Evidence: For 844,144 events and 1,689 flagged cameras, the chart took 3 scans and 5 stages, and read 156,545 shuffled rows.
Fix: Each camera's days and periods are counted in one aggregation, with each start time parsed once. The flagged cameras join that, and the days are laid out after the join, so no single event and no day row is shuffled.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 908 -> 979 s, shuffle 1.89 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 2.99 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4413 -> 3514 s, shuffle 11.41 -> 11.31 GB, spill 0.00 -> 0.00 GB, read 26.05 -> 18.28 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1140 -> 878 s, shuffle 1.87 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 2.90 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -9,7 +9,7 @@ from watchfloor.functions.times import parse_zoned_time
 from watchfloor.jobs.grouping import group_alarms
 from watchfloor.operators.anomalies import daily_events_of_flagged
 from watchfloor.operators.events import DEFAULT_GAP_SECONDS
-from watchfloor.operators.frames import fetch_times
+from watchfloor.operators.frames import fetch_times, with_computed
 from watchfloor.sources.exports import ANOMALY_EXPORT, EVENT_EXPORT, read_export_run
 
 
@@ -24,5 +24,5 @@ def review_anomalies(
     events_folder, anomalies_folder = report.select("events_folder", "anomalies_folder").first()
     (latest,) = fetch_times(report, F.max("max_timestamp"))
     events = read_export_run(spark, events_folder, EVENT_EXPORT)
-    starts = events.select("camera_id", parse_zoned_time(F.col("start")).alias("start_ts"))
+    starts = with_computed(events, "start_ts", parse_zoned_time(F.col("start")))
     return daily_events_of_flagged(starts, read_export_run(spark, anomalies_folder, ANOMALY_EXPORT), latest=latest)

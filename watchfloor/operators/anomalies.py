@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions.numbers import int_div
@@ -123,27 +123,25 @@ def daily_events_of_flagged(
     anchor = fetch_times(events, F.max("end_ts"))[0] if latest is None else latest
     origin, day_no = periods.prior_start(anchor), F.col("day_no")
     day_of_event = F.least(int_div(micros_between(origin, "start_ts"), DAY) + 1, F.lit(periods.days)).cast("int")
+    is_prior = day_no <= periods.prior_days
+    by_day = F.array(*(F.count_if(day_no == day) for day in range(1, periods.days + 1)))
+    # Counting comes before the join, so that a task sends on one row for a camera, however many events it has.
     counts = (
         events.where(F.col("start_ts") >= origin)
-        .join(flagged, "camera_id", "left_semi")
-        .groupBy("camera_id", day_of_event.alias("day_no"))
-        .agg(F.count("*").alias("event_count"))
+        .select("camera_id", day_of_event.alias("day_no"))
+        .groupBy("camera_id")
+        .agg(by_day.alias("by_day"), F.count_if(is_prior).alias(PRIOR), F.count_if(~is_prior).alias(RECENT))
     )
-    days = F.explode(F.sequence(F.lit(1), F.lit(periods.days)))
-    return (
-        flagged.select("camera_id", "reason", days.alias("day_no"))
-        .join(counts, ["camera_id", "day_no"], "left")
-        .fillna(0, ["event_count"])
-        .withColumn("period", F.when(day_no <= periods.prior_days, "prior").otherwise("recent"))
-        .select(
-            "camera_id",
-            "day_no",
-            shifted(origin, (day_no - 1) * DAY).alias("day_start"),
-            "period",
-            "event_count",
-            F.avg("event_count").over(Window.partitionBy("camera_id", "period")).alias("period_daily_rate"),
-            "reason",
-        )
+    cameras = flagged.select("camera_id", "reason").join(counts, "camera_id", "left").fillna(0, [PRIOR, RECENT])
+    days = periods.with_rates(cameras).withColumn("day_no", F.explode(F.sequence(F.lit(1), F.lit(periods.days))))
+    return days.select(
+        "camera_id",
+        "day_no",
+        shifted(origin, (day_no - 1) * DAY).alias("day_start"),
+        F.when(is_prior, "prior").otherwise("recent").alias("period"),
+        F.coalesce(F.get("by_day", day_no - 1), F.lit(0)).alias("event_count"),
+        F.when(is_prior, F.col("prior_daily_rate")).otherwise(F.col("recent_daily_rate")).alias("period_daily_rate"),
+        "reason",
     )
 
 
